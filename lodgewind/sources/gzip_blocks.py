@@ -1,0 +1,147 @@
+"""Inflate gzipped CSV bodies and cut them into blocks of whole records.
+
+Gzip can only be read from its start, so this is the one step that handles a file in sequence. It
+does no more than that needs; the blocks are then spread over the cluster, where Spark splits,
+binds and types their fields.
+"""
+
+import gzip
+import io
+import re
+import zlib
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, islice
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from lodgewind.runtime import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+# A field is any number of quoted runs (a doubled quote ends one and starts the next) followed by
+# plain text. The patterns never backtrack, and Python and the JVM read them alike.
+FIELD = r'(?:"[^"]*+")*+(?!")[^,\r\n]*+'
+RECORD = rf"(?=[^\r\n]){FIELD}(?:,{FIELD})*+"
+
+BLOCK_CHARS = 1 << 20
+# A file of up to this many blocks waits in memory for its verdict; a longer one is read twice.
+HELD_BLOCKS = 64
+# Beyond this size a record would not fit into one Spark string.
+MAX_RECORD_CHARS = 1 << 28
+
+_NEXT_RECORD = re.compile(rf"[\r\n]*+({RECORD})[\r\n]")
+_UNREADABLE = (OSError, EOFError, zlib.error, ValueError)
+
+# A file's header and, unless only the header is wanted, one block of its records.
+Block = tuple[str, str | None]
+
+
+def _inflate(body: bytes, chunk_chars: int) -> Iterator[str]:
+    """The text in chunks, without a byte-order mark and with its last line ended."""
+    if not body:
+        raise EOFError("the body is empty")
+    with gzip.open(io.BytesIO(body), "rt", encoding="utf-8", newline="") as text:
+        chunk = text.read(chunk_chars).removeprefix("\N{BYTE ORDER MARK}")
+        while following := text.read(chunk_chars):
+            yield chunk
+            chunk = following
+        yield chunk + "\n"
+
+
+def _extend(unfinished: str, chunk: str) -> str:
+    if len(unfinished) > MAX_RECORD_CHARS:
+        raise ValueError("a record is too large to store")
+    return unfinished + chunk
+
+
+def _take_header(chunks: Iterator[str]) -> tuple[str, str]:
+    """The first record and the text already read beyond it; both empty if there is none."""
+    text = ""
+    for chunk in chunks:
+        text = _extend(text, chunk)
+        if found := _NEXT_RECORD.match(text):
+            return found[1], text[found.end() :]
+    return "", ""
+
+
+def _cut(body: bytes, block_chars: int) -> Iterator[Block]:
+    chunks = _inflate(body, block_chars)
+    header, first = _take_header(chunks)
+    commas = len(re.findall(f"{FIELD},", header + ",")) - 1
+    fitting_records = re.compile(rf"(?:{FIELD}(?:,{FIELD}){{0,{commas}}}+[\r\n]++)*+")
+    unfinished = ""
+    for chunk in chain([first], chunks):
+        text = _extend(unfinished, chunk)
+        end = fitting_records.match(text).end()
+        unfinished = text[end:]
+        if _NEXT_RECORD.match(unfinished):
+            raise ValueError("a record has more fields than the header")
+        yield header, text[:end]
+    if unfinished:
+        raise ValueError("a quoted field is never closed")
+
+
+def record_blocks(body: bytes, block_chars: int = BLOCK_CHARS) -> Iterable[Block]:
+    """All blocks of a file. A fault anywhere in it is raised before the first block is given."""
+    blocks = _cut(body, block_chars)
+    held = list(islice(blocks, HELD_BLOCKS))
+    has_more = bool(deque(blocks, maxlen=1))
+    return _cut(body, block_chars) if has_more else held
+
+
+def header_only(body: bytes) -> Iterable[Block]:
+    """The header of a file that is complete gzip of valid UTF-8, whatever its records are like."""
+    chunks = _inflate(body, BLOCK_CHARS)
+    header, _ = _take_header(chunks)
+    deque(chunks, maxlen=0)
+    return [(header, None)]
+
+
+def unpack(files: DataFrame, reader: Callable[[bytes], Iterable[Block]]) -> DataFrame:
+    """Replace `body` by `block_number`, `header`, `block` and `fault`, with a row per block.
+
+    A null or unreadable body gives one row without a header; `fault` then says what was wrong.
+    """
+    added = pa.schema(
+        {
+            "block_number": pa.int64(),
+            "header": pa.string(),
+            "block": pa.string(),
+            "fault": pa.string(),
+        }
+    )
+
+    def entries(body: bytes | None) -> Iterator[tuple]:
+        try:
+            blocks = [(None, None)] if body is None else reader(body)
+        except _UNREADABLE as error:
+            yield 0, None, None, str(error) or type(error).__name__
+        else:
+            for number, (header, block) in enumerate(blocks):
+                yield number, header, block, None
+
+    def as_batch(others: pa.RecordBatch, pending: list[tuple]) -> pa.RecordBatch:
+        rows, *columns = zip(*pending, strict=True)
+        batch = others.take(list(rows))
+        for field, values in zip(added, columns, strict=True):
+            batch = batch.append_column(field, pa.array(values, field.type))
+        return batch
+
+    def unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            others, pending, pending_chars = batch.drop_columns("body"), [], 0
+            for row, body in enumerate(batch["body"]):
+                for number, header, block, fault in entries(body.as_py()):
+                    pending.append((row, number, header, block, fault))
+                    pending_chars += len(header or "") + len(block or "")
+                    if pending_chars >= BLOCK_CHARS:
+                        yield as_batch(others, pending)
+                        pending, pending_chars = [], 0
+            if pending:
+                yield as_batch(others, pending)
+
+    appended = StructType.fromDDL("block_number bigint, header string, block string, fault string")
+    return files.mapInArrow(unpack_batches, StructType([*files.drop("body").schema, *appended]))
