@@ -1,0 +1,280 @@
+"""Predictions of price, rating and delisting, each with its quality on held-out listings.
+
+Every listing is scored. A fifth of them, chosen by id, are held out: their outcomes are hidden
+before any fitting, and only used to measure the result.
+"""
+
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from lodgewind.operators.columns import labelled_rows
+from lodgewind.operators.effects import with_group_effect
+from lodgewind.operators.joins import lookup
+from lodgewind.reports.exposure import with_trailing_weather
+from lodgewind.runtime import checkpoint, checkpoint_observed, run_together
+from lodgewind.schemas import MARKET_SNAPSHOT, NEIGHBOURHOOD, RATING
+
+HELD_OUT_ONE_IN = 5
+CATEGORY_SLOTS = 256
+# Coefficients are drawn towards zero as if by this many uninformative listings.
+RIDGE_LISTINGS = 50
+
+# Predictors, as SQL expressions over a wide fact. One that may be null also gets a missing mark.
+PROPERTY_FEATURES = (
+    "ln(accommodates)",
+    "log1p(bedrooms)",
+    "log1p(beds)",
+    "log1p(try_cast(regexp_extract(bathrooms_text, '^[0-9.]{1,5}', 0) AS double))",
+    "bathrooms_text ILIKE '%shared%'",
+)
+PROPERTY_CATEGORIES = ("property_type", "room_type")
+RATING_FEATURES = (
+    "host_is_superhost",
+    "host_response_rate",
+    "host_acceptance_rate",
+    "ln(host_listings_count)",
+    "ln(accommodates)",
+    "ln(price)",
+    "log1p(number_of_reviews)",
+    "try_divide(1, number_of_reviews)",
+    "log1p(number_of_reviews_ltm)",
+)
+RATING_CATEGORIES = ("room_type", "host_response_time")
+WEATHER_FEATURES = (
+    "mean_temp_c",
+    "try_divide(wet_days, weather_days)",
+    "log1p(precipitation_mm)",
+    "peak_wind_kmh",
+)
+DELISTING_FEATURES = (
+    "availability_365 <= 0",
+    "has_availability",
+    "number_of_reviews_ltm = 0",
+    "log1p(number_of_reviews)",
+    "occupancy_rate",
+    RATING,
+    "host_is_superhost",
+    "ln(price)",
+    "first_seen",
+)
+
+
+class Scored(NamedTuple):
+    """A model's prediction for every row, and a small table of its held-out quality."""
+
+    predictions: DataFrame
+    quality: DataFrame
+
+
+def _with_held_out(df: DataFrame) -> DataFrame:
+    return df.withColumn("held_out", F.col("listing_id") % HELD_OUT_ONE_IN == 0)
+
+
+def _clamp(value: Column, least: float, greatest: float) -> Column:
+    return F.when(value < least, least).when(value > greatest, greatest).otherwise(value)
+
+
+def _with_features(df: DataFrame, numbers: Sequence[str], categories: Sequence[str] = ()) -> DataFrame:
+    """Add the vector `features`. Nothing is fitted, so nothing can leak from held-out rows."""
+    inputs = {}
+    for index, sql in enumerate(numbers):
+        inputs[f"_value_{index}"] = F.expr(f"coalesce(CAST({sql} AS double), 0D)")
+        inputs[f"_missing_{index}"] = F.expr(f"CAST(({sql}) IS NULL AS double)")
+    parts, described = list(inputs), df.withColumns(inputs)
+    if categories:
+        hasher = FeatureHasher(
+            inputCols=list(categories), outputCol="_categories", numFeatures=CATEGORY_SLOTS
+        )
+        parts, described = [*parts, "_categories"], hasher.transform(described)
+    return VectorAssembler(inputCols=parts, outputCol="features").transform(described).drop(*parts)
+
+
+def _linear_score(model: LinearRegressionModel | LogisticRegressionModel) -> Column:
+    """The model's intercept plus its coefficients times `features`.
+
+    The model's own `transform` would send its training summary, and the session behind it, to every
+    task.
+    """
+    terms = F.zip_with(
+        vector_to_array(F.col("features")), F.lit(model.coefficients.toArray()), lambda x, w: x * w
+    )
+    return F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
+
+
+def _additive_estimate(
+    rows: DataFrame,
+    labelled: int,
+    numbers: Sequence[str],
+    categories: Sequence[str],
+    levels: Sequence[Sequence[str]],
+    prior_weight: float,
+    max_residual: float,
+) -> DataFrame:
+    """Add `estimate` of `label`: a linear model plus the shrunken residuals of the row's groups.
+
+    Rows with a null label are only scored. The estimate is null if no row is `labelled`.
+    """
+    if not labelled:
+        return rows.withColumn("estimate", F.lit(None).cast("double"))
+    described = _with_features(rows, numbers, categories)
+    regression = LinearRegression(solver="normal", regParam=RIDGE_LISTINGS / labelled * max_residual / 4)
+    model = regression.fit(described.where("label IS NOT NULL"))
+    residual = _clamp(F.col("label") - F.col("prediction"), -max_residual, max_residual)
+    linear = checkpoint(model.transform(described).drop("features").withColumn("residual", residual))
+    return with_group_effect(linear, "residual", levels, prior_weight).select(
+        *rows.columns, (F.col("prediction") + F.col("group_effect")).alias("estimate")
+    )
+
+
+def _held_out_errors(scored: DataFrame, name: str, errors: Mapping[str, Column]) -> DataFrame:
+    """One row per model with the count of held-out listings and the mean of their errors."""
+    by_model = {model: {"error": error} for model, error in errors.items()}
+    return (
+        scored.where("held_out")
+        .select(labelled_rows("model", by_model))
+        .groupBy("model")
+        .agg(F.count("error").alias("held_out_listings"), F.avg("error").alias(name))
+    )
+
+
+def predict_prices(listings: DataFrame) -> Scored:
+    """A fair nightly price for every listing, from its property and the prices asked around it.
+
+    The log price is fitted on property traits; what remains is shared out by market, neighbourhood
+    and map cell of about a kilometre. Quality is compared with always guessing the median.
+    """
+    log_price = F.log(F.col("price").cast("double"))
+    place = F.expr("struct(floor(latitude * 100), floor(longitude * 100))").alias("place")
+    traits = ["accommodates", "bedrooms", "beds", "bathrooms_text", *PROPERTY_CATEGORIES]
+    rows, training = checkpoint_observed(
+        _with_held_out(listings)
+        .select("listing_id", "held_out", "price", "market_id", NEIGHBOURHOOD, place, *traits)
+        .withColumn("label", F.when(~F.col("held_out"), log_price)),
+        labelled=F.count("label"),
+        median=F.percentile_approx("label", 0.5),
+    )
+    levels = [["market_id"], ["market_id", NEIGHBOURHOOD], ["market_id", NEIGHBOURHOOD, "place"]]
+    estimated = _additive_estimate(
+        rows, training["labelled"], PROPERTY_FEATURES, PROPERTY_CATEGORIES, levels, 8, 1.5
+    )
+    predicted = F.exp(_clamp(F.coalesce("estimate", F.lit(0.0)), -5.0, 25.0))
+    predictions = checkpoint(
+        estimated.select("listing_id", "held_out", "price", predicted.alias("predicted_price"))
+    )
+    errors = {
+        "model": F.abs(log_price - F.log("predicted_price")),
+        "training_median": F.abs(log_price - F.lit(training["median"])),
+    }
+    return Scored(predictions, _held_out_errors(predictions, "mean_absolute_log_error", errors))
+
+
+def predict_ratings(listings: DataFrame, weather_days: DataFrame) -> Scored:
+    """Every listing's rating as predicted without, and with, its last 30 days of weather.
+
+    No review score is a predictor, so unrated listings are scored like any other. Quality is
+    compared with always guessing the mean.
+    """
+    unused = [name for name in listings.columns if name.startswith("review_scores_")]
+    known = checkpoint(
+        _with_held_out(listings)
+        .withColumn("rating", F.col(RATING))
+        .drop(*unused, "name", "host_name", "host_location", "bathrooms_text")
+    )
+    rows, training = checkpoint_observed(
+        with_trailing_weather(known, weather_days).withColumn(
+            "label", F.when(~F.col("held_out"), F.col("rating"))
+        ),
+        labelled=F.count("label"),
+        mean=F.avg("label"),
+    )
+    levels = [["market_id"], ["market_id", NEIGHBOURHOOD], ["host_id"]]
+
+    def predict(name: str, numbers: Sequence[str], *keep: str) -> DataFrame:
+        estimated = _additive_estimate(
+            rows, training["labelled"], numbers, RATING_CATEGORIES, levels, 12, 1.0
+        )
+        predicted = _clamp(F.coalesce("estimate", F.lit(2.5)), 0.0, 5.0)
+        return estimated.select("listing_id", *keep, predicted.alias(name))
+
+    fits = run_together(
+        listings.sparkSession,
+        {
+            "base": lambda: predict("predicted_base", RATING_FEATURES, "held_out", "rating"),
+            "weather": lambda: predict("predicted_weather", RATING_FEATURES + WEATHER_FEATURES),
+        },
+    )
+    predictions = checkpoint(lookup(fits["base"], fits["weather"], ["listing_id"], "inner"))
+    guesses = {
+        "base": F.col("predicted_base"),
+        "weather": F.col("predicted_weather"),
+        "training_mean": F.lit(training["mean"]),
+    }
+    errors = {model: (F.col("rating") - guess) ** 2 for model, guess in guesses.items()}
+    quality = _held_out_errors(predictions, "rmse", errors).withColumn("rmse", F.sqrt("rmse"))
+    return Scored(predictions, quality)
+
+
+def with_delisting_labels(facts: DataFrame) -> DataFrame:
+    """Add `gone`, whether the market's next snapshot lacks the listing, and `first_seen`.
+
+    `gone` is null in a market's last snapshot. Reads `facts` twice.
+    """
+    market_time = Window.partitionBy("market_id").orderBy("snapshot_date")
+    calendar = (
+        facts.select(*MARKET_SNAPSHOT)
+        .distinct()
+        .withColumn("next_snapshot", F.lead("snapshot_date").over(market_time))
+    )
+    listing_time = Window.partitionBy("market_id", "listing_id").orderBy("snapshot_date")
+    traced = facts.withColumns(
+        {
+            "next_seen": F.lead("snapshot_date").over(listing_time),
+            "first_seen": F.row_number().over(listing_time) == 1,
+        }
+    )
+    gone = F.expr("if(next_snapshot IS NULL, NULL, next_seen IS DISTINCT FROM next_snapshot)")
+    return (
+        lookup(traced, calendar, MARKET_SNAPSHOT)
+        .withColumn("gone", gone)
+        .drop("next_seen", "next_snapshot")
+    )
+
+
+def predict_delistings(facts: DataFrame) -> Scored:
+    """For every fact, the probability that its listing is gone from the market's next snapshot."""
+    described = _with_features(_with_held_out(with_delisting_labels(facts)), DELISTING_FEATURES)
+    shown = ["listing_id", "snapshot_date", "held_out", "gone"]
+    label = F.when(~F.col("held_out"), F.col("gone").cast("double")).alias("label")
+    rows, training = checkpoint_observed(
+        described.select(*shown, "features", label), labelled=F.count("label"), share=F.avg("label")
+    )
+    if 0 < (training["share"] or 0) < 1:
+        regression = LogisticRegression(regParam=5 / training["labelled"], tol=1e-4)
+        model = regression.fit(rows.where("label IS NOT NULL"))
+        probability = 1 / (1 + F.exp(-_linear_score(model)))
+    else:
+        probability = F.lit(training["share"] or 0.0)
+
+    tested = F.when(F.col("held_out"), F.col("gone").cast("double"))
+    predictions, testing = checkpoint_observed(
+        rows.select(*shown, probability.alias("probability")), share=F.avg(tested)
+    )
+    outcomes = predictions.select("probability", tested.alias("label")).dropna()
+    area = None
+    if 0 < (testing["share"] or 0) < 1:
+        area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(outcomes)
+    quality = outcomes.agg(
+        F.count("*").alias("held_out_facts"),
+        F.avg("label").alias("share_gone"),
+        F.avg("probability").alias("mean_probability"),
+        F.lit(area).cast("double").alias("area_under_roc"),
+    )
+    return Scored(predictions, quality)
