@@ -11,10 +11,11 @@ _DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "lineSep": "\n"}
 ROWS_PER_FILE = 250_000
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite a folder of UTF-8 CSV files, each with a header. Nulls become empty fields."""
-    df.write.mode("overwrite").option("maxRecordsPerFile", ROWS_PER_FILE).csv(
+def write_csv(df: DataFrame, path: str, overwrite: bool = True) -> None:
+    """Write a folder of UTF-8 CSV files, each with a header. Nulls become empty fields."""
+    df.write.option("maxRecordsPerFile", ROWS_PER_FILE).csv(
         path,
+        mode="overwrite" if overwrite else "error",
         emptyValue="",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
