@@ -38,10 +38,12 @@ class Clusters(NamedTuple):
 def with_clusters(df: DataFrame, features: Sequence[str], k: int, seed: int = 0) -> DataFrame:
     """The rows that have all `features`, with their `cluster` and the array `standardised`.
 
-    Each feature is brought to mean 0 and deviation 1, so that none dominates through its unit.
+    Each feature is brought to mean 0 and deviation 1, so that none dominates through its unit. There
+    are never more clusters than distinct rows.
     """
     rows, scale = checkpoint_observed(
         df.dropna(subset=list(features)),
+        distinct=F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*features))),
         means=F.array(*[F.avg(name) for name in features]),
         deviations=F.array(
             *[F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in features]
@@ -52,7 +54,8 @@ def with_clusters(df: DataFrame, features: Sequence[str], k: int, seed: int = 0)
         for name, mean, deviation in zip(features, scale["means"], scale["deviations"], strict=True)
     ]
     rows = rows.withColumn("standardised", F.array(*standardised))
-    if not any(scale["deviations"]):
+    k = min(k, scale["distinct"])
+    if k < 2:
         return rows.withColumn("cluster", F.lit(0))
 
     described = rows.withColumn("features", array_to_vector(F.col("standardised")))

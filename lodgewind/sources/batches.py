@@ -79,9 +79,9 @@ class KeyedTable:
             spark, path, StructType([*schema, StructField("present", BooleanType())])
         )
 
-    def has_batches(self, before: int) -> bool:
-        """Whether any batch with a lower number is stored."""
-        return bool(self._needed(before))
+    def has_batch(self, number: int) -> bool:
+        """Whether this batch is completely stored."""
+        return number in self._batches.numbers()
 
     def upsert(self, rows: DataFrame, number: int, withdrawn: DataFrame | None = None) -> None:
         """Store `rows`, one per key, and remove the keys of `withdrawn` that are not among them."""

@@ -1,7 +1,8 @@
 """Streams whose earlier results must be withdrawn when a newer version of a fact arrives.
 
 Spark's streaming aggregations cannot take a row back. These jobs store the few columns they need
-of every fact, and each batch works out again only the part of the result that it touches.
+of every fact, and each batch works out again only the part of the result that it touches. The first
+batch, usually the backlog, touches everything and so needs no search for that part.
 """
 
 from collections.abc import Callable, Sequence
@@ -46,7 +47,7 @@ def _derived_job(
     def apply(batch: DataFrame, number: int) -> None:
         arrived = latest(batch, FACT_KEY, ["record_id"])
         facts.upsert(arrived, number)
-        if not facts.has_batches(before=number):
+        if number == 0:
             result.upsert(derive(facts.read()), number)
             return
         superseded = facts.matching(arrived.select(*FACT_KEY), before=number)
@@ -125,7 +126,7 @@ def listing_weather(listings_raw: DataFrame, weather_raw: DataFrame, folder: str
     def apply(batch: DataFrame, number: int) -> None:
         new_facts = take(batch, "scrape", facts, number)
         new_days = take(batch, "reading", weather, number)
-        if not result.has_batches(before=number):
+        if number == 0:
             result.upsert(joined(facts.read(), weather.read()), number)
             return
         on_new_days = facts.matching(new_days.withColumnRenamed("weather_date", "last_scraped"))

@@ -41,7 +41,15 @@ class StreamJob:
 def upsert_job(updates: DataFrame, keys: list[str], folder: str) -> StreamJob:
     """Keep a stored table in step with a streaming aggregation, writing only the changed groups."""
     table = KeyedTable(updates.sparkSession, f"{folder}/result", updates.schema, keys)
-    writer = updates.writeStream.outputMode("update").foreachBatch(table.upsert)
+
+    def apply(batch: DataFrame, number: int) -> None:
+        if table.has_batch(number):
+            # Spark saves an aggregation's state only while the batch is computed.
+            batch.write.format("noop").mode("append").save()
+        else:
+            table.upsert(batch, number)
+
+    writer = updates.writeStream.outputMode("update").foreachBatch(apply)
     return StreamJob(writer, folder, table.read)
 
 
