@@ -5,11 +5,11 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lodgewind.operators.columns import stack
 from lodgewind.plans import dashboard, download, ingest, study, warehouse
 from lodgewind.plans.load import Load, read_log
-from lodgewind.quality.keys import audit_star
 from lodgewind.registry import all_queries
 from lodgewind.session import build_session
 from lodgewind.sources.catalog import Catalog
@@ -48,18 +48,29 @@ def _load(spark: SparkSession, args: Namespace) -> Load:
     return load
 
 
+def _sources(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
+    snapshots = read_csv(spark, args.snapshots, "market_id bigint, snapshot_date date, url string")
+    return read_checked_input(spark, args.data_dir, "markets"), snapshots
+
+
 def _download(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fetch the markets' weather and the listed snapshots into the folder of input tables."""
-    (markets,) = _inputs(spark, args, "markets")
-    snapshots = read_csv(spark, args.snapshots, "market_id bigint, snapshot_date date, url string")
+    markets, snapshots = _sources(spark, args)
     weather = download.download_weather(markets, args.endpoint, args.data_dir, tasks=args.tasks)
     listings = download.download_listings(snapshots, args.data_dir, tasks=args.tasks)
     return stack(
-        fetch_status(added.selectExpr("*", f"'{kind}' AS kind"), ["kind", "market_id"])
+        fetch_status(added.withColumn("kind", F.lit(kind)), ["kind", "market_id"])
         for kind, added in {"weather": weather, "listings": listings}.items()
     )
 
 
+def _gather(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Download and ingest in one run, ending in the two CSV exports."""
+    return download.download_and_ingest(
+        *_sources(spark, args), args.endpoint, args.data_dir, args.out_dir, tasks=args.tasks
+    )
+
+
 def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Turn the downloads into one weather CSV and one combined listings CSV."""
     return ingest.ingest(*_inputs(spark, args, "weather_responses", "listing_files"), args.out_dir)
@@ -68,13 +79,14 @@ def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
 def _build(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build, check and publish the star from the raw tables."""
     raw = _inputs(spark, args, "listings_raw", "weather_raw")
-    return audit_star(warehouse.build_warehouse(_load(spark, args), *raw))
+    return warehouse.build_warehouse(_load(spark, args), *raw)[warehouse.KEY_AUDIT]
 
 
 def _reload(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load one snapshot of a built warehouse again."""
     (listings,) = _inputs(spark, args, "listings_raw")
-    return audit_star(warehouse.reload_snapshot(_load(spark, args), listings, args.snapshot_date))
+    tables = warehouse.reload_snapshot(_load(spark, args), listings, args.snapshot_date)
+    return tables[warehouse.KEY_AUDIT]
 
 
 def _study(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -132,14 +144,14 @@ def _parser() -> ArgumentParser:
         command.add_argument("--format", choices=["parquet", "csv"], default="parquet")
         return command
 
-    fetching = add(_download, "data_dir")
-    fetching.add_argument("snapshots", help="a CSV of market_id, snapshot_date and url")
-    fetching.add_argument("endpoint", help="the address of the weather archive")
-    fetching.add_argument("--tasks", type=int, help="the most requests under way at a time")
+    for fetching in (add(_gather, "data_dir", "out_dir"), add(_download, "data_dir")):
+        fetching.add_argument("snapshots", help="a CSV of market_id, snapshot_date and url")
+        fetching.add_argument("endpoint", help="the address of the weather archive")
+        fetching.add_argument("--tasks", type=int, help="the most requests under way at a time")
     add(_ingest, "data_dir", "out_dir")
     for run in (_build, _reload, _study):
         loading = add(run, "data_dir", "warehouse")
-        loading.add_argument("--run-id", help="take up this failed run at the step where it stopped")
+        loading.add_argument("--run-id", help="take up this failed run where it stopped")
         if run is _reload:
             loading.add_argument("snapshot_date", type=date.fromisoformat)
     add(_dashboard, "data_dir", "warehouse")

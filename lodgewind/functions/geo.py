@@ -5,9 +5,12 @@ which nest exactly when halved and need no special case at the poles or the 180t
 straight line is never longer than the way along the surface, so searching a ball of some radius
 finds everything within that great-circle distance.
 
-Points and boxes are passed by column name.
+A box is a struct of two points, its `low` and its `high` corner. Points and boxes are passed by
+column name.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,10 +18,28 @@ EARTH_RADIUS_M = 6_371_000
 AXES = ("x", "y", "z")
 
 
-def _length(component: str) -> Column:
-    """The length of the vector whose component is this SQL template in `{axis}`."""
-    parts = [component.format(axis=axis) for axis in AXES]
-    return F.expr(f"sqrt({' + '.join(f'({part}) * ({part})' for part in parts)})")
+def coordinates(of: str) -> list[Column]:
+    """The x, y and z of a point or cell."""
+    return [F.col(f"{of}.{axis}") for axis in AXES]
+
+
+def from_coordinates(values: Iterable[Column]) -> Column:
+    """The point or cell with these x, y and z."""
+    return F.struct(*[value.alias(axis) for axis, value in zip(AXES, values, strict=True)])
+
+
+def _length(components: Iterable[Column]) -> Column:
+    x, y, z = components
+    return F.sqrt(x * x + y * y + z * z)
+
+
+def _steps(start: str, end: str) -> list[Column]:
+    return [b - a for a, b in zip(coordinates(start), coordinates(end), strict=True)]
+
+
+def _gap(low_a: str, high_a: str, low_b: str, high_b: str) -> Column:
+    both_ways = zip(_steps(high_a, low_b), _steps(high_b, low_a), strict=True)
+    return _length(F.greatest(ahead, behind, F.lit(0.0)) for ahead, behind in both_ways)
 
 
 def is_on_earth() -> Column:
@@ -29,17 +50,15 @@ def is_on_earth() -> Column:
 def point() -> Column:
     """The point at a row's `latitude` and `longitude`."""
     latitude, longitude = F.radians("latitude"), F.radians("longitude")
-    from_axis = EARTH_RADIUS_M * F.cos(latitude)
-    return F.struct(
-        (from_axis * F.cos(longitude)).alias("x"),
-        (from_axis * F.sin(longitude)).alias("y"),
-        (EARTH_RADIUS_M * F.sin(latitude)).alias("z"),
+    from_axis, along_axis = EARTH_RADIUS_M * F.cos(latitude), EARTH_RADIUS_M * F.sin(latitude)
+    return from_coordinates(
+        [from_axis * F.cos(longitude), from_axis * F.sin(longitude), along_axis]
     )
 
 
 def chord_m(a: str, b: str) -> Column:
     """The straight-line distance between two points."""
-    return _length(f"{a}.{{axis}} - {b}.{{axis}}")
+    return _length(_steps(a, b))
 
 
 def distance_m(a: str, b: str) -> Column:
@@ -50,28 +69,35 @@ def distance_m(a: str, b: str) -> Column:
 
 def cell(of: str, side_m: float) -> Column:
     """The cell of the given side that holds a point, as a struct of three indexes."""
-    indexes = [f"floor({of}.{axis} / {side_m!r}D) AS {axis}" for axis in AXES]
-    return F.expr(f"struct({', '.join(indexes)})")
+    return from_coordinates(F.floor(value / side_m) for value in coordinates(of))
+
+
+def cell_box(of: str, side_m: float) -> Column:
+    """The box that a cell of the given side fills."""
+    return F.struct(
+        from_coordinates(index * side_m for index in coordinates(of)).alias("low"),
+        from_coordinates((index + 1) * side_m for index in coordinates(of)).alias("high"),
+    )
 
 
 def bounding_box(of: str) -> Column:
     """Aggregate: the smallest box around the points."""
-    sides = [f"{end}({of}.{axis}) AS {end}_{axis}" for axis in AXES for end in ("min", "max")]
-    return F.expr(f"struct({', '.join(sides)})")
+    return F.struct(
+        from_coordinates(map(F.min, coordinates(of))).alias("low"),
+        from_coordinates(map(F.max, coordinates(of))).alias("high"),
+    )
 
 
 def nearest_in_box_m(of: str, box: str) -> Column:
     """A lower bound on the straight-line distance from a point to anything in a box."""
-    return _length(f"greatest({box}.min_{{axis}} - {of}.{{axis}}, {of}.{{axis}} - {box}.max_{{axis}}, 0)")
+    return _gap(of, of, f"{box}.low", f"{box}.high")
 
 
 def farthest_in_box_m(of: str, box: str) -> Column:
     """An upper bound on the straight-line distance from a point to anything in a box."""
-    return _length(f"greatest({of}.{{axis}} - {box}.min_{{axis}}, {box}.max_{{axis}} - {of}.{{axis}})")
+    return _length(map(F.greatest, _steps(f"{box}.low", of), _steps(of, f"{box}.high")))
 
 
 def box_gap_m(a: str, b: str) -> Column:
     """A lower bound on the straight-line distance between anything in two boxes."""
-    return _length(
-        f"greatest({a}.min_{{axis}} - {b}.max_{{axis}}, {b}.min_{{axis}} - {a}.max_{{axis}}, 0)"
-    )
+    return _gap(f"{a}.low", f"{a}.high", f"{b}.low", f"{b}.high")

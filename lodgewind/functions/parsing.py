@@ -1,7 +1,8 @@
 """Strict readers of feed text. Text that is not well formed gives null and never fails a job.
 
 Spark's own casts trim spaces and accept exponents, one-digit months and words such as "yes", so
-each reader checks the shape of the text first.
+each reader checks the shape of the text first. That is also faster: a cast that fails costs an
+exception inside the JVM.
 """
 
 from pyspark.sql import Column
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 # The patterns end in \z because $ would also match before a final line break.
 _DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _AMOUNT = r"[0-9]{1,10}(?:\.[0-9]{1,2})?"
-_WHOLE_NUMBER = r"^(-?[0-9]+)(?:\.0+)?\z"
-_DECIMAL_NUMBER = r"^(-?[0-9]+(?:\.[0-9]+)?)\z"
+_WHOLE_NUMBER = r"^-?[0-9]+(?:\.0+)?\z"
+_DECIMAL_NUMBER = r"^-?[0-9]+(?:\.[0-9]+)?\z"
 
 
 def parse_date(text: Column) -> Column:
@@ -42,9 +43,10 @@ def parse_number(text: Column, sql_type: str) -> Column:
     Integers may carry an all-zero fraction. They never pass through a double, so 19-digit ids
     keep every digit.
     """
-    pattern = _WHOLE_NUMBER if sql_type in ("int", "bigint") else _DECIMAL_NUMBER
-    number = F.regexp_extract(text, pattern, 1).try_cast(sql_type)
-    return finite(number) if sql_type == "double" else number
+    if sql_type in ("int", "bigint"):
+        return F.when(text.rlike(_WHOLE_NUMBER), F.substring_index(text, ".", 1).try_cast(sql_type))
+    number = text.try_cast(sql_type)
+    return F.when(text.rlike(_DECIMAL_NUMBER), finite(number) if sql_type == "double" else number)
 
 
 def finite(number: Column) -> Column:

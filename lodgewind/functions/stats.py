@@ -14,6 +14,11 @@ def snap_to_zero(value: Column) -> Column:
     return F.when(F.abs(value) <= NOISE, 0.0).otherwise(value)
 
 
+def clamp(value: Column, least: float, greatest: float) -> Column:
+    """The value, brought within the bounds. A null stays null."""
+    return F.when(value < least, least).when(value > greatest, greatest).otherwise(value)
+
+
 def band(value: Column, edges: Sequence[float]) -> Column:
     """How many of `edges` lie at or below the value; -1 for a missing value."""
     numbered = F.when(value.isNull(), MISSING_BAND)

@@ -10,7 +10,6 @@ exactly a draw with replacement from all markets.
 
 import math
 from collections.abc import Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,70 +25,25 @@ from lodgewind.schemas import LINEAR_MEASURES
 
 ship_with_tasks(__name__)
 
-MARKETS_PER_BLOCK = 2000
+MARKETS_PER_BLOCK = 1000
+INTERVAL = (0.025, 0.975)
 
 _SUMS = ("n", "x", "y", "xx", "yy", "xy")
-_EXTREMES = ("min_x", "max_x", "min_y", "max_y")
-
-
-def _resample_block(markets: pa.Table, resamples: int, seed: int) -> pa.Table:
-    """One block's share of the sums and extremes of every resample."""
-    markets = markets.sort_by("market_id")
-    block, sizes = markets["block"][0].as_py(), dict(markets["sizes"].drop_null()[0].as_py())
-    # Every block of a measure makes this same division from the seed and keeps its own part.
-    blocks = sorted(sizes)
-    weights = np.array([sizes[number] for number in blocks])
-    division = np.random.default_rng(seed)
-    draws = [
-        division.multinomial(weights.sum(), weights / weights.sum())[blocks.index(block)]
-        for _ in range(resamples)
-    ]
-    evenly = np.full(len(markets), 1 / len(markets))
-    times = np.random.default_rng([seed, block + 1]).multinomial(draws, evenly)
-
-    result = {"measure": [markets["measure"][0].as_py()] * resamples, "resample": range(resamples)}
-    for name in _SUMS:
-        result[name] = times @ markets[name].to_numpy()
-    for name in _EXTREMES:
-        extreme, neutral = (np.min, np.inf) if name.startswith("min") else (np.max, -np.inf)
-        result[name] = extreme(np.where(times > 0, markets[name].to_numpy(), neutral), axis=1)
-    return pa.table(result)
+_MINIMA = ("min_x", "min_y")
+_MAXIMA = ("max_x", "max_y")
 
 
-def correlation_intervals(
-    facts: DataFrame,
-    weather_days: DataFrame,
-    measures: Sequence[str] = LINEAR_MEASURES,
-    resamples: int = 2000,
-    seed: int = 0,
-    markets_per_block: int = MARKETS_PER_BLOCK,
-) -> DataFrame:
-    """Each measure's correlation with the rating, with a 95% interval from resampled markets."""
-    markets, summaries = checkpoint_counted(
-        weather_score_moments(facts, weather_days, measures).where("pairs > 0")
-    )
-    pooled = checkpoint(moments.pool(markets, ["measure"], F.count("*").alias("markets")))
-
-    blocks = max(math.ceil(summaries / len(measures) / markets_per_block), 1)
-    dealt = markets.withColumn("block", F.pmod(F.xxhash64("market_id"), F.lit(blocks)))
-    per_block = dealt.groupBy("measure", "block").agg(
-        F.count("*").alias("size"), F.min("market_id").alias("market_id")
-    )
-    sizes = per_block.groupBy("measure").agg(
-        F.map_from_entries(F.collect_list(F.struct("block", "size"))).alias("sizes")
-    )
-    # One market of each block carries the sizes of all blocks to its task.
-    carriers = lookup(per_block.select("measure", "market_id"), sizes, ["measure"])
+def _market_sums(markets: DataFrame, pooled: DataFrame) -> DataFrame:
+    """Each market's summary as sums that can simply be added, taken around the overall means."""
     centres = pooled.selectExpr("measure", "mean_x AS centre_x", "mean_y AS centre_y")
-    sums = (
-        lookup(lookup(dealt, carriers, ["measure", "market_id"]), centres, ["measure"])
+    return (
+        lookup(markets, centres, ["measure"])
         .selectExpr("*", "mean_x - centre_x AS dx", "mean_y - centre_y AS dy")
         .selectExpr(
             "measure",
-            "block",
-            "sizes",
             "market_id",
-            *_EXTREMES,
+            *_MINIMA,
+            *_MAXIMA,
             "double(pairs) AS n",
             "pairs * dx AS x",
             "pairs * dy AS y",
@@ -99,25 +53,96 @@ def correlation_intervals(
         )
     )
 
-    resample = partial(_resample_block, resamples=resamples, seed=seed)
-    figures = ", ".join(f"{name} double" for name in (*_SUMS, *_EXTREMES))
-    intervals = (
-        sums.groupBy("measure", "block")
-        .applyInArrow(lambda block: resample(block), f"measure string, resample bigint, {figures}")
-        .groupBy("measure", "resample")
+
+def _draws_per_block(block_sizes: DataFrame, resamples: int, seed: int) -> DataFrame:
+    """For each measure and block, the array `draws`: how many markets each resample takes there."""
+
+    def divide(blocks: pa.Table) -> pa.Table:
+        blocks = blocks.sort_by("block")
+        sizes = blocks["count"].to_numpy()
+        draws = np.random.default_rng(seed).multinomial(sizes.sum(), sizes / sizes.sum(), resamples)
+        return blocks.select(["measure", "block"]).append_column("draws", pa.array(list(draws.T)))
+
+    schema = "measure string, block bigint, draws array<bigint>"
+    return block_sizes.groupBy("measure").applyInArrow(divide, schema)
+
+
+def _resampled_blocks(sums: DataFrame, draws: DataFrame, seed: int, tasks: int) -> DataFrame:
+    """Each block's share of the sums and extremes of every `resample`."""
+
+    def resample(markets: pa.Table, allotted: pa.Table) -> pa.Table:
+        (block,) = allotted.to_pylist()
+        markets, size = markets.sort_by("market_id"), len(markets)
+        random = np.random.default_rng([seed, block["block"] + 1])
+        times = np.array(
+            [np.bincount(random.integers(size, size=n), minlength=size) for n in block["draws"]]
+        )
+        shares = {"measure": [block["measure"]] * len(times), "resample": range(len(times))}
+        for name in _SUMS:
+            shares[name] = (times * markets[name].to_numpy()).sum(axis=1)
+        for name in _MINIMA:
+            shares[name] = np.where(times, markets[name].to_numpy(), np.inf).min(axis=1)
+        for name in _MAXIMA:
+            shares[name] = np.where(times, markets[name].to_numpy(), -np.inf).max(axis=1)
+        return pa.table(shares)
+
+    # A block is few bytes but much work, so the task count is not left to adaptive coalescing.
+    markets, allotted = (
+        side.repartition(tasks, "measure", "block").groupBy("measure", "block")
+        for side in (sums, draws)
+    )
+    figures = ", ".join(f"{name} double" for name in (*_SUMS, *_MINIMA, *_MAXIMA))
+    schema = f"measure string, resample bigint, {figures}"
+    return markets.cogroup(allotted).applyInArrow(resample, schema)
+
+
+def _intervals(shares: DataFrame) -> DataFrame:
+    """Each measure's `bounds`, from the correlations of its resamples."""
+    centred = [
+        (F.sum(a + b) - F.sum(a) * F.sum(b) / F.sum("n")).alias(f"s{a}{b}")
+        for a, b in ("xx", "yy", "xy")
+    ]
+    return (
+        shares.groupBy("measure", "resample")
         .agg(
-            *[
-                F.expr(f"sum({a}{b}) - sum({a}) * sum({b}) / sum(n) AS s{a}{b}")
-                for a, b in ("xx", "yy", "xy")
-            ],
-            *[F.expr(f"{name[:3]}({name}) AS {name}") for name in _EXTREMES],
+            *centred,
+            *[F.min(name).alias(name) for name in _MINIMA],
+            *[F.max(name).alias(name) for name in _MAXIMA],
         )
         .groupBy("measure")
-        .agg(F.percentile(moments.pearson(), [0.025, 0.975]).alias("bounds"))
+        .agg(F.percentile(moments.pearson(), INTERVAL).alias("bounds"))
+    )
+
+
+def correlation_intervals(
+    facts: DataFrame,
+    weather_days: DataFrame,
+    measures: Sequence[str] = LINEAR_MEASURES,
+    resamples: int = 2000,
+    seed: int = 0,
+    markets_per_block: int = MARKETS_PER_BLOCK,
+) -> DataFrame:
+    """Each measure's correlation with the rating, with a 95% interval from resampled markets."""
+    markets, summaries = checkpoint_counted(
+        weather_score_moments(facts, weather_days, measures).where("pairs > 0")
     )
+    # One row per measure.
+    pooled = checkpoint(moments.pool(markets, ["measure"], F.count("*").alias("markets")))
+
+    blocks = max(math.ceil(summaries / len(measures) / markets_per_block), 1)
+    block = F.pmod(F.xxhash64("market_id"), F.lit(blocks)).alias("block")
+    draws = _draws_per_block(markets.groupBy("measure", block).count(), resamples, seed)
+    sums = _market_sums(markets, F.broadcast(pooled)).select("*", block)
+    intervals = _intervals(_resampled_blocks(sums, draws, seed, tasks=blocks * len(measures)))
+
     r = snap_to_zero(moments.pearson())
     bounds = F.when(r.isNotNull() & (F.col("markets") > 1), F.col("bounds"))
     report = pooled.join(intervals, "measure").select(
-        "measure", "pairs", "markets", r.alias("r"), bounds[0].alias("r_low"), bounds[1].alias("r_high")
+        "measure",
+        "pairs",
+        "markets",
+        r.alias("r"),
+        bounds[0].alias("r_low"),
+        bounds[1].alias("r_high"),
     )
     return for_every_measure(report, measures, "pairs", "markets")

@@ -38,8 +38,8 @@ class Clusters(NamedTuple):
 def with_clusters(df: DataFrame, features: Sequence[str], k: int, seed: int = 0) -> DataFrame:
     """The rows that have all `features`, with their `cluster` and the array `standardised`.
 
-    Each feature is brought to mean 0 and deviation 1, so that none dominates through its unit. There
-    are never more clusters than distinct rows.
+    Each feature is brought to mean 0 and deviation 1, so that none dominates through its unit.
+    There are never more clusters than distinct rows.
     """
     rows, scale = checkpoint_observed(
         df.dropna(subset=list(features)),

@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from lodgewind.operators import moments
 from lodgewind.operators.columns import literal_table
-from lodgewind.operators.effects import two_way_ridge
+from lodgewind.operators.ridge import two_way_ridge
 from lodgewind.runtime import checkpoint_observed
 from lodgewind.schemas import NEIGHBOURHOOD, RATING
 from lodgewind.warehouse.star import attach_weather
@@ -24,37 +25,41 @@ CONTROLS = ("accommodates", "host_is_superhost")
 _SINGULAR = 1e-12
 
 
+def _solve(pairs: Sequence[Row], size: int) -> tuple[list[float], float] | None:
+    """Intercept and slopes, and R squared, from the summaries of all pairs of `size` variables.
+
+    The last variable is the outcome. There is no answer if a variable is constant or redundant.
+    """
+    if not pairs or any(pair.r is None for pair in pairs):
+        return None
+    correlation, means, spreads = np.eye(size), np.empty(size), np.empty(size)
+    for pair in pairs:
+        correlation[pair.a, pair.b] = correlation[pair.b, pair.a] = pair.r
+        means[[pair.a, pair.b]] = pair.mean_x, pair.mean_y
+        spreads[[pair.a, pair.b]] = np.sqrt([pair.sxx, pair.syy])
+    among, with_outcome = correlation[:-1, :-1], correlation[:-1, -1]
+    if np.linalg.eigvalsh(among)[0] <= _SINGULAR:
+        return None
+    standardised = np.linalg.solve(among, with_outcome)
+    slopes = standardised * spreads[-1] / spreads[:-1]
+    return [means[-1] - slopes @ means[:-1], *slopes], standardised @ with_outcome
+
+
 def least_squares(df: DataFrame, outcome: str, predictors: Sequence[str]) -> DataFrame:
     """An ordinary least-squares fit over the complete rows, with one row per term.
 
-    One aggregation yields the covariances, and the fit is solved from that small matrix.
+    One aggregation yields the correlations, and the fit is solved from that small matrix.
     `coefficient` and `r_squared` are null if the fit is not unique or the outcome is constant.
     """
     names = [*predictors, outcome]
     complete = df.select(*[F.col(name).cast("double") for name in names]).dropna()
-    covariances = [f"covar_pop({min(a, b)}, {max(a, b)})" for a in names for b in names]
-    summary = complete.selectExpr(
-        "count(*) AS observations",
-        f"{' AND '.join(f'min({name}) < max({name})' for name in names)} AS all_vary",
-        f"array({', '.join(f'avg({name})' for name in names)}) AS means",
-        f"array({', '.join(covariances)}) AS covariances",
-    ).first()
-
-    coefficients, r_squared = [None] * len(names), None
-    if summary.all_vary:
-        covariance = np.reshape(summary.covariances, (len(names), len(names)))
-        spread = np.sqrt(np.diag(covariance))
-        correlation = covariance / np.outer(spread, spread)
-        among, with_outcome = correlation[:-1, :-1], correlation[:-1, -1]
-        if np.linalg.eigvalsh(among)[0] > _SINGULAR:
-            standardised = np.linalg.solve(among, with_outcome)
-            slopes = standardised * spread[-1] / spread[:-1]
-            coefficients = [summary.means[-1] - slopes @ summary.means[:-1], *slopes]
-            r_squared = standardised @ with_outcome
+    pairs = moments.pairwise(complete, [], names).withColumn("r", moments.pearson()).collect()
+    observations = pairs[0].pairs if pairs else 0
+    coefficients, r_squared = _solve(pairs, len(names)) or ([None] * len(names), None)
     terms = zip(["intercept", *predictors], coefficients, strict=True)
     return literal_table(
         df.sparkSession,
-        [(term, coefficient, summary.observations, r_squared) for term, coefficient in terms],
+        [(term, coefficient, observations, r_squared) for term, coefficient in terms],
         "term string, coefficient double, observations bigint, r_squared double",
     )
 

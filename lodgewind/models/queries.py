@@ -5,7 +5,7 @@ A model's quality figures or cluster centres are stored and exposed as a SQL vie
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgewind.models import bootstrap, clustering, inference, prediction
+from lodgewind.models import bootstrap, clustering, delisting, inference, prices, ratings
 from lodgewind.runtime import new_folder
 from lodgewind.sources.catalog import store
 from lodgewind.warehouse.layers import Layers
@@ -35,21 +35,21 @@ def host_adjusted_neighbourhoods(spark: SparkSession, data_dir: str) -> DataFram
 def rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted ratings without and with recent weather; errors go to `rating_model_quality`."""
     layers = Layers(spark, data_dir)
-    predictions, quality = prediction.predict_ratings(layers.current, layers.weather_days)
+    predictions, quality = ratings.predict_ratings(layers.current, layers.weather_days)
     _keep(quality, "rating_model_quality")
     return predictions
 
 
 def price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fair nightly price for every current listing; errors go to `price_model_quality`."""
-    predictions, quality = prediction.predict_prices(Layers(spark, data_dir).current)
+    predictions, quality = prices.predict_prices(Layers(spark, data_dir).current)
     _keep(quality, "price_model_quality")
     return predictions
 
 
 def delisting_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's risk of vanishing by the next snapshot; see also `delisting_model_quality`."""
-    predictions, quality = prediction.predict_delistings(Layers(spark, data_dir).facts)
+    predictions, quality = delisting.predict_delistings(Layers(spark, data_dir).facts)
     _keep(quality, "delisting_model_quality")
     return predictions
 

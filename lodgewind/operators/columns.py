@@ -54,14 +54,13 @@ def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
 
 
 def normalize_nulls(
-    df: DataFrame, names: Iterable[str], tokens: Sequence[str] = MISSING_VALUE_TOKENS
+    df: DataFrame, names: Sequence[str], tokens: Sequence[str] = MISSING_VALUE_TOKENS
 ) -> DataFrame:
     """Turn the fields of the named text columns that equal one of `tokens` into nulls."""
-    missing = F.lit(list(tokens))
-    texts = {name: F.col(name) for name in names}
-    return df.withColumns(
-        {name: F.when(~F.array_contains(missing, text), text) for name, text in texts.items()}
-    )
+    # With a test for each column of a wide table, Spark generates a method too long for the JIT.
+    texts = F.transform(F.array(*names), lambda text: F.when(~text.isin(*tokens), text))
+    unpacked = {name: F.col("_texts")[index] for index, name in enumerate(names)}
+    return df.withColumn("_texts", texts).withColumns(unpacked).drop("_texts")
 
 
 def cast_numerics(df: DataFrame, types: Mapping[str, str]) -> DataFrame:

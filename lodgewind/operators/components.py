@@ -53,7 +53,8 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _draw_lots(edges: DataFrame, seed: int) -> DataFrame:
     """Give both ends a lot and let each edge point from the higher lot to the lower."""
     ends = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("node")) for end in "ab"
+        F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("node"))
+        for end in "ab"
     ]
     return edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).selectExpr(
         "high.node AS a", "high.lot AS lot_a", "low.node AS b", "low.lot AS lot_b"

@@ -27,7 +27,7 @@ _RESOLUTION_M = 1e-8
 
 def _outline() -> list[Column]:
     """Aggregates: a group's bounding box, and one of its points as a witness."""
-    witness = F.struct(*[F.min_by(f"point.{axis}", "id").alias(axis) for axis in geo.AXES])
+    witness = geo.from_coordinates(F.min_by(value, "id") for value in geo.coordinates("point"))
     return [geo.bounding_box("point").alias("box"), witness.alias("witness")]
 
 
@@ -74,64 +74,83 @@ def _links_between_crowds(
             pairs = lookup(pairs, as_end(halves, end), [f"node_{end}", f"whole_{end}"], "inner")
 
 
-def density_clusters(
-    points: DataFrame, by: Sequence[str], radius_m: float, min_neighbours: int, crowd: int = CROWD
+def _members(
+    points: DataFrame, by: Sequence[str], side_m: float, min_neighbours: int, crowd: int
 ) -> DataFrame:
-    """Cluster the points (`id`, `point`) of each group; returns `id`, `by`, `role` and `cluster`.
-
-    A point is "core" with `min_neighbours` points within `radius_m`, itself included. Cores that
-    are connected by a chain of neighbouring cores form a cluster, named by its smallest core id. A
-    "border" point joins the smallest cluster among its core neighbours, and "noise" has none.
-    """
-    side_m = (radius_m - SLACK_M) / math.sqrt(3)
+    """The points with their `node`: the smallest id of a full cell, or else the point's own."""
     placed = checkpoint(points.select("id", *by, "point", geo.cell("point", side_m).alias("cell")))
     cells = placed.groupBy(*by, "cell").agg(F.count("*").alias("size"), F.min("id").alias("first"))
     is_full = F.col("size") >= min_neighbours
-    members, found = checkpoint_observed(
-        lookup(placed, cells, [*by, "cell"], "inner").select(
-            "id",
-            *by,
-            "point",
-            F.when(is_full, F.col("first")).otherwise(F.col("id")).alias("node"),
-            is_full.alias("in_full_cell"),
-            (is_full & (F.col("size") > crowd)).alias("crowded"),
-        ),
-        crowded=F.count_if("crowded"),
+    return lookup(placed, cells, [*by, "cell"], "inner").select(
+        "id",
+        *by,
+        "point",
+        F.when(is_full, F.col("first")).otherwise(F.col("id")).alias("node"),
+        is_full.alias("in_full_cell"),
+        (is_full & (F.col("size") > crowd)).alias("crowded"),
     )
 
+
+def _contacts(members: DataFrame, by: Sequence[str], radius_m: float) -> DataFrame:
+    """For each node `a` outside the crowds, how many `neighbours` it has in each node `b`."""
     spots = members.groupBy(*by, F.col("point").alias("target"), F.col("node").alias("b")).count()
     sparse = members.where("NOT crowded").select(*by, "point", F.col("node").alias("a"))
-    contacts = pairs_within(sparse, spots, radius_m, by).groupBy("a", "b").sum("count")
-    crowd_links = []
-    if found["crowded"]:
-        crowd_links = [_links_between_crowds(members.where("crowded"), by, radius_m, side_m)]
+    close = pairs_within(sparse, spots, radius_m, by)
+    return close.groupBy("a", "b").agg(F.sum("count").alias("neighbours"))
 
-    if min_neighbours <= 1:
-        components = connected_components(stack([contacts.select("a", "b"), *crowd_links]))
-        return lookup(members, components, ["node"]).select(
-            "id", *by, F.lit("core").alias("role"), F.coalesce("component", "node").alias("cluster")
-        )
 
-    contacts = checkpoint(contacts.toDF("a", "b", "neighbours"))
+def _cores(members: DataFrame, contacts: DataFrame, min_neighbours: int) -> DataFrame:
+    """The core nodes: full cells, and single points with enough neighbours."""
     well_surrounded = (
-        contacts.groupBy("a")
+        contacts.groupBy(F.col("a").alias("node"))
         .agg(F.sum("neighbours").alias("neighbours"))
         .where(F.col("neighbours") >= min_neighbours)
     )
-    cores = checkpoint(
-        members.where("in_full_cell").select("node").union(well_surrounded.select("a")).distinct()
-    )
+    full_cells = members.where("in_full_cell AND id = node")
+    return full_cells.select("node").union(well_surrounded.select("node"))
+
+
+def _labels(contacts: DataFrame, cores: DataFrame, crowd_links: Sequence[DataFrame]) -> DataFrame:
+    """The `role` and `cluster` of every `node` that is a core or lies next to one."""
     to_cores = lookup(contacts.select("a", "b"), cores.toDF("b"), ["b"], "semi")
     among_cores = lookup(to_cores, cores.toDF("a"), ["a"], "semi")
     components = connected_components(stack([among_cores, *crowd_links]))
-    labels = (
-        lookup(to_cores.union(cores.select("node", "node")), components.toDF("b", "component"), ["b"])
+    to_themselves = cores.select("node", "node")
+    return (
+        lookup(to_cores.union(to_themselves), components.toDF("b", "component"), ["b"])
         .groupBy(F.col("a").alias("node"))
         .agg(
             F.expr("if(bool_or(a = b), 'core', 'border')").alias("role"),
             F.min(F.coalesce("component", "b")).alias("cluster"),
         )
     )
+
+
+def density_clusters(
+    points: DataFrame, by: Sequence[str], radius_m: float, min_neighbours: int, crowd: int = CROWD
+) -> DataFrame:
+    """Cluster the points (`id`, `point`) of each group; returns `id`, `by`, `role` and `cluster`.
+
+    A point is "core" with `min_neighbours` points within `radius_m`, itself included. Cores that
+    are connected by a chain of neighbouring cores form a cluster, named by its smallest core id. A
+    "border" point joins the smallest cluster among its core neighbours, and "noise" has none.
+    """
+    side_m = (radius_m - SLACK_M) / math.sqrt(3)
+    members, found = checkpoint_observed(
+        _members(points, by, side_m, min_neighbours, crowd), crowded=F.count_if("crowded")
+    )
+    contacts, crowd_links = _contacts(members, by, radius_m), []
+    if found["crowded"]:
+        crowd_links = [_links_between_crowds(members.where("crowded"), by, radius_m, side_m)]
+
+    if min_neighbours <= 1:
+        components = connected_components(stack([contacts.select("a", "b"), *crowd_links]))
+        return lookup(members, components, ["node"]).select(
+            "id", *by, F.lit("core").alias("role"), F.coalesce("component", "node").alias("cluster")
+        )
+
+    contacts = checkpoint(contacts)
+    labels = _labels(contacts, checkpoint(_cores(members, contacts, min_neighbours)), crowd_links)
     return lookup(members, labels, ["node"]).select(
         "id", *by, F.coalesce("role", F.lit("noise")).alias("role"), "cluster"
     )

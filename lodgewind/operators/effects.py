@@ -1,128 +1,40 @@
-"""Group effects on a value, for groupings with too many levels to hold on one machine."""
+"""Shrunken group means, for groupings with too many levels to hold on one machine."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgewind.operators.joins import lookup
-from lodgewind.runtime import checkpoint, checkpoint_observed
 
-MAX_ITERATIONS = 1000
 
+def _refined(effect: str, value: str, prior_weight: float) -> Column:
+    """The effect so far, moved towards the mean `value` of the other rows in the row's `_group`."""
+    group = F.col("_group")[value]
+    others_sum = group["sum"] - F.coalesce(value, F.lit(0.0))
+    others = group["count"] - F.col(value).isNotNull().cast("int")
+    return F.coalesce((others_sum + prior_weight * F.col(effect)) / (others + prior_weight), effect)
 
-def with_group_effect(
-    df: DataFrame, value: str, levels: Sequence[Sequence[str]], prior_weight: float
+
+def with_group_effects(
+    df: DataFrame,
+    effects: Mapping[str, str],
+    levels: Sequence[Sequence[str]],
+    prior_weight: float,
 ) -> DataFrame:
-    """Add `group_effect`: the mean `value` of the other rows in the row's groups.
+    """Add the `effects`, each the mean of its column over the other rows in the row's groups.
 
     `levels` run from wide groupings to narrow ones. Each level's mean is drawn towards the estimate
     so far as if by `prior_weight` more rows, so a small or unseen group falls back on a wider one.
     A row's own value never enters its effect. Reads `df` once per level and once more.
     """
-    own_sum, own_count = F.coalesce(value, F.lit(0.0)), F.col(value).isNotNull().cast("int")
-    estimate = F.col("group_effect")
-    result = df.withColumn("group_effect", F.lit(0.0))
+    totals = [
+        F.struct(F.sum(value).alias("sum"), F.count(value).alias("count")).alias(value)
+        for value in effects.values()
+    ]
+    refined = {effect: _refined(effect, value, prior_weight) for effect, value in effects.items()}
+    result = df.withColumns(dict.fromkeys(effects, F.lit(0.0)))
     for keys in levels:
-        sums = (
-            df.dropna(subset=[*keys, value])
-            .groupBy(*keys)
-            .agg(F.sum(value).alias("_sum"), F.count("*").alias("_count"))
-        )
-        refined = (F.col("_sum") - own_sum + prior_weight * estimate) / (
-            F.col("_count") - own_count + prior_weight
-        )
-        result = (
-            lookup(result, sums, keys)
-            .withColumn("group_effect", F.coalesce(refined, estimate))
-            .drop("_sum", "_count")
-        )
+        groups = df.dropna(subset=list(keys)).groupBy(*keys).agg(F.struct(*totals).alias("_group"))
+        result = lookup(result, groups, keys).withColumns(refined).drop("_group")
     return result
-
-
-def _with_product(state: DataFrame, links: DataFrame, group: Sequence[str], other: str) -> DataFrame:
-    """Add `product`: the system's matrix times the vector `scaled`, by way of the other grouping."""
-    outward = (
-        lookup(links, state.select(*group, "scaled"), group, "inner")
-        .groupBy(other)
-        .agg(F.expr("sum(weight * scaled)").alias("pull"))
-    )
-    inward = lookup(links, outward, [other], "inner").selectExpr(*group, "weight * pull AS shared")
-    carried = [name for name in state.columns if name not in group]
-    return (
-        state.unionByName(inward, allowMissingColumns=True)
-        .groupBy(*group)
-        .agg(
-            *[F.expr(f"max({name}) AS {name}") for name in carried],
-            F.expr("max(size * scaled) - sum(shared)").alias("product"),
-        )
-    )
-
-
-def two_way_ridge(
-    df: DataFrame,
-    value: str,
-    group: Sequence[str],
-    other: str,
-    penalty: float,
-    tolerance: float = 1e-8,
-) -> DataFrame:
-    """Each `group`'s `effect` in the ridge fit: value = group effect + effect of `other`.
-
-    The effects of `other` are eliminated exactly. The remaining system is solved by conjugate
-    gradients with diagonal scaling, in the form that needs one pass per iteration (Chronopoulos and
-    Gear, 1989). All vectors are DataFrames; only three sums leave the cluster in an iteration.
-    The matrix's diagonal exceeds the rest of its row by `penalty`, so a residual below `penalty`
-    times `tolerance` proves that no effect is off by more than `tolerance`.
-    """
-    cells = checkpoint(
-        df.groupBy(*group, other).agg(F.count("*").alias("rows"), F.sum(value).alias("total"))
-    )
-    others = cells.groupBy(other).agg(
-        (F.sum("rows") + penalty).alias("other_size"), F.sum("total").alias("other_total")
-    )
-    links = checkpoint(
-        lookup(cells, others, [other], "inner").selectExpr(
-            *group,
-            other,
-            "rows",
-            "rows / sqrt(other_size) AS weight",
-            "total - rows * other_total / other_size AS unexplained",
-        )
-    )
-    state = (
-        links.groupBy(*group)
-        .agg(
-            (F.sum("rows") + penalty).alias("size"),
-            (F.expr("sum(rows - weight * weight)") + penalty).alias("diagonal"),
-            F.sum("unexplained").alias("residual"),
-        )
-        .withColumns(dict.fromkeys(("effect", "direction", "change"), F.lit(0.0)))
-    )
-
-    step = previous_norm = None
-    for _ in range(MAX_ITERATIONS):
-        state, sums = checkpoint_observed(
-            _with_product(state.selectExpr("*", "residual / diagonal AS scaled"), links, group, other),
-            norm=F.expr("sum(residual * scaled)"),
-            curvature=F.expr("sum(product * scaled)"),
-            worst=F.expr("max(abs(residual))"),
-        )
-        if (sums["worst"] or 0.0) <= penalty * tolerance:
-            return state.select(*group, "effect")
-        norm = sums["norm"]
-        momentum = norm / previous_norm if step else 0.0
-        step = norm / (sums["curvature"] - (momentum * norm / step if step else 0.0))
-        previous_norm = norm
-        direction = f"(scaled + {momentum!r}D * direction)"
-        change = f"(product + {momentum!r}D * change)"
-        state = state.selectExpr(
-            *group,
-            "size",
-            "diagonal",
-            f"residual - {step!r}D * {change} AS residual",
-            f"effect + {step!r}D * {direction} AS effect",
-            f"{direction} AS direction",
-            f"{change} AS change",
-        )
-    raise ArithmeticError(f"the effects did not converge in {MAX_ITERATIONS} iterations")

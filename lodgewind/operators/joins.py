@@ -4,16 +4,30 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
+
+# The most numbers that a table may hold to be broadcast, which is about 16 MB.
+BROADCAST_VALUES = 2_000_000
+
+
+def broadcast_if_small(numbers: DataFrame, max_rows: int) -> DataFrame:
+    """Mark a table of numeric columns for broadcast if a counted bound on its rows allows it.
+
+    Spark does not know the size of a checkpoint, and would shuffle both sides of a join to find
+    out. A table beyond the limit, or with columns of unbounded width, is still joined that way.
+    """
+    bounded = all(isinstance(field.dataType, NumericType) for field in numbers.schema)
+    fits = bounded and max_rows * len(numbers.columns) <= BROADCAST_VALUES
+    return F.broadcast(numbers) if fits else numbers
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Attach to each row the other columns of its match in `table`. Null keys match each other.
 
-    Nothing is broadcast by hint, since every table here grows with the data: Spark broadcasts a
-    side that is below its size limit and otherwise splits the partitions of hot keys. It can only
-    split a join whose two sides both come straight from a shuffle, which is not so when `table`
-    was just grouped by the same keys. Null-safe equality partitions on derived expressions and so
-    always gives both sides a shuffle of their own.
+    Spark broadcasts a side that is below its size limit, and otherwise splits the partitions of
+    hot keys. It can only split a join whose two sides both come straight from a shuffle, which is
+    not so when `table` was just grouped by the same keys. Null-safe equality partitions on derived
+    expressions and so always gives both sides a shuffle of their own.
     """
     theirs = {key: f"_their_{key}" for key in keys}
     matches = F.expr(" AND ".join(f"`{key}` <=> `{theirs[key]}`" for key in keys))

@@ -6,6 +6,7 @@ varies; a sum of squares cannot, as rounding may leave it just above zero.
 """
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +47,22 @@ def summarise(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return complete.groupBy(*keys).agg(*map(F.expr, _FROM_VALUES))
 
 
+def pairwise(df: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """Summarise every two of the named columns per group; `a` < `b` are their places in `names`.
+
+    The pairs become rows. As hundreds of columns they would put the aggregate beyond the width for
+    which Spark generates code.
+    """
+    places = ", ".join(f"({a} AS a, {b} AS b)" for a, b in combinations(range(len(names)), 2))
+    values = F.array(*[F.col(name).cast("double") for name in names])
+    paired = (
+        df.select(*keys, values.alias("values"))
+        .selectExpr("*", f"inline(array({places}))")
+        .selectExpr(*keys, "a", "b", "values[a] AS x", "values[b] AS y")
+    )
+    return summarise(paired, [*keys, "a", "b"])
+
+
 def pool_anchored(parts: DataFrame, keys: Sequence[str], *extras: Column) -> DataFrame:
     """Merge the summaries of each group, given `anchor_x` and `anchor_y` on every part.
 

@@ -14,6 +14,8 @@ from lodgewind.runtime import checkpoint, checkpoint_counted
 # Distances are compared in whole millimetres, so every search reaches a little further than that.
 SLACK_M = 0.002
 
+# A search starts in cells of this many times its reach, of which it touches three on average.
+CELL_IN_REACHES = 4
 # A cell with more targets than this is split before any query is paired with its contents.
 CROWD = 64
 # Each split divides a cell's side by this power of two.
@@ -21,23 +23,19 @@ SPLIT = 4
 
 
 def cells_in_reach(df: DataFrame, point: str, reach_m: float) -> DataFrame:
-    """A row for each `cell` of side `2 * reach_m`, at most eight, within reach of the point."""
-    side = 2 * reach_m
-    corners = ", ".join(f"({x}, {y}, {z})" for x in (0, 1) for y in (0, 1) for z in (0, 1))
-    indexes = ", ".join(
-        f"floor(({point}.{axis} - {reach_m!r}D) / {side!r}D) + _{axis} AS {axis}"
-        for axis in geo.AXES
-    )
-    walls = ", ".join(
-        f"cell.{axis} * {side!r}D AS min_{axis}, (cell.{axis} + 1) * {side!r}D AS max_{axis}"
-        for axis in geo.AXES
+    """A row for each `cell` of the starting grid, at most eight, within reach of the point."""
+    side = CELL_IN_REACHES * reach_m
+    # The three bits of a corner choose the lower or the upper of two cells along each axis.
+    cell = geo.from_coordinates(
+        F.floor((value - reach_m) / side) + F.getbit("_corner", F.lit(bit))
+        for bit, value in enumerate(geo.coordinates(point))
     )
     return (
-        df.selectExpr("*", f"inline(array({corners})) AS (_x, _y, _z)")
-        .selectExpr("*", f"struct({indexes}) AS cell")
-        .selectExpr("*", f"struct({walls}) AS _walls")
+        df.withColumn("_corner", F.explode(F.sequence(F.lit(0), F.lit(7))))
+        .withColumn("cell", cell)
+        .withColumn("_walls", geo.cell_box("cell", side))
         .where(geo.nearest_in_box_m(point, "_walls") <= reach_m)
-        .drop("_x", "_y", "_z", "_walls")
+        .drop("_corner", "_walls")
     )
 
 
@@ -49,7 +47,7 @@ def pairs_within(
     The result grows with the product of both sides' densities, so one side must be sparse.
     """
     reach = radius_m + SLACK_M
-    placed = targets.withColumn("cell", geo.cell("target", 2 * reach))
+    placed = targets.withColumn("cell", geo.cell("target", CELL_IN_REACHES * reach))
     candidates = lookup(cells_in_reach(queries, "point", reach), placed, [*by, "cell"], "inner")
     return candidates.where(
         (geo.chord_m("point", "target") <= reach) & (geo.distance_m("point", "target") <= radius_m)
@@ -101,7 +99,7 @@ def nearest(
     wanted = k + exclude_self
     key = [*by, "cell"]
     reach = radius_m + SLACK_M
-    side = 2 * reach
+    side = CELL_IN_REACHES * reach
     probes = cells_in_reach(queries.withColumn("reach", F.lit(reach)), "point", reach)
     # Of the targets at one spot, only those with the smallest ids can be anyone's nearest.
     remaining = top_k(targets, [*by, "target"], ["target_id"], wanted).drop("rank")

@@ -51,22 +51,26 @@ def with_positions(
         df.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
     )
     piece = [*keys, "_range"]
+    in_order = Window.partitionBy(*piece).orderBy(*order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    throughout = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    within = ranged.withColumns(
+        {"position": F.sum(size).over(so_far) - size, "total": F.sum(size).over(throughout)}
+    )
+
     group = Window.partitionBy(*keys)
-    offsets = (
+    cut_groups = (
         ranged.groupBy(*piece)
         .agg(F.sum(size).alias("_size"))
-        .select(
-            *piece,
-            (F.sum("_size").over(group.orderBy("_range")) - F.col("_size")).alias("_offset"),
-            F.sum("_size").over(group).alias("total"),
-        )
+        .withColumn("_before", F.sum("_size").over(group.orderBy("_range")) - F.col("_size"))
+        .withColumn("_whole", F.sum("_size").over(group))
+        .where("_size < _whole")
     )
-    so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    within = ranged.withColumn("position", F.sum(size).over(so_far) - size)
-    return (
-        lookup(within, offsets, piece, "inner")
-        .withColumn("position", F.col("position") + F.col("_offset"))
-        .drop("_range", "_offset")
+    # Only the first and the last group of a range can be cut: two rows per range are broadcast.
+    return lookup(within, F.broadcast(cut_groups), piece).select(
+        *df.columns,
+        (F.col("position") + F.coalesce("_before", F.lit(0))).alias("position"),
+        F.coalesce("_whole", "total").alias("total"),
     )
 
 

@@ -62,7 +62,8 @@ class ListingArchive:
 
     def current_records(self) -> DataFrame:
         """The records of each market and snapshot; a newer good download replaces an older one."""
-        return lookup(self.all_records(), self.current_files().select("file_id"), ["file_id"], "semi")
+        current = self.current_files().select("file_id")
+        return lookup(self.all_records(), current, ["file_id"], "semi")
 
 
 def with_record_counts(sources: DataFrame, records: DataFrame) -> DataFrame:
@@ -70,4 +71,4 @@ def with_record_counts(sources: DataFrame, records: DataFrame) -> DataFrame:
     counts = records.groupBy(*MARKET_SNAPSHOT).agg(
         F.count("*").alias("stored_rows"), F.count_distinct("id").alias("listings")
     )
-    return sources.join(counts, list(MARKET_SNAPSHOT), "left").fillna(0, ["stored_rows", "listings"])
+    return lookup(sources, counts, MARKET_SNAPSHOT).fillna(0, ["stored_rows", "listings"])

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodgewind.plans.ingest import ingest
 from lodgewind.schemas import INPUT_TABLES
-from lodgewind.sources.fetch import LISTINGS_TIMEOUT_S, Transport, fetch, http_transport
+from lodgewind.sources.fetch import Transport, fetch, http_transport
 from lodgewind.sources.folders import Folder
 from lodgewind.sources.inputs import read_input
+from lodgewind.sources.listing_files import LISTINGS_TIMEOUT_S
 from lodgewind.sources.weather_responses import WEATHER_TIMEOUT_S, weather_url
 
 
@@ -47,3 +49,18 @@ def download_listings(
     manifest = snapshots.withColumn("timeout_s", F.lit(LISTINGS_TIMEOUT_S))
     answers = fetch(manifest, ["market_id", "snapshot_date", "url"], transport, tasks)
     return _append(answers, data_dir, "listing_files", "file_id")
+
+
+def download_and_ingest(
+    markets: DataFrame,
+    snapshots: DataFrame,
+    endpoint: str,
+    data_dir: str,
+    out_dir: str,
+    transport: Transport = http_transport,
+    tasks: int | None = None,
+) -> DataFrame:
+    """Fetch all sources, export what this run fetched as CSV, and return each source's outcome."""
+    responses = download_weather(markets, endpoint, data_dir, transport, tasks)
+    files = download_listings(snapshots, data_dir, transport, tasks)
+    return ingest(responses, files, out_dir)

@@ -1,5 +1,10 @@
-"""Loads whose steps are logged, and which can be taken up again where they failed."""
+"""Loads whose steps are logged, and which can be taken up again where they failed.
 
+Each log entry is a small JSON file. Writing one needs no executor, so a failure is on record even
+when the cluster itself was its cause.
+"""
+
+import json
 import uuid
 from collections.abc import Callable, Mapping
 from datetime import UTC, datetime
@@ -17,19 +22,22 @@ LOG_SCHEMA = """
     run_id string, attempt int, step string, status string, rows_written bigint,
     started_at timestamp_ntz, ended_at timestamp_ntz, message string
 """
-_LOG_FOLDER = "load_log"
+
+
+def _log_folder(catalog: Catalog) -> Folder:
+    return Folder(catalog.spark, f"{catalog.root}/load_log")
 
 
 def read_log(catalog: Catalog) -> DataFrame:
     """Every logged step of every load into the catalog. Times are in UTC."""
-    if not Folder(catalog.spark, catalog.root).holds(_LOG_FOLDER):
+    folder = _log_folder(catalog)
+    if not folder.holds("."):
         return literal_table(catalog.spark, [], LOG_SCHEMA)
-    reader = catalog.spark.read.schema(LOG_SCHEMA)
-    return reader.parquet(f"{catalog.root}/{_LOG_FOLDER}").drop("entry")
+    return catalog.spark.read.schema(LOG_SCHEMA).json(folder.path, mode="FAILFAST")
 
 
-def _now() -> datetime:
-    return datetime.now(UTC).replace(tzinfo=None)
+def _now() -> str:
+    return datetime.now(UTC).replace(tzinfo=None).isoformat(timespec="milliseconds")
 
 
 class Load:
@@ -46,33 +54,45 @@ class Load:
         self._drafts: dict[str, StoredTable] = {}
         if run_id:
             entries = read_log(catalog).where(F.col("run_id") == run_id)
-            attempts, done = entries.selectExpr(
-                "coalesce(max(attempt), 0)", "collect_set(if(status = 'ok', step, NULL))"
-            ).first()
-            self.attempt, self._done = attempts + 1, set(done)
+            done_step = F.when(F.col("status") == "ok", F.col("step"))
+            attempts, done = entries.agg(F.max("attempt"), F.collect_set(done_step)).first()
+            self.attempt, self._done = (attempts or 0) + 1, set(done)
 
     def step(self, name: str, work: Callable[[], int | None]) -> None:
         """Run and log a step, which may return its row count. A failure is logged and raised."""
-        started_at = _now()
+        log = partial(self._log, step=name, started_at=_now())
         if name in self._done:
-            self._log(name, "skipped", started_at)
+            log(status="skipped")
             return
         try:
             rows = work()
         except Exception as error:
-            self._log(name, "failed", started_at, message=f"{type(error).__name__}: {error}")
+            log(status="failed", message=f"{type(error).__name__}: {error}")
             raise
-        self._log(name, "ok", started_at, rows)
+        log(status="ok", rows_written=rows)
 
-    def write(self, table: str, df: DataFrame, step: str | None = None) -> DataFrame:
+    def write(
+        self,
+        table: str,
+        df: DataFrame,
+        step: str | None = None,
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> DataFrame:
         """Write a table as a logged step and return the stored rows.
 
-        A table with a `snapshot_date` is partitioned by it, so that one snapshot can be read or
-        replaced alone.
+        The step fails if `check` raises on these rows. A table with a `snapshot_date` is
+        partitioned by it, so that one snapshot can be read or replaced alone.
         """
-        partition_by = [name for name in df.columns if name == "snapshot_date"]
+        partition_by = ["snapshot_date"] if "snapshot_date" in df.columns else []
         draft = self.catalog.draft(table, df.schema, self.run_id, partition_by)
-        self.step(step or table, partial(draft.write, df))
+
+        def write_and_check() -> int:
+            rows = draft.write(df)
+            if check:
+                check(draft.read())
+            return rows
+
+        self.step(step or table, write_and_check)
         self._drafts[table] = draft
         return draft.read()
 
@@ -85,15 +105,6 @@ class Load:
         """Make all tables that this load wrote visible at once."""
         self.catalog.publish(self._drafts)
 
-    def _log(
-        self,
-        step: str,
-        status: str,
-        started_at: datetime,
-        rows: int | None = None,
-        message: str | None = None,
-    ) -> None:
-        entry = (self.run_id, self.attempt, step, status, rows, started_at, _now(), message)
-        # Steps end at the same time, and Spark cannot commit two writes to one folder at once.
-        path = f"{self.catalog.root}/{_LOG_FOLDER}/entry={uuid.uuid4()}"
-        literal_table(self.catalog.spark, [entry], LOG_SCHEMA).write.parquet(path)
+    def _log(self, **entry: str | int | None) -> None:
+        entry |= {"run_id": self.run_id, "attempt": self.attempt, "ended_at": _now()}
+        _log_folder(self.catalog).create_text(f"{uuid.uuid4().hex}.json", json.dumps(entry))

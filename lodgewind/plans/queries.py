@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodgewind.plans import dashboard, ingest, merges, study, warehouse
 from lodgewind.plans.load import Load
-from lodgewind.quality.keys import audit_star
 from lodgewind.runtime import new_folder
 from lodgewind.sources.catalog import Catalog
 from lodgewind.sources.inputs import read_checked_input, read_input
@@ -58,7 +57,8 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
         read_checked_input(spark, data_dir, "listings_raw"),
         read_checked_input(spark, data_dir, "weather_raw"),
     )
-    return audit_star(tables).select("table_name", "row_count", "used_rows", "linked_facts")
+    audit = tables[warehouse.KEY_AUDIT]
+    return audit.select("table_name", "row_count", "used_rows", "linked_facts")
 
 
 def downloads_to_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

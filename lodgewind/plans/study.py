@@ -30,7 +30,9 @@ def _report(warehouse: dict[str, DataFrame]) -> DataFrame:
         F.count("*").alias("listings"), F.avg(RATING).alias("mean_rating")
     )
     links = neighbourhood_correlation(facts, warehouse["dim_weather"])
-    return lookup(supply, links, area).select(*area, "listings", "pairs", "dates", "mean_rating", "r")
+    return lookup(supply, links, area).select(
+        *area, "listings", "pairs", "dates", "mean_rating", "r"
+    )
 
 
 def run_study(load: Load, listing_files: DataFrame, weather_responses: DataFrame) -> DataFrame:

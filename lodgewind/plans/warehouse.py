@@ -1,6 +1,6 @@
 """Loads of the warehouse: staging, the full build, and the reload of one snapshot."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lodgewind.plans.load import Load
 from lodgewind.quality.keys import audit_star, require_sound_keys
+from lodgewind.schemas import RATING
 from lodgewind.sources.catalog import Catalog
 from lodgewind.sources.csv_files import read_csv, write_if_nonempty
 from lodgewind.warehouse import dimensions, staging, star
@@ -16,6 +17,10 @@ from lodgewind.warehouse.star import FACT_TABLE
 
 STAGED_LISTINGS = "staged_listings"
 STAGED_WEATHER = "staged_weather"
+KEY_AUDIT = "key_audit"
+
+# What a fact table that stands without dimensions holds besides its key, unless told otherwise.
+CORE_FACT_COLUMNS = ("record_id", "market_id", "host_id", "price", RATING)
 
 
 def load_staged_listings(catalog: Catalog, listings_raw: DataFrame) -> DataFrame:
@@ -45,7 +50,7 @@ def create_views(catalog: Catalog) -> dict[str, DataFrame]:
 
 
 def _check_keys(load: Load, tables: Mapping[str, DataFrame]) -> None:
-    load.step("check_keys", lambda: require_sound_keys(audit_star(tables)))
+    load.write(KEY_AUDIT, audit_star(tables), step="check_keys", check=require_sound_keys)
 
 
 def build_warehouse(
@@ -54,6 +59,7 @@ def build_warehouse(
     """Stage the raw tables, derive the star, and publish it unless a key is broken.
 
     Returns the published tables and the star view by name; SQL sees them under the same names.
+    Among them is `key_audit`, with the size of each stored table and how facts use it.
     """
     staged = load.write_together(
         {
@@ -78,14 +84,6 @@ def load_facts(load: Load, listings_raw: DataFrame, weather_raw: DataFrame) -> N
     load.publish()
 
 
-def publish_table(load: Load, name: str, rows: DataFrame) -> DataFrame:
-    """Write and publish one table, expose it to SQL, and return the stored rows."""
-    stored = load.write(name, rows)
-    load.publish()
-    stored.createOrReplaceTempView(name)
-    return stored
-
-
 def replace_snapshot(load: Load, name: str, rows: DataFrame, snapshot_date: date) -> DataFrame:
     """Replace one snapshot of a published table by that snapshot's `rows`, if there are any.
 
@@ -99,6 +97,27 @@ def replace_snapshot(load: Load, name: str, rows: DataFrame, snapshot_date: date
     return stored
 
 
+def _plain_facts(listings_raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return staging.wide_facts(staging.stage_listings(listings_raw)).select(*columns)
+
+
+def publish_facts(
+    load: Load, listings_raw: DataFrame, columns: Sequence[str] = CORE_FACT_COLUMNS
+) -> DataFrame:
+    """Publish a fact table on its own, without dimensions, expose it to SQL and return it."""
+    stored = load.write(FACT_TABLE, _plain_facts(listings_raw, [*staging.FACT_KEY, *columns]))
+    load.publish()
+    stored.createOrReplaceTempView(FACT_TABLE)
+    return stored
+
+
+def reload_facts(load: Load, listings_raw: DataFrame, snapshot: date | None = None) -> DataFrame:
+    """Load one snapshot of `publish_facts` again, by default the latest, and return the table."""
+    snapshot = snapshot or listings_raw.agg(F.max("snapshot_date")).first()[0]
+    facts = _plain_facts(listings_raw, load.catalog.table(FACT_TABLE).schema.names)
+    return replace_snapshot(load, FACT_TABLE, facts, snapshot)
+
+
 def reload_snapshot(
     load: Load, listings_raw: DataFrame, snapshot_date: date, hemisphere: str = "south"
 ) -> dict[str, DataFrame]:

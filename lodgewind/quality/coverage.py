@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgewind.operators.joins import lookup
+from lodgewind.sources.weather_responses import DEFAULT_ENDPOINT, WEATHER_TIMEOUT_S, weather_url
 
 
 def weather_gaps(markets: DataFrame, weather: DataFrame) -> DataFrame:
@@ -24,3 +25,16 @@ def weather_gaps(markets: DataFrame, weather: DataFrame) -> DataFrame:
         F.date_sub("date", 1).alias("gap_end"),
     )
     return between.withColumn("days", F.datediff("gap_end", "gap_start") + 1).where("days > 0")
+
+
+def backfill_requests(
+    markets: DataFrame, weather: DataFrame, endpoint: str = DEFAULT_ENDPOINT
+) -> DataFrame:
+    """A manifest that asks for exactly the missing days, with one request per gap."""
+    gaps = weather_gaps(markets, weather).selectExpr(
+        "market_id", "gap_start AS start_date", "gap_end AS end_date"
+    )
+    requests = gaps.join(markets.select("market_id", "latitude", "longitude"), "market_id")
+    return requests.withColumns(
+        {"url": weather_url(endpoint), "timeout_s": F.lit(WEATHER_TIMEOUT_S)}
+    )

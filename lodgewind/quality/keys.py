@@ -84,7 +84,9 @@ def audit_star(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     primary = [keys_of(name, link.primary_key) for name, link in LINKS.items()]
     primary.append(keys_of(FACT_TABLE, "concat(listing_id, '/', snapshot_date)"))
-    targets = {name: {"key": F.col(link.foreign_key).cast("string")} for name, link in LINKS.items()}
+    targets = {
+        name: {"key": F.col(link.foreign_key).cast("string")} for name, link in LINKS.items()
+    }
     foreign = (
         tables[FACT_TABLE]
         .select(labelled_rows("table_name", targets))

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from lodgewind.functions.dates import seconds_between
 from lodgewind.operators.joins import lookup
-from lodgewind.operators.ranking import exact_quantiles, latest, without_copies
+from lodgewind.operators.ranking import exact_quantiles, without_copies
 from lodgewind.schemas import MARKET_SNAPSHOT
+from lodgewind.warehouse.staging import last_deliveries
 
 # The steps of a market's load, in running order.
 LOAD_STEPS = (
@@ -34,7 +35,7 @@ def reconcile(listings_raw: DataFrame, load_log: DataFrame) -> DataFrame:
         F.count("id").alias("identified"),
     )
     kept = (
-        latest(listings_raw.where("id IS NOT NULL"), ["id", "snapshot_date"], ["record_id"])
+        last_deliveries(listings_raw)
         .groupBy(*MARKET_SNAPSHOT)
         .agg(F.count("*").alias("facts"))
     )

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgewind.quality import coverage, keys, loads, profile, rules
+from lodgewind.quality import coverage, feeds, keys, loads, profile, rules
 from lodgewind.runtime import new_folder
 from lodgewind.schemas import FEED
 from lodgewind.sources.catalog import Catalog
 from lodgewind.sources.inputs import read_input
 from lodgewind.warehouse.layers import Layers
+from lodgewind.warehouse.staging import last_deliveries
 
 _IDENTIFIERS = ("id", "host_id")
 
@@ -57,6 +58,28 @@ def weather_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def weather_backfill_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that would close the gaps in each market's weather."""
+    return coverage.backfill_requests(
+        read_input(spark, data_dir, "markets"), read_input(spark, data_dir, "weather_raw")
+    )
+
+
+def weather_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each weather measure moves when the service revises a day."""
+    return feeds.weather_revisions(read_input(spark, data_dir, "weather_raw"))
+
+
+def completeness_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing columns that a market suddenly fills far less often than one snapshot earlier."""
+    return feeds.completeness_drops(last_deliveries(Layers(spark, data_dir).staged), list(FEED))
+
+
+def neighbourhood_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stray spellings of neighbourhood names, each with the usual spelling in its market."""
+    return feeds.neighbourhood_spellings(Layers(spark, data_dir).facts)
+
+
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every raw listing row, compared with the fact counts in the load log."""
     return loads.reconcile(

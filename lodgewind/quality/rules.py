@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lodgewind.functions.parsing import parse_date, parse_flag, parse_price, parse_rate
 from lodgewind.operators.ranking import without_copies
 from lodgewind.schemas import SCORES, WEATHER_MEASURES
-from lodgewind.sources.catalog import Catalog
+from lodgewind.sources.catalog import Catalog, new_run_id
 from lodgewind.warehouse.staging import TEXT_READERS
 
 # Text with which the feed says that it has no value; that is not the same as an unreadable one.
@@ -84,8 +84,16 @@ def quarantine(
 
     Returns the stored quarantine, whose column `rules` says what is wrong with each record.
     """
-    offends = F.coalesce(_any(rules.values()), F.lit(False))
-    accepted = without_copies(records.where(~offends), "record_id")
-    rejected = with_broken_rules(without_copies(records.where(offends), "record_id"), rules)
-    catalog.replace(**{f"{name}_accepted": accepted, f"{name}_quarantine": rejected})
+    judged = with_broken_rules(without_copies(records, "record_id"), rules)
+    verdict = F.when(F.size("rules") > 0, "quarantine").otherwise("accepted")
+    # The two tables are partitions of one write, so the records are read and judged only once.
+    both = judged.withColumn("verdict", verdict)
+    draft = catalog.draft(f"{name}_judged", both.schema, new_run_id(), ["verdict"])
+    draft.write(both)
+    catalog.publish(
+        {
+            f"{name}_accepted": draft.partition("accepted", records.schema),
+            f"{name}_quarantine": draft.partition("quarantine", judged.schema),
+        }
+    )
     return catalog.read(f"{name}_quarantine")

@@ -6,9 +6,8 @@ correlation rests on far fewer weather readings than pairs, so the reports show
 """
 
 from collections.abc import Mapping, Sequence
-from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lodgewind.functions.stats import band, snap_to_zero
@@ -27,9 +26,34 @@ BAND_EDGES = {
     "wind_max_speed_kmh": (15, 25, 35),
 }
 
+# How many days before a scrape the weather is looked up when searching for a delayed effect.
+LAGS = (0, 1, 3, 7, 14, 21)
+
 _SCRAPE_DAY = ("market_id", "last_scraped")
 
 
+def _score_summary(score: str) -> Column:
+    """Aggregate: the y half of a summary, over the facts that have this score."""
+    return F.expr(
+        f"""struct(
+            count({score}) AS pairs, avg({score}) AS mean_y,
+            var_pop({score}) * count({score}) AS syy,
+            min({score}) AS min_y, max({score}) AS max_y
+        )"""
+    )
+
+
+def _anchored_reading(measure: str, group: WindowSpec) -> Column:
+    """A day's measure as `x`, with its group's anchors; null unless the day has `scored` facts."""
+    is_paired = (F.col("scored.pairs") > 0) & F.col(measure).isNotNull()
+    reading = F.struct(
+        F.col(measure).alias("x"),
+        F.min(F.when(is_paired, F.col(measure))).over(group).alias("anchor_x"),
+        F.min(F.when(is_paired, F.col("scored.mean_y"))).over(group).alias("anchor_y"),
+    )
+    return F.when(is_paired, reading)
+
+
 def weather_score_moments(
     facts: DataFrame,
     weather_days: DataFrame,
@@ -43,47 +67,24 @@ def weather_score_moments(
     the distinct days behind a summary's pairs.
     """
     group = ["market_id", *by]
-    score_summaries = [
-        F.expr(
-            f"""struct(
-                count({score}) AS scored, avg({score}) AS mean_y,
-                var_pop({score}) * count({score}) AS syy,
-                min({score}) AS min_y, max({score}) AS max_y
-            )"""
-        )
-        for score in scores
-    ]
-    days = facts.groupBy(*group, "last_scraped").agg(F.array(*score_summaries).alias("scores"))
+    days = facts.groupBy(*group, "last_scraped").agg(
+        F.array(*map(_score_summary, scores)).alias("scores")
+    )
     per_score = attach_weather(days, weather_days, *measures).select(
-        *group, *measures, F.posexplode("scores").alias("score_index", "day")
-    )
-
-    # Anchors are found before the measures are spread into rows, while a day is still one row.
-    whole_group = Window.partitionBy(*group, "score_index")
-    readings = []
-    for measure in measures:
-        paired = f"day.scored > 0 AND {measure} IS NOT NULL"
-        anchor_x = F.expr(f"min(if({paired}, {measure}, NULL))").over(whole_group)
-        anchor_y = F.expr(f"min(if({paired}, day.mean_y, NULL))").over(whole_group)
-        reading = F.struct(
-            F.col(measure).alias("x"), anchor_x.alias("anchor_x"), anchor_y.alias("anchor_y")
-        )
-        readings.append(F.when(F.expr(paired), reading))
+        *group, *measures, F.posexplode("scores").alias("score_index", "scored")
+    )
+
+    # The window holds one row per calendar day, as the measures are not yet spread into rows.
+    same_score = Window.partitionBy(*group, "score_index")
+    readings = F.array(*[_anchored_reading(measure, same_score) for measure in measures])
     keys = [*group, "score_index", "measure_index"]
+    # Within a day x is constant, so it is its own mean and extremes and has no spread.
     parts = (
-        per_score.withColumn("readings", F.array(*readings))
+        per_score.withColumn("readings", readings)
         .select("*", F.posexplode("readings").alias("measure_index", "reading"))
-        .withColumn("day", F.expr("if(reading IS NULL, NULL, day)"))
-        .selectExpr(
-            *keys,
-            "reading.anchor_x",
-            "reading.anchor_y",
-            "day.scored AS pairs",
-            *[f"reading.x AS {name}" for name in ("mean_x", "min_x", "max_x")],
-            *[f"day.{name}" for name in ("mean_y", "min_y", "max_y", "syy")],
-            "0D AS sxx",
-            "0D AS sxy",
-        )
+        .withColumn("scored", F.when(F.col("reading").isNotNull(), F.col("scored")))
+        .select(*keys, "reading.*", "scored.*")
+        .selectExpr("*", "x AS mean_x", "x AS min_x", "x AS max_x", "0D AS sxx", "0D AS sxy")
     )
     return (
         moments.pool_anchored(parts, keys, F.count("pairs").alias("weather_days"))
@@ -139,6 +140,44 @@ def neighbourhood_correlation(
     )
 
 
+def lagged_correlation(
+    facts: DataFrame,
+    weather_days: DataFrame,
+    measures: Sequence[str] = LINEAR_MEASURES,
+    lags: Sequence[int] = LAGS,
+) -> DataFrame:
+    """Pearson's r of the rating with each measure some days before the scrape, over all markets.
+
+    Guests write their reviews after they leave, so an effect of the weather should show late.
+    """
+    shifted = facts.withColumn("lag_days", F.explode(F.lit(list(lags)))).withColumn(
+        "last_scraped", F.date_sub("last_scraped", "lag_days")
+    )
+    markets = checkpoint(
+        weather_score_moments(shifted, weather_days, measures, by=["lag_days"]).where("pairs > 0")
+    )
+    keys = ["measure", "lag_days"]
+    return moments.pool(markets, keys, F.sum("weather_days").alias("weather_days")).select(
+        *keys, "pairs", "weather_days", snap_to_zero(moments.pearson()).alias("r")
+    )
+
+
+def _within_sums() -> Column:
+    """Aggregate over summaries: the centred sums that remain once each one's means are removed."""
+    x_varies, y_varies = moments.varies("x"), moments.varies("y")
+    return F.struct(
+        F.sum(F.when(x_varies, F.col("sxx"))).alias("sxx"),
+        F.sum(F.when(y_varies, F.col("syy"))).alias("syy"),
+        F.sum(F.when(x_varies & y_varies, F.col("sxy")).otherwise(0.0)).alias("sxy"),
+    ).alias("within")
+
+
+def _within_figures() -> list[Column]:
+    """The correlation and slope that follow from the fields of `_within_sums`."""
+    slope = F.when(F.col("syy").isNotNull(), F.try_divide("sxy", "sxx"))
+    return [moments.correlation().alias("within_r"), slope.alias("within_slope")]
+
+
 def within_market_effect(
     facts: DataFrame, weather_days: DataFrame, measures: Sequence[str] = LINEAR_MEASURES
 ) -> DataFrame:
@@ -148,21 +187,41 @@ def within_market_effect(
     weather itself.
     """
     markets = checkpoint(weather_score_moments(facts, weather_days, measures).where("pairs > 0"))
-    x_varies, y_varies = moments.varies("x"), moments.varies("y")
-    within = F.struct(
-        F.sum(F.when(x_varies, F.col("sxx"))).alias("sxx"),
-        F.sum(F.when(y_varies, F.col("syy"))).alias("syy"),
-        F.sum(F.when(x_varies & y_varies, F.col("sxy")).otherwise(0.0)).alias("sxy"),
-    )
-    pooled = moments.pool(markets, ["measure"], F.count("*").alias("markets"), within.alias("within"))
+    pooled = moments.pool(markets, ["measure"], F.count("*").alias("markets"), _within_sums())
     counts = ["measure", "pairs", "markets"]
-    slope = F.when(F.col("syy").isNotNull(), F.try_divide("sxy", "sxx"))
     effects = pooled.select(*counts, moments.pearson().alias("pooled_r"), "within.*").select(
-        *counts, "pooled_r", moments.correlation().alias("within_r"), slope.alias("within_slope")
+        *counts, "pooled_r", *_within_figures()
     )
     return for_every_measure(effects, measures, "pairs", "markets")
 
 
+def within_listing_effect(
+    facts: DataFrame, weather_days: DataFrame, measures: Sequence[str] = LINEAR_MEASURES
+) -> DataFrame:
+    """Each measure's link with the rating when every listing is compared only with itself.
+
+    That holds everything lasting about a home, its host and its place fixed. Only listings with
+    both values in at least two snapshots take part.
+    """
+    # Gathering a listing's few facts first spares shuffling them once for every measure.
+    rated = attach_weather(facts.dropna(subset=RATING), weather_days, *measures)
+    readings = rated.repartition("listing_id").select(
+        "listing_id",
+        F.col(RATING).alias("y"),
+        labelled_rows("measure", {measure: {"x": F.col(measure)} for measure in measures}),
+    )
+    counts = ["measure", "pairs", "listings"]
+    effects = (
+        moments.summarise(readings, ["listing_id", "measure"])
+        .where("pairs > 1")
+        .groupBy("measure")
+        .agg(F.sum("pairs").alias("pairs"), F.count("*").alias("listings"), _within_sums())
+        .select(*counts, "within.*")
+        .select(*counts, *_within_figures())
+    )
+    return for_every_measure(effects, measures, "pairs", "listings")
+
+
 def rank_correlation(
     facts: DataFrame, weather_days: DataFrame, measures: Sequence[str] = LINEAR_MEASURES
 ) -> DataFrame:
@@ -226,16 +285,9 @@ def rating_by_band(
 
 
 def correlation_matrix(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Per group, Pearson's r of every two of the columns `measures`, over the rows that have both."""
+    """Per group, Pearson's r of every two of the `measures`, over the rows that have both."""
     names = sorted(measures)
-    couples = ", ".join(f"({a} AS a, {b} AS b)" for a, b in combinations(range(len(names)), 2))
-    values = F.array(*[F.col(name).cast("double") for name in names])
-    paired = (
-        df.select(*keys, values.alias("values"))
-        .selectExpr("*", f"inline(array({couples}))")
-        .selectExpr(*keys, "a", "b", "values[a] AS x", "values[b] AS y")
-    )
-    return moments.summarise(paired, [*keys, "a", "b"]).select(
+    return moments.pairwise(df, keys, names).select(
         *keys,
         *[F.get(F.lit(names), side).alias(f"measure_{side}") for side in "ab"],
         "pairs",

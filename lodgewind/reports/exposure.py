@@ -35,8 +35,9 @@ def with_weather_between(
         .distinct()
         .withColumn("block", F.explode(F.sequence(_block("_first_day"), _block("_last_day"))))
     )
+    days = weather_days.withColumn("block", _block("weather_date"))
     summaries = (
-        blocks.join(weather_days.withColumn("block", _block("weather_date")), ["market_id", "block"])
+        blocks.join(days, ["market_id", "block"])
         .where("weather_date BETWEEN _first_day AND _last_day")
         .groupBy(*period)
         .agg(

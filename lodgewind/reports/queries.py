@@ -108,6 +108,18 @@ def within_market_weather_effect(spark: SparkSession, data_dir: str) -> DataFram
     return correlation.within_market_effect(layers.facts, layers.weather_days)
 
 
+def within_listing_weather_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether one and the same listing is rated differently when scraped in other weather."""
+    layers = Layers(spark, data_dir)
+    return correlation.within_listing_effect(layers.facts, layers.weather_days)
+
+
+def lagged_weather_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings against the weather of up to three weeks before the scrape."""
+    layers = Layers(spark, data_dir)
+    return correlation.lagged_correlation(layers.facts, layers.weather_days)
+
+
 def weather_rating_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weather against ratings by rank, which suits crowded ratings and mostly dry days."""
     layers = Layers(spark, data_dir)
@@ -160,6 +172,11 @@ def supply_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     return supply.turnover(Layers(spark, data_dir).facts)
 
 
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the listings that entered a market in the same snapshot stay in it."""
+    return supply.cohort_retention(Layers(spark, data_dir).facts)
+
+
 def approx_distinct_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per market and snapshot, and count distinct listings and hosts from these."""
     sketches = supply.supply_sketches(Layers(spark, data_dir).table("listings_raw"))

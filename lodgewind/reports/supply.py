@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,14 +38,13 @@ def subtotals(
     A column outside a level's grouping is null; `level` tells that apart from a null value.
     """
     columns = list(dict.fromkeys(name for grouping in levels.values() for name in grouping))
-    name_of_level = [
-        F.when(
-            F.expr(" AND ".join(f"grouping({c}) = {int(c not in grouping)}" for c in columns)), level
-        )
-        for level, grouping in levels.items()
-    ]
+
+    def is_grouped_by(grouping: Sequence[str]) -> Column:
+        return reduce(and_, [F.grouping(name) == int(name not in grouping) for name in columns])
+
+    level = F.coalesce(*[F.when(is_grouped_by(own), name) for name, own in levels.items()])
     grouped = df.groupingSets([[*keys, *own] for own in levels.values()], *keys, *columns).agg(
-        F.coalesce(*name_of_level).alias("level"), *figures
+        level.alias("level"), *figures
     )
     leading = [*keys, "level"]
     return grouped.select(*leading, *[name for name in grouped.columns if name not in leading])
@@ -148,6 +149,22 @@ def turnover(facts: DataFrame) -> DataFrame:
     )
 
 
+def cohort_retention(facts: DataFrame) -> DataFrame:
+    """How many of the listings that entered a market together are there in each snapshot.
+
+    A `cohort` is named by the snapshot in which its listings first appeared. It has a row for every
+    snapshot that holds any of them.
+    """
+    cohort = F.min("snapshot_date").over(Window.partitionBy("market_id", "listing_id"))
+    present = (
+        facts.withColumn("cohort", cohort)
+        .groupBy("market_id", "cohort", "snapshot_date")
+        .agg(F.count("*").alias("listings"), F.avg(RATING).alias("mean_rating"))
+    )
+    in_time = Window.partitionBy("market_id", "cohort").orderBy("snapshot_date")
+    return present.withColumn("retention", F.col("listings") / F.first("listings").over(in_time))
+
+
 def supply_sketches(listings_raw: DataFrame) -> DataFrame:
     """Small mergeable summaries of the distinct listings and hosts of each market and snapshot."""
     return listings_raw.groupBy(*MARKET_SNAPSHOT).agg(

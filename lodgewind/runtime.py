@@ -3,8 +3,9 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -25,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="lodgewind-")
     if context.getCheckpointDir() is None:
@@ -72,6 +73,25 @@ def run_together(
     return {name: future.result() for name, future in futures.items()}
 
 
+def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those of the settings that the session leaves unset, and return their names."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Like `apply_defaults`, but only within the block."""
+    applied = apply_defaults(spark, settings)
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a small helper module inside the tasks that use it, so executors need no install."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -4,25 +4,31 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
-    # Hot join keys are split at run time, even where that costs one more shuffle.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+from lodgewind.runtime import apply_defaults
+
+# Settings that can only be made before a session starts.
+STARTUP_SETTINGS = {
     # Checkpoints are compressed, and Spark drops them once no DataFrame refers to them.
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # No row is ever too late for the streams, so their state belongs on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The jobs share much of their generated code, which is more than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression slows the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
 
+# Settings that apply unless the cluster or the caller has chosen otherwise.
+SQL_DEFAULTS = {
+    # Hot join keys are split at run time, even where that costs one more shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A join whose smaller side proves to fit in memory need not sort the wide facts.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A task writes the few snapshots that it holds side by side instead of sorting them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    "spark.sql.session.timeZone": "UTC",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -31,4 +37,6 @@ def build_session(
     builder = SparkSession.builder.appName("lodgewind")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    apply_defaults(spark, SQL_DEFAULTS)
+    return spark

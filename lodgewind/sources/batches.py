@@ -94,7 +94,8 @@ class KeyedTable:
         if len(earlier) < self.compact_every:
             self._batches.append(changes, number)
             return
-        history = self._batches.read(earlier).unionByName(changes.withColumn("batch", F.lit(number)))
+        numbered = changes.withColumn("batch", F.lit(number))
+        history = self._batches.read(earlier).unionByName(numbered)
         self._batches.append(latest(history, self.keys, self.version).where("present"), number)
         if number not in self._batches.marked(_SELF_CONTAINED):
             self._batches.folder.create_text(f"batch={number}/{_SELF_CONTAINED}", "")

@@ -41,6 +41,13 @@ class StoredTable:
         """Replace only the partitions that `df` has rows for, and return its row count."""
         return self._overwrite(df, "dynamic")
 
+    def partition(self, value: str, schema: StructType) -> "StoredTable":
+        """The rows with this value in the only partition column, as a table of their own."""
+        (column,) = self.partition_by
+        folder = Folder(self.spark, f"{self.path}/{column}={value}")
+        folder.create()
+        return StoredTable(self.spark, folder.path, schema)
+
     def _overwrite(self, df: DataFrame, scope: str) -> int:
         written = Observation()
         writer = df.observe(written, F.count("*").alias("rows")).write.mode("overwrite")
@@ -50,10 +57,9 @@ class StoredTable:
 
 
 def store(df: DataFrame, path: str) -> DataFrame:
-    """Write `df` to a Parquet folder and return the stored rows."""
-    table = StoredTable(df.sparkSession, path, df.schema)
-    table.write(df)
-    return table.read()
+    """Write `df` to a new Parquet folder and return the stored rows."""
+    df.write.parquet(path)
+    return StoredTable(df.sparkSession, path, df.schema).read()
 
 
 def new_run_id() -> str:

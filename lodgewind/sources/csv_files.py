@@ -1,8 +1,12 @@
 """CSV exports that read back with every value intact."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from lodgewind.sources.folders import Folder
+
 # Quotes are doubled and a backslash is plain text. A fixed line separator stops the reader from
 # rewriting carriage returns inside fields.
 _DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "lineSep": "\n"}
@@ -10,9 +14,18 @@ _DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "lineSep": "\n"}
 # A file whose fields may span lines is read by one task, so no file may grow large.
 ROWS_PER_FILE = 250_000
 
+# What Spark leaves in the folder of a finished or interrupted export.
+_EXPORT_FILE = re.compile(r"\.?(part-.*\.csv|_SUCCESS|_temporary)(\.crc)?")
+
 
 def write_csv(df: DataFrame, path: str, overwrite: bool = True) -> None:
-    """Write a folder of UTF-8 CSV files, each with a header. Nulls become empty fields."""
+    """Write a folder of UTF-8 CSV files, each with a header. Nulls become empty fields.
+
+    Only an earlier export is ever overwritten; a path that holds anything else is refused.
+    """
+    for name in Folder(df.sparkSession, path).names():
+        if not _EXPORT_FILE.fullmatch(name):
+            raise FileExistsError(f"{path} holds {name}, which is not part of a CSV export")
     df.write.option("maxRecordsPerFile", ROWS_PER_FILE).csv(
         path,
         mode="overwrite" if overwrite else "error",

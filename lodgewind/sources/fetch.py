@@ -19,11 +19,11 @@ from pyspark.sql.types import StructType
 
 from lodgewind.runtime import ship_with_tasks
 from lodgewind.sources.downloads import download_status, transfer_fault
+from lodgewind.sources.listing_files import LISTINGS_TIMEOUT_S
 from lodgewind.sources.weather_responses import WEATHER_TIMEOUT_S
 
 ship_with_tasks(__name__)
 
-LISTINGS_TIMEOUT_S = 120
 # A task hands its answers on once it holds this many bytes of them.
 HELD_BYTES = 16 << 20
 
@@ -106,7 +106,7 @@ def fetch(
         answers, held = [], 0
         for batch in batches:
             for request in batch.to_pylist():
-                answers.append({**{name: request[name] for name in keep}, **_ask(transport, request)})
+                answers.append({name: request[name] for name in keep} | _ask(transport, request))
                 held += len(answers[-1]["body"] or b"") + 1024
                 if held >= HELD_BYTES:
                     yield pa.RecordBatch.from_pylist(answers, arrow_schema)

@@ -28,6 +28,10 @@ class Folder:
         """Whether a file or folder exists at this relative path."""
         return self._fs.exists(self._child(name))
 
+    def create(self) -> None:
+        """Make the folder if it does not exist yet."""
+        self._fs.mkdirs(self._child("."))
+
     def read_text(self, name: str) -> str:
         """The whole content of a small text file."""
         stream = self._fs.open(self._child(name))

@@ -2,9 +2,10 @@
 
 Spark's CSV reader applies one header to every file of a scan, replaces invalid UTF-8 and fails
 the whole job on a cut gzip stream. Snapshots differ in their headers and must load or be rejected
-one by one, so their fields are split and bound with Spark's string and array functions instead.
+one by one, so they are read through `csv_blocks` instead.
 """
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -12,48 +13,47 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgewind.operators.columns import cast_numerics, normalize_nulls
-from lodgewind.schemas import FEED
-from lodgewind.sources import gzip_blocks
+from lodgewind.schemas import FEED, MARKET_SNAPSHOT
+from lodgewind.sources import csv_blocks
 from lodgewind.sources.downloads import download_status, transfer_fault
 
 FILE_COLUMNS = ("file_id", "market_id", "snapshot_date")
+LISTINGS_TIMEOUT_S = 120
 
 _TEXT_COLUMNS = [name for name, sql_type in FEED.items() if sql_type == "string"]
 _NUMERIC_TYPES = {name: sql_type for name, sql_type in FEED.items() if sql_type != "string"}
 
 
-def _fields(record: Column) -> Column:
-    """The fields of a CSV record, with their quotes still on."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({gzip_blocks.FIELD}),"), 1)
+def _missing_columns() -> Column:
+    """The feed columns that a row's `header` lacks, separated by commas."""
+    return F.array_join(F.array_except(F.lit(list(FEED)), "header"), ",")
 
 
-def _unquote(field: Column) -> Column:
-    quoted_then_plain = r'(?s)^"((?:[^"]++|"")*+)"(.*)'
-    quoted = F.replace(F.regexp_extract(field, quoted_then_plain, 1), F.lit('""'), F.lit('"'))
-    plain = F.regexp_extract(field, quoted_then_plain, 2)
-    return F.when(field.startswith('"'), F.concat(quoted, plain)).otherwise(field)
-
-
-def _feed_names() -> Column:
-    return F.split(F.lit(",".join(FEED)), ",")
-
-
-def _with_layout(unpacked: DataFrame) -> DataFrame:
-    """Add the header's `names`, the feed columns `missing` from it, and their `places` in it.
-
-    Places count from 1, are 0 for a missing column, and point at the first of repeated names.
-    """
-    named = unpacked.withColumn("names", F.transform(_fields(F.col("header")), _unquote))
-    places = F.transform(_feed_names(), lambda name: F.array_position("names", name))
-    return named.withColumns(
-        {
-            "missing": F.array_join(F.array_except(_feed_names(), "names"), ","),
-            "places": places.cast("array<int>"),
-        }
+def _judged_blocks(files: DataFrame, keep: Sequence[str], block_chars: int) -> DataFrame:
+    """The blocks of every download, with its columns `keep` and its `status` and `message`."""
+    answered = files.select(
+        *keep,
+        "failure",
+        transfer_fault().alias("transfer_fault"),
+        F.when(transfer_fault().isNull(), F.col("body")).alias("body"),
+    )
+    missing, message = F.nullif(_missing_columns(), F.lit("")), F.col("message")
+    fault = F.coalesce("transfer_fault", "fault", F.concat(F.lit("missing columns: "), missing))
+    return (
+        csv_blocks.unpack(answered, partial(csv_blocks.record_blocks, block_chars=block_chars))
+        .withColumn("message", fault)
+        .select(
+            *keep,
+            download_status(message).alias("status"),
+            "message",
+            "block_number",
+            "header",
+            F.when(message.isNull(), F.col("block")).alias("block"),
+        )
     )
 
 
-def decode_listing_files(files: DataFrame, block_chars: int = gzip_blocks.BLOCK_CHARS) -> DataFrame:
+def decode_listing_files(files: DataFrame, block_chars: int = csv_blocks.BLOCK_CHARS) -> DataFrame:
     """Decode listing downloads into records of the 40 feed columns (see `downloads`).
 
     A file is rejected whole if it is not complete gzip of UTF-8, lacks a feed column, leaves a
@@ -61,58 +61,50 @@ def decode_listing_files(files: DataFrame, block_chars: int = gzip_blocks.BLOCK_
     Missing-value tokens and unreadable numbers become null; all other text is left as it is.
     """
     download = [*FILE_COLUMNS, "fetched_at"]
-    answered = files.select(
-        *download,
-        "failure",
-        transfer_fault().alias("transfer_fault"),
-        F.when(transfer_fault().isNull(), F.col("body")).alias("body"),
+    blocks = _judged_blocks(files, download, block_chars).repartition("file_id", "block_number")
+    position = (F.shiftleft("block_number", 32) + F.col("line")).alias("position")
+    texts = csv_blocks.split_records(blocks, list(FEED)).select(
+        *download, "status", "message", position, *FEED
     )
-    reader = partial(gzip_blocks.record_blocks, block_chars=block_chars)
-    blocks = gzip_blocks.unpack(answered, reader).repartition("file_id", "block_number")
-
-    lacking = F.when(F.col("missing") != "", F.concat(F.lit("missing columns: "), "missing"))
-    checked = _with_layout(blocks).withColumn(
-        "message", F.coalesce("transfer_fault", "fault", lacking)
-    )
-    message = F.col("message")
-    lines = F.when(message.isNull(), F.regexp_extract_all("block", F.lit(gzip_blocks.RECORD), 0))
-    records = checked.select(
-        *download,
-        download_status(message).alias("status"),
-        "message",
-        "block_number",
-        "places",
-        F.posexplode_outer(lines).alias("line", "record"),
-    )
-
-    in_feed_order = F.transform("places", lambda place: F.try_element_at("fields", place))
-    texts = (
-        records.withColumn("fields", _fields(F.col("record")))
-        .withColumn("feed", F.when(F.col("fields").isNotNull(), in_feed_order))
-        .withColumn("feed", F.transform("feed", _unquote))
-        .selectExpr(
-            *download,
-            "status",
-            "message",
-            "shiftleft(block_number, 32) + line AS position",
-            *[f"feed[{index}] AS {name}" for index, name in enumerate(FEED)],
+    return normalize_nulls(cast_numerics(texts, _NUMERIC_TYPES), _TEXT_COLUMNS)
+
+
+def retry_requests(files: DataFrame) -> DataFrame:
+    """A manifest of the snapshots of which no download has loaded, with how the last one failed."""
+    downloads = _judged_blocks(files, [*FILE_COLUMNS, "fetched_at", "url"], csv_blocks.BLOCK_CHARS)
+    return (
+        downloads.where("block_number = 0")
+        .groupBy(*MARKET_SNAPSHOT)
+        .agg(
+            F.count("*").alias("attempts"),
+            F.bool_or(F.col("status") == "ok").alias("loaded"),
+            F.max(F.struct("fetched_at", "file_id", "url", "status", "message")).alias("last"),
+        )
+        .where("NOT loaded")
+        .select(
+            *MARKET_SNAPSHOT,
+            "last.url",
+            F.lit(LISTINGS_TIMEOUT_S).alias("timeout_s"),
+            "attempts",
+            F.col("last.status").alias("last_status"),
+            F.col("last.message").alias("last_message"),
         )
     )
-    return cast_numerics(normalize_nulls(texts, _TEXT_COLUMNS), _NUMERIC_TYPES)
 
 
 def header_drift(files: DataFrame) -> DataFrame:
     """For each readable download: the feed columns its header lacks, adds or puts out of order."""
     answered = files.where(transfer_fault().isNull()).select(*FILE_COLUMNS, "body")
-    headers = gzip_blocks.unpack(answered, gzip_blocks.header_only).where("fault IS NULL")
-    extra = F.filter("names", lambda name: ~F.array_contains(_feed_names(), name))
-    present = F.array_remove("places", 0)
-    return _with_layout(headers).select(
+    headers = csv_blocks.unpack(answered, csv_blocks.header_only).where("fault IS NULL")
+    feed = F.lit(list(FEED))
+    extra = F.filter("header", lambda name: ~F.array_contains(feed, name))
+    places = F.array_remove(F.transform(feed, lambda name: F.array_position("header", name)), 0)
+    return headers.select(
         *FILE_COLUMNS,
-        F.when(F.col("header") == "", 0).otherwise(F.size("names")).alias("column_count"),
-        F.col("missing").alias("missing_columns"),
+        F.size("header").alias("column_count"),
+        _missing_columns().alias("missing_columns"),
         F.array_join(extra, ",").alias("extra_columns"),
-        (present != F.sort_array(present)).alias("reordered"),
+        (places != F.sort_array(places)).alias("reordered"),
     )
 
 

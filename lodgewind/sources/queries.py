@@ -31,6 +31,11 @@ def listing_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing_files.header_drift(read_input(spark, data_dir, "listing_files"))
 
 
+def listing_retry_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshots that must be downloaded again because none of their downloads has loaded."""
+    return listing_files.retry_requests(read_input(spark, data_dir, "listing_files"))
+
+
 def export_listings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the raw listings as CSV, and return what a reader of that export gets."""
     listings = read_input(spark, data_dir, "listings_raw").drop("landed_at")

@@ -67,6 +67,13 @@ def _body_fault() -> Column:
     )
 
 
+def _numbers(elements: Column) -> Column:
+    """An array of JSON values as doubles, with null for every value that is no number."""
+    all_at_once = F.from_json(F.to_json(elements), "array<double>", _STRICT_JSON)
+    one_by_one = F.transform(elements, lambda element: F.to_json(element).try_cast("double"))
+    return F.coalesce(all_at_once, one_by_one, F.array())
+
+
 def decode_weather_responses(responses: DataFrame) -> DataFrame:
     """Decode weather downloads into one record per day (see `downloads`).
 
@@ -80,12 +87,12 @@ def decode_weather_responses(responses: DataFrame) -> DataFrame:
         .withColumn("message", F.coalesce(transfer_fault(), _body_fault()))
     )
     series = [
-        F.expr(f"coalesce(daily['{variable}'], array())").alias(measure)
+        _numbers(F.col("daily")[variable]).alias(measure)
         for variable, measure in WEATHER_VARIABLES.items()
     ]
     message = F.col("message")
-    days = F.when(message.isNull(), F.arrays_zip("days", *series))
-    return parsed.select("*", F.posexplode_outer(days).alias("position", "day")).select(
+    zipped = parsed.withColumn("days", F.when(message.isNull(), F.arrays_zip("days", *series)))
+    return zipped.select("*", F.posexplode_outer("days").alias("position", "day")).select(
         "response_id",
         "market_id",
         "fetched_at",
@@ -93,10 +100,7 @@ def decode_weather_responses(responses: DataFrame) -> DataFrame:
         "message",
         "position",
         F.col("day.days").cast("date").alias("date"),
-        *[
-            finite(F.expr(f"try_cast(nullif(to_json(day.{name}), 'null') AS double)")).alias(name)
-            for name in WEATHER_VARIABLES.values()
-        ],
+        *[finite(F.col("day")[name]).alias(name) for name in WEATHER_VARIABLES.values()],
         "latitude",
         "longitude",
     )

@@ -43,9 +43,8 @@ def density_grid(facts: DataFrame, zooms: Sequence[int] = (1, 2, 3)) -> DataFram
 def comparables(listings: DataFrame, k: int = 5, radius_m: float = 1000) -> DataFrame:
     """Each listing's `k` nearest others of the same market, room type and number of guests."""
     alike = ["market_id", "room_type", "accommodates"]
-    located = checkpoint(
-        _located(listings.dropna(subset=alike)).select("listing_id", *alike, "point", "price", RATING)
-    )
+    described = _located(listings.dropna(subset=alike))
+    located = checkpoint(described.select("listing_id", *alike, "point", "price", RATING))
     queries = located.select(F.col("listing_id").alias("query_id"), *alike, "point")
     targets = located.withColumnsRenamed({"listing_id": "target_id", "point": "target"})
     return nearest(queries, targets, k, radius_m, alike, exclude_self=True).selectExpr(

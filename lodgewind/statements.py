@@ -5,6 +5,7 @@ for clarity rather than scale, and the tests compare the Spark queries with them
 """
 
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 # Relations that every statement may use besides the input tables, in the order they build up.
 _DEFINITIONS = (
@@ -19,8 +20,17 @@ _DEFINITIONS = (
 )
 
 
+def _file(package: str, name: str) -> Traversable:
+    return files(f"lodgewind.{package}") / "sql" / f"{name}.sql"
+
+
 def _read(package: str, name: str) -> str:
-    return (files(f"lodgewind.{package}") / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+    return _file(package, name).read_text(encoding="utf-8")
+
+
+def has_statement(package: str, query: str) -> bool:
+    """Whether SQL states this query's result. Estimates, models and gzip readers have none."""
+    return _file(package, query).is_file()
 
 
 def with_definitions(sql: str) -> str:

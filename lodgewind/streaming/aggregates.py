@@ -1,6 +1,6 @@
 """Streams that Spark's own stateful aggregation can keep, with a fixed amount of state per key."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgewind.functions.dates import period_start
@@ -58,47 +58,50 @@ def scrape_progress(
     return upsert_job(updates, period, folder)
 
 
+def _day_slot(day: int) -> Column:
+    """Aggregate over a month: the `newest` reading of one of its days, and the day's `first_id`."""
+    return F.expr(
+        f"""struct(
+            max(if(day = {day}, reading, NULL)) AS newest,
+            min(if(day = {day}, record_id, NULL)) AS first_id
+        )"""
+    )
+
+
+def _array_sum(values: Column) -> Column:
+    return F.when(F.size(values) > 0, F.aggregate(values, F.lit(0.0), lambda a, b: a + b))
+
+
 def monthly_weather(weather_raw: DataFrame, folder: str) -> StreamJob:
     """Keep each market's monthly weather summary while days arrive late or are revised.
 
     A revision must take back what its day contributed before. So the state of a month is not its
-    totals but one slot per day, holding that day's newest record and its oldest record id.
+    totals but one slot per day, from which the totals are worked out anew.
     """
-    reading = "struct(record_id, temp_mean_c, temp_max_c, precipitation_sum_mm)"
-    slots = ", ".join(
-        f"struct(max(if(day = {day}, reading, NULL)) AS newest,"
-        f" min(if(day = {day}, record_id, NULL)) AS oldest_id)"
-        for day in range(1, _LONGEST_MONTH + 1)
-    )
-
-    def total(values: str) -> str:
-        return f"aggregate({values}, double(NULL), (sum, value) -> coalesce(sum, 0) + value)"
-
     month = ["market_id", "month_start"]
-    updates = (
+    slots = F.array(*[_day_slot(day) for day in range(1, _LONGEST_MONTH + 1)])
+    months = (
         weather_raw.where("date IS NOT NULL")
         .selectExpr(
             "market_id",
             "trunc(date, 'month') AS month_start",
             "day(date) AS day",
             "record_id",
-            f"{reading} AS reading",
+            "struct(record_id, temp_mean_c, temp_max_c, precipitation_sum_mm) AS reading",
         )
         .groupBy(*month)
-        .agg(F.expr(f"filter(array({slots}), slot -> slot.newest IS NOT NULL)").alias("slots"))
-        .selectExpr(
-            "*",
-            "array_compact(slots.newest.temp_mean_c) AS temperatures",
-            "array_compact(slots.newest.precipitation_sum_mm) AS rainfalls",
-        )
-        .selectExpr(
-            *month,
-            "bigint(size(slots)) AS days",
-            "bigint(size(filter(slots, s -> s.oldest_id < s.newest.record_id))) AS revised_days",
-            "bigint(size(filter(rainfalls, mm -> mm > 0))) AS wet_days",
-            f"try_divide({total('temperatures')}, size(temperatures)) AS mean_temp_c",
-            "array_max(slots.newest.temp_max_c) AS max_temp_c",
-            f"{total('rainfalls')} AS precipitation_mm",
-        )
+        .agg(F.filter(slots, lambda slot: slot["newest"].isNotNull()).alias("days"))
+    )
+    revised = F.filter("days", lambda day: day["first_id"] < day["newest"]["record_id"])
+    temperatures = F.array_compact("days.newest.temp_mean_c")
+    rainfalls = F.array_compact("days.newest.precipitation_sum_mm")
+    updates = months.select(
+        *month,
+        F.size("days").cast("bigint").alias("days"),
+        F.size(revised).cast("bigint").alias("revised_days"),
+        F.size(F.filter(rainfalls, lambda mm: mm > 0)).cast("bigint").alias("wet_days"),
+        F.try_divide(_array_sum(temperatures), F.size(temperatures)).alias("mean_temp_c"),
+        F.array_max("days.newest.temp_max_c").alias("max_temp_c"),
+        _array_sum(rainfalls).alias("precipitation_mm"),
     )
     return upsert_job(updates, month, folder)

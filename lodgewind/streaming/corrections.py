@@ -55,7 +55,7 @@ def _derived_job(
         outdated = result.matching(touched, before=number)
         result.upsert(derive(facts.matching(touched)), number, withdrawn=outdated)
 
-    return StreamJob(versions.writeStream.foreachBatch(apply), folder, result.read)
+    return StreamJob(spark, versions.writeStream.foreachBatch(apply), folder, result.read)
 
 
 def neighbourhood_ratings(listings_raw: DataFrame, folder: str) -> StreamJob:
@@ -137,4 +137,4 @@ def listing_weather(listings_raw: DataFrame, weather_raw: DataFrame, folder: str
     both = scrapes.select(F.struct("*").alias("scrape")).unionByName(
         readings.select(F.struct("*").alias("reading")), allowMissingColumns=True
     )
-    return StreamJob(both.writeStream.foreachBatch(apply), folder, result.read)
+    return StreamJob(spark, both.writeStream.foreachBatch(apply), folder, result.read)

@@ -29,11 +29,13 @@ def ingest_downloads(files: DataFrame, folder: str) -> StreamJob:
         )
         return with_record_counts(sources, archive.all_records())
 
-    return StreamJob(files.writeStream.foreachBatch(archive.add), folder, summary)
+    writer = files.writeStream.foreachBatch(archive.add)
+    return StreamJob(files.sparkSession, writer, folder, summary)
 
 
 def stage_records(listings_raw: DataFrame, folder: str) -> StreamJob:
     """Append each delivered listing record to a staging table exactly once, typed."""
     staged = first_deliveries(stage_listings(listings_raw))
     table = StoredTable(staged.sparkSession, f"{folder}/result", staged.schema)
-    return StreamJob(staged.writeStream.format("parquet").option("path", table.path), folder, table.read)
+    writer = staged.writeStream.format("parquet").option("path", table.path)
+    return StreamJob(staged.sparkSession, writer, folder, table.read)

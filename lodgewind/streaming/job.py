@@ -10,16 +10,27 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from lodgewind.runtime import default_settings
 from lodgewind.sources.batches import KeyedTable
 
+# Without a watermark, state grows with the data. It belongs on disk rather than in the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class StreamJob:
     """A stream that is ready to run; `result` reads the table that it maintains."""
 
+    spark: SparkSession
     writer: DataStreamWriter
     folder: str
     result: Callable[[], DataFrame]
@@ -35,11 +46,12 @@ class StreamJob:
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
         writer = self.writer.option("checkpointLocation", f"{self.folder}/progress")
-        return writer.trigger(**trigger).start()
+        with default_settings(self.spark, STATE_ON_DISK):
+            return writer.trigger(**trigger).start()
 
 
 def upsert_job(updates: DataFrame, keys: list[str], folder: str) -> StreamJob:
-    """Keep a stored table in step with a streaming aggregation, writing only the changed groups."""
+    """Keep a stored table in step with a streaming aggregation, writing only changed groups."""
     table = KeyedTable(updates.sparkSession, f"{folder}/result", updates.schema, keys)
 
     def apply(batch: DataFrame, number: int) -> None:
@@ -50,7 +62,7 @@ def upsert_job(updates: DataFrame, keys: list[str], folder: str) -> StreamJob:
             table.upsert(batch, number)
 
     writer = updates.writeStream.outputMode("update").foreachBatch(apply)
-    return StreamJob(writer, folder, table.read)
+    return StreamJob(updates.sparkSession, writer, folder, table.read)
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:

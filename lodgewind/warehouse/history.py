@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lodgewind.operators.ranking import latest
 from lodgewind.schemas import HOST_ATTRIBUTES, NEIGHBOURHOOD
+from lodgewind.warehouse.staging import last_deliveries
 
 TRACKED_ATTRIBUTES = (
     "host_id",
@@ -53,7 +54,7 @@ def listing_changes(
 
     Values are compared as delivered, so a change to or from unreadable text shows as well.
     """
-    versions = latest(listings_raw.where("id IS NOT NULL"), ["id", "snapshot_date"], ["record_id"])
+    versions = last_deliveries(listings_raw)
     in_time = Window.partitionBy("id").orderBy("snapshot_date")
     values = F.array(*[F.col(name).cast("string") for name in attributes])
     steps = versions.withColumn("new_value", values).select(
@@ -65,11 +66,10 @@ def listing_changes(
         "new_value",
     )
     step = ["listing_id", "snapshot_date"]
+    per_attribute = F.inline(F.arrays_zip("attribute", "old_value", "new_value"))
     return (
         steps.where("old_value != new_value")
-        .select(
-            *step, "previous_snapshot", F.inline(F.arrays_zip("attribute", "old_value", "new_value"))
-        )
+        .select(*step, "previous_snapshot", per_attribute)
         .where("old_value IS DISTINCT FROM new_value")
         .select(*step, "attribute", "previous_snapshot", "old_value", "new_value")
     )

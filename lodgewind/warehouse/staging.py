@@ -40,6 +40,11 @@ def stage_weather(weather_raw: DataFrame) -> DataFrame:
     return require_columns(weather_raw, WEATHER_COLUMNS)
 
 
+def last_deliveries(listings: DataFrame) -> DataFrame:
+    """Of the raw or staged rows of each listing and snapshot, the one that was delivered last."""
+    return latest(listings.where("id IS NOT NULL"), ["id", "snapshot_date"], ["record_id"])
+
+
 def listing_measures(staged: DataFrame) -> DataFrame:
     """The staged rows that have an id, under the warehouse's names and with `occupancy_rate`."""
     names = {"id": "listing_id", "estimated_revenue_l365d": "estimated_revenue"}

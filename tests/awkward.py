@@ -13,7 +13,7 @@ from lodgewind.schemas import FEED, SCORES, WEATHER_VARIABLES
 from tests.builders import SNAPSHOTS, csv_text, listing, listing_file, weather, weather_response
 
 # An ordinary place, the 180th meridian, the pole, the origin, and one that is not on Earth.
-CENTRES = {1: (-33.93, 18.4), 2: (-16.8, 180.0), 3: (89.9999, 10.0), 4: (0.0, 0.0), -5: (95.0, 20.0)}
+CENTRES = {1: (-33.93, 18.4), 2: (-16.8, 180), 3: (89.9999, 10), 4: (0, 0), -5: (95, 20)}
 IDS = [*range(-5, 150), 0, 2**63 - 1, 2**63 - 2, -(2**63)]
 INT_MAX = 2**31 - 1
 
@@ -21,9 +21,9 @@ BAD_DATES = ["2025-06-31", "2025-7-29", " 2025-06-25", "2025-06-25\n", "0000-01-
 FLAGS = ["t", "t", "f", "f", "T", "yes", " t", ""]
 RATES = ["95%", "100%", "100.00%", "100.01%", "0%", "007.5%", "105%", "95", "9,5%", "N/A", "-1%"]
 PRICES = [
-    *["$100.00", "$100.00", "$120.00", "$119.99", "$80.00", "$25.00", "$24.99", "$400.00", "400.01"],
-    *["$1,200.5", "$0.00", "1$2,3", "9999999999.99", "12345678901", "$-50.00", " $7", "$7\n", "1e3"],
-    *["$1.234", "٣", "on request", "", "N/A"],
+    *["$100.00", "$100.00", "$120.00", "$119.99", "$80.00", "$25.00", "$24.99", "$400.00"],
+    *["400.01", "$1,200.5", "$0.00", "1$2,3", "9999999999.99", "12345678901", "$-50.00", " $7"],
+    *["$7\n", "1e3", "$1.234", "٣", "on request", "", "N/A"],
 ]
 TEXTS = ["plain", "", " padded ", 'a "quote", a\\', "two\r\nlines\r", "N/A", "海辺 🏠", "-", "1:1"]
 
@@ -54,7 +54,7 @@ LISTING_VALUES = {
     "number_of_reviews": [0, 1, 2, 10, 11, 500, -4, INT_MAX],
     "number_of_reviews_ltm": [0, 1, 12],
     "estimated_occupancy_l365d": [0, 100, 365, 366, -2],
-    "estimated_revenue_l365d": [Decimal(v) for v in ("0", "0", "0", "10.5", "-3", "999999999999.99")],
+    "estimated_revenue_l365d": [*map(Decimal, ("0", "0", "0", "10.5", "-3", "999999999999.99"))],
     **dict.fromkeys(SCORES, [5.0, 5.0, 4.9, 4.85, 4.1, 3.0, 0.0, 10.0, -1.0]),
     "instant_bookable": FLAGS,
     "reviews_per_month": [0.01, 1e-7, 12345678.9],

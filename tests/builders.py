@@ -66,7 +66,8 @@ def listing(record_id, listing_id, snapshot_date=JUNE, **values):
 
 
 def weather(record_id, day, **values):
-    return {"record_id": record_id, "market_id": 1, "landed_at": NOON, "date": day, **POINT, **values}
+    delivery = {"record_id": record_id, "market_id": 1, "landed_at": NOON}
+    return {**delivery, "date": day, **POINT, **values}
 
 
 def csv_text(records, header=tuple(FEED), line_end="\r\n"):

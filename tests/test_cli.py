@@ -21,7 +21,8 @@ def test_a_built_warehouse_feeds_the_dashboard_and_sql(spark, small_dir, tmp_pat
     main(["build", small_dir, warehouse])
     main(["dashboard", small_dir, warehouse])
     main(["sql", warehouse, "SELECT * FROM market_headlines", "--output", output])
-    assert_matches_sql(spark.read.parquet(output), statement("plans", "dashboard_refresh"), small_dir)
+    headlines = spark.read.parquet(output)
+    assert_matches_sql(headlines, statement("plans", "dashboard_refresh"), small_dir)
     main(["sql", warehouse, "SELECT step FROM load_log"])
     assert "check_keys" in capsys.readouterr().out
 

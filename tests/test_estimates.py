@@ -92,7 +92,8 @@ def test_the_sample_takes_a_tenth_of_every_stratum(layers):
     assert taken == {stratum: math.ceil(size / 10) for stratum, size in sizes.items()}
     assert len({row[:4] for row in drawn} & set(listings)) == len(drawn)
     for row in drawn:
-        assert (row.stratum_size, row.weight) == (sizes[row[1:3]], sizes[row[1:3]] / taken[row[1:3]])
+        stratum = row.market_id, row.room_type
+        assert (row.stratum_size, row.weight) == (sizes[stratum], sizes[stratum] / taken[stratum])
 
 
 def test_the_sample_is_even_and_ignores_row_order(spark):

@@ -8,7 +8,7 @@ import urllib.response
 import pytest
 
 from lodgewind.operators.columns import literal_table
-from lodgewind.plans.download import download_listings, download_weather
+from lodgewind.plans.download import download_and_ingest, download_listings, download_weather
 from lodgewind.plans.queries import ingest_run
 from lodgewind.sources.catalog import store
 from lodgewind.sources.fetch import fetch, fetch_status, http_transport
@@ -57,7 +57,8 @@ def test_http_transport_classifies_failures(monkeypatch):
         monkeypatch.setattr(urllib.request, "urlopen", answer)
         return http_transport(REQUEST)
 
-    assert failing_with(urllib.error.HTTPError(REQUEST["url"], 503, "busy", {}, None)) == (503, None)
+    refusal = urllib.error.HTTPError(REQUEST["url"], 503, "busy", {}, None)
+    assert failing_with(refusal) == (503, None)
     with pytest.raises(TimeoutError):
         failing_with(urllib.error.URLError(TimeoutError()))
     with pytest.raises(ConnectionError):
@@ -74,7 +75,8 @@ def test_downloads_accumulate_in_the_tables_that_ingest_reads(spark, tmp_path):
         return 200, bodies[request["timeout_s"]]
 
     folder = str(tmp_path)
-    markets = frame(spark, "markets", [{"market_id": 4, **POINT, "start_date": JUNE, "end_date": JUNE}])
+    market = {"market_id": 4, **POINT, "start_date": JUNE, "end_date": JUNE}
+    markets = frame(spark, "markets", [market])
     snapshots = literal_table(
         spark, [(4, JUNE, REQUEST["url"])], "market_id bigint, snapshot_date date, url string"
     )
@@ -86,3 +88,9 @@ def test_downloads_accumulate_in_the_tables_that_ingest_reads(spark, tmp_path):
         ingest_run(spark, folder).select("kind", "market_id", "status", "rows_loaded"),
         [("weather", 4, "ok", 1), ("listings", 4, "ok", 2), ("listings", 4, "ok", 2)],
     )
+
+    exports = str(tmp_path / "exports")
+    own_run = download_and_ingest(
+        markets, snapshots, "https://weather.example", folder, exports, transport
+    )
+    assert_rows(own_run.select("kind", "rows_loaded"), [("weather", 1), ("listings", 2)])

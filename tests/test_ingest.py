@@ -3,6 +3,7 @@
 import csv
 import gzip
 import json
+from collections import defaultdict
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -14,10 +15,11 @@ from py4j.protocol import Py4JJavaError
 
 from lodgewind.plans import ingest, queries
 from lodgewind.schemas import FEED
-from lodgewind.sources import gzip_blocks
+from lodgewind.sources import csv_blocks
+from lodgewind.sources.csv_files import write_csv
 from lodgewind.sources.downloads import download_outcomes, loaded_records
 from lodgewind.sources.listing_files import decode_listing_files, header_drift, read_listing_files
-from lodgewind.sources.queries import listing_header_drift
+from lodgewind.sources.queries import listing_header_drift, listing_retry_requests
 from lodgewind.sources.weather_responses import decode_weather_responses, read_weather_responses
 from lodgewind.statements import statement, with_definitions
 from tests import plain_csv
@@ -50,11 +52,24 @@ def test_blocks_hold_the_same_records_as_the_csv_module_finds(text, block_chars)
     (header, *records), closed = plain_csv.split(f"a,b,c\n{text}")
     body = gzip.compress(f"a,b,c\n{text}".encode())
     if closed and all(len(record) <= len(header) for record in records):
-        blocks = gzip_blocks.record_blocks(body, block_chars)
+        blocks = csv_blocks.record_blocks(body, block_chars)
         assert [row for _, block in blocks for row in plain_csv.split(block)[0]] == records
     else:
         with pytest.raises(ValueError):
-            gzip_blocks.record_blocks(body, block_chars)
+            csv_blocks.record_blocks(body, block_chars)
+
+
+PLAIN_FIELDS = st.from_regex(r'([a\0\ufeff][a\0" \\]{0,40})?', fullmatch=True)
+QUOTED_FIELDS = st.from_regex(r'"(a{9}|[\0,\r\n\\]|""){0,12}"(a"?)?', fullmatch=True)
+
+
+@settings(max_examples=300, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.tuples(*[PLAIN_FIELDS | QUOTED_FIELDS] * 3)), st.booleans(), st.booleans())
+def test_a_block_gives_the_same_fields_as_the_csv_module(records, with_nul, with_short_record):
+    block = "".join(",".join(record) + "\r\n" for record in records) * 300
+    block = (block if with_nul else block.replace("\0", "b")) + "short\n" * with_short_record
+    expected = [{"b": (*row, None)[1], "a": row[0]} for row in plain_csv.split(block)[0]]
+    assert csv_blocks.read_block(["a", "b", "a"], block, ["b", "a"]).to_pylist() == expected
 
 
 def test_ingested_listings_equal_a_plain_reading(spark, data_dir):
@@ -66,7 +81,7 @@ def test_ingested_listings_equal_a_plain_reading(spark, data_dir):
     assert_rows(queries.ingest_listings(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("block_chars", [gzip_blocks.BLOCK_CHARS, 1000])
+@pytest.mark.parametrize("block_chars", [csv_blocks.BLOCK_CHARS, 1000])
 def test_the_dialect_survives_any_block_size(spark, block_chars):
     long_text = '"", \n' * 40_000
     text = (
@@ -133,6 +148,32 @@ def test_header_drift_of_unusual_headers(spark):
     assert_rows(header_drift(frame(spark, "listing_files", files)), plain_drift(files))
 
 
+def test_only_snapshots_without_a_good_download_are_requested_again(spark, data_dir):
+    attempts = defaultdict(list)
+    for file in read_rows(data_dir, "listing_files"):
+        attempts[file["market_id"], file["snapshot_date"]].append(file)
+    expected = [
+        (*source, max(own, key=lambda file: (file["fetched_at"], file["file_id"]))["url"], len(own))
+        for source, own in attempts.items()
+        if all(plain_csv.records_of(file) is None for file in own)
+    ]
+    requests = listing_retry_requests(spark, data_dir)
+    assert_rows(requests.select("market_id", "snapshot_date", "url", "attempts"), expected)
+
+
+def test_a_repeated_request_tells_how_the_last_attempt_failed(spark, tmp_path):
+    files = [
+        listing_file(1, failure="timeout", fetched_at=NOON.replace(day=2)),
+        listing_file(2, "id,name"),
+        listing_file(3, HEADER, market_id=2),
+        listing_file(4, failure="timeout", market_id=2),
+    ]
+    assert_rows(
+        listing_retry_requests(spark, write_inputs(tmp_path, listing_files=files)),
+        [(1, JUNE, files[0]["url"], 120, 2, "timeout", "request failed: timeout")],
+    )
+
+
 def test_unsound_weather_answers_are_rejected_whole(spark):
     sound = '{"daily": {"time": ["2025-06-01"]}}'
     bodies = [
@@ -155,7 +196,7 @@ def test_unsound_weather_answers_are_rejected_whole(spark):
 
 def test_only_json_numbers_are_weather_readings(spark):
     readings = {
-        **{"7": 7.0, "-1.5E2": -150.0, "0.1": 0.1, "123456789012345678901234567890": 1.2345678901e29},
+        **{"7": 7.0, "-1.5E2": -150.0, "0.1": 0.1, "1234567890" * 3: 1.2345678901e29},
         **dict.fromkeys(['"7"', "null", "true", "[1]", '{"a": 1}', "1e999"]),
     }
     days = ", ".join(["null"] * len(readings))
@@ -169,17 +210,38 @@ def test_only_json_numbers_are_weather_readings(spark):
     )
 
 
+def test_one_odd_element_costs_a_weather_series_only_that_reading(spark):
+    odd = ['"7"', '""', '"NaN"', '"Infinity"', "null", "true", "[1]", "[]", '{"a": 1}', "1e999"]
+    body = '{{"daily": {{"time": [null, null, null], "rain_sum": [0.1, {}, 3]}}}}'
+    responses = [weather_response(n, body=body.format(element)) for n, element in enumerate(odd)]
+    decoded = decode_weather_responses(frame(spark, "weather_responses", responses))
+    series = [(0, 0.1), (1, None), (2, 3.0)]
+    assert_rows(decoded.select("position", "rain_sum_mm"), series * len(odd))
+
+
+def test_an_export_overwrites_nothing_but_an_earlier_export(spark, tmp_path):
+    for rows in (3, 2):
+        write_csv(spark.range(rows), str(tmp_path))
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            write_csv(spark.range(5), str(path))
+    assert len(exported(tmp_path)) == 2
+
+
 def test_stored_files_can_be_read_as_downloads(spark, tmp_path):
     (tmp_path / "a.csv.gz").write_bytes(listing_file(1, csv_text([{"id": "5"}]))["body"])
     (tmp_path / "a.json").write_text(weather_response(1, {"time": ["2025-06-01"]})["body"])
     listings = decode_listing_files(read_listing_files(spark, f"{tmp_path}/*.gz", 3, JUNE))
-    weather = decode_weather_responses(read_weather_responses(spark, f"{tmp_path}/*.json", 3, -1.5, 2))
+    responses = read_weather_responses(spark, f"{tmp_path}/*.json", 3, -1.5, 2)
+    weather = decode_weather_responses(responses)
     assert_rows(listings.select("market_id", "snapshot_date", "id"), [(3, JUNE, 5)])
     assert_rows(weather.select("date", "latitude"), [(date(2025, 6, 1), Decimal("-1.5"))])
 
 
 def test_outcomes_account_for_every_download_and_exported_row(spark, data_dir, tmp_path):
-    files, responses = (read_rows(data_dir, name) for name in ("listing_files", "weather_responses"))
+    files = read_rows(data_dir, "listing_files")
+    responses = read_rows(data_dir, "weather_responses")
     outcomes = ingest.ingest(
         frame(spark, "weather_responses", responses),
         frame(spark, "listing_files", files),
@@ -192,7 +254,8 @@ def test_outcomes_account_for_every_download_and_exported_row(spark, data_dir, t
     for file in files:
         records, row = plain_csv.records_of(file), found["listings", file["file_id"]]
         failed = file["failure"] if file["failure"] in ("timeout", "connection") else "error"
-        assert (row.status, row.rows_loaded) == ((failed, 0) if records is None else ("ok", len(records)))
+        expected = (failed, 0) if records is None else ("ok", len(records))
+        assert (row.status, row.rows_loaded) == expected
     for kind in ("listings", "weather"):
         loaded = sum(row.rows_loaded for row in found.values() if row.kind == kind)
         assert len(exported(tmp_path / f"{kind}_csv")) == loaded
@@ -233,11 +296,14 @@ def test_the_study_equals_the_report_over_plainly_read_downloads(spark, data_dir
     def delivered(rows):
         return [row | {"record_id": n, "landed_at": NOON} for n, row in enumerate(rows)]
 
-    raw_dir = write_inputs(tmp_path, listings_raw=delivered(listings), weather_raw=delivered(weather))
+    raw_dir = write_inputs(
+        tmp_path, listings_raw=delivered(listings), weather_raw=delivered(weather)
+    )
     report = queries.downloads_to_correlation(spark, data_dir)
     links = statement("reports", "neighbourhood_temperature_correlation")
     supply = with_definitions(
-        """SELECT market_id, neighbourhood_cleansed, count(*) AS listings, avg(rating) AS mean_rating
+        """SELECT market_id, neighbourhood_cleansed, count(*) AS listings,
+            avg(rating) AS mean_rating
         FROM facts GROUP BY ALL"""
     )
     assert_matches_sql(report.drop("listings", "mean_rating"), links, raw_dir)

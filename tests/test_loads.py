@@ -37,8 +37,9 @@ def assert_star_is_right(spark, data_dir):
 
 def test_a_restarted_build_skips_what_is_done_and_publishes_the_same(catalog, raw, small_dir):
     listings, weather = raw
+    unreadable = failing(weather, "rain_sum_mm")
     with pytest.raises(PySparkException):
-        warehouse.build_warehouse(Load(catalog, "nightly"), listings, failing(weather, "rain_sum_mm"))
+        warehouse.build_warehouse(Load(catalog, "nightly"), listings, unreadable)
     assert catalog.tables() == {}
 
     warehouse.build_warehouse(Load(catalog, "nightly"), failing(listings, "name"), weather)
@@ -90,12 +91,25 @@ def test_a_reload_equals_a_full_build_and_leaves_other_snapshots_alone(catalog,
     assert june_files() == before
 
 
+def test_reloading_facts_takes_late_rows_of_one_snapshot_only(spark, catalog):
+    early = [listing(1, 1, JUNE, price="$1"), listing(2, 1, JULY, price="$2")]
+    late = [listing(3, 1, JUNE, price="$3"), listing(4, 1, JULY, price="$4"), listing(5, 2, JULY)]
+    everything = frame(spark, "listings_raw", early + late)
+    warehouse.publish_facts(Load(catalog), frame(spark, "listings_raw", early), ["price"])
+
+    warehouse.reload_facts(Load(catalog), everything)
+    assert_rows(spark.table(star.FACT_TABLE), [(1, JUNE, 1), (1, JULY, 4), (2, JULY, None)])
+    warehouse.reload_facts(Load(catalog), everything, JUNE)
+    assert_rows(spark.table(star.FACT_TABLE), [(1, JUNE, 3), (1, JULY, 4), (2, JULY, None)])
+    assert_rows(read_log(catalog).select("rows_written"), [(2,), (2,), (1,)])
+
+
 def test_staging_again_replaces_the_tables(catalog, raw, tmp_path):
-    listings, weather = raw
+    (listings, weather), export = raw, str(tmp_path / "csv")
     for _ in range(2):
         staged = warehouse.load_staged_listings(catalog, listings)
-        warehouse.load_staged_weather(catalog, weather, str(tmp_path / "csv"))
-    after_empty_run = warehouse.load_staged_weather(catalog, weather.limit(0), str(tmp_path / "csv"))
+        warehouse.load_staged_weather(catalog, weather, export)
+    after_empty_run = warehouse.load_staged_weather(catalog, weather.limit(0), export)
     assert (staged.count(), after_empty_run.count()) == (listings.count(), weather.count())
 
 
@@ -121,11 +135,13 @@ def test_a_weather_merge_keeps_keys_and_reports_rejections(spark, catalog, awkwa
     layers = Layers(spark, awkward_dir)
     stored = dimensions.dim_weather(layers.weather_days)
     catalog.replace(dim_weather=stored)
-    once, twice = (merges.merge_weather(catalog, layers.table("weather_responses")) for _ in range(2))
+    responses = layers.table("weather_responses")
+    once, twice = (merges.merge_weather(catalog, responses) for _ in range(2))
     keys = ["weather_id", *staging.WEATHER_DAY_KEY]
     assert stored.select(keys).subtract(once.select(keys)).isEmpty()
     assert_rows(twice.drop("action"), once.drop("action"))
-    assert_rows(catalog.read("rejected_responses").select("response_id"), [(n,) for n in range(1, 6)])
+    rejected = catalog.read("rejected_responses")
+    assert_rows(rejected.select("response_id"), [(n,) for n in range(1, 6)])
 
 
 def test_each_record_is_either_accepted_or_quarantined_unchanged(spark, catalog, awkward_dir):

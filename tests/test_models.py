@@ -4,7 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lodgewind.models import bootstrap, clustering, inference, prediction, queries
+from lodgewind.models import bootstrap, clustering, inference, queries
+from lodgewind.models.prices import predict_prices
+from lodgewind.models.ratings import predict_ratings
 from lodgewind.operators.columns import literal_table
 from lodgewind.reports.insights import surprising_segments
 from lodgewind.schemas import NEIGHBOURHOOD, RATING
@@ -36,7 +38,9 @@ def test_the_regression_equals_numpy(spark, data_dir):
     )
 
 
-@pytest.mark.parametrize(("b", "y"), [("0.1 * id + 7", "id % 7"), ("0.1", "id % 7"), ("id % 7", "4.1")])
+@pytest.mark.parametrize(
+    ("b", "y"), [("0.1 * id + 7", "id % 7"), ("0.1", "id % 7"), ("id % 7", "4.1")]
+)
 def test_a_regression_without_a_unique_answer_gives_nulls(spark, b, y):
     rows = spark.range(50).selectExpr("id AS a", f"{b} AS b", f"{y} AS y")
     fit = inference.least_squares(rows, "y", ["a", "b"])
@@ -47,7 +51,9 @@ def test_host_adjusted_ratings_equal_the_direct_solution(spark, data_dir):
     rated = Layers(spark, data_dir).current.select("market_id", NEIGHBOURHOOD, "host_id", RATING)
     rows = rated.dropna().collect()
     areas, hosts = list({row[:2] for row in rows}), list({row.host_id for row in rows})
-    design = np.array([[own in (row[:2], row.host_id) for own in areas + hosts] for row in rows]) * 1
+    design = np.array(
+        [[own in (row[:2], row.host_id) for own in areas + hosts] for row in rows], dtype=int
+    )
     ratings = np.array([row[RATING] for row in rows])
     system = design.T @ design + 5 * np.eye(design.shape[1])
     adjusted = ratings.mean() + np.linalg.solve(system, design.T @ (ratings - ratings.mean()))
@@ -77,7 +83,8 @@ def test_bootstrap_intervals_agree_with_plain_resampling(medium, markets_per_blo
         pairs = matrix(joined, "market_id", row.measure, RATING)
         markets = [pairs[pairs[:, 0] == market, 1:] for market in np.unique(pairs[:, 0])]
         draws = rng.integers(len(markets), size=(4000, len(markets)))
-        spread = np.array([np.corrcoef(np.vstack([markets[n] for n in own]).T)[0, 1] for own in draws])
+        resamples = (np.vstack([markets[n] for n in own]) for own in draws)
+        spread = np.array([np.corrcoef(resample.T)[0, 1] for resample in resamples])
         assert (row.pairs, row.markets) == (len(pairs), len(markets))
         assert row.r == pytest.approx(np.corrcoef(pairs[:, 1:].T)[0, 1])
         assert 0.01 < (spread < row.r_low).mean() < 0.045
@@ -131,15 +138,16 @@ def test_held_out_outcomes_influence_no_prediction(spark, awkward_dir):
     prices, ratings = [], []
     for outcome in ("{}", "if(listing_id % 5 = 0, 1, {})"):
         listings = layers.current.withColumn("price", F.expr(outcome.format("price")))
-        prices.append(prediction.predict_prices(listings).predictions.drop("price").collect())
+        prices.append(predict_prices(listings).predictions.drop("price").collect())
         listings = layers.current.withColumn(RATING, F.expr(outcome.format(RATING)))
-        scored = prediction.predict_ratings(listings, layers.weather_days)
+        scored = predict_ratings(listings, layers.weather_days)
         ratings.append(scored.predictions.drop("rating").collect())
     assert_rows(*prices)
     assert_rows(*ratings)
     assert len(prices[0]) == len(ratings[0]) == layers.current.count()
     assert all(0 < row.predicted_price < np.inf for row in prices[0])
-    assert all(0 <= row.predicted_base <= 5 and 0 <= row.predicted_weather <= 5 for row in ratings[0])
+    assert all(0 <= row.predicted_base <= 5 for row in ratings[0])
+    assert all(0 <= row.predicted_weather <= 5 for row in ratings[0])
 
 
 def own_distances(labels, features, k, max_unexplained):
@@ -172,7 +180,8 @@ def test_day_types_are_tight_and_carry_their_ratings(spark, folder, request):
     types = queries.weather_day_types(spark, layers.data_dir)
     rows = matrix(types.join(layers.weather_days, day), "day_type", *inference.WEATHER_PREDICTORS)
     own_distances(rows[:, 0], rows[:, 1:], 4, 0.5)
-    scraped = types.join(layers.facts.withColumnRenamed("last_scraped", "weather_date"), day, "left")
+    facts = layers.facts.withColumnRenamed("last_scraped", "weather_date")
+    scraped = types.join(facts, day, "left")
     assert_rows(types.drop("day_type"), scraped.groupBy(day).agg(F.count(RATING), F.avg(RATING)))
 
 

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from lodgewind.operators import columns, moments
 from lodgewind.operators.columns import literal_table
 from lodgewind.operators.components import connected_components
-from lodgewind.operators.effects import two_way_ridge, with_group_effect
-from lodgewind.operators.joins import lookup, upsert
+from lodgewind.operators.effects import with_group_effects
+from lodgewind.operators.joins import BROADCAST_VALUES, broadcast_if_small, lookup, upsert
 from lodgewind.operators.ranking import exact_quantiles, latest, with_positions
+from lodgewind.operators.ridge import two_way_ridge
 from lodgewind.reports.queries import compare_snapshots
 from tests.compare import assert_rows
 
@@ -83,6 +84,14 @@ def test_lookup_splits_a_hot_key_even_against_a_freshly_grouped_table(spark, cap
     assert "skew=true" in capsys.readouterr().out
 
 
+def test_only_a_table_of_few_numbers_is_marked_for_broadcast(spark):
+    numbers = spark.range(10)
+    texts = numbers.select(F.col("id").cast("string"))
+    assert broadcast_if_small(numbers, BROADCAST_VALUES) is not numbers
+    assert broadcast_if_small(numbers, BROADCAST_VALUES + 1) is numbers
+    assert broadcast_if_small(texts, 10) is texts
+
+
 def test_reports_read_only_the_rows_and_columns_they_need(spark, small_dir, capsys):
     compare_snapshots(spark, small_dir).explain("formatted")
     lines = capsys.readouterr().out.splitlines()
@@ -149,14 +158,15 @@ def test_a_group_effect_leaves_out_the_rows_own_value(spark):
     rows = [("a", 2.0), ("a", 4.0), ("a", None), ("b", 9.0), (None, 1.0), (None, 3.0)]
     table = literal_table(spark, rows, "key string, value double")
     assert_rows(
-        with_group_effect(table, "value", [["key"]], prior_weight=1),
+        with_group_effects(table, {"effect": "value"}, [["key"]], prior_weight=1),
         [(*row, effect) for row, effect in zip(rows, [2.0, 1.0, 2.0, 0.0, 0.0, 0.0], strict=True)],
     )
 
 
 def test_two_way_ridge_equals_the_direct_solution(spark):
     rng = np.random.default_rng(5)
-    places, hosts = rng.integers(12, size=400), rng.integers(60, size=400) * (rng.random(400) < 0.66)
+    places = rng.integers(12, size=400)
+    hosts = rng.integers(60, size=400) * (rng.random(400) < 0.66)
     values = rng.normal(size=400) + places / 5
     design = np.hstack([np.eye(12)[places], np.eye(60)[hosts]])
     direct = np.linalg.solve(design.T @ design + 5 * np.eye(72), design.T @ values)

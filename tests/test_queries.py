@@ -1,19 +1,13 @@
 """Every query against its plain SQL statement, and on tables without rows."""
 
-from importlib.resources import files
-
 import pytest
 
 from lodgewind.registry import all_queries
-from lodgewind.statements import statement
+from lodgewind.statements import has_statement, statement
 from tests.compare import assert_matches_sql
 
 QUERIES = all_queries()
-WITH_SQL = [
-    name
-    for name, query in QUERIES.items()
-    if (files(f"lodgewind.{query.package}") / "sql" / f"{name}.sql").is_file()
-]
+WITH_SQL = [name for name, query in QUERIES.items() if has_statement(query.package, name)]
 
 # Reports that have the same rows however little there is to report.
 FIXED_ROW_COUNTS = {
@@ -24,6 +18,7 @@ FIXED_ROW_COUNTS = {
     "rating_weather_regression": 7,
     "weather_rating_correlation": 63,
     "weather_rating_rank_correlation": 9,
+    "within_listing_weather_effect": 9,
     "within_market_weather_effect": 9,
 }
 

@@ -16,7 +16,7 @@ def scatter(seed, *crowds):
     """Coordinates for crowds given as (east_m, north_m, spread_m, count), at the 180th meridian."""
     rng = np.random.default_rng(seed)
     metres = np.vstack(
-        [rng.uniform(-spread, spread, (count, 2)) + (east, north) for east, north, spread, count in crowds]
+        [rng.uniform(-spread, spread, (count, 2)) + centre for *centre, spread, count in crowds]
     )
     east, north = rng.permutation(metres).T / METRES_PER_DEGREE
     return np.column_stack([north, east % 360 - 180]).round(6)
@@ -55,8 +55,9 @@ def plain_clusters(coordinates, radius_m, min_neighbours):
 def test_nearest_targets_in_and_around_crowds(spark, exclude_self):
     b = scatter(1, (0, 0, 0, 100), (5, 5, 3, 300), (400, 0, 60, 300), (0, 0, 3000, 150))
     a = b if exclude_self else scatter(2, (0, 0, 1500, 400), (9000, 0, 0, 1))
-    queries, targets = points(spark, a).toDF("query_id", "point"), points(spark, b)
-    found = nearest(queries, targets.toDF("target_id", "target"), 5, 1000, (), exclude_self, crowd=12)
+    queries = points(spark, a).toDF("query_id", "point")
+    targets = points(spark, b).toDF("target_id", "target")
+    found = nearest(queries, targets, 5, 1000, (), exclude_self, crowd=12)
     assert_rows(
         found.select("query_id", "rank", "target_id"), plain_nearest(a, b, 5, 1000, exclude_self)
     )

@@ -76,15 +76,18 @@ def test_downloads_in_pieces_equal_a_plain_reading(spark, awkward_dir, tmp_path,
     expected = []
     for source, files in sources.items():
         ids, rejected = [record["id"] for own in files for record in own or []], files.count(None)
-        expected.append((*source, len(files) - rejected, rejected, len(ids), len(set(ids) - {None})))
-    assert_rows(run_in_pieces(spark, "ingest_downloads", awkward_dir, tmp_path, monkeypatch), expected)
+        listings = set(ids) - {None}
+        expected.append((*source, len(files) - rejected, rejected, len(ids), len(listings)))
+    result = run_in_pieces(spark, "ingest_downloads", awkward_dir, tmp_path, monkeypatch)
+    assert_rows(result, expected)
 
 
 def test_a_keyed_table_follows_upserts_and_withdrawals_through_compaction(spark, tmp_path):
     schema, rng, expected = "key int, value int", random.Random(7), {}
     table = KeyedTable(spark, str(tmp_path), StructType.fromDDL(schema), ["key"], compact_every=3)
+    keys = [None, *range(9)]
     for number in range(8):
-        changed, gone = ({rng.choice([None, *range(9)]): number for _ in range(4)} for _ in range(2))
+        changed, gone = ({rng.choice(keys): number for _ in range(4)} for _ in range(2))
         earlier = expected
         expected = {key: value for key, value in expected.items() if key not in gone} | changed
         rows, withdrawn = (literal_table(spark, own.items(), schema) for own in (changed, gone))
