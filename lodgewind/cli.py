@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgewind.operators.columns import stack
-from lodgewind.plans import dashboard, download, ingest, study, warehouse
+from lodgewind.plans import dashboard, deliver, download, ingest, study, warehouse
 from lodgewind.plans.load import Load, read_log
 from lodgewind.registry import all_queries
 from lodgewind.session import build_session
@@ -76,6 +76,12 @@ def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     return ingest.ingest(*_inputs(spark, args, "weather_responses", "listing_files"), args.out_dir)
 
 
+def _deliver(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Append the records of new downloads to the raw tables in the same folder."""
+    downloads = _inputs(spark, args, "weather_responses", "listing_files")
+    return deliver.deliver(*downloads, args.data_dir)
+
+
 def _build(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build, check and publish the star from the raw tables."""
     raw = _inputs(spark, args, "listings_raw", "weather_raw")
@@ -149,6 +155,7 @@ def _parser() -> ArgumentParser:
         fetching.add_argument("endpoint", help="the address of the weather archive")
         fetching.add_argument("--tasks", type=int, help="the most requests under way at a time")
     add(_ingest, "data_dir", "out_dir")
+    add(_deliver, "data_dir")
     for run in (_build, _reload, _study):
         loading = add(run, "data_dir", "warehouse")
         loading.add_argument("--run-id", help="take up this failed run where it stopped")

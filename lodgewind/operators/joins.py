@@ -1,13 +1,16 @@
-"""Joins for keys that may be null or hot."""
+"""Joins for keys that may be null or hot, and broadcasts behind a check of their size."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-# The most numbers that a table may hold to be broadcast, which is about 16 MB.
-BROADCAST_VALUES = 2_000_000
+from lodgewind.runtime import checkpoint_observed
+
+BROADCAST_BYTES = 16 << 20
+# What any value takes up in one of Spark's rows, apart from its text.
+FIELD_BYTES = 8
 
 
 def broadcast_if_small(numbers: DataFrame, max_rows: int) -> DataFrame:
@@ -17,7 +20,7 @@ def broadcast_if_small(numbers: DataFrame, max_rows: int) -> DataFrame:
     out. A table beyond the limit, or with columns of unbounded width, is still joined that way.
     """
     bounded = all(isinstance(field.dataType, NumericType) for field in numbers.schema)
-    fits = bounded and max_rows * len(numbers.columns) <= BROADCAST_VALUES
+    fits = bounded and max_rows * len(numbers.columns) * FIELD_BYTES <= BROADCAST_BYTES
     return F.broadcast(numbers) if fits else numbers
 
 
@@ -34,6 +37,35 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
+def _row_bytes(names: Sequence[str]) -> Column:
+    return FIELD_BYTES * len(names) + F.octet_length(F.concat_ws("", *names))
+
+
+class KeySet:
+    """The distinct rows of a table of keys, stored and measured once, to search large tables with.
+
+    An incremental job looks for few keys among many stored rows. The keys' extremes let Parquet
+    skip files, and keys of up to `max_bytes` are broadcast, so the stored rows are not shuffled.
+    """
+
+    def __init__(self, keys: DataFrame, max_bytes: int = BROADCAST_BYTES):
+        self.columns = keys.columns
+        stored, measured = checkpoint_observed(
+            keys.distinct(),
+            size=F.coalesce(F.sum(_row_bytes(self.columns)), F.lit(0)),
+            extremes=F.struct(*[F.array(F.min(name), F.max(name)) for name in self.columns]),
+        )
+        self.is_empty = measured["size"] == 0
+        self._extremes = dict(zip(self.columns, measured["extremes"], strict=True))
+        self._keys = F.broadcast(stored) if measured["size"] <= max_bytes else stored
+
+    def find_in(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the keys. Nulls match each other."""
+        for name, (least, greatest) in self._extremes.items():
+            rows = rows.where(F.col(name).between(least, greatest) | F.col(name).isNull())
+        return lookup(rows, self._keys, self.columns, "semi")
+
+
 def upsert(
     stored: DataFrame, incoming: DataFrame, keys: Sequence[str], attributes: Sequence[str]
 ) -> DataFrame:

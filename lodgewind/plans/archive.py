@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lodgewind.operators.joins import lookup
+from lodgewind.operators.joins import KeySet, lookup
 from lodgewind.operators.ranking import latest
 from lodgewind.schemas import FEED, MARKET_SNAPSHOT, ddl
 from lodgewind.sources.batches import BatchTable
@@ -40,11 +40,11 @@ class ListingArchive:
 
         Rejected downloads are in the ledger too, so no file is ever decoded twice.
         """
-        unseen = files.join(self.ledger().select("file_id"), "file_id", "anti")
-        if unseen.isEmpty():
+        unseen = KeySet(files.select("file_id").join(self.ledger(), "file_id", "anti"))
+        if unseen.is_empty:
             return None
         batch = max(self._decoded.numbers(), default=0) + 1
-        self.add(unseen, batch)
+        self.add(unseen.find_in(files), batch)
         return batch
 
     def ledger(self) -> DataFrame:
@@ -62,8 +62,7 @@ class ListingArchive:
 
     def current_records(self) -> DataFrame:
         """The records of each market and snapshot; a newer good download replaces an older one."""
-        current = self.current_files().select("file_id")
-        return lookup(self.all_records(), current, ["file_id"], "semi")
+        return KeySet(self.current_files().select("file_id")).find_in(self.all_records())
 
 
 def with_record_counts(sources: DataFrame, records: DataFrame) -> DataFrame:

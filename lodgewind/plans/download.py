@@ -4,25 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgewind.plans.ingest import ingest
-from lodgewind.schemas import INPUT_TABLES
 from lodgewind.sources.fetch import Transport, fetch, http_transport
-from lodgewind.sources.folders import Folder
-from lodgewind.sources.inputs import read_input
+from lodgewind.sources.inputs import append_input
 from lodgewind.sources.listing_files import LISTINGS_TIMEOUT_S
 from lodgewind.sources.weather_responses import WEATHER_TIMEOUT_S, weather_url
 
 
-def _append(answers: DataFrame, data_dir: str, table: str, download_id: str) -> DataFrame:
-    """Add answers to a table under ids above all earlier ones, and return the added rows."""
-    spark, first_id = answers.sparkSession, 1
-    if Folder(spark, data_dir).holds(f"{table}.parquet"):
-        first_id += read_input(spark, data_dir, table).agg(F.max(download_id)).first()[0] or 0
-    numbered = answers.withColumn(download_id, F.monotonically_increasing_id() + first_id)
-    declared = [F.col(name).cast(sql_type) for name, sql_type in INPUT_TABLES[table].items()]
-    numbered.select(*declared).write.mode("append").parquet(f"{data_dir}/{table}.parquet")
-    return read_input(spark, data_dir, table).where(F.col(download_id) >= first_id)
-
-
 def download_weather(
     markets: DataFrame,
     endpoint: str,
@@ -36,7 +23,7 @@ def download_weather(
     )
     request = ["market_id", "latitude", "longitude", "start_date", "end_date"]
     answers = fetch(manifest, request, transport, tasks)
-    return _append(answers, data_dir, "weather_responses", "response_id")
+    return append_input(answers, data_dir, "weather_responses")
 
 
 def download_listings(
@@ -48,7 +35,7 @@ def download_listings(
     """Fetch each `market_id`, `snapshot_date` and `url`, and append it to `listing_files`."""
     manifest = snapshots.withColumn("timeout_s", F.lit(LISTINGS_TIMEOUT_S))
     answers = fetch(manifest, ["market_id", "snapshot_date", "url"], transport, tasks)
-    return _append(answers, data_dir, "listing_files", "file_id")
+    return append_input(answers, data_dir, "listing_files")
 
 
 def download_and_ingest(

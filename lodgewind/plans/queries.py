@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgewind.plans import dashboard, ingest, merges, study, warehouse
+from lodgewind.plans import dashboard, deliver, ingest, merges, study, warehouse
 from lodgewind.plans.load import Load
 from lodgewind.runtime import new_folder
 from lodgewind.sources.catalog import Catalog
@@ -36,6 +36,15 @@ def ingest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_listings(files, new_folder(spark, "ingest_listings")).records
 
 
+def deliver_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the records of all sound downloads to the raw tables; counts them per download."""
+    return deliver.deliver(
+        read_input(spark, data_dir, "weather_responses"),
+        read_input(spark, data_dir, "listing_files"),
+        new_folder(spark, "raw_tables"),
+    )
+
+
 def stage_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw listings into a staging table with typed dates, prices, rates and flags."""
     return warehouse.load_staged_listings(

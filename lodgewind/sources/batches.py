@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from lodgewind.operators.joins import lookup
+from lodgewind.operators.columns import literal_table
+from lodgewind.operators.joins import KeySet
 from lodgewind.operators.ranking import latest
 from lodgewind.sources.folders import Folder
 
@@ -47,7 +48,7 @@ class BatchTable:
         numbers = self.numbers() if numbers is None else numbers
         schema = StructType([*self.schema, StructField("batch", LongType())])
         if not numbers:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return literal_table(self.spark, [], schema.toDDL())
         reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
         return reader.parquet(*map(self._path, numbers))
 
@@ -105,19 +106,20 @@ class KeyedTable:
         numbers = self._needed()
         return self._current(self._batches.read(numbers), numbers)
 
-    def matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows, as they stood `before` a batch or stand now, that agree with a `wanted` row.
+    def matching(self, wanted: KeySet, before: int | None = None) -> DataFrame:
+        """The rows with `wanted` values, as they stood `before` a batch or stand now.
 
         The stored rows are narrowed down before versions are compared, so only the keys that are
         concerned get sorted.
         """
         numbers = self._needed(before)
-        stored, on = self._batches.read(numbers), wanted.columns
-        hits = lookup(stored, wanted, on, "semi")
-        if set(on) <= set(self.keys):
+        stored = self._batches.read(numbers)
+        hits = wanted.find_in(stored)
+        if set(wanted.columns) <= set(self.keys):
             return self._current(hits, numbers)
-        versions = lookup(stored, hits.select(*self.keys), self.keys, "semi")
-        return lookup(self._current(versions, numbers), wanted, on, "semi")
+        # A hit may be an old version of a row that has other values by now.
+        versions = KeySet(hits.select(*self.keys)).find_in(stored)
+        return wanted.find_in(self._current(versions, numbers))
 
     def _current(self, stored: DataFrame, numbers: Sequence[int]) -> DataFrame:
         newest = latest(stored, self.keys, self.version) if len(numbers) > 1 else stored

@@ -1,9 +1,11 @@
-"""Readers of the input tables, each a Parquet file or folder called `<name>.parquet`."""
+"""The input tables, each a Parquet file or folder called `<name>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lodgewind.operators.columns import require_columns
 from lodgewind.schemas import INPUT_TABLES, ddl
+from lodgewind.sources.folders import Folder
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,3 +26,27 @@ def stream_input(
     pattern = f"{data_dir}/{{{name}.parquet}}"
     reader = spark.readStream.schema(ddl(INPUT_TABLES[name]))
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+
+
+def greatest_id(spark: SparkSession, data_dir: str, name: str, column: str) -> int | None:
+    """The greatest value of an id column; None if the table, or the column, has none yet."""
+    if not Folder(spark, data_dir).holds(f"{name}.parquet"):
+        return None
+    ids = spark.read.schema(f"{column} bigint").parquet(f"{data_dir}/{name}.parquet")
+    return ids.agg(F.max(column)).first()[0]
+
+
+def append_input(rows: DataFrame, data_dir: str, name: str, *extras: str) -> DataFrame:
+    """Add rows to an input table, with any `extras` as further columns, and return them as stored.
+
+    The table's first column, its id, is filled in here. The new ids lie above all earlier ones and
+    rise in the order of `rows`, with gaps.
+    """
+    spark, (id_column, *_) = rows.sparkSession, INPUT_TABLES[name]
+    first_id = (greatest_id(spark, data_dir, name, id_column) or 0) + 1
+    numbered = rows.withColumn(id_column, F.monotonically_increasing_id() + first_id).select(
+        *[F.col(column).cast(sql_type) for column, sql_type in INPUT_TABLES[name].items()], *extras
+    )
+    path = f"{data_dir}/{name}.parquet"
+    numbered.write.mode("append").parquet(path)
+    return spark.read.schema(numbered.schema).parquet(path).where(F.col(id_column) >= first_id)

@@ -10,8 +10,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodgewind.operators.joins import KeySet
 from lodgewind.operators.ranking import latest
-from lodgewind.runtime import checkpoint
 from lodgewind.schemas import MARKET_SNAPSHOT, NEIGHBOURHOOD, RATING
 from lodgewind.sources.batches import KeyedTable
 from lodgewind.streaming.job import StreamJob
@@ -25,6 +25,7 @@ from lodgewind.warehouse.staging import (
 from lodgewind.warehouse.star import attach_weather
 
 _AREA = (*MARKET_SNAPSHOT, NEIGHBOURHOOD)
+_SCRAPE_DAY = ("market_id", "last_scraped")
 _WEATHER_SHOWN = ("weather_record_id", "temp_mean_c", "precipitation_sum_mm")
 
 
@@ -45,13 +46,12 @@ def _derived_job(
     result = KeyedTable(spark, f"{folder}/result", derive(facts.read()).schema, result_key)
 
     def apply(batch: DataFrame, number: int) -> None:
-        arrived = latest(batch, FACT_KEY, ["record_id"])
-        facts.upsert(arrived, number)
+        facts.upsert(latest(batch, FACT_KEY, ["record_id"]), number)
         if number == 0:
             result.upsert(derive(facts.read()), number)
             return
-        superseded = facts.matching(arrived.select(*FACT_KEY), before=number)
-        touched = checkpoint(arrived.unionByName(superseded).select(*scope).distinct())
+        superseded = facts.matching(KeySet(batch.select(*FACT_KEY)), before=number)
+        touched = KeySet(batch.unionByName(superseded).select(*scope))
         outdated = result.matching(touched, before=number)
         result.upsert(derive(facts.matching(touched)), number, withdrawn=outdated)
 
@@ -119,9 +119,8 @@ def listing_weather(listings_raw: DataFrame, weather_raw: DataFrame, folder: str
 
     def take(batch: DataFrame, feed: str, table: KeyedTable, number: int) -> DataFrame:
         rows = batch.where(F.col(feed).isNotNull()).select(f"{feed}.*")
-        arrived = latest(rows, table.keys, table.version)
-        table.upsert(arrived, number)
-        return arrived.select(*table.keys)
+        table.upsert(latest(rows, table.keys, table.version), number)
+        return rows.select(*table.keys)
 
     def apply(batch: DataFrame, number: int) -> None:
         new_facts = take(batch, "scrape", facts, number)
@@ -129,9 +128,9 @@ def listing_weather(listings_raw: DataFrame, weather_raw: DataFrame, folder: str
         if number == 0:
             result.upsert(joined(facts.read(), weather.read()), number)
             return
-        on_new_days = facts.matching(new_days.withColumnRenamed("weather_date", "last_scraped"))
-        touched = checkpoint(facts.matching(new_facts).union(on_new_days).distinct())
-        days = touched.select("market_id", F.col("last_scraped").alias("weather_date")).distinct()
+        on_new_days = facts.matching(KeySet(new_days.toDF(*_SCRAPE_DAY)))
+        touched = facts.matching(KeySet(new_facts.union(on_new_days.select(*FACT_KEY))))
+        days = KeySet(touched.select(*_SCRAPE_DAY).toDF(*WEATHER_DAY_KEY))
         result.upsert(joined(touched, weather.matching(days)), number)
 
     both = scrapes.select(F.struct("*").alias("scrape")).unionByName(

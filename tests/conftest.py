@@ -19,7 +19,8 @@ def spark():
         # A zone whose clocks skip midnight in September, so that any reliance on zones shows.
         "spark.sql.session.timeZone": "America/Santiago",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -13,15 +13,17 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 
-from lodgewind.plans import ingest, queries
+from lodgewind.plans import deliver, ingest, queries
 from lodgewind.schemas import FEED
 from lodgewind.sources import csv_blocks
 from lodgewind.sources.csv_files import write_csv
 from lodgewind.sources.downloads import download_outcomes, loaded_records
+from lodgewind.sources.inputs import read_input
 from lodgewind.sources.listing_files import decode_listing_files, header_drift, read_listing_files
 from lodgewind.sources.queries import listing_header_drift, listing_retry_requests
 from lodgewind.sources.weather_responses import decode_weather_responses, read_weather_responses
 from lodgewind.statements import statement, with_definitions
+from lodgewind.warehouse.queries import star_view
 from tests import plain_csv
 from tests.builders import (
     JUNE,
@@ -285,7 +287,9 @@ def test_a_failed_write_fails_the_run(spark, tmp_path):
         ingest.ingest_listings(frame(spark, "listing_files", []), str(tmp_path / "occupied"))
 
 
-def test_the_study_equals_the_report_over_plainly_read_downloads(spark, data_dir, tmp_path):
+@pytest.fixture
+def raw_dir(data_dir, tmp_path):
+    """The raw tables that a plain reading of the downloads gives."""
     files = sorted(read_rows(data_dir, "listing_files"), key=lambda file: file["file_id"])
     listings = [file | record for file in files for record in plain_csv.records_of(file) or []]
     names, days = run_sql(
@@ -296,9 +300,23 @@ def test_the_study_equals_the_report_over_plainly_read_downloads(spark, data_dir
     def delivered(rows):
         return [row | {"record_id": n, "landed_at": NOON} for n, row in enumerate(rows)]
 
-    raw_dir = write_inputs(
-        tmp_path, listings_raw=delivered(listings), weather_raw=delivered(weather)
-    )
+    return write_inputs(tmp_path, listings_raw=delivered(listings), weather_raw=delivered(weather))
+
+
+def test_downloads_delivered_in_several_runs_give_the_same_star(spark, data_dir, raw_dir, tmp_path):
+    responses = read_input(spark, data_dir, "weather_responses")
+    files, folder = read_input(spark, data_dir, "listing_files"), str(tmp_path / "delivered")
+    earlier_files = files.orderBy("file_id").limit(files.count() // 2)
+    runs = [
+        deliver.deliver(responses.limit(0), earlier_files, folder).collect(),
+        deliver.deliver(responses, files, folder).collect(),
+    ]
+    assert deliver.deliver(responses, files, folder).isEmpty()
+    assert_rows(runs[0] + runs[1], queries.deliver_downloads(spark, data_dir))
+    assert_matches_sql(star_view(spark, folder), statement("warehouse", "star_view"), raw_dir)
+
+
+def test_the_study_equals_the_report_over_plainly_read_downloads(spark, data_dir, raw_dir):
     report = queries.downloads_to_correlation(spark, data_dir)
     links = statement("reports", "neighbourhood_temperature_correlation")
     supply = with_definitions(

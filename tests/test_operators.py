@@ -8,14 +8,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lodgewind.operators import columns, moments
+from lodgewind.operators import columns, joins, moments
 from lodgewind.operators.columns import literal_table
 from lodgewind.operators.components import connected_components
 from lodgewind.operators.effects import with_group_effects
-from lodgewind.operators.joins import BROADCAST_VALUES, broadcast_if_small, lookup, upsert
+from lodgewind.operators.joins import KeySet, broadcast_if_small, lookup, upsert
 from lodgewind.operators.ranking import exact_quantiles, latest, with_positions
 from lodgewind.operators.ridge import two_way_ridge
 from lodgewind.reports.queries import compare_snapshots
+from tests.builders import JULY, JUNE
 from tests.compare import assert_rows
 
 
@@ -87,11 +88,25 @@ def test_lookup_splits_a_hot_key_even_against_a_freshly_grouped_table(spark, cap
 def test_only_a_table_of_few_numbers_is_marked_for_broadcast(spark):
     numbers = spark.range(10)
     texts = numbers.select(F.col("id").cast("string"))
-    assert broadcast_if_small(numbers, BROADCAST_VALUES) is not numbers
-    assert broadcast_if_small(numbers, BROADCAST_VALUES + 1) is numbers
+    limit = joins.BROADCAST_BYTES // joins.FIELD_BYTES
+    assert broadcast_if_small(numbers, limit) is not numbers
+    assert broadcast_if_small(numbers, limit + 1) is numbers
     assert broadcast_if_small(texts, 10) is texts
 
 
+@pytest.mark.parametrize(("max_bytes", "broadcast"), [(1000, True), (10, False)])
+def test_a_key_set_finds_its_rows_with_or_without_a_broadcast(spark, capsys, max_bytes, broadcast):
+    schema, wanted = "day date, name string", [(JUNE, "b"), (JUNE, None), (None, "🏠")]
+    rows = [(day, name) for day in (JUNE, JULY, None) for name in ("a", "b", "c", "🏠", None)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        keys = KeySet(literal_table(spark, wanted * 2, schema), max_bytes)
+        found = keys.find_in(literal_table(spark, rows, schema))
+        assert_rows(found, wanted)
+        found.explain()
+    assert ("BroadcastHashJoin" in capsys.readouterr().out) == broadcast
+    assert not keys.is_empty and KeySet(literal_table(spark, [], schema)).is_empty
+
+
 def test_reports_read_only_the_rows_and_columns_they_need(spark, small_dir, capsys):
     compare_snapshots(spark, small_dir).explain("formatted")
     lines = capsys.readouterr().out.splitlines()
