@@ -1,5 +1,6 @@
 """Download, load and analyse short-term rental listings and daily weather."""
 
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -139,8 +140,8 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("list", help="Show the ready-made queries.").set_defaults(run=None)
 
-    def add(run: Callable, *folders: str, names: Sequence[str] = ()) -> ArgumentParser:
-        command = commands.add_parser(run.__name__[1:], help=run.__doc__, description=run.__doc__)
+    def add(name: str, run: Callable, *folders: str, names: Sequence[str] = ()) -> ArgumentParser:
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         if names:
             command.add_argument("name", choices=names, metavar="name", help=", ".join(names))
@@ -150,22 +151,29 @@ def _parser() -> ArgumentParser:
         command.add_argument("--format", choices=["parquet", "csv"], default="parquet")
         return command
 
-    for fetching in (add(_gather, "data_dir", "out_dir"), add(_download, "data_dir")):
-        fetching.add_argument("snapshots", help="a CSV of market_id, snapshot_date and url")
-        fetching.add_argument("endpoint", help="the address of the weather archive")
-        fetching.add_argument("--tasks", type=int, help="the most requests under way at a time")
-    add(_ingest, "data_dir", "out_dir")
-    add(_deliver, "data_dir")
-    for run in (_build, _reload, _study):
-        loading = add(run, "data_dir", "warehouse")
-        loading.add_argument("--run-id", help="take up this failed run where it stopped")
-        if run is _reload:
-            loading.add_argument("snapshot_date", type=date.fromisoformat)
-    add(_dashboard, "data_dir", "warehouse")
-    add(_sql, "warehouse").add_argument("statement")
-    streaming = add(_stream, "data_dir", "out_dir", names=list(STREAMS))
+    def add_fetching(name: str, run: Callable, *folders: str) -> None:
+        command = add(name, run, "data_dir", *folders)
+        command.add_argument("snapshots", help="a CSV of market_id, snapshot_date and url")
+        command.add_argument("endpoint", help="the address of the weather archive")
+        command.add_argument("--tasks", type=int, help="the most requests under way at a time")
+
+    def add_load(name: str, run: Callable) -> ArgumentParser:
+        command = add(name, run, "data_dir", "warehouse")
+        command.add_argument("--run-id", help="take up this failed run where it stopped")
+        return command
+
+    add_fetching("download", _download)
+    add("ingest", _ingest, "data_dir", "out_dir")
+    add_fetching("gather", _gather, "out_dir")
+    add("deliver", _deliver, "data_dir")
+    add_load("build", _build)
+    add_load("reload", _reload).add_argument("snapshot_date", type=date.fromisoformat)
+    add_load("study", _study)
+    add("dashboard", _dashboard, "data_dir", "warehouse")
+    add("sql", _sql, "warehouse").add_argument("statement")
+    streaming = add("stream", _stream, "data_dir", "out_dir", names=list(STREAMS))
     streaming.add_argument("--every", help='keep running at this interval, such as "5 minutes"')
-    add(_query, "data_dir", names=list(all_queries()))
+    add("query", _query, "data_dir", names=list(all_queries()))
     return parser
 
 
@@ -176,6 +184,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in all_queries().items():
             print(f"{name:40}{query.run.__doc__}")
         return
+    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.getLogger("lodgewind").setLevel(logging.INFO)
     result = args.run(SparkSession.getActiveSession() or build_session(), args)
     if args.output is None:
         result.show(truncate=60)

@@ -1,8 +1,10 @@
 """Models fitted to the input tables in `data_dir`.
 
-A model's quality figures or cluster centres are stored and exposed as a SQL view.
+A model's quality figures or cluster centres are stored, exposed as a SQL view and logged.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgewind.models import bootstrap, clustering, delisting, inference, prices, ratings
@@ -10,9 +12,15 @@ from lodgewind.runtime import new_folder
 from lodgewind.sources.catalog import store
 from lodgewind.warehouse.layers import Layers
 
+logger = logging.getLogger(__name__)
+
 
 def _keep(summary: DataFrame, name: str) -> None:
-    store(summary, new_folder(summary.sparkSession, name)).createOrReplaceTempView(name)
+    stored = store(summary, new_folder(summary.sparkSession, name))
+    stored.createOrReplaceTempView(name)
+    if logger.isEnabledFor(logging.INFO):
+        # One row per model or cluster.
+        logger.info("%s: %s", name, [row.asDict() for row in stored.collect()])
 
 
 def correlation_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:

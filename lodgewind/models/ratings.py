@@ -51,7 +51,7 @@ def predict_ratings(listings: DataFrame, weather_days: DataFrame) -> learning.Sc
         *MODEL.categories,
         *learning.predictor_columns(LISTING_PREDICTORS),
     )
-    exposed = with_trailing_weather(checkpoint(described), weather_days).select(
+    exposed = with_trailing_weather(described, weather_days).select(
         *described.columns, *learning.predictor_columns(WEATHER_PREDICTORS)
     )
     variants = {"base": LISTING_PREDICTORS, "weather": LISTING_PREDICTORS | WEATHER_PREDICTORS}

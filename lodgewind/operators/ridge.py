@@ -42,21 +42,25 @@ def _with_product(state: DataFrame, nodes: int, links: DataFrame, link_count: in
 
 
 def _solve(
-    system: DataFrame, with_product: Callable[[DataFrame], DataFrame], max_residual: float
+    system: DataFrame, with_product: Callable[[DataFrame], DataFrame], tolerance: float
 ) -> DataFrame:
-    """Each `node` with its `effect`, given the system's `size`, `diagonal` and first `residual`."""
+    """Each `node` with its `effect`, given the system's `size`, `diagonal` and first `residual`.
+
+    In every row of the matrix the diagonal exceeds the rest by `margin`. So once no residual is
+    above `tolerance` times its margin, no effect is off by more than `tolerance`.
+    """
     residual, scaled, product = F.col("residual"), F.col("scaled"), F.col("product")
     progress = {
         "norm": F.sum(residual * scaled),
         "curvature": F.sum(product * scaled),
-        "worst": F.max(F.abs(residual)),
+        "worst": F.max(F.abs(residual) / F.col("margin")),
     }
     state = system.withColumns(dict.fromkeys(("effect", "direction", "change"), F.lit(0.0)))
     step, previous_norm = 1.0, float("inf")
     for _ in range(MAX_ITERATIONS):
         state = with_product(state.withColumn("scaled", residual / F.col("diagonal")))
         state, sums = checkpoint_observed(state, **progress)
-        if (sums["worst"] or 0.0) <= max_residual:
+        if (sums["worst"] or 0.0) <= tolerance:
             return state.select("node", "effect")
 
         momentum = sums["norm"] / previous_norm
@@ -83,11 +87,7 @@ def two_way_ridge(
     penalty: float,
     tolerance: float = 1e-8,
 ) -> DataFrame:
-    """Each `group`'s `effect` in the ridge fit: value = group effect + effect of `other`.
-
-    The matrix's diagonal exceeds the rest of its row by `penalty`, so a residual below `penalty`
-    times `tolerance` proves that no effect is off by more than `tolerance`.
-    """
+    """Each `group`'s `effect` in the ridge fit: value = group effect + effect of `other`."""
     cells = checkpoint(
         df.groupBy(*group, F.col(other).alias("other")).agg(
             F.count("*").alias("rows"), F.sum(value).alias("total")
@@ -104,6 +104,7 @@ def two_way_ridge(
         .agg(
             (F.sum("rows") + penalty).alias("size"),
             (F.expr("sum(rows - weight * weight)") + penalty).alias("diagonal"),
+            ((F.expr("sum(rows / other_size)") + 1) * penalty).alias("margin"),
             F.expr("sum(total - rows * other_total / other_size)").alias("residual"),
         )
         .withColumn("node", F.monotonically_increasing_id())
@@ -113,5 +114,5 @@ def two_way_ridge(
         lookup(weighted, names, group, "inner").select("node", "other", "weight")
     )
     with_product = partial(_with_product, nodes=nodes, links=links, link_count=link_count)
-    effects = _solve(system.drop(*group), with_product, penalty * tolerance)
+    effects = _solve(system.drop(*group), with_product, tolerance)
     return names.join(effects, "node").drop("node")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgewind.plans.ingest import ingest
-from lodgewind.sources.fetch import Transport, fetch, http_transport
+from lodgewind.sources.fetch import LANDING_OPTIONS, Transport, fetch, http_transport
 from lodgewind.sources.inputs import append_input
 from lodgewind.sources.listing_files import LISTINGS_TIMEOUT_S
 from lodgewind.sources.weather_responses import WEATHER_TIMEOUT_S, weather_url
@@ -23,7 +23,7 @@ def download_weather(
     )
     request = ["market_id", "latitude", "longitude", "start_date", "end_date"]
     answers = fetch(manifest, request, transport, tasks)
-    return append_input(answers, data_dir, "weather_responses")
+    return append_input(answers, data_dir, "weather_responses", **LANDING_OPTIONS)
 
 
 def download_listings(
@@ -35,7 +35,7 @@ def download_listings(
     """Fetch each `market_id`, `snapshot_date` and `url`, and append it to `listing_files`."""
     manifest = snapshots.withColumn("timeout_s", F.lit(LISTINGS_TIMEOUT_S))
     answers = fetch(manifest, ["market_id", "snapshot_date", "url"], transport, tasks)
-    return append_input(answers, data_dir, "listing_files")
+    return append_input(answers, data_dir, "listing_files", **LANDING_OPTIONS)
 
 
 def download_and_ingest(

@@ -55,5 +55,5 @@ def run_study(load: Load, listing_files: DataFrame, weather_responses: DataFrame
         source_outcomes(weather, "weather", "response_id")
     )
     results = load.write_together({REPORT: _report(warehouse), OUTCOMES: outcomes})
-    load.publish()
+    load.step("publish_report", load.publish)
     return results[REPORT]

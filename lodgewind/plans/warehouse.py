@@ -6,10 +6,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lodgewind.plans.load import Load
 from lodgewind.quality.keys import audit_star, require_sound_keys
-from lodgewind.schemas import RATING
+from lodgewind.schemas import RATING, STAGED_LISTING_TYPES, ddl
 from lodgewind.sources.catalog import Catalog
 from lodgewind.sources.csv_files import read_csv, write_if_nonempty
 from lodgewind.warehouse import dimensions, staging, star
@@ -25,7 +26,8 @@ CORE_FACT_COLUMNS = ("record_id", "market_id", "host_id", "price", RATING)
 
 def load_staged_listings(catalog: Catalog, listings_raw: DataFrame) -> DataFrame:
     """Replace the listings staging table by the typed raw rows, and return it."""
-    catalog.replace(**{STAGED_LISTINGS: staging.stage_listings(listings_raw)})
+    declared = StructType.fromDDL(ddl(STAGED_LISTING_TYPES))
+    catalog.replace(**{STAGED_LISTINGS: staging.stage_listings(listings_raw).to(declared)})
     return catalog.read(STAGED_LISTINGS)
 
 

@@ -11,13 +11,13 @@ from lodgewind.operators.ranking import top_k
 from lodgewind.schemas import MARKET_SNAPSHOT, NEIGHBOURHOOD, WEATHER_MEASURES
 
 
-def completeness_drops(
+def column_completeness(
     facts: DataFrame, names: Sequence[str], min_drop_percent: int = 15, min_listings: int = 20
 ) -> DataFrame:
-    """The columns that a market fills far less often than in its previous snapshot.
+    """How well each market fills each column per snapshot, and whether that share has `dropped`.
 
     A scraper that loses a field, or a format that staging can no longer read, yields nulls and
-    breaks no rule. Snapshots of fewer than `min_listings` listings are too small to judge by.
+    breaks no rule. Snapshots of fewer than `min_listings` listings are too small to show a drop.
     """
     counts = facts.groupBy(*MARKET_SNAPSHOT).agg(
         F.count("*").alias("listings"), F.array(*map(F.count, names)).alias("filled")
@@ -30,19 +30,20 @@ def completeness_drops(
             "previous_filled": F.lag("filled").over(in_time),
         }
     )
+    comparable = F.least("listings", F.coalesce("previous_listings", F.lit(0))) >= min_listings
     drop = F.round(F.col("previous_share") - F.col("filled_share"), 9)
     return (
-        steps.where(F.least("listings", "previous_listings") >= min_listings)
-        .select("*", F.posexplode(F.lit(list(names))).alias("index", "column_name"))
+        steps.select("*", F.posexplode(F.lit(list(names))).alias("index", "column_name"))
         .selectExpr(
             *MARKET_SNAPSHOT,
             "column_name",
             "previous_snapshot",
+            "previous_listings",
             "listings",
             "previous_filled[index] / previous_listings AS previous_share",
             "filled[index] / listings AS filled_share",
         )
-        .where(drop >= min_drop_percent / 100)
+        .withColumn("dropped", comparable & (drop >= min_drop_percent / 100))
     )
 
 

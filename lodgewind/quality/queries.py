@@ -70,9 +70,9 @@ def weather_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.weather_revisions(read_input(spark, data_dir, "weather_raw"))
 
 
-def completeness_drops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listing columns that a market suddenly fills far less often than one snapshot earlier."""
-    return feeds.completeness_drops(last_deliveries(Layers(spark, data_dir).staged), list(FEED))
+def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each market fills each listing column, with sudden drops between snapshots."""
+    return feeds.column_completeness(last_deliveries(Layers(spark, data_dir).staged), list(FEED))
 
 
 def neighbourhood_spellings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,10 +25,10 @@ def with_weather_between(
     """Add `EXPOSURE_COLUMNS`: the weather of each row's market from `first_day` to `last_day`.
 
     Rows share few periods, so each distinct period is summarised once and then looked up. A row
-    without a period gets counts of 0. Reads `rows` twice.
+    without a period gets counts of 0. `rows` is checkpointed, so pass only the columns you need.
     """
     period = ["market_id", "_first_day", "_last_day"]
-    dated = rows.withColumns({"_first_day": first_day, "_last_day": last_day})
+    dated = checkpoint(rows.withColumns({"_first_day": first_day, "_last_day": last_day}))
     blocks = (
         dated.where("_first_day <= _last_day")
         .select(*period)
@@ -92,7 +92,7 @@ def new_review_weather(facts: DataFrame, weather_days: DataFrame) -> DataFrame:
         (F.col(RATING) * F.col("number_of_reviews")).alias("stars"),
     )
     in_time = Window.partitionBy("listing_id").orderBy("snapshot_date")
-    gains = checkpoint(
+    gains = (
         facts.select(*FACT_KEY, "market_id", now.alias("now"))
         .withColumn("before", F.lag("now").over(in_time))
         .selectExpr(

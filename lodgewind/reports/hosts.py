@@ -7,6 +7,7 @@ from lodgewind.functions.stats import weighted_mean
 from lodgewind.operators.columns import labelled_rows
 from lodgewind.operators.joins import lookup
 from lodgewind.operators.ranking import exact_quantiles
+from lodgewind.runtime import checkpoint
 from lodgewind.schemas import MARKET_SNAPSHOT, RATING
 
 ENTIRE_HOME = "Entire home/apt"
@@ -17,7 +18,8 @@ _HOST_SNAPSHOT = ("host_id", "snapshot_date")
 
 def portfolios(facts: DataFrame) -> DataFrame:
     """Each host's listings in a snapshot: their number, reach, revenue, price and rating."""
-    hosted = facts.where("host_id IS NOT NULL")
+    used = ["market_id", "room_type", "price", "estimated_revenue", "number_of_reviews", RATING]
+    hosted = checkpoint(facts.where("host_id IS NOT NULL").select(*_HOST_SNAPSHOT, *used))
     summary = hosted.groupBy(*_HOST_SNAPSHOT).agg(
         F.count("*").alias("listings"),
         F.count_distinct("market_id").alias("markets"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lodgewind.functions.stats import mean
 from lodgewind.operators.joins import lookup
 from lodgewind.operators.ranking import exact_quantiles, top_k
+from lodgewind.runtime import checkpoint
 from lodgewind.schemas import MARKET_SNAPSHOT, NEIGHBOURHOOD, RATING, SCORES
 
 _AREA = (*MARKET_SNAPSHOT, NEIGHBOURHOOD)
@@ -26,13 +27,14 @@ def quality(facts: DataFrame) -> DataFrame:
     Unrated listings and unknown flags are left out of the figures rather than counted as zero.
     """
     means = {f"mean_{score.removeprefix('review_scores_')}": score for score in SCORES}
-    summary = facts.groupBy(*_AREA).agg(
+    scored = checkpoint(facts.select(*_AREA, *SCORES, "host_is_superhost"))
+    summary = scored.groupBy(*_AREA).agg(
         F.count("*").alias("listings"),
         F.count(RATING).alias("rated"),
         *[F.avg(score).alias(name) for name, score in means.items()],
         mean("host_is_superhost").alias("superhost_share"),
     )
-    medians = exact_quantiles(facts, _AREA, RATING, {"median_rating": 0.5})
+    medians = exact_quantiles(scored, _AREA, RATING, {"median_rating": 0.5})
     return lookup(summary, medians, _AREA).select(
         *_AREA, "listings", "rated", *means, "median_rating", "superhost_share"
     )
@@ -60,7 +62,8 @@ def best_listings(facts: DataFrame, k: int = 3, prior_reviews: int = 10) -> Data
     single five-star review does not outrank a long good record.
     """
     reviews = F.col("number_of_reviews").cast("double")
-    reviewed = facts.where(F.col(RATING).isNotNull() & (reviews > 0))
+    qualified = facts.where(F.col(RATING).isNotNull() & (reviews > 0))
+    reviewed = checkpoint(qualified.select(*_AREA, "listing_id", "number_of_reviews", RATING))
     markets = reviewed.groupBy(*MARKET_SNAPSHOT).agg(F.avg(RATING).alias("market_rating"))
     credit = reviews * F.col(RATING) + prior_reviews * F.col("market_rating")
     scored = (

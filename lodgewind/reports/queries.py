@@ -145,9 +145,8 @@ def listing_weather_asof(spark: SparkSession, data_dir: str) -> DataFrame:
 def trailing_weather_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fact's rating beside the weather of the 30 days up to its scrape."""
     layers = Layers(spark, data_dir)
-    return exposure.with_trailing_weather(layers.facts, layers.weather_days).select(
-        *FACT_KEY, "market_id", RATING, *exposure.EXPOSURE_COLUMNS
-    )
+    facts = layers.facts.select(*FACT_KEY, "market_id", RATING, "last_scraped")
+    return exposure.with_trailing_weather(facts, layers.weather_days).drop("last_scraped")
 
 
 def new_review_weather(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,6 +49,22 @@ FEED = {
     "reviews_per_month": "double",
 }
 
+# The listings staging table: where a row came from, then the feed with all its text typed.
+STAGED_LISTING_TYPES = {
+    "record_id": "bigint",
+    "market_id": "bigint",
+    "snapshot_date": "date",
+    **FEED,
+    "last_scraped": "date",
+    "host_since": "date",
+    "host_response_rate": "decimal(5,2)",
+    "host_acceptance_rate": "decimal(5,2)",
+    "host_is_superhost": "boolean",
+    "price": "decimal(12,2)",
+    "has_availability": "boolean",
+    "instant_bookable": "boolean",
+}
+
 # The weather service's ten daily variables and the column name of each.
 WEATHER_VARIABLES = {
     "temperature_2m_mean": "temp_mean_c",
@@ -119,17 +135,7 @@ INPUT_TABLES = {
         **dict.fromkeys(WEATHER_MEASURES, "double"),
         **_POINT,
     },
-    "stored_hosts": {
-        "host_id": "bigint",
-        "host_name": "string",
-        "host_since": "date",
-        "host_location": "string",
-        "host_response_time": "string",
-        "host_response_rate": "decimal(5,2)",
-        "host_acceptance_rate": "decimal(5,2)",
-        "host_is_superhost": "boolean",
-        "host_listings_count": "int",
-    },
+    "stored_hosts": {name: STAGED_LISTING_TYPES[name] for name in ("host_id", *HOST_ATTRIBUTES)},
     "load_log": {
         "entry_id": "bigint",
         "run_id": "string",

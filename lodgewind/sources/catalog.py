@@ -56,9 +56,9 @@ class StoredTable:
         return written.get["rows"]
 
 
-def store(df: DataFrame, path: str) -> DataFrame:
-    """Write `df` to a new Parquet folder and return the stored rows."""
-    df.write.parquet(path)
+def store(df: DataFrame, path: str, **options: str) -> DataFrame:
+    """Write `df` to a new Parquet folder, with any writer options, and return the stored rows."""
+    df.write.options(**options).parquet(path)
     return StoredTable(df.sparkSession, path, df.schema).read()
 
 

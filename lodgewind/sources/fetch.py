@@ -26,6 +26,11 @@ ship_with_tasks(__name__)
 
 # A task hands its answers on once it holds this many bytes of them.
 HELD_BYTES = 16 << 20
+# By default Parquet first weighs a page after 100 rows, which large bodies would overflow.
+LANDING_OPTIONS = {
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+}
 
 # Answers one manifest row with an HTTP status and a body, or raises if no answer comes.
 Transport = Callable[[Mapping[str, Any]], tuple[int | None, bytes | None]]

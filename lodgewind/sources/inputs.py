@@ -15,7 +15,8 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_checked_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table for loading, failing at once if a declared column is not stored."""
-    return require_columns(spark.read.parquet(f"{data_dir}/{name}.parquet"), INPUT_TABLES[name])
+    require_columns(spark.read.parquet(f"{data_dir}/{name}.parquet"), INPUT_TABLES[name])
+    return read_input(spark, data_dir, name)
 
 
 def stream_input(
@@ -36,7 +37,9 @@ def greatest_id(spark: SparkSession, data_dir: str, name: str, column: str) -> i
     return ids.agg(F.max(column)).first()[0]
 
 
-def append_input(rows: DataFrame, data_dir: str, name: str, *extras: str) -> DataFrame:
+def append_input(
+    rows: DataFrame, data_dir: str, name: str, *extras: str, **writer_options: str
+) -> DataFrame:
     """Add rows to an input table, with any `extras` as further columns, and return them as stored.
 
     The table's first column, its id, is filled in here. The new ids lie above all earlier ones and
@@ -48,5 +51,5 @@ def append_input(rows: DataFrame, data_dir: str, name: str, *extras: str) -> Dat
         *[F.col(column).cast(sql_type) for column, sql_type in INPUT_TABLES[name].items()], *extras
     )
     path = f"{data_dir}/{name}.parquet"
-    numbered.write.mode("append").parquet(path)
+    numbered.write.options(**writer_options).mode("append").parquet(path)
     return spark.read.schema(numbered.schema).parquet(path).where(F.col(id_column) >= first_id)

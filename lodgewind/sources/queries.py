@@ -22,7 +22,8 @@ def fetch_sources(spark: SparkSession, data_dir: str) -> DataFrame:
         read_input(spark, data_dir, "listing_files"),
         read_input(spark, data_dir, "weather_responses"),
     )
-    landed = store(fetch.fetch(manifest, request, fetch.replay_transport), f"{folder}/landing")
+    answers = fetch.fetch(manifest, request, fetch.replay_transport)
+    landed = store(answers, f"{folder}/landing", **fetch.LANDING_OPTIONS)
     return store(fetch.fetch_status(landed, request), f"{folder}/status")
 
 

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from lodgewind.functions.parsing import parse_date, parse_flag, parse_price, parse_rate
 from lodgewind.operators.columns import rename_columns, require_columns
 from lodgewind.operators.ranking import latest
-from lodgewind.schemas import FEED, WEATHER_MEASURES
+from lodgewind.schemas import STAGED_LISTING_TYPES, WEATHER_MEASURES
 
-LISTING_COLUMNS = ("record_id", "market_id", "snapshot_date", *FEED)
 WEATHER_COLUMNS = ("record_id", "market_id", "date", *WEATHER_MEASURES, "latitude", "longitude")
 
 FACT_KEY = ("listing_id", "snapshot_date")
@@ -32,7 +31,7 @@ DAYS_PER_YEAR = 365
 def stage_listings(listings_raw: DataFrame) -> DataFrame:
     """Type the dates, prices, rates and flags. Unreadable values become null; every row stays."""
     typed = {name: read(F.col(name)) for name, read in TEXT_READERS.items()}
-    return require_columns(listings_raw, LISTING_COLUMNS).withColumns(typed)
+    return require_columns(listings_raw, STAGED_LISTING_TYPES).withColumns(typed)
 
 
 def stage_weather(weather_raw: DataFrame) -> DataFrame:

@@ -1,17 +1,19 @@
 """Fetching, with made-up transports and addresses in place of a network."""
 
 import io
+import os
 import urllib.error
 import urllib.request
 import urllib.response
 
+import pyarrow.parquet as pq
 import pytest
 
 from lodgewind.operators.columns import literal_table
 from lodgewind.plans.download import download_and_ingest, download_listings, download_weather
 from lodgewind.plans.queries import ingest_run
 from lodgewind.sources.catalog import store
-from lodgewind.sources.fetch import fetch, fetch_status, http_transport
+from lodgewind.sources.fetch import LANDING_OPTIONS, fetch, fetch_status, http_transport
 from tests.builders import JUNE, POINT, csv_text, frame, listing_file, weather_response
 from tests.compare import assert_rows
 
@@ -39,6 +41,13 @@ def test_each_request_is_sent_once_and_fails_alone(spark, tmp_path):
     assert sorted(calls.read_text().split()) == sorted(url for url, *_ in expected)
 
 
+def test_large_bodies_land_in_row_groups_of_the_intended_size(spark, tmp_path):
+    answers = fetch(spark.range(12), ["id"], lambda _: (200, os.urandom(1 << 20)), tasks=1)
+    store(answers, str(tmp_path / "landing"), **LANDING_OPTIONS, **{"parquet.block.size": 4 << 20})
+    (file,) = (tmp_path / "landing").glob("*.parquet")
+    assert pq.ParquetFile(file).num_row_groups >= 3
+
+
 def test_http_transport_passes_on_the_timeout_status_and_body(monkeypatch):
     def answer(url, timeout):
         return urllib.response.addinfourl(io.BytesIO(f"{timeout}".encode()), {}, url, 200)
