@@ -9,18 +9,22 @@ from lodgewind.operators.columns import labelled_rows
 from lodgewind.operators.joins import lookup
 from lodgewind.operators.ranking import top_k
 from lodgewind.schemas import MARKET_SNAPSHOT, NEIGHBOURHOOD, WEATHER_MEASURES
+from lodgewind.warehouse.staging import last_deliveries
 
 
 def column_completeness(
-    facts: DataFrame, names: Sequence[str], min_drop_percent: int = 15, min_listings: int = 20
+    staged: DataFrame, names: Sequence[str], min_drop_percent: int = 15, min_listings: int = 20
 ) -> DataFrame:
-    """How well each market fills each column per snapshot, and whether that share has `dropped`.
+    """The share of a market's facts that fill each column, and whether that has `dropped`.
 
     A scraper that loses a field, or a format that staging can no longer read, yields nulls and
     breaks no rule. Snapshots of fewer than `min_listings` listings are too small to show a drop.
     """
+    # Only these marks are shuffled, not the values.
+    facts = last_deliveries(staged.withColumn("has_value", F.array(*map(F.isnotnull, names))))
+    filled = [F.count_if(F.col("has_value")[index]) for index in range(len(names))]
     counts = facts.groupBy(*MARKET_SNAPSHOT).agg(
-        F.count("*").alias("listings"), F.array(*map(F.count, names)).alias("filled")
+        F.count("*").alias("listings"), F.array(*filled).alias("filled")
     )
     in_time = Window.partitionBy("market_id").orderBy("snapshot_date")
     steps = counts.withColumns(

@@ -73,8 +73,9 @@ def weather_rules() -> dict[str, Column]:
 
 def with_broken_rules(records: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """Add `rules`, the names of the rules that each record breaks."""
-    names = [F.when(offends, name) for name, offends in rules.items()]
-    return records.withColumn("rules", F.array_compact(F.array(*names)))
+    # With nulls and array_compact instead, Spark would interpret the rules, at half the speed.
+    names = [F.when(offends, name).otherwise("") for name, offends in rules.items()]
+    return records.withColumn("rules", F.array_remove(F.array(*names), ""))
 
 
 def quarantine(

@@ -16,11 +16,11 @@ from lodgewind.operators.ranking import latest
 from lodgewind.sources.folders import Folder
 
 _COMPLETE = "_SUCCESS"
-_SELF_CONTAINED = "_SELF_CONTAINED"
+_MARK_WHEN_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 class BatchTable:
-    """A table to which every batch is appended exactly once. Numbers must rise."""
+    """A table to which every batch is appended exactly once."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
@@ -29,18 +29,18 @@ class BatchTable:
 
     def numbers(self) -> list[int]:
         """The numbers of the complete batches, in order."""
-        return self.marked(_COMPLETE)
+        folders = self.folder.parents_of(f"batch=*/{_COMPLETE}")
+        return sorted(int(name.removeprefix("batch=")) for name in folders)
 
-    def marked(self, mark: str) -> list[int]:
-        """The numbers of the batches that hold a file called `mark`, in order."""
-        return sorted(
-            int(name.removeprefix("batch=")) for name in self.folder.parents_of(f"batch=*/{mark}")
-        )
+    def has_batch(self, number: int) -> bool:
+        """Whether this batch is completely stored."""
+        return self.folder.holds(f"batch={number}/{_COMPLETE}")
 
     def append(self, rows: DataFrame, number: int) -> DataFrame:
         """Store a batch unless it is already complete, and return its stored rows."""
-        if not self.folder.holds(f"batch={number}/{_COMPLETE}"):
-            rows.select(*self.schema.names).write.mode("overwrite").parquet(self._path(number))
+        if not self.has_batch(number):
+            writer = rows.select(*self.schema.names).write.options(**_MARK_WHEN_COMPLETE)
+            writer.mode("overwrite").parquet(self._path(number))
         return self.read([number]).drop("batch")
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
@@ -57,10 +57,11 @@ class BatchTable:
 
 
 class KeyedTable:
-    """A table with one row per key, of which a batch stores only the rows that it changes.
+    """A stream's table with one row per key, of which a batch stores only the rows that it changes.
 
-    Among a key's stored rows the greatest `version` counts, by default the latest batch. Every
-    `compact_every` batches the whole table is stored instead, and readers need nothing before that.
+    Batches count up from 0 without gaps. Among a key's stored rows the greatest `version` counts,
+    by default the latest batch. Every `compact_every` batches the whole table is stored instead,
+    and readers need nothing before that.
     """
 
     def __init__(
@@ -76,44 +77,35 @@ class KeyedTable:
         self.keys = keys
         self.version = version
         self.compact_every = compact_every
-        self._batches = BatchTable(
+        self.batches = BatchTable(
             spark, path, StructType([*schema, StructField("present", BooleanType())])
         )
 
-    def has_batch(self, number: int) -> bool:
-        """Whether this batch is completely stored."""
-        return number in self._batches.numbers()
-
     def upsert(self, rows: DataFrame, number: int, withdrawn: DataFrame | None = None) -> None:
         """Store `rows`, one per key, and remove the keys of `withdrawn` that are not among them."""
         changes = rows.select(*self.columns, F.lit(True).alias("present"))
         if withdrawn is not None:
             gone = withdrawn.select(*self.columns, F.lit(False).alias("present"))
             changes = latest(changes.unionByName(gone), self.keys, ["present"])
-
-        earlier = self._needed(before=number)
-        if len(earlier) < self.compact_every:
-            self._batches.append(changes, number)
-            return
-        numbered = changes.withColumn("batch", F.lit(number))
-        history = self._batches.read(earlier).unionByName(numbered)
-        self._batches.append(latest(history, self.keys, self.version).where("present"), number)
-        if number not in self._batches.marked(_SELF_CONTAINED):
-            self._batches.folder.create_text(f"batch={number}/{_SELF_CONTAINED}", "")
+        if number and number % self.compact_every == 0:
+            earlier = self.batches.read(self._needed(number - 1))
+            history = earlier.unionByName(changes.withColumn("batch", F.lit(number)))
+            changes = latest(history, self.keys, self.version).where("present")
+        self.batches.append(changes, number)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        numbers = self._needed()
-        return self._current(self._batches.read(numbers), numbers)
+        numbers = self._needed(max(self.batches.numbers(), default=-1))
+        return self._current(self.batches.read(numbers), numbers)
 
-    def matching(self, wanted: KeySet, before: int | None = None) -> DataFrame:
-        """The rows with `wanted` values, as they stood `before` a batch or stand now.
+    def matching(self, wanted: KeySet, as_of: int) -> DataFrame:
+        """The rows with `wanted` values, as they stood after the batch `as_of`.
 
         The stored rows are narrowed down before versions are compared, so only the keys that are
         concerned get sorted.
         """
-        numbers = self._needed(before)
-        stored = self._batches.read(numbers)
+        numbers = self._needed(as_of)
+        stored = self.batches.read(numbers)
         hits = wanted.find_in(stored)
         if set(wanted.columns) <= set(self.keys):
             return self._current(hits, numbers)
@@ -125,7 +117,5 @@ class KeyedTable:
         newest = latest(stored, self.keys, self.version) if len(numbers) > 1 else stored
         return newest.where("present").select(*self.columns)
 
-    def _needed(self, before: int | None = None) -> list[int]:
-        numbers = [n for n in self._batches.numbers() if before is None or n < before]
-        start = max(set(numbers) & set(self._batches.marked(_SELF_CONTAINED)), default=0)
-        return [n for n in numbers if n >= start]
+    def _needed(self, as_of: int) -> range:
+        return range(max(as_of - as_of % self.compact_every, 0), as_of + 1)

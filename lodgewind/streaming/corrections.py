@@ -50,10 +50,10 @@ def _derived_job(
         if number == 0:
             result.upsert(derive(facts.read()), number)
             return
-        superseded = facts.matching(KeySet(batch.select(*FACT_KEY)), before=number)
+        superseded = facts.matching(KeySet(batch.select(*FACT_KEY)), as_of=number - 1)
         touched = KeySet(batch.unionByName(superseded).select(*scope))
-        outdated = result.matching(touched, before=number)
-        result.upsert(derive(facts.matching(touched)), number, withdrawn=outdated)
+        outdated = result.matching(touched, as_of=number - 1)
+        result.upsert(derive(facts.matching(touched, as_of=number)), number, withdrawn=outdated)
 
     return StreamJob(spark, versions.writeStream.foreachBatch(apply), folder, result.read)
 
@@ -128,10 +128,10 @@ def listing_weather(listings_raw: DataFrame, weather_raw: DataFrame, folder: str
         if number == 0:
             result.upsert(joined(facts.read(), weather.read()), number)
             return
-        on_new_days = facts.matching(KeySet(new_days.toDF(*_SCRAPE_DAY)))
-        touched = facts.matching(KeySet(new_facts.union(on_new_days.select(*FACT_KEY))))
+        on_new_days = facts.matching(KeySet(new_days.toDF(*_SCRAPE_DAY)), number)
+        touched = facts.matching(KeySet(new_facts.union(on_new_days.select(*FACT_KEY))), number)
         days = KeySet(touched.select(*_SCRAPE_DAY).toDF(*WEATHER_DAY_KEY))
-        result.upsert(joined(touched, weather.matching(days)), number)
+        result.upsert(joined(touched, weather.matching(days, number)), number)
 
     both = scrapes.select(F.struct("*").alias("scrape")).unionByName(
         readings.select(F.struct("*").alias("reading")), allowMissingColumns=True

@@ -55,7 +55,7 @@ def upsert_job(updates: DataFrame, keys: list[str], folder: str) -> StreamJob:
     table = KeyedTable(updates.sparkSession, f"{folder}/result", updates.schema, keys)
 
     def apply(batch: DataFrame, number: int) -> None:
-        if table.has_batch(number):
+        if table.batches.has_batch(number):
             # Spark saves an aggregation's state only while the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:

@@ -97,5 +97,5 @@ def test_a_keyed_table_follows_upserts_and_withdrawals_through_compaction(spark,
         assert_rows(table.read(), expected.items())
 
     assert not any("batch=5" in path for path in table.read().inputFiles())
-    from_batch_six = table.matching(KeySet(literal_table(spark, [(6,)], "value int")), before=7)
+    from_batch_six = table.matching(KeySet(literal_table(spark, [(6,)], "value int")), as_of=6)
     assert_rows(from_batch_six, [item for item in earlier.items() if item[1] == 6])
