@@ -14,7 +14,7 @@ from lodgewind.plans.load import Load, read_log
 from lodgewind.registry import all_queries
 from lodgewind.session import build_session
 from lodgewind.sources.catalog import Catalog
-from lodgewind.sources.csv_files import read_csv, write_csv
+from lodgewind.sources.csv_files import write_csv
 from lodgewind.sources.fetch import fetch_status
 from lodgewind.sources.inputs import read_checked_input, stream_input
 from lodgewind.streaming import aggregates, corrections, feeds
@@ -50,8 +50,8 @@ def _load(spark: SparkSession, args: Namespace) -> Load:
 
 
 def _sources(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
-    snapshots = read_csv(spark, args.snapshots, "market_id bigint, snapshot_date date, url string")
-    return read_checked_input(spark, args.data_dir, "markets"), snapshots
+    markets = read_checked_input(spark, args.data_dir, "markets")
+    return markets, download.read_snapshot_list(spark, args.snapshots)
 
 
 def _download(spark: SparkSession, args: Namespace) -> DataFrame:

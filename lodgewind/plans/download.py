@@ -1,6 +1,6 @@
 """The download job: fetch weather and listing snapshots into the two tables that ingest reads."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgewind.plans.ingest import ingest
@@ -10,6 +10,12 @@ from lodgewind.sources.listing_files import LISTINGS_TIMEOUT_S
 from lodgewind.sources.weather_responses import WEATHER_TIMEOUT_S, weather_url
 
 
+def read_snapshot_list(spark: SparkSession, path: str) -> DataFrame:
+    """The snapshots to download, from a CSV file with a header and any kind of line end."""
+    reader = spark.read.schema("market_id bigint, snapshot_date date, url string")
+    return reader.csv(path, header=True, enforceSchema=False, mode="FAILFAST")
+
+
 def download_weather(
     markets: DataFrame,
     endpoint: str,

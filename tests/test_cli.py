@@ -6,7 +6,8 @@ from pyspark.errors import AnalysisException
 from lodgewind.cli import main
 from lodgewind.registry import all_queries
 from lodgewind.statements import statement
-from tests.compare import assert_matches_sql
+from tests.builders import JUNE, POINT, frame
+from tests.compare import assert_matches_sql, assert_rows
 
 
 def test_list_describes_every_query(capsys):
@@ -27,6 +28,20 @@ def test_a_built_warehouse_feeds_the_dashboard_and_sql(spark, small_dir, tmp_pat
     assert "check_keys" in capsys.readouterr().out
 
 
+def test_gathering_reports_sources_that_cannot_be_fetched(spark, tmp_path):
+    data, exports, output = (str(tmp_path / name) for name in ("data", "exports", "outcomes"))
+    market = {"market_id": 4, **POINT, "start_date": JUNE, "end_date": JUNE}
+    frame(spark, "markets", [market]).write.parquet(f"{data}/markets.parquet")
+    # The addresses are made up, and their scheme is refused before any connection is tried.
+    snapshots = tmp_path / "snapshots.csv"
+    snapshots.write_bytes(b"market_id,snapshot_date,url\r\n4,2025-06-25,ftp://rentals.example\r\n")
+    main(["gather", data, exports, str(snapshots), "ftp://weather.example", "--output", output])
+    assert_rows(
+        spark.read.parquet(output).select("kind", "market_id", "status", "rows_loaded"),
+        [("weather", 4, "error", 0), ("listings", 4, "error", 0)],
+    )
+
+
 def test_results_never_overwrite_an_existing_folder(spark, small_dir, tmp_path):
     command = ["query", "dim_date", small_dir, "--format", "csv", "--output", str(tmp_path / "out")]
     main(command)
