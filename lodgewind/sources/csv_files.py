@@ -1,7 +1,5 @@
 """CSV exports that read back with every value intact."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -15,7 +13,7 @@ _DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "lineSep": "\n"}
 ROWS_PER_FILE = 250_000
 
 # What Spark leaves in the folder of a finished or interrupted export.
-_EXPORT_FILE = re.compile(r"\.?(part-.*\.csv|_SUCCESS|_temporary)(\.crc)?")
+_EXPORT_FILES = "{part-*.csv,_SUCCESS,_temporary}"
 
 
 def write_csv(df: DataFrame, path: str, overwrite: bool = True) -> None:
@@ -23,9 +21,8 @@ def write_csv(df: DataFrame, path: str, overwrite: bool = True) -> None:
 
     Only an earlier export is ever overwritten; a path that holds anything else is refused.
     """
-    for name in Folder(df.sparkSession, path).names():
-        if not _EXPORT_FILE.fullmatch(name):
-            raise FileExistsError(f"{path} holds {name}, which is not part of a CSV export")
+    if not Folder(df.sparkSession, path).holds_only(_EXPORT_FILES):
+        raise FileExistsError(f"{path} holds something other than a CSV export")
     df.write.option("maxRecordsPerFile", ROWS_PER_FILE).csv(
         path,
         mode="overwrite" if overwrite else "error",

@@ -19,6 +19,13 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._child(".")))
 
+    def holds_only(self, pattern: str) -> bool:
+        """Whether the path is unused, or is a folder whose every entry matches a glob pattern."""
+        if not self.holds("."):
+            return True
+        matching = self._fs.globStatus(self._child(pattern)) or []
+        return len(matching) == len(self._fs.listStatus(self._child(".")))
+
     def parents_of(self, pattern: str) -> list[str]:
         """The names of the folders that hold the files matching a relative glob pattern."""
         found = self._fs.globStatus(self._child(pattern)) or []

@@ -62,9 +62,9 @@ def attach_dimension_keys(facts: DataFrame) -> DataFrame:
 
 
 def attach_weather(facts: DataFrame, weather_days: DataFrame, *columns: str) -> DataFrame:
-    """Add `columns` of the market's weather on the day of the scrape, or nulls without any."""
+    """Set `columns` to the market's weather on the day of the scrape, or nulls without any."""
     on_day = weather_days.select("market_id", F.col("weather_date").alias("last_scraped"), *columns)
-    return lookup(facts, on_day, ["market_id", "last_scraped"])
+    return lookup(facts.drop(*columns), on_day, ["market_id", "last_scraped"])
 
 
 def fact_listings(facts: DataFrame, dim_weather: DataFrame) -> DataFrame:

@@ -226,9 +226,9 @@ def test_an_export_overwrites_nothing_but_an_earlier_export(spark, tmp_path):
         write_csv(spark.range(rows), str(tmp_path))
     (tmp_path / "notes.txt").write_text("keep me")
     for path in (tmp_path, tmp_path / "notes.txt"):
-        with pytest.raises(FileExistsError, match="notes.txt"):
+        with pytest.raises(FileExistsError, match="other than a CSV export"):
             write_csv(spark.range(5), str(path))
-    assert len(exported(tmp_path)) == 2
+    assert (len(exported(tmp_path)), (tmp_path / "notes.txt").read_text()) == (2, "keep me")
 
 
 def test_stored_files_can_be_read_as_downloads(spark, tmp_path):

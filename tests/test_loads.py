@@ -11,6 +11,7 @@ from lodgewind.plans.archive import ListingArchive
 from lodgewind.plans.load import Load, read_log
 from lodgewind.quality import rules
 from lodgewind.quality.keys import BrokenKeysError, audit_star
+from lodgewind.reports import correlation, neighbourhoods, supply
 from lodgewind.sources.batches import BatchTable
 from lodgewind.sources.inputs import read_input
 from lodgewind.statements import statement
@@ -161,6 +162,19 @@ def test_the_dashboard_exposes_its_reports_to_sql(spark, small_dir):
         assert_matches_sql(spark.table(name), statement("reports", name), small_dir)
 
 
+def test_reports_also_run_on_the_published_star(catalog, raw, small_dir):
+    tables = warehouse.build_warehouse(Load(catalog), *raw)
+    wide, days = tables[star.STAR_VIEW], tables["dim_weather"]
+    reports = {
+        "neighbourhood_distribution": neighbourhoods.distribution(wide),
+        "segment_summary": supply.segment_summary(wide),
+        "weather_rating_correlation": correlation.weather_rating_correlation(wide, days),
+        "within_listing_weather_effect": correlation.within_listing_effect(wide, days),
+    }
+    for name, report in reports.items():
+        assert_matches_sql(report, statement("reports", name), small_dir)
+
+
 def test_the_archive_resumes_and_prefers_the_newest_good_download(spark, tmp_path, monkeypatch):
     def download(file_id, day, ids, **values):
         text = csv_text([{"id": str(n)} for n in ids])

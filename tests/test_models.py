@@ -221,3 +221,4 @@ def test_insights_find_what_was_planted_and_nothing_else(spark, empty_dir):
     differences = dict(findings.select("segment", "difference").collect())
     assert set(differences) == {"a=0", "a=1", "b=0", "b=1", *pairs}
     assert differences["a=1"] > 0 > differences["c=1, d=1"]
+    assert_rows(findings.where("segment = 'a=1'").select("mean"), [(value[a == 1].mean(),)])
