@@ -5,9 +5,15 @@ from pyspark.sql.types import StructType
 
 from lodgewind.sources.folders import Folder
 
-# Quotes are doubled and a backslash is plain text. A fixed line separator stops the reader from
-# rewriting carriage returns inside fields.
-_DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "lineSep": "\n"}
+_DIALECT = {
+    "header": True,
+    "encoding": "UTF-8",
+    # Quotes are doubled. By default a backslash and a NUL would act as escapes as well.
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    # A fixed separator stops the reader from rewriting carriage returns inside fields.
+    "lineSep": "\n",
+}
 
 # A file whose fields may span lines is read by one task, so no file may grow large.
 ROWS_PER_FILE = 250_000

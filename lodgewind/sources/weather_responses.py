@@ -52,14 +52,22 @@ def _is_bad_day(text: Column) -> Column:
     return text.isNotNull() & parse_date(text).isNull()
 
 
+def _is_one_document(text: Column) -> Column:
+    """Whether nothing follows the first JSON value, which is where `from_json` stops reading.
+
+    Inside brackets the text must be one element, and must not close the brackets itself.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
+    return alone.eqNullSafe(1) & followed.eqNullSafe(2)
+
+
 def _body_fault() -> Column:
     """Why a parsed body cannot be loaded, or null if it can."""
     daily, days = F.col("daily"), F.col("days")
-    # from_json stops after the first value; inside brackets, text that follows it is noticed.
-    documents = F.json_array_length(F.concat(F.lit("["), "body", F.lit("]")))
     uneven = F.exists(F.map_values(daily), lambda row: row.isNull() | (F.size(row) != F.size(days)))
     return (
-        F.when(~documents.eqNullSafe(1), "the body is not one JSON document")
+        F.when(~_is_one_document(F.col("body")), "the body is not one JSON document")
         .when(daily.isNull(), "no daily object of arrays")
         .when(days.isNull(), "no time array")
         .when(uneven, "the daily arrays differ in length")

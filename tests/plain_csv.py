@@ -1,4 +1,4 @@
-"""Listing downloads read one at a time with Python's own csv module, to check Spark against."""
+"""CSV files read one at a time with Python's own csv module, to check Spark against."""
 
 import csv
 import gzip
@@ -7,6 +7,7 @@ import math
 import re
 import zlib
 from decimal import ROUND_HALF_UP, Context, Decimal
+from pathlib import Path
 
 from lodgewind.operators.columns import MISSING_VALUE_TOKENS
 from lodgewind.schemas import FEED
@@ -62,3 +63,12 @@ def records_of(download):
         return None
     padded = [record + [""] * len(header) for record in records]
     return [{name: _typed(row[header.index(name)], FEED[name]) for name in FEED} for row in padded]
+
+
+def exported(folder):
+    """The records of a CSV export, as dictionaries of text."""
+    rows = []
+    for path in Path(folder).glob("*.csv"):
+        with path.open(encoding="utf-8", newline="") as file:
+            rows += csv.DictReader(file)
+    return rows

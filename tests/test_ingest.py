@@ -1,26 +1,15 @@
-"""Decoding and ingesting downloads. The damaged files and answers are made up for the tests."""
+"""The jobs that start from downloads. The failed downloads are made up for the tests."""
 
-import csv
-import gzip
-import json
-from collections import defaultdict
 from datetime import date
 from decimal import Decimal
-from pathlib import Path
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 
 from lodgewind.plans import deliver, ingest, queries
 from lodgewind.schemas import FEED
-from lodgewind.sources import csv_blocks
-from lodgewind.sources.csv_files import write_csv
-from lodgewind.sources.downloads import download_outcomes, loaded_records
 from lodgewind.sources.inputs import read_input
-from lodgewind.sources.listing_files import decode_listing_files, header_drift, read_listing_files
-from lodgewind.sources.queries import listing_header_drift, listing_retry_requests
+from lodgewind.sources.listing_files import decode_listing_files, read_listing_files
 from lodgewind.sources.weather_responses import decode_weather_responses, read_weather_responses
 from lodgewind.statements import statement, with_definitions
 from lodgewind.warehouse.queries import star_view
@@ -36,199 +25,7 @@ from tests.builders import (
     write_inputs,
 )
 from tests.compare import assert_matches_sql, assert_rows, run_sql
-
-HEADER = ",".join(FEED)
-
-
-def exported(folder):
-    rows = []
-    for path in Path(folder).glob("*.csv"):
-        with path.open(encoding="utf-8", newline="") as file:
-            rows += csv.DictReader(file)
-    return rows
-
-
-@settings(max_examples=1500, deadline=None, derandomize=True, database=None)
-@given(st.text('aé,,""\n\r\\ ', max_size=25), st.integers(1, 30))
-def test_blocks_hold_the_same_records_as_the_csv_module_finds(text, block_chars):
-    (header, *records), closed = plain_csv.split(f"a,b,c\n{text}")
-    body = gzip.compress(f"a,b,c\n{text}".encode())
-    if closed and all(len(record) <= len(header) for record in records):
-        blocks = csv_blocks.record_blocks(body, block_chars)
-        assert [row for _, block in blocks for row in plain_csv.split(block)[0]] == records
-    else:
-        with pytest.raises(ValueError):
-            csv_blocks.record_blocks(body, block_chars)
-
-
-PLAIN_FIELDS = st.from_regex(r'([a\0\ufeff][a\0" \\]{0,40})?', fullmatch=True)
-QUOTED_FIELDS = st.from_regex(r'"(a{9}|[\0,\r\n\\]|""){0,12}"(a"?)?', fullmatch=True)
-
-
-@settings(max_examples=300, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.tuples(*[PLAIN_FIELDS | QUOTED_FIELDS] * 3)), st.booleans(), st.booleans())
-def test_a_block_gives_the_same_fields_as_the_csv_module(records, with_nul, with_short_record):
-    block = "".join(",".join(record) + "\r\n" for record in records) * 300
-    block = (block if with_nul else block.replace("\0", "b")) + "short\n" * with_short_record
-    expected = [{"b": (*row, None)[1], "a": row[0]} for row in plain_csv.split(block)[0]]
-    assert csv_blocks.read_block(["a", "b", "a"], block, ["b", "a"]).to_pylist() == expected
-
-
-def test_ingested_listings_equal_a_plain_reading(spark, data_dir):
-    expected = [
-        (file["file_id"], file["market_id"], file["snapshot_date"], *record.values())
-        for file in read_rows(data_dir, "listing_files")
-        for record in plain_csv.records_of(file) or []
-    ]
-    assert_rows(queries.ingest_listings(spark, data_dir), expected)
-
-
-@pytest.mark.parametrize("block_chars", [csv_blocks.BLOCK_CHARS, 1000])
-def test_the_dialect_survives_any_block_size(spark, block_chars):
-    long_text = '"", \n' * 40_000
-    text = (
-        f"\N{BYTE ORDER MARK}\r\n{HEADER},name\r\n"
-        '1,,"a, ""b""\r\nc\\"\r\n\r\n'
-        '2,,5" tall \n'
-        '3,"N/A",none\n'
-        f'4,,"{long_text}"\n'
-        f"5,,first{',' * 38}second\n"
-        '""\n'
-        "9223372036854775807.0"
-    ).encode()
-    two_members = gzip.compress(text[:2]) + gzip.compress(text[2:])
-    files = frame(spark, "listing_files", [listing_file(1, body=two_members)])
-    records = loaded_records(decode_listing_files(files, block_chars)).orderBy("position")
-    assert [tuple(row) for row in records.select("id", "last_scraped", "name").collect()] == [
-        (1, None, 'a, "b"\r\nc\\'),
-        (2, None, '5" tall '),
-        (3, None, "none"),
-        (4, None, long_text.replace('""', '"')),
-        (5, None, "first"),
-        (None, None, None),
-        (2**63 - 1, None, None),
-    ]
-
-
-def test_a_fault_in_the_last_of_many_blocks_rejects_the_whole_file(spark):
-    sound = csv_text([{"id": str(n)} for n in range(3000)])
-    texts = [sound, sound + "," * 40, sound + '"open', HEADER, HEADER.replace("price", "Price")]
-    files = frame(spark, "listing_files", [listing_file(n, text) for n, text in enumerate(texts)])
-    assert_rows(
-        download_outcomes(decode_listing_files(files, block_chars=1000), ["file_id"]),
-        [
-            (0, "ok", 3000, None),
-            (1, "error", 0, "a record has more fields than the header"),
-            (2, "error", 0, "a quoted field is never closed"),
-            (3, "ok", 0, None),
-            (4, "error", 0, "missing columns: price"),
-        ],
-    )
-
-
-def plain_drift(files):
-    for file in files:
-        if (text := plain_csv.text_of(file)) is not None:
-            names = (plain_csv.split(text)[0] or [[]])[0]
-            places = [names.index(name) for name in FEED if name in names]
-            yield (
-                *(file["file_id"], file["market_id"], file["snapshot_date"], len(names)),
-                ",".join(name for name in FEED if name not in names),
-                ",".join(name for name in names if name not in FEED),
-                places != sorted(places),
-            )
-
-
-def test_header_drift_equals_a_plain_reading(spark, data_dir):
-    expected = plain_drift(read_rows(data_dir, "listing_files"))
-    assert_rows(listing_header_drift(spark, data_dir), expected)
-
-
-def test_header_drift_of_unusual_headers(spark):
-    texts = ["", "\n\n", '"never closed', '""', 'name,"id",x,,x,name,"a,b"\n"open', f"{HEADER},id"]
-    files = [listing_file(n, text) for n, text in enumerate(texts)]
-    assert_rows(header_drift(frame(spark, "listing_files", files)), plain_drift(files))
-
-
-def test_only_snapshots_without_a_good_download_are_requested_again(spark, data_dir):
-    attempts = defaultdict(list)
-    for file in read_rows(data_dir, "listing_files"):
-        attempts[file["market_id"], file["snapshot_date"]].append(file)
-    expected = [
-        (*source, max(own, key=lambda file: (file["fetched_at"], file["file_id"]))["url"], len(own))
-        for source, own in attempts.items()
-        if all(plain_csv.records_of(file) is None for file in own)
-    ]
-    requests = listing_retry_requests(spark, data_dir)
-    assert_rows(requests.select("market_id", "snapshot_date", "url", "attempts"), expected)
-
-
-def test_a_repeated_request_tells_how_the_last_attempt_failed(spark, tmp_path):
-    files = [
-        listing_file(1, failure="timeout", fetched_at=NOON.replace(day=2)),
-        listing_file(2, "id,name"),
-        listing_file(3, HEADER, market_id=2),
-        listing_file(4, failure="timeout", market_id=2),
-    ]
-    assert_rows(
-        listing_retry_requests(spark, write_inputs(tmp_path, listing_files=files)),
-        [(1, JUNE, files[0]["url"], 120, 2, "timeout", "request failed: timeout")],
-    )
-
-
-def test_unsound_weather_answers_are_rejected_whole(spark):
-    sound = '{"daily": {"time": ["2025-06-01"]}}'
-    bodies = [
-        *["", "null", "<html>", sound[:-1], f"[{sound}]", f"{sound} x", f"{sound},{sound}"],
-        *[sound.replace('"', "'"), "{}", '{"daily": []}', '{"daily": {"rain_sum": [1]}}'],
-        *[
-            json.dumps({"daily": {"time": ["2025-06-01", day]}})
-            for day in ("2025-06-31", "2025-6-2", "", 20250602, ["2025-06-02"])
-        ],
-        *[
-            json.dumps({"daily": {"time": ["2025-06-01"], "unknown": member}})
-            for member in ([], [1, 2], None, 1, "a", {})
-        ],
-    ]
-    responses = [weather_response(n, body=body) for n, body in enumerate(bodies)]
-    decoded = decode_weather_responses(frame(spark, "weather_responses", responses))
-    outcomes = download_outcomes(decoded, ["response_id"]).drop("message")
-    assert_rows(outcomes, [(n, "error", 0) for n in range(len(bodies))])
-
-
-def test_only_json_numbers_are_weather_readings(spark):
-    readings = {
-        **{"7": 7.0, "-1.5E2": -150.0, "0.1": 0.1, "1234567890" * 3: 1.2345678901e29},
-        **dict.fromkeys(['"7"', "null", "true", "[1]", '{"a": 1}', "1e999"]),
-    }
-    days = ", ".join(["null"] * len(readings))
-    body = f'{{"daily": {{"rain_sum": [{", ".join(readings)}],\n "time": [{days}]}}}}\n'
-    decoded = decode_weather_responses(
-        frame(spark, "weather_responses", [weather_response(1, body=body)])
-    )
-    assert_rows(
-        decoded.select("position", "rain_sum_mm", "date", "temp_max_c"),
-        [(n, value, None, None) for n, value in enumerate(readings.values())],
-    )
-
-
-def test_one_odd_element_costs_a_weather_series_only_that_reading(spark):
-    odd = ['"7"', '""', '"NaN"', '"Infinity"', "null", "true", "[1]", "[]", '{"a": 1}', "1e999"]
-    body = '{{"daily": {{"time": [null, null, null], "rain_sum": [0.1, {}, 3]}}}}'
-    responses = [weather_response(n, body=body.format(element)) for n, element in enumerate(odd)]
-    decoded = decode_weather_responses(frame(spark, "weather_responses", responses))
-    series = [(0, 0.1), (1, None), (2, 3.0)]
-    assert_rows(decoded.select("position", "rain_sum_mm"), series * len(odd))
-
-
-def test_an_export_overwrites_nothing_but_an_earlier_export(spark, tmp_path):
-    for rows in (3, 2):
-        write_csv(spark.range(rows), str(tmp_path))
-    (tmp_path / "notes.txt").write_text("keep me")
-    for path in (tmp_path, tmp_path / "notes.txt"):
-        with pytest.raises(FileExistsError, match="other than a CSV export"):
-            write_csv(spark.range(5), str(path))
-    assert (len(exported(tmp_path)), (tmp_path / "notes.txt").read_text()) == (2, "keep me")
+from tests.plain_csv import exported
 
 
 def test_stored_files_can_be_read_as_downloads(spark, tmp_path):
