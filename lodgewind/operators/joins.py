@@ -50,10 +50,12 @@ class KeySet:
 
     def __init__(self, keys: DataFrame, max_bytes: int = BROADCAST_BYTES):
         self.columns = keys.columns
+        # As text, dates and times come back from Python unchanged by any zone or calendar.
+        extremes = [F.array(F.min(key), F.max(key)).cast("array<string>") for key in self.columns]
         stored, measured = checkpoint_observed(
             keys.distinct(),
             size=F.coalesce(F.sum(_row_bytes(self.columns)), F.lit(0)),
-            extremes=F.struct(*[F.array(F.min(name), F.max(name)) for name in self.columns]),
+            extremes=F.array(*extremes),
         )
         self.is_empty = measured["size"] == 0
         self._extremes = dict(zip(self.columns, measured["extremes"], strict=True))
@@ -61,7 +63,8 @@ class KeySet:
 
     def find_in(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys. Nulls match each other."""
-        for name, (least, greatest) in self._extremes.items():
+        for name, extremes in self._extremes.items():
+            least, greatest = (F.lit(text).cast(rows.schema[name].dataType) for text in extremes)
             rows = rows.where(F.col(name).between(least, greatest) | F.col(name).isNull())
         return lookup(rows, self._keys, self.columns, "semi")
 

@@ -10,13 +10,15 @@ from lodgewind.schemas import RATING
 from lodgewind.warehouse.staging import FACT_KEY
 
 # Periods meet weather days in blocks of this many days, which turns a range join into an equi-join.
-BLOCK_DAYS = 16
+SHORT_BLOCK_DAYS = 16
+# A period longer than this, as from a mistyped year, is cut into blocks of this size instead.
+LONG_BLOCK_DAYS = 2048
 
 EXPOSURE_COLUMNS = ("weather_days", "wet_days", "mean_temp_c", "precipitation_mm", "peak_wind_kmh")
 
 
 def _block(day: str) -> Column:
-    return F.floor(F.unix_date(day) / BLOCK_DAYS)
+    return F.floor(F.unix_date(day) / F.col("block_days"))
 
 
 def with_weather_between(
@@ -29,15 +31,19 @@ def with_weather_between(
     """
     period = ["market_id", "_first_day", "_last_day"]
     dated = checkpoint(rows.withColumns({"_first_day": first_day, "_last_day": last_day}))
+    is_long = F.datediff("_last_day", "_first_day") > LONG_BLOCK_DAYS
     blocks = (
         dated.where("_first_day <= _last_day")
         .select(*period)
         .distinct()
+        .withColumn("block_days", F.when(is_long, LONG_BLOCK_DAYS).otherwise(SHORT_BLOCK_DAYS))
         .withColumn("block", F.explode(F.sequence(_block("_first_day"), _block("_last_day"))))
     )
-    days = weather_days.withColumn("block", _block("weather_date"))
+    days = weather_days.withColumn(
+        "block_days", F.explode(F.lit([SHORT_BLOCK_DAYS, LONG_BLOCK_DAYS]))
+    ).withColumn("block", _block("weather_date"))
     summaries = (
-        blocks.join(days, ["market_id", "block"])
+        blocks.join(days, ["market_id", "block_days", "block"])
         .where("weather_date BETWEEN _first_day AND _last_day")
         .groupBy(*period)
         .agg(

@@ -16,6 +16,7 @@ from lodgewind.operators.joins import KeySet, broadcast_if_small, lookup, upsert
 from lodgewind.operators.ranking import exact_quantiles, latest, with_positions
 from lodgewind.operators.ridge import two_way_ridge
 from lodgewind.reports.queries import compare_snapshots
+from lodgewind.sources.catalog import store
 from tests.builders import JULY, JUNE
 from tests.compare import assert_rows
 
@@ -107,6 +108,12 @@ def test_a_key_set_finds_its_rows_with_or_without_a_broadcast(spark, capsys, max
     assert not keys.is_empty and KeySet(literal_table(spark, [], schema)).is_empty
 
 
+def test_a_key_set_pushes_its_extremes_into_the_scan(spark, tmp_path, capsys):
+    stored = store(spark.range(100), str(tmp_path / "numbers"))
+    KeySet(spark.range(40, 43)).find_in(stored).explain("formatted")
+    assert "And(GreaterThanOrEqual(id,40),LessThanOrEqual(id,42))" in capsys.readouterr().out
+
+
 def test_reports_read_only_the_rows_and_columns_they_need(spark, small_dir, capsys):
     compare_snapshots(spark, small_dir).explain("formatted")
     lines = capsys.readouterr().out.splitlines()

@@ -1,9 +1,12 @@
 """Every query against its plain SQL statement, and on tables without rows."""
 
+from datetime import date
+
 import pytest
 
 from lodgewind.registry import all_queries
 from lodgewind.statements import has_statement, statement
+from tests.builders import SNAPSHOTS, listing, weather, write_inputs
 from tests.compare import assert_matches_sql
 
 QUERIES = all_queries()
@@ -35,6 +38,20 @@ def test_query_matches_its_statement(spark, data_dir, name, capsys):
         assert unscalable not in plan
 
 
+@pytest.mark.parametrize(
+    "name", ["listing_weather_asof", "new_review_weather", "trailing_weather_exposure"]
+)
+def test_periods_may_span_the_whole_calendar(spark, tmp_path, name):
+    days = [date.min, date(2025, 7, 27), date(2025, 8, 26), date.max]
+    scrapes = [
+        listing(n, 1, snapshot, last_scraped=str(day), number_of_reviews=n, review_scores_rating=4)
+        for n, (snapshot, day) in enumerate(zip(SNAPSHOTS, days, strict=True))
+    ]
+    readings = [weather(n, day, temp_mean_c=n) for n, day in enumerate([*days, date(1969, 1, 1)])]
+    folder = write_inputs(tmp_path, listings_raw=scrapes, weather_raw=readings)
+    assert_matches_sql(QUERIES[name].run(spark, folder), statement("reports", name), folder)
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_copes_with_empty_tables(spark, empty_dir, name):
     assert len(QUERIES[name].run(spark, empty_dir).collect()) == FIXED_ROW_COUNTS.get(name, 0)
