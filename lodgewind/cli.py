@@ -8,8 +8,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodgewind.functions.dates import SEASONS
 from lodgewind.operators.columns import stack
-from lodgewind.plans import dashboard, deliver, download, ingest, study, warehouse
+from lodgewind.plans import dashboard, deliver, download, ingest, merges, study, warehouse
+from lodgewind.plans.archive import ListingArchive
 from lodgewind.plans.load import Load, read_log
 from lodgewind.registry import all_queries
 from lodgewind.session import build_session
@@ -77,6 +79,13 @@ def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     return ingest.ingest(*_inputs(spark, args, "weather_responses", "listing_files"), args.out_dir)
 
 
+def _archive(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Add new listing downloads to an archive, in which a snapshot's newest good file counts."""
+    archive = ListingArchive(spark, args.out_dir)
+    archive.add_unseen(*_inputs(spark, args, "listing_files"))
+    return archive.current_summary()
+
+
 def _deliver(spark: SparkSession, args: Namespace) -> DataFrame:
     """Append the records of new downloads to the raw tables in the same folder."""
     downloads = _inputs(spark, args, "weather_responses", "listing_files")
@@ -86,27 +95,39 @@ def _deliver(spark: SparkSession, args: Namespace) -> DataFrame:
 def _build(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build, check and publish the star from the raw tables."""
     raw = _inputs(spark, args, "listings_raw", "weather_raw")
-    return warehouse.build_warehouse(_load(spark, args), *raw)[warehouse.KEY_AUDIT]
+    return warehouse.build_warehouse(_load(spark, args), *raw, args.hemisphere)[warehouse.KEY_AUDIT]
 
 
 def _reload(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load one snapshot of a built warehouse again."""
     (listings,) = _inputs(spark, args, "listings_raw")
-    tables = warehouse.reload_snapshot(_load(spark, args), listings, args.snapshot_date)
+    load = _load(spark, args)
+    tables = warehouse.reload_snapshot(load, listings, args.snapshot_date, args.hemisphere)
     return tables[warehouse.KEY_AUDIT]
 
 
+def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Update the host or the weather dimension of a built warehouse, and count what changed."""
+    catalog = Catalog(spark, args.warehouse)
+    if args.name == "hosts":
+        staged = staging.stage_listings(*_inputs(spark, args, "listings_raw"))
+        merged = merges.merge_hosts(catalog, staged)
+    else:
+        merged = merges.merge_weather(catalog, *_inputs(spark, args, "weather_responses"))
+    return merged.groupBy("action").count()
+
+
 def _study(spark: SparkSession, args: Namespace) -> DataFrame:
     """Go from the downloads through the warehouse to ratings against temperature."""
     downloads = _inputs(spark, args, "listing_files", "weather_responses")
-    return study.run_study(_load(spark, args), *downloads)
+    return study.run_study(_load(spark, args), *downloads, args.hemisphere)
 
 
 def _dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
     """Refresh the dashboard's report tables from a warehouse, and publish them in it."""
     catalog = Catalog(spark, args.warehouse)
     facts = staging.wide_facts(catalog.read(warehouse.STAGED_LISTINGS))
-    days = staging.weather_days(catalog.read(warehouse.STAGED_WEATHER))
+    days = catalog.read("dim_weather")
     reports = dashboard.refresh_dashboard(catalog, facts, days, *_inputs(spark, args, "markets"))
     return reports[dashboard.HEADLINES]
 
@@ -160,14 +181,17 @@ def _parser() -> ArgumentParser:
     def add_load(name: str, run: Callable) -> ArgumentParser:
         command = add(name, run, "data_dir", "warehouse")
         command.add_argument("--run-id", help="take up this failed run where it stopped")
+        command.add_argument("--hemisphere", choices=SEASONS, default="south", help="for seasons")
         return command
 
     add_fetching("download", _download)
     add("ingest", _ingest, "data_dir", "out_dir")
     add_fetching("gather", _gather, "out_dir")
+    add("archive", _archive, "data_dir", "out_dir")
     add("deliver", _deliver, "data_dir")
     add_load("build", _build)
     add_load("reload", _reload).add_argument("snapshot_date", type=date.fromisoformat)
+    add("merge", _merge, "data_dir", "warehouse", names=["hosts", "weather"])
     add_load("study", _study)
     add("dashboard", _dashboard, "data_dir", "warehouse")
     add("sql", _sql, "warehouse").add_argument("statement")

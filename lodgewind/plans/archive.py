@@ -17,6 +17,14 @@ _DOWNLOAD = """
 """
 
 
+def _with_record_counts(sources: DataFrame, records: DataFrame) -> DataFrame:
+    """Add each market and snapshot's `stored_rows` and distinct `listings` among the records."""
+    counts = records.groupBy(*MARKET_SNAPSHOT).agg(
+        F.count("*").alias("stored_rows"), F.count_distinct("id").alias("listings")
+    )
+    return lookup(sources, counts, MARKET_SNAPSHOT).fillna(0, ["stored_rows", "listings"])
+
+
 class ListingArchive:
     """The records of all downloads seen so far, and a ledger of how each download went.
 
@@ -64,10 +72,16 @@ class ListingArchive:
         """The records of each market and snapshot; a newer good download replaces an older one."""
         return KeySet(self.current_files().select("file_id")).find_in(self.all_records())
 
-
-def with_record_counts(sources: DataFrame, records: DataFrame) -> DataFrame:
-    """Add each market and snapshot's `stored_rows` and distinct `listings` among the records."""
-    counts = records.groupBy(*MARKET_SNAPSHOT).agg(
-        F.count("*").alias("stored_rows"), F.count_distinct("id").alias("listings")
-    )
-    return lookup(sources, counts, MARKET_SNAPSHOT).fillna(0, ["stored_rows", "listings"])
+    def current_summary(self) -> DataFrame:
+        """Per market and snapshot: its current file, that file's `batch`, and its record counts."""
+        files = self.current_files().select(*MARKET_SNAPSHOT, "file_id", "batch")
+        return _with_record_counts(files, self.current_records())
+
+    def history_summary(self) -> DataFrame:
+        """Per market and snapshot: the files loaded and rejected, and the counts of all records."""
+        loaded = F.col("status") == "ok"
+        sources = self.ledger().groupBy(*MARKET_SNAPSHOT)
+        files = sources.agg(
+            F.count_if(loaded).alias("files_loaded"), F.count_if(~loaded).alias("files_rejected")
+        )
+        return _with_record_counts(files, self.all_records())

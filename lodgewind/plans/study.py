@@ -35,7 +35,9 @@ def _report(warehouse: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def run_study(load: Load, listing_files: DataFrame, weather_responses: DataFrame) -> DataFrame:
+def run_study(
+    load: Load, listing_files: DataFrame, weather_responses: DataFrame, hemisphere: str = "south"
+) -> DataFrame:
     """Decode the downloads, build and check the warehouse, and publish the report from it.
 
     Every layer is stored and every step logged. Bad downloads are skipped; the table
@@ -48,9 +50,8 @@ def run_study(load: Load, listing_files: DataFrame, weather_responses: DataFrame
         }
     )
     listings, weather = raw["decoded_listings"], raw["decoded_weather"]
-    warehouse = build_warehouse(
-        load, _as_deliveries(listings, "file_id"), _as_deliveries(weather, "response_id")
-    )
+    deliveries = _as_deliveries(listings, "file_id"), _as_deliveries(weather, "response_id")
+    warehouse = build_warehouse(load, *deliveries, hemisphere)
     outcomes = source_outcomes(listings, "listings", "file_id").unionByName(
         source_outcomes(weather, "weather", "response_id")
     )

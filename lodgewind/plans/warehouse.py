@@ -137,14 +137,13 @@ def reload_snapshot(
     def with_others(name: str, snapshot: DataFrame) -> DataFrame:
         return load.catalog.read(name).where(~in_snapshot).unionByName(snapshot)
 
-    derived = star.star_tables(
-        with_others(STAGED_LISTINGS, fresh), load.catalog.read(STAGED_WEATHER), hemisphere
+    weather = load.catalog.read("dim_weather")
+    rebuilt = load.write_together(
+        star.listing_dimensions(with_others(STAGED_LISTINGS, fresh), weather, hemisphere)
     )
-    from_listings = [name for name in star.LINKS if name != "dim_weather"]
-    tables = load.write_together({name: derived[name] for name in from_listings})
-    tables["dim_weather"] = load.catalog.read("dim_weather")
-    facts = star.fact_listings(staging.wide_facts(fresh), tables["dim_weather"])
-    _check_keys(load, {**tables, FACT_TABLE: with_others(FACT_TABLE, facts)})
+    facts = star.fact_listings(staging.wide_facts(fresh), weather)
+    all_facts = with_others(FACT_TABLE, facts)
+    _check_keys(load, {**rebuilt, "dim_weather": weather, FACT_TABLE: all_facts})
 
     replace_snapshot(load, STAGED_LISTINGS, fresh, snapshot_date)
     replace_snapshot(load, FACT_TABLE, facts, snapshot_date)

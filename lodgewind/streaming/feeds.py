@@ -1,10 +1,8 @@
 """Streams that append: downloads to the raw layer, and raw rows to staging."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from lodgewind.plans.archive import ListingArchive, with_record_counts
-from lodgewind.schemas import MARKET_SNAPSHOT
+from lodgewind.plans.archive import ListingArchive
 from lodgewind.sources.catalog import StoredTable
 from lodgewind.streaming.job import StreamJob, first_deliveries
 from lodgewind.warehouse.staging import stage_listings
@@ -16,21 +14,8 @@ def ingest_downloads(files: DataFrame, folder: str) -> StreamJob:
     The result counts, per market and snapshot, the files loaded and rejected and what is stored.
     """
     archive = ListingArchive(files.sparkSession, folder)
-
-    def summary() -> DataFrame:
-        loaded = F.col("status") == "ok"
-        sources = (
-            archive.ledger()
-            .groupBy(*MARKET_SNAPSHOT)
-            .agg(
-                F.count_if(loaded).alias("files_loaded"),
-                F.count_if(~loaded).alias("files_rejected"),
-            )
-        )
-        return with_record_counts(sources, archive.all_records())
-
     writer = files.writeStream.foreachBatch(archive.add)
-    return StreamJob(files.sparkSession, writer, folder, summary)
+    return StreamJob(files.sparkSession, writer, folder, archive.history_summary)
 
 
 def stage_records(listings_raw: DataFrame, folder: str) -> StreamJob:

@@ -83,16 +83,26 @@ def fact_listings(facts: DataFrame, dim_weather: DataFrame) -> DataFrame:
     )
 
 
+def listing_dimensions(
+    staged: DataFrame, weather_days: DataFrame, hemisphere: str = "south"
+) -> dict[str, DataFrame]:
+    """The four dimensions that depend on the staged listings, by name."""
+    weather_dates = weather_days.select(F.col("weather_date").alias("date"))
+    return {
+        "dim_host": dimensions.dim_host(staged),
+        "dim_property": dimensions.dim_property(staged),
+        "dim_location": dimensions.dim_location(staged),
+        "dim_date": dimensions.dim_date(staged, weather_dates, hemisphere),
+    }
+
+
 def star_tables(
     staged: DataFrame, weather: DataFrame, hemisphere: str = "south"
 ) -> dict[str, DataFrame]:
     """The five dimensions and the fact table, by name, from staged listings and weather."""
     dim_weather = dimensions.dim_weather(staging.weather_days(weather))
     return {
-        "dim_host": dimensions.dim_host(staged),
-        "dim_property": dimensions.dim_property(staged),
-        "dim_location": dimensions.dim_location(staged),
-        "dim_date": dimensions.dim_date(staged, weather, hemisphere),
+        **listing_dimensions(staged, staging.dated_weather(weather), hemisphere),
         "dim_weather": dim_weather,
         FACT_TABLE: fact_listings(staging.wide_facts(staged), dim_weather),
     }

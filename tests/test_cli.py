@@ -28,6 +28,26 @@ def test_a_built_warehouse_feeds_the_dashboard_and_sql(spark, small_dir, tmp_pat
     assert "check_keys" in capsys.readouterr().out
 
 
+def test_merges_and_a_reload_keep_a_warehouse_sound(spark, small_dir, tmp_path):
+    warehouse, output = str(tmp_path / "warehouse"), str(tmp_path / "actions")
+    main(["build", small_dir, warehouse])
+    main(["merge", "hosts", small_dir, warehouse, "--output", output])
+    assert_rows(spark.read.parquet(output).select("action"), [("unchanged",)])
+    main(["merge", "weather", small_dir, warehouse])
+    main(["reload", small_dir, warehouse, str(JUNE)])
+    days = spark.table("dim_weather").drop("weather_id")
+    assert_matches_sql(days, statement("plans", "merge_weather"), small_dir)
+
+
+def test_archiving_again_changes_nothing(spark, small_dir, tmp_path):
+    outputs = [str(tmp_path / name) for name in ("first", "second")]
+    for output in outputs:
+        main(["archive", small_dir, str(tmp_path / "archive"), "--output", output])
+    first, second = map(spark.read.parquet, outputs)
+    assert not first.isEmpty()
+    assert_rows(second, first)
+
+
 def test_gathering_reports_sources_that_cannot_be_fetched(spark, tmp_path):
     data, exports, output = (str(tmp_path / name) for name in ("data", "exports", "outcomes"))
     market = {"market_id": 4, **POINT, "start_date": JUNE, "end_date": JUNE}

@@ -116,10 +116,6 @@ def test_downloads_delivered_in_several_runs_give_the_same_star(spark, data_dir,
 def test_the_study_equals_the_report_over_plainly_read_downloads(spark, data_dir, raw_dir):
     report = queries.downloads_to_correlation(spark, data_dir)
     links = statement("reports", "neighbourhood_temperature_correlation")
-    supply = with_definitions(
-        """SELECT market_id, neighbourhood_cleansed, count(*) AS listings,
-            avg(rating) AS mean_rating
-        FROM facts GROUP BY ALL"""
-    )
+    supply = statement("plans", "neighbourhood_supply")
     assert_matches_sql(report.drop("listings", "mean_rating"), links, raw_dir)
     assert_matches_sql(report.drop("pairs", "dates", "r"), supply, raw_dir)

@@ -1,7 +1,6 @@
 """General operators against plain computations, and the plans that keep hot keys harmless."""
 
 import random
-from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
@@ -19,19 +18,7 @@ from lodgewind.reports.queries import compare_snapshots
 from lodgewind.sources.catalog import store
 from tests.builders import JULY, JUNE
 from tests.compare import assert_rows
-
-
-@contextmanager
-def settings(spark, values):
-    earlier = {name: spark.conf.get(name) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in earlier.items():
-            spark.conf.set(name, value)
-
+from tests.sessions import settings
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
