@@ -17,10 +17,14 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_M = 6_371_000
 AXES = ("x", "y", "z")
 
+# Three indexes of this many bits fill a bigint.
+_CURVE_BITS = 21
 
-def coordinates(of: str) -> list[Column]:
+
+def coordinates(of: Column | str) -> list[Column]:
     """The x, y and z of a point or cell."""
-    return [F.col(f"{of}.{axis}") for axis in AXES]
+    struct = F.col(of) if isinstance(of, str) else of
+    return [struct[axis] for axis in AXES]
 
 
 def from_coordinates(values: Iterable[Column]) -> Column:
@@ -30,10 +34,10 @@ def from_coordinates(values: Iterable[Column]) -> Column:
 
 def _length(components: Iterable[Column]) -> Column:
     x, y, z = components
-    return F.sqrt(x * x + y * y + z * z)
+    return F.sqrt(x**2 + y**2 + z**2)
 
 
-def _steps(start: str, end: str) -> list[Column]:
+def _steps(start: str, end: Column | str) -> list[Column]:
     return [b - a for a, b in zip(coordinates(start), coordinates(end), strict=True)]
 
 
@@ -56,7 +60,7 @@ def point() -> Column:
     )
 
 
-def chord_m(a: str, b: str) -> Column:
+def chord_m(a: str, b: Column | str) -> Column:
     """The straight-line distance between two points."""
     return _length(_steps(a, b))
 
@@ -80,6 +84,17 @@ def cell_box(of: str, side_m: float) -> Column:
     )
 
 
+def z_order(of: str, side_m: float) -> Column:
+    """A point's place on a curve that visits cells of the given side, mostly in small steps.
+
+    The bits of the three cell indexes are interleaved: reading binary digits as octal ones puts two
+    zeros between them. The curve repeats every two million cells.
+    """
+    indexes = [F.pmod(F.floor(value / side_m), F.lit(2**_CURVE_BITS)) for value in coordinates(of)]
+    x, y, z = (F.conv(F.bin(index), 8, 10).cast("bigint") for index in indexes)
+    return 4 * x + 2 * y + z
+
+
 def bounding_box(of: str) -> Column:
     """Aggregate: the smallest box around the points."""
     return F.struct(

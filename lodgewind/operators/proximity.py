@@ -20,21 +20,22 @@ CELL_IN_REACHES = 4
 CROWD = 64
 # Each split divides a cell's side by this power of two.
 SPLIT = 4
+# About the step between two coordinates of six decimals.
+CURVE_CELL_M = 0.125
 
 
-def cells_in_reach(df: DataFrame, point: str, reach_m: float) -> DataFrame:
-    """A row for each `cell` of the starting grid, at most eight, within reach of the point."""
-    side = CELL_IN_REACHES * reach_m
+def _cells_in_reach(queries: DataFrame, side_m: float) -> DataFrame:
+    """A row for each `cell` within `reach` of the `point`. The reach is at most half a side."""
     # The three bits of a corner choose the lower or the upper of two cells along each axis.
     cell = geo.from_coordinates(
-        F.floor((value - reach_m) / side) + F.getbit("_corner", F.lit(bit))
-        for bit, value in enumerate(geo.coordinates(point))
+        F.floor((value - F.col("reach")) / side_m) + F.getbit("_corner", F.lit(bit))
+        for bit, value in enumerate(geo.coordinates("point"))
     )
     return (
-        df.withColumn("_corner", F.explode(F.sequence(F.lit(0), F.lit(7))))
+        queries.withColumn("_corner", F.explode(F.sequence(F.lit(0), F.lit(7))))
         .withColumn("cell", cell)
-        .withColumn("_walls", geo.cell_box("cell", side))
-        .where(geo.nearest_in_box_m(point, "_walls") <= reach_m)
+        .withColumn("_walls", geo.cell_box("cell", side_m))
+        .where(geo.nearest_in_box_m("point", "_walls") <= F.col("reach"))
         .drop("_corner", "_walls")
     )
 
@@ -47,13 +48,35 @@ def pairs_within(
     The result grows with the product of both sides' densities, so one side must be sparse.
     """
     reach = radius_m + SLACK_M
-    placed = targets.withColumn("cell", geo.cell("target", CELL_IN_REACHES * reach))
-    candidates = lookup(cells_in_reach(queries, "point", reach), placed, [*by, "cell"], "inner")
+    side = CELL_IN_REACHES * reach
+    probes = _cells_in_reach(queries.withColumn("reach", F.lit(reach)), side).drop("reach")
+    placed = targets.withColumn("cell", geo.cell("target", side))
+    candidates = lookup(probes, placed, [*by, "cell"], "inner")
     return candidates.where(
         (geo.chord_m("point", "target") <= reach) & (geo.distance_m("point", "target") <= radius_m)
     )
 
 
+def with_reach(points: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
+    """Add `reach`, a distance within which each `query_id` has `k` other points of its group.
+
+    Any `k` others prove such a bound. Those next to a point along a space-filling curve take one
+    sort to find, and are usually almost the nearest, which spares `nearest` most of its search.
+    The reach is null where the curve offers fewer than `k` others.
+    """
+    ranged = (
+        points.withColumn("_place", geo.z_order("point", CURVE_CELL_M))
+        .repartitionByRange(*by, "_place", "query_id")
+        .withColumn("_range", F.spark_partition_id())
+    )
+    stretch = Window.partitionBy(*by, "_range").orderBy("_place").rowsBetween(-k, k)
+    # The point itself comes first, so the k-th other is at index k.
+    distances = F.sort_array(F.transform("_nearby", lambda other: geo.chord_m("point", other)))
+    return ranged.withColumn("_nearby", F.collect_list("point").over(stretch)).select(
+        *points.columns, F.get(distances, k).alias("reach")
+    )
+
+
 def _descend(
     probes: DataFrame, targets: DataFrame, by: Sequence[str], side_m: float, wanted: int
 ) -> DataFrame:
@@ -91,6 +114,7 @@ def nearest(
     `queries` has `query_id` and `point`; `targets` has `target_id`, `target` and any columns to be
     passed along; both have `by`. The result adds `rank` and `distance_m`. Distances are ordered in
     whole millimetres and then by `target_id`. `exclude_self` skips a target with the query's id.
+    Queries may bring a `reach` within which they are sure to have `k` targets (see `with_reach`).
 
     A query is only ever paired with cells of at most `crowd` targets. Fuller cells are split, level
     by level, and the parts that are too far away are discarded unseen. The work per query therefore
@@ -98,9 +122,10 @@ def nearest(
     """
     wanted = k + exclude_self
     key = [*by, "cell"]
-    reach = radius_m + SLACK_M
-    side = CELL_IN_REACHES * reach
-    probes = cells_in_reach(queries.withColumn("reach", F.lit(reach)), "point", reach)
+    side = CELL_IN_REACHES * (radius_m + SLACK_M)
+    known = F.col("reach") if "reach" in queries.columns else F.lit(None)
+    reach = F.least(known, F.lit(radius_m)) + SLACK_M
+    probes = _cells_in_reach(queries.withColumn("reach", reach), side)
     # Of the targets at one spot, only those with the smallest ids can be anyone's nearest.
     remaining = top_k(targets, [*by, "target"], ["target_id"], wanted).drop("rank")
 

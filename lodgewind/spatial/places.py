@@ -9,7 +9,7 @@ from lodgewind.functions import geo
 from lodgewind.functions.stats import mean
 from lodgewind.operators.density import density_clusters
 from lodgewind.operators.joins import lookup
-from lodgewind.operators.proximity import nearest
+from lodgewind.operators.proximity import nearest, with_reach
 from lodgewind.runtime import checkpoint
 from lodgewind.schemas import RATING
 
@@ -43,10 +43,12 @@ def density_grid(facts: DataFrame, zooms: Sequence[int] = (1, 2, 3)) -> DataFram
 def comparables(listings: DataFrame, k: int = 5, radius_m: float = 1000) -> DataFrame:
     """Each listing's `k` nearest others of the same market, room type and number of guests."""
     alike = ["market_id", "room_type", "accommodates"]
-    described = _located(listings.dropna(subset=alike))
-    located = checkpoint(described.select("listing_id", *alike, "point", "price", RATING))
-    queries = located.select(F.col("listing_id").alias("query_id"), *alike, "point")
-    targets = located.withColumnsRenamed({"listing_id": "target_id", "point": "target"})
+    described = _located(listings.dropna(subset=alike)).withColumnRenamed("listing_id", "query_id")
+    located = checkpoint(
+        with_reach(described.select("query_id", *alike, "point", "price", RATING), k, alike)
+    )
+    queries = located.drop("price", RATING)
+    targets = located.drop("reach").withColumnsRenamed({"query_id": "target_id", "point": "target"})
     return nearest(queries, targets, k, radius_m, alike, exclude_self=True).selectExpr(
         "query_id AS listing_id",
         "rank",

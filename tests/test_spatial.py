@@ -6,8 +6,9 @@ import pytest
 from lodgewind.functions import geo
 from lodgewind.operators.columns import literal_table
 from lodgewind.operators.density import density_clusters
-from lodgewind.operators.proximity import nearest
+from lodgewind.operators.proximity import nearest, with_reach
 from tests.compare import assert_rows
+from tests.sessions import settings
 
 METRES_PER_DEGREE = 111_195
 
@@ -63,6 +64,17 @@ def test_nearest_targets_in_and_around_crowds(spark, exclude_self):
     )
 
 
+def test_a_known_reach_narrows_the_search_and_changes_no_neighbour(spark):
+    a = scatter(4, (0, 0, 0, 100), (5, 5, 0.3, 200), (400, 0, 60, 400), (0, 0, 3000, 150))
+    targets = points(spark, a).toDF("target_id", "target")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        queries = with_reach(targets.toDF("query_id", "point"), 5)
+        assert queries.where("reach < 30").count() > 600
+        found = nearest(queries, targets, 5, 1000, exclude_self=True)
+        expected = plain_nearest(a, a, 5, 1000, exclude_self=True)
+        assert_rows(found.select("query_id", "rank", "target_id"), expected)
+
+
 @pytest.mark.parametrize(("min_neighbours", "crowd"), [(1, 2), (5, 5), (5, 16), (30, 16)])
 def test_clusters_of_crowds_that_barely_touch(spark, min_neighbours, crowd):
     in_a_row = [(east, 0, 20, 40) for east in np.cumsum([0, 132, 135, 137, 139, 141, 136])]
