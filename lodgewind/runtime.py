@@ -12,7 +12,11 @@ from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lodgewind.sources.folders import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Once a table is written, the shuffle files that led to it only take up disk.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 Result = TypeVar("Result")
 
@@ -58,6 +62,27 @@ def checkpoint_counted(df: DataFrame) -> tuple[DataFrame, int]:
     return stored, metrics["rows"]
 
 
+def store(df: DataFrame, label: str, **writer_options: str) -> DataFrame:
+    """Compute `df` once into a new Parquet table in the shared folder, kept until the session ends.
+
+    It survives lost executors like a checkpoint, but is compressed, is read column by column, and
+    has a size that Spark knows when it plans a join.
+    """
+    spark = df.sparkSession
+    path = new_folder(spark, label)
+    with default_settings(spark, RELEASE_SHUFFLES):
+        df.write.options(compression="zstd", **writer_options).parquet(path)
+    Folder(spark, path).discard_at_exit()
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def store_counted(df: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """Store `df` and count its rows in the same pass."""
+    observation = Observation()
+    stored = store(df.observe(observation, F.count("*").alias("rows")), label)
+    return stored, observation.get["rows"]
+
+
 def run_together(
     spark: SparkSession, actions: Mapping[str, Callable[[], Result]]
 ) -> dict[str, Result]:

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on any Hadoop file system. It never removes or replaces anything."""
+    """A folder on any Hadoop file system. Its files are never replaced."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
@@ -39,6 +39,10 @@ class Folder:
         """Make the folder if it does not exist yet."""
         self._fs.mkdirs(self._child("."))
 
+    def discard_at_exit(self) -> None:
+        """Remove the folder when the application ends: only for working space that it has made."""
+        self._fs.deleteOnExit(self._child("."))
+
     def read_text(self, name: str) -> str:
         """The whole content of a small text file."""
         stream = self._fs.open(self._child(name))
