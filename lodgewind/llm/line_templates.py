@@ -3,8 +3,8 @@
 As in Drain (He, Zhu, Zheng and Lyu, 2017), a tree of fixed depth sends each line to a leaf by its
 number of tokens and its leading tokens, and the lines of a leaf are generalised into templates.
 Drain does so line by line, so its result depends on their order. Here the lines of a leaf vote
-instead: a field is variable if its value is much rarer in that place than the line's other fields
-are in theirs. That takes only grouped counts, whatever the size of the leaf.
+instead: a line's template keeps the fields that most of the leaf's documents have in the same
+place, and the others are variable. That takes only grouped counts, whatever the size of the leaf.
 """
 
 from dataclasses import dataclass
@@ -29,7 +29,7 @@ class Tree:
     leading_tokens: int = 2
     # In a longer line each field is a run of tokens, so a paragraph casts no more votes than this.
     max_fields: int = 16
-    # A template keeps at least this many of a line's fields, and at least this share.
+    # Lines with one template agree in at least this many fields, and in at least this share.
     min_constant_fields: int = 4
     min_constant_share: float = 0.6
 
@@ -67,20 +67,18 @@ def _generalise(lines: DataFrame, tree: Tree) -> DataFrame:
         lines.groupBy("variant", "leaf", "fields")
         .agg(F.count_distinct("text_key").alias("documents"))
         .select("variant", "leaf", "documents", F.posexplode("fields").alias("place", "field"))
-        .select("variant", "documents", F.xxhash64("leaf", "place", "field").alias("value"))
+        .withColumn("value", F.xxhash64("leaf", "place", "field"))
     )
     tally = votes.groupBy("value").agg(F.sum("documents").alias("support")).where("support > 1")
-    ballot = F.struct(F.coalesce("support", F.lit(1)).alias("support"), "value")
+    ballot = F.struct(-F.coalesce("support", F.lit(1)), "place", "value")
     ranked = (
         lookup(votes, tally, ["value"])
         .groupBy("variant")
-        .agg(F.sort_array(F.collect_list(ballot), asc=False).alias("ranked"))
+        .agg(F.sort_array(F.collect_list(ballot)).alias("ranked"))
     )
     size = F.size("ranked")
     wanted = F.greatest(F.ceil(size * tree.min_constant_share), F.lit(tree.min_constant_fields))
-    # The best supported fields stay, and so does any with over half the support of their weakest.
-    bar = F.element_at("ranked", F.least(wanted, size).cast("int")).support
-    constants = F.filter("ranked", lambda field: field.support * 2 > bar).value
+    constants = F.slice("ranked.value", 1, wanted.cast("int"))
     return ranked.select("variant", F.xxhash64(F.sort_array(constants)).alias("template"))
 
 
