@@ -4,7 +4,8 @@ Nothing is shuffled. A task merges each different word of its partition once, th
 pair occurrences; a large partition is taken in portions so that the index fits in memory.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgewind.llm.arrays import even_slices, list_array, totals
+from lodgewind.llm.arrays import binary_array, even_slices, joined_bytes, list_array, totals
 from lodgewind.llm.corpus import whole_text
 from lodgewind.llm.pair_index import merge_words
 from lodgewind.llm.vocabulary import Vocabulary
@@ -23,26 +24,36 @@ ship_with_tasks(__name__)
 
 # The text that one index covers, and the words or tokens in a batch of results.
 INDEX_BYTES = 16 << 20
-_BATCH_ITEMS = 1 << 18
+_BATCH_ITEMS = 1 << 16
 
 
-def _joined(lists: pa.ListArray, choices: pa.ListArray) -> pa.ListArray:
-    """For each row of `choices`, the lists with those numbers put end to end."""
-    chosen = lists.take(choices.flatten())
-    sizes = totals(chosen.value_lengths().to_numpy(), choices.value_lengths().to_numpy())
-    return list_array(chosen.flatten(), sizes)
+def _joined(parts: pa.BinaryArray, choices: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of the parts that `choices` names, end to end, and how many each row gives."""
+    chosen = parts.take(choices.flatten())
+    sizes = totals(pc.binary_length(chosen).to_numpy(), choices.value_lengths().to_numpy())
+    return joined_bytes(chosen), sizes
 
 
-def encode_batch(batch: pa.RecordBatch, vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+def encode_batch(
+    batch: pa.RecordBatch, vocabulary: Vocabulary, as_bytes: bool = False
+) -> Iterator[pa.RecordBatch]:
     """Replace the column `text`, which has no nulls, by `token_ids`."""
-    words = Words.split(batch["text"])
+    words, width = Words.split(batch["text"]), vocabulary.token_bytes
     cut = vocabulary.pieces(words.spellings)
     pieces = cut.flatten().dictionary_encode()
-    merged = list_array(*merge_words(*vocabulary.symbols(pieces.dictionary), vocabulary.merges))
-    word_ids = _joined(merged, list_array(pieces.indices, cut.value_lengths().to_numpy()))
+    ids, lengths = merge_words(*vocabulary.symbols(pieces.dictionary), vocabulary.merges)
+    by_piece = binary_array(ids.astype(f"<u{width}"), lengths * width)
+    word_pieces = list_array(pieces.indices, cut.value_lengths().to_numpy())
+    by_word = binary_array(*_joined(by_piece, word_pieces))
+
     texts, others = list_array(words.index, words.counts), batch.drop_columns("text")
     for rows in even_slices(words.counts, _BATCH_ITEMS):
-        yield others[rows].append_column("token_ids", _joined(word_ids, texts[rows]))
+        raw, sizes = _joined(by_word, texts[rows])
+        if as_bytes:
+            token_ids = binary_array(raw, sizes)
+        else:
+            token_ids = list_array(raw.view(f"<u{width}").astype(np.int32), sizes // width)
+        yield others[rows].append_column("token_ids", token_ids)
 
 
 def decode_batch(batch: pa.RecordBatch, vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
@@ -56,20 +67,29 @@ def decode_batch(batch: pa.RecordBatch, vocabulary: Vocabulary) -> Iterator[pa.R
         yield batch[rows].append_column("text", texts)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The rows of `docs` with `token_ids` in place of `text` and of any earlier `token_ids`.
-
-    Nothing is added, cut or padded, and the spelling of a special token becomes that token. Null,
-    empty and blank texts have no tokens. Ids and repeated rows play no part.
-    """
+def _map_texts(
+    docs: DataFrame, function: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], **added: str
+) -> DataFrame:
+    """Apply a function that replaces `text` by the `added` columns to each portion of `docs`."""
 
-    def encode_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def map_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in text_chunks(batches, INDEX_BYTES):
-            yield from encode_batch(portion, vocabulary)
+            yield from function(portion)
 
     texts = docs.drop("token_ids").withColumn("text", whole_text())
-    result = texts.drop("text").withColumn("token_ids", F.lit(None).cast("array<int>"))
-    return texts.mapInArrow(encode_partition, result.schema)
+    blanks = {name: F.lit(None).cast(sql_type) for name, sql_type in added.items()}
+    return texts.mapInArrow(map_partition, texts.drop("text").withColumns(blanks).schema)
+
+
+def encode(docs: DataFrame, vocabulary: Vocabulary, as_bytes: bool = False) -> DataFrame:
+    """The rows of `docs` with `token_ids` in place of `text` and of any earlier `token_ids`.
+
+    Nothing is added, cut or padded, and the spelling of a special token becomes that token. Null,
+    empty and blank texts have no tokens. Ids and repeated rows play no part. `as_bytes` gives each
+    row's ids as one binary value, little-endian and `vocabulary.token_bytes` wide, not as an array.
+    """
+    function = partial(encode_batch, vocabulary=vocabulary, as_bytes=as_bytes)
+    return _map_texts(docs, function, token_ids="binary" if as_bytes else "array<int>")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -86,3 +106,13 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     ids = encoded.drop("text").withColumn("token_ids", F.coalesce("token_ids", F.array()))
     result = ids.withColumn("text", F.lit(None).cast("string"))
     return ids.mapInArrow(decode_partition, result.schema)
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The same as `decode` after `encode`, but with one Python worker per task instead of two."""
+
+    def there_and_back(portion: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for encoded in encode_batch(portion, vocabulary):
+            yield from decode_batch(encoded, vocabulary)
+
+    return _map_texts(docs, there_and_back, token_ids="array<int>", text="string")

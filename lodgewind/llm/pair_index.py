@@ -17,6 +17,7 @@ from lodgewind.runtime import ship_with_tasks
 ship_with_tasks(__name__)
 
 _NONE = -1
+_ENTRIES_AT_ONCE = 1 << 17
 
 
 class Merges:
@@ -42,15 +43,18 @@ class _PairIndex:
     """Symbols with -1 around every word, and the positions of each pair that can merge."""
 
     def __init__(self, symbols: np.ndarray, merges: Merges):
-        self.symbols = symbols
+        # What is known of a position lies together in memory, since merges jump all over it.
+        nodes = np.full((len(symbols), 4), _NONE, np.int32)
+        # `_rank` is that of the pair starting at a position; list entries that disagree are stale.
+        self.symbols, self._previous, self._next, self._rank = nodes.T
+        self.symbols[:] = symbols
+        self._previous[1:] = self._next[:-1] = np.arange(len(symbols) - 1, dtype=np.int32)
+        self._next += 1
         self._merges = merges
-        self._previous = np.arange(-1, len(symbols) - 1, dtype=np.int32)
-        self._next = np.arange(1, len(symbols) + 1, dtype=np.int32)
-        # The rank of the pair that starts at each position; list entries that disagree are stale.
-        self._rank = np.full(len(symbols), _NONE, np.int32)
         self._positions: dict[int, list[np.ndarray]] = {}
         self._active: list[int] = []
-        self._enter(np.flatnonzero(symbols != _NONE))
+        for start in range(0, len(symbols), _ENTRIES_AT_ONCE):
+            self._enter(start + np.flatnonzero(symbols[start : start + _ENTRIES_AT_ONCE] != _NONE))
 
     def merge_all(self) -> None:
         """Apply the active ranks in ascending order until no pair is left to merge."""
@@ -66,7 +70,7 @@ class _PairIndex:
         ranks = self._merges.ranks(self.symbols[left], self.symbols[self._next[left]])
         self._rank[left] = ranks
         entries = np.sort((ranks.astype(np.int64) << 32 | left)[ranks != _NONE])
-        ranks, left = entries >> 32, entries.astype(np.int32)
+        ranks, left = entries >> 32, entries & 0xFFFFFFFF
         starts = run_starts(ranks).nonzero()[0]
         spans = pairwise([*starts.tolist(), len(left)])
         for rank, (start, end) in zip(ranks[starts].tolist(), spans, strict=True):
@@ -85,12 +89,12 @@ class _PairIndex:
         return left[(number - run_start) % 2 == 0]
 
     def _merge(self, left: np.ndarray, product: int) -> None:
-        right = self._next[left]
+        right = self._next[left].astype(np.intp)
         after = self._next[right]
         self.symbols[left] = product
         self.symbols[right] = self._rank[right] = _NONE
         self._next[left], self._previous[after] = after, left
-        before = self._previous[left]
+        before = self._previous[left].astype(np.intp)
         # A neighbour that has just been formed itself is entered as one of `left`.
         self._enter(np.concatenate([left, before[self.symbols[before] != product]]))
 

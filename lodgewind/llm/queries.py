@@ -97,10 +97,8 @@ def round_trip_digests(decoded: DataFrame) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and hashes of its ids and of the text they decode to."""
-    vocabulary = word_vocabulary()
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
-    return round_trip_digests(decoded).drop("token_ids")
+    return round_trip_digests(bpe.round_trip(docs, word_vocabulary())).drop("token_ids")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,10 +136,12 @@ def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     vocabulary, folder = word_vocabulary(), new_folder(spark, "training-shards")
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     end_token = vocabulary.special_ids["<|endoftext|>"]
-    shards.write_shards(bpe.encode(docs, vocabulary), folder, end_token)
+    encoded = bpe.encode(docs, vocabulary, as_bytes=True)
+    shards.write_shards(encoded, folder, end_token, token_bytes=vocabulary.token_bytes)
+    n_tokens = F.expr(f"length(token_ids) div {vocabulary.token_bytes}")
     return (
         shards.read_sequences(spark, folder)
-        .withColumns({"n_tokens": F.size("token_ids"), "checksum": F.xxhash64("token_ids")})
+        .withColumns({"n_tokens": n_tokens, "sha256": F.sha2("token_ids", 256)})
         .drop("token_ids")
         .join(shards.sequence_documents(spark, folder), "sequence")
     )

@@ -20,8 +20,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-
-from lodgewind.llm.arrays import binary_array, even_slices, list_array, offsets, positions, totals
+from pyspark.sql.types import BinaryType
+
+from lodgewind.llm.arrays import (
+    binary_array,
+    binary_rows,
+    even_slices,
+    list_array,
+    positions,
+    totals,
+)
 from lodgewind.llm.feistel import permute
 from lodgewind.runtime import RELEASE_SHUFFLES, default_settings, ship_with_tasks, store
 from lodgewind.sources.folders import Folder
@@ -68,18 +76,22 @@ def _as_bytes(encoded: DataFrame, end_token: int, token_bytes: int) -> DataFrame
     def pack(lists: pa.Array) -> pa.Array:
         present = lists.flatten().is_valid().to_numpy(zero_copy_only=False)
         counts = totals(present, lists.value_lengths().to_numpy())
-        ids = np.insert(lists.flatten().drop_null().to_numpy(), offsets(counts)[1:], end_token)
-        if ids.min() < 0 or ids.max() >= 256**token_bytes:
+        ids = lists.flatten().drop_null().to_numpy()
+        if ids.min(initial=0) < 0 or ids.max(initial=0) >= 256**token_bytes:
             raise ValueError(f"a token id does not fit into {token_bytes} bytes")
-        return binary_array(ids.astype(f"<u{token_bytes}"), (counts + 1) * token_bytes)
+        return binary_array(ids.astype(f"<u{token_bytes}"), counts * token_bytes)
 
     def pack_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, lists in (batch.columns for batch in batches):
             for rows in even_slices(lists.value_lengths().to_numpy(), _BATCH_TOKENS):
                 yield pa.record_batch({"doc_id": doc_ids[rows], "tokens": pack(lists[rows])})
 
-    lists = encoded.select(F.col("doc_id").cast("bigint"), F.coalesce("token_ids", F.array()))
-    return lists.mapInArrow(pack_partition, "doc_id bigint, tokens binary")
+    packed = encoded.select(F.col("doc_id").cast("bigint"), F.col("token_ids").alias("tokens"))
+    if packed.schema["tokens"].dataType != BinaryType():
+        lists = packed.withColumn("tokens", F.coalesce("tokens", F.array()))
+        packed = lists.mapInArrow(pack_partition, "doc_id bigint, tokens binary")
+    end = F.lit(end_token.to_bytes(token_bytes, "little"))
+    return packed.withColumn("tokens", F.coalesce(F.concat("tokens", end), end))
 
 
 def _line_up(packed: DataFrame, key: int, token_bytes: int) -> tuple[DataFrame, int]:
@@ -161,9 +173,10 @@ def write_shards(
 ) -> Layout:
     """Write the `token_ids` of every row of `encoded` as shards in a new or empty folder.
 
-    Another `key` gives another order, for example for the next epoch. The shards are written in
-    `waves`, so that only that part of the tokens lies in shuffle files at a time. A shard should
-    fit a task's memory; raise `shard_sequences` with the executors' size to get fewer files.
+    The ids are an array, or already binary. Another `key` gives another order, for example for the
+    next epoch. The shards are written in `waves`, so that only that part of the tokens lies in
+    shuffle files at a time. A shard should fit a task's memory; raise `shard_sequences` with the
+    executors' size to get fewer files.
 
     Each row is a document, whether or not its `doc_id` is null or repeated. Null ids in a list are
     skipped, and a null or empty list leaves just its end token. Other columns are ignored. An empty
@@ -197,10 +210,10 @@ def read_sequences(spark: SparkSession, path: str, first_slot: int = 0) -> DataF
     """The records from `first_slot` on; earlier shards are not opened.
 
     A row has its `slot`, `shard` and `byte_offset`, its `sequence` number before the permutation,
-    and its `token_ids`.
+    and its `token_ids` as they are stored.
     """
     layout = read_layout(spark, path)
-    fields = "slot bigint, shard bigint, byte_offset bigint, sequence bigint, token_ids array<int>"
+    fields = "slot bigint, shard bigint, byte_offset bigint, sequence bigint, token_ids binary"
     if not layout.tokens:
         return spark.createDataFrame([], fields)
 
@@ -209,12 +222,11 @@ def read_sequences(spark: SparkSession, path: str, first_slot: int = 0) -> DataF
         records = ids.reshape(-1, layout.sequence_tokens + 1)[:, :-1]
         before, step = shard * layout.shard_sequences, _BATCH_TOKENS // layout.sequence_tokens + 1
         for start in range(max(first_slot - before, 0), len(records), step):
-            some = records[start : start + step].astype(np.int32)
+            some = binary_rows(records[start : start + step].copy())
             slots = before + start + np.arange(len(some))
             sequences = permute(slots, layout.sequences(), layout.key, inverse=True)
-            lists = list_array(some.ravel(), np.full(len(some), layout.sequence_tokens))
             names = ["slot", "shard", "byte_offset", "sequence", "token_ids"]
-            yield pa.record_batch([slots, *layout.locate(slots), sequences, lists], names)
+            yield pa.record_batch([slots, *layout.locate(slots), sequences, some], names)
 
     def cut_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

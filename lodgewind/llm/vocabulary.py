@@ -2,16 +2,16 @@
 
 import json
 import re
+import unicodedata
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from tokenizers import Regex, Tokenizer
 from tokenizers.pre_tokenizers import Split
 
-from lodgewind.llm.arrays import joined_bytes, list_array, offsets
+from lodgewind.llm.arrays import binary_array, joined_bytes, list_array, offsets, run_starts, totals
 from lodgewind.llm.pair_index import Merges
 from lodgewind.runtime import ship_with_tasks
 
@@ -22,11 +22,17 @@ _NORMALISERS = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
+# A word's pieces: English contractions, runs of letters, single digits and runs of anything else.
+_PIECE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # Options of the model and of its special tokens that must be off.
 _MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
 _TOKEN_OPTIONS = ("single_word", "normalized")
 # Printable Latin is in normal form already, and all versions of Unicode agree on its properties.
-_LATIN_WORD = r"^[!-~\x{A1}-\x{24F}]*$"
+# Left out are the apostrophe and the dotted capital I, which in lower case is two characters.
+_LATIN_WORD = r"^[!-&(-~\x{A1}-\x{12F}\x{131}-\x{17F}]*$"
+# Each character is a letter (0), a number (1) or something else (-1).
+_NUMBER = 1
+_LATIN_KINDS = np.array(["LN".find(unicodedata.category(chr(c))[0]) for c in range(0x180)], np.int8)
 
 
 def _byte_characters() -> list[str]:
@@ -35,8 +41,8 @@ def _byte_characters() -> list[str]:
     return [chr(256 + hidden.index(byte) if byte in hidden else byte) for byte in range(256)]
 
 
-def _split_pattern(spec: dict) -> str:
-    """The pattern of a word's pieces, if the file is of the kind that `Vocabulary` describes."""
+def _is_supported(spec: dict) -> bool:
+    """Whether a file is of the kind that `Vocabulary` describes."""
     steps = (spec["pre_tokenizer"] or {}).get("pretokenizers")
     options = [spec["model"].get(name) for name in _MODEL_OPTIONS]
     options += [token[name] for token in spec["added_tokens"] for name in _TOKEN_OPTIONS]
@@ -49,28 +55,30 @@ def _split_pattern(spec: dict) -> str:
                 {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
             ],
             None,
-        ) if normalisers == _NORMALISERS and not any(options):
-            if not any(" " in piece for piece in regex.findall(pattern, " a 1 . ")):
-                return pattern
-    raise ValueError("the file is not a lower-casing byte-level BPE tokenizer with word ends")
+        ):
+            return normalisers == _NORMALISERS and pattern == _PIECE and not any(options)
+    return False
 
 
 class Vocabulary:
     """The tables of a tokenizer that lower-cases, drops white space and marks the ends of words.
 
-    `tokens` holds the spelling of each id, and `special_ids` the id of each special token.
+    `tokens` holds the spelling of each id, `special_ids` the id of each special token, and
+    `token_bytes` the room that an id needs.
     """
 
     def __init__(self, path: str):
         text = Path(path).read_text(encoding="utf-8")
         spec = json.loads(text)
-        self._pattern = _split_pattern(spec)
+        if not _is_supported(spec):
+            raise ValueError(f"{path} is no lower-casing byte-level BPE tokenizer with word ends")
         self._normaliser = Tokenizer.from_str(text).normalizer
         self.special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
 
         ids, suffix = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"]
         spellings = {number: token for token, number in (ids | self.special_ids).items()}
         self.tokens = pa.array(map(spellings.get, range(max(spellings) + 1)), pa.string())
+        self.token_bytes = 2 if len(self.tokens) <= 1 << 16 else 4
         self._inner_ids = np.array([ids[c] for c in _byte_characters()], np.int32)
         self._final_ids = np.array([ids[c + suffix] for c in _byte_characters()], np.int32)
         pairs = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
@@ -102,15 +110,19 @@ class Vocabulary:
         return symbols[needed], np.where(special, 1, lengths)
 
     def _latin_pieces(self, words: pa.Array) -> pa.ListArray:
-        """One search over all the words, in which a space marks the end of each."""
-        text = " ".join([*words.to_numpy(zero_copy_only=False), ""]).lower()
-        found = pa.array(regex.findall(f" |{self._pattern}", text), pa.string())
-        is_end = pc.equal(found, " ").to_numpy(zero_copy_only=False)
-        return list_array(found.filter(~is_end), np.diff(np.flatnonzero(is_end), prepend=-1) - 1)
+        """All words at once: a piece starts at each digit and wherever the kind changes."""
+        lowered = pc.utf8_lower(words)
+        sizes, raw = pc.binary_length(lowered).to_numpy(), joined_bytes(lowered)
+        kinds = _LATIN_KINDS[np.frombuffer(raw.tobytes().decode().encode("utf-16-le"), "<u2")]
+        starts = np.zeros(len(raw) + 1, bool)
+        starts[:-1][raw >> 6 != 0b10] = run_starts(kinds) | (kinds == _NUMBER)
+        starts[offsets(sizes)] = True
+        pieces = binary_array(raw, np.diff(np.flatnonzero(starts))).view(pa.string())
+        return list_array(pieces, totals(starts[:-1], sizes))
 
     def _any_pieces(self, words: pa.Array) -> pa.ListArray:
         """Word by word with the Unicode tables of `tokenizers`, which differ from Python's."""
-        splitter = Split(Regex(self._pattern), "removed", invert=True)
+        splitter = Split(Regex(_PIECE), "removed", invert=True)
         longest_first = sorted(self.special_ids, key=len, reverse=True)
         specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 

@@ -31,6 +31,8 @@ def text_chunks(
     for batch in batches:
         for rows in _slices(batch["text"], max_bytes):
             yield batch[rows]
+    # The worker outlives the task, and would otherwise keep all the memory that it has ever used.
+    pa.default_memory_pool().release_unused()
 
 
 def over_texts(function: Callable[[pa.Array], pa.Array], text: Column, sql_type: str) -> Column:
@@ -57,9 +59,14 @@ class Words:
     @classmethod
     def split(cls, texts: pa.Array) -> "Words":
         """Cut non-null texts at ASCII white space."""
-        lists = pc.ascii_split_whitespace(texts)
-        encoded = lists.flatten().dictionary_encode()
-        return cls(encoded.dictionary, encoded.indices.to_numpy(), lists.value_lengths().to_numpy())
+        # Most repeats are found chunk by chunk, in hash tables that are small and quick.
+        encoded, counts = [], []
+        for rows in _slices(texts, CHUNK_BYTES):
+            lists = pc.ascii_split_whitespace(texts[rows])
+            encoded.append(lists.flatten().dictionary_encode())
+            counts.append(lists.value_lengths().to_numpy())
+        words = pa.concat_arrays(encoded)
+        return cls(words.dictionary, words.indices.to_numpy(), np.concatenate(counts))
 
     def folded(self) -> "Words":
         """The words in lower case and without punctuation; those of punctuation alone vanish."""
