@@ -54,9 +54,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, with hashes of them and of their decoded text. A null text has none."""
-    vocabulary = word_vocabulary()
-    encoded = bpe.encode(docs.select("doc_id", "text"), vocabulary)
-    return round_trip_digests(bpe.decode(encoded, vocabulary))
+    return round_trip_digests(bpe.round_trip(docs.select("doc_id", "text"), word_vocabulary()))
 
 
 STAGES = [
