@@ -1,19 +1,20 @@
 """Gzipped CSV bodies as rows of text fields, in two steps.
 
 Gzip can only be read from its start, so `unpack` takes each file in sequence. It does no more than
-that needs: it checks the file and cuts it into blocks of whole records. The blocks of a large file
-can then be spread over the cluster, where `split_records` reads them with Arrow's CSV reader.
+that needs: it inflates the file once and cuts it into blocks of whole records. The blocks of a large
+file can then be spread over the cluster, to be checked by `check_widths` and read by `split_records`.
 """
 
 import csv
 import gzip
 import io
 import re
+import sys
 import zlib
-from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import suppress
-from itertools import chain, islice, zip_longest
+from itertools import zip_longest
+from typing import TextIO
 
 import numpy as np
 import pyarrow as pa
@@ -27,15 +28,16 @@ from lodgewind.runtime import ship_with_tasks
 ship_with_tasks(__name__)
 
 BLOCK_CHARS = 1 << 20
-# A file of up to this many blocks waits in memory for its verdict; a longer one is read twice.
-HELD_BLOCKS = 64
-# Beyond this size a record would not fit into one Spark string.
-MAX_RECORD_CHARS = 1 << 28
 
 # A field is any number of quoted runs (a doubled quote ends one and starts the next) followed by
 # plain text. The pattern never backtracks.
 _FIELD = r'(?:"[^"]*+")*+(?!")[^,\r\n]*+'
 _NEXT_RECORD = re.compile(rf"[\r\n]*+({_FIELD}(?:,{_FIELD})*+)[\r\n]")
+# The same records, matched from quote to quote rather than field by field: plain text, the quoted
+# runs at the start of a field, or a quote further inside one.
+_WHOLE_RECORDS = re.compile(
+    r'(?:(?:[^"\r\n]++|(?<![^,\r\n])(?:"[^"]*+")++(?!")|(?<=[^,\r\n])")*+[\r\n]++)*+'
+)
 _UNREADABLE = (OSError, EOFError, zlib.error, ValueError)
 
 _UNPACKED = pa.schema(
@@ -52,71 +54,67 @@ Block = tuple[list[str], str | None]
 
 
 def _plain_records(text: str) -> list[list[str]]:
-    csv.field_size_limit(2 * MAX_RECORD_CHARS)
+    csv.field_size_limit(sys.maxsize)
     return [fields for fields in csv.reader(io.StringIO(text, newline="")) if fields]
 
 
-def _inflate(body: bytes, chunk_chars: int) -> Iterator[str]:
-    """The text in chunks, without a byte-order mark and with its last line ended."""
+def _inflate(body: bytes) -> TextIO:
     if not body:
         raise EOFError("the body is empty")
-    with gzip.open(io.BytesIO(body), "rt", encoding="utf-8", newline="") as text:
-        chunk = text.read(chunk_chars).removeprefix("\N{BYTE ORDER MARK}")
-        while following := text.read(chunk_chars):
-            yield chunk
-            chunk = following
-        yield chunk + "\n"
-
-
-def _extend(unfinished: str, chunk: str) -> str:
-    if len(unfinished) > MAX_RECORD_CHARS:
-        raise ValueError("a record is too large to store")
-    return unfinished + chunk
-
-
-def _take_header(chunks: Iterator[str]) -> tuple[list[str], str]:
-    """The first record and the text already read beyond it; both empty if there is none."""
-    text = ""
-    for chunk in chunks:
-        text = _extend(text, chunk)
-        if found := _NEXT_RECORD.match(text):
-            return _plain_records(found[1])[0], text[found.end() :]
-    return [], ""
-
-
-def _cut(body: bytes, block_chars: int) -> Iterator[Block]:
-    chunks = _inflate(body, block_chars)
-    header, first = _take_header(chunks)
-    commas = max(len(header) - 1, 0)
-    fitting_records = re.compile(rf"(?:{_FIELD}(?:,{_FIELD}){{0,{commas}}}+[\r\n]++)*+")
-    unfinished = ""
-    for chunk in chain([first], chunks):
-        text = _extend(unfinished, chunk)
-        end = fitting_records.match(text).end()
-        unfinished = text[end:]
-        if _NEXT_RECORD.match(unfinished):
-            raise ValueError("a record has more fields than the header")
-        yield header, text[:end]
-    if unfinished:
-        raise ValueError("a quoted field is never closed")
-
-
-def record_blocks(body: bytes, block_chars: int = BLOCK_CHARS) -> Iterable[Block]:
-    """All blocks of a file. A fault anywhere in it is raised before the first block is given."""
-    blocks = _cut(body, block_chars)
-    held = list(islice(blocks, HELD_BLOCKS))
-    has_more = bool(deque(blocks, maxlen=1))
-    return _cut(body, block_chars) if has_more else held
+    return gzip.open(io.BytesIO(body), "rt", encoding="utf-8", newline="")
+
+
+def _extend(unfinished: str, source: TextIO, block_chars: int) -> tuple[str, bool]:
+    """Read on, and tell whether that was the end, in which case the last line is ended.
+
+    An unfinished record at least doubles before it is searched again, which keeps the time linear.
+    """
+    wanted = max(block_chars, len(unfinished))
+    more = source.read(wanted)
+    at_end = len(more) < wanted
+    return unfinished + more + "\n" * at_end, at_end
+
+
+def _take_header(source: TextIO, block_chars: int) -> tuple[list[str], str, bool]:
+    """The first record, if any, the text already read beyond it, and whether that is all."""
+    text, at_end = _extend("", source, block_chars)
+    text = text.removeprefix("\N{BYTE ORDER MARK}")
+    while not (found := _NEXT_RECORD.match(text)):
+        if at_end:
+            return [], "", True
+        text, at_end = _extend(text, source, block_chars)
+    return _plain_records(found[1])[0], text[found.end() :], at_end
+
+
+def record_blocks(body: bytes, block_chars: int = BLOCK_CHARS) -> Iterator[Block]:
+    """The blocks of a file as they are inflated; a fault is raised when it is reached."""
+    with _inflate(body) as source:
+        header, text, at_end = _take_header(source, block_chars)
+        while True:
+            end = _WHOLE_RECORDS.match(text).end()
+            if at_end and end < len(text):
+                raise ValueError("a quoted field is never closed")
+            yield header, text[:end]
+            if at_end:
+                return
+            text, at_end = _extend(text[end:], source, block_chars)
 
 
 def header_only(body: bytes) -> Iterable[Block]:
     """The header of a file that is complete gzip of valid UTF-8, whatever its records are like."""
-    chunks = _inflate(body, BLOCK_CHARS)
-    header, _ = _take_header(chunks)
-    deque(chunks, maxlen=0)
+    with _inflate(body) as source:
+        header, _, _ = _take_header(source, BLOCK_CHARS)
+        while source.read(BLOCK_CHARS):
+            pass
     return [(header, None)]
 
 
+def fits_header(header: Sequence[str], block: str) -> bool:
+    """Whether no record of a block has more fields than the header."""
+    records = rf"(?:{_FIELD}(?:,{_FIELD}){{0,{max(len(header) - 1, 0)}}}+[\r\n]++)*+"
+    return re.fullmatch(records, block) is not None
+
+
 def read_block(header: Sequence[str], block: str, names: Sequence[str]) -> pa.Table:
     """The named columns of a block, as text. Short records are padded with nulls.
 
@@ -149,17 +147,17 @@ def _extended(kept: pa.RecordBatch, rows: Sequence[int], added: pa.Table) -> lis
 def unpack(files: DataFrame, reader: Callable[[bytes], Iterable[Block]]) -> DataFrame:
     """Replace `body` by `block_number`, `header`, `block` and `fault`, with a row per block.
 
-    A null or unreadable body gives one row without a header; `fault` then says what was wrong.
+    A null body gives one row without a header. So does a `fault`, after the blocks before it.
     """
 
     def entries(body: bytes | None) -> Iterator[dict]:
+        number = 0
         try:
-            blocks = [(None, None)] if body is None else reader(body)
-        except _UNREADABLE as error:
-            yield {"block_number": 0, "block": None, "fault": str(error) or type(error).__name__}
-        else:
-            for number, (header, block) in enumerate(blocks):
+            for header, block in [(None, None)] if body is None else reader(body):
                 yield {"block_number": number, "header": header, "block": block}
+                number += 1
+        except _UNREADABLE as error:
+            yield {"block_number": number, "block": None, "fault": str(error) or repr(error)}
 
     def unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -179,6 +177,19 @@ def unpack(files: DataFrame, reader: Callable[[bytes], Iterable[Block]]) -> Data
     return files.mapInArrow(unpack_batches, schema)
 
 
+def check_widths(blocks: DataFrame) -> DataFrame:
+    """Replace `header` and `block` by `fits`: whether no record is longer than the header."""
+
+    def check_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = zip(batch["header"], batch["block"], strict=True)
+            fits = [not text.is_valid or fits_header(names, text.as_py()) for names, text in pairs]
+            yield batch.drop_columns(["header", "block"]).append_column("fits", pa.array(fits))
+
+    schema = StructType([*blocks.drop("header", "block").schema]).add("fits", "boolean")
+    return blocks.mapInArrow(check_batches, schema)
+
+
 def split_records(blocks: DataFrame, names: Sequence[str]) -> DataFrame:
     """Replace `header` and `block` by a row per record: the named text columns and its `line`.
 

@@ -6,13 +6,13 @@ one by one, so they are read through `csv_blocks` instead.
 """
 
 from collections.abc import Sequence
-from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgewind.operators.columns import cast_numerics, normalize_nulls
+from lodgewind.operators.joins import lookup
 from lodgewind.schemas import FEED, MARKET_SNAPSHOT
 from lodgewind.sources import csv_blocks
 from lodgewind.sources.downloads import download_status, transfer_fault
@@ -29,30 +29,33 @@ def _missing_columns() -> Column:
     return F.array_join(F.array_except(F.lit(list(FEED)), "header"), ",")
 
 
-def _judged_blocks(files: DataFrame, keep: Sequence[str], block_chars: int) -> DataFrame:
-    """The blocks of every download, with its columns `keep` and its `status` and `message`."""
+def _blocks(files: DataFrame, keep: Sequence[str], block_chars: int) -> DataFrame:
+    """Every download's blocks, spread over the cluster, with its columns `keep` and any `fault`."""
     answered = files.select(
         *keep,
         "failure",
         transfer_fault().alias("transfer_fault"),
         F.when(transfer_fault().isNull(), F.col("body")).alias("body"),
     )
-    missing, message = F.nullif(_missing_columns(), F.lit("")), F.col("message")
+    missing = F.nullif(_missing_columns(), F.lit(""))
     fault = F.coalesce("transfer_fault", "fault", F.concat(F.lit("missing columns: "), missing))
     return (
         csv_blocks.unpack(answered, partial(csv_blocks.record_blocks, block_chars=block_chars))
-        .withColumn("message", fault)
-        .select(
-            *keep,
-            download_status(message).alias("status"),
-            "message",
-            "block_number",
-            "header",
-            F.when(message.isNull(), F.col("block")).alias("block"),
-        )
+        .withColumn("fault", fault)
+        .withColumn("block", F.when(F.isnull("fault"), F.col("block")))
+        .drop("transfer_fault")
+        .repartition("file_id", "block_number")
     )
 
 
+def _verdicts(blocks: DataFrame, download: Sequence[str]) -> DataFrame:
+    """One row per download, with the first fault of any of its blocks as `message`."""
+    too_wide = F.when(~F.col("fits"), "a record has more fields than the header")
+    fault = F.coalesce("fault", too_wide)
+    first = F.min_by(fault, F.when(fault.isNotNull(), F.col("block_number")))
+    return csv_blocks.check_widths(blocks).groupBy(*download).agg(first.alias("message"))
+
+
 def decode_listing_files(files: DataFrame, block_chars: int = csv_blocks.BLOCK_CHARS) -> DataFrame:
     """Decode listing downloads into records of the 40 feed columns (see `downloads`).
 
@@ -61,9 +64,15 @@ def decode_listing_files(files: DataFrame, block_chars: int = csv_blocks.BLOCK_C
     Missing-value tokens and unreadable numbers become null; all other text is left as it is.
     """
     download = [*FILE_COLUMNS, "fetched_at"]
-    blocks = _judged_blocks(files, download, block_chars).repartition("file_id", "block_number")
+    # Both uses of the blocks read the same shuffle, so each body is inflated once.
+    blocks, message = _blocks(files, download, block_chars), F.col("message")
+    rejected = _verdicts(blocks, ["file_id"]).where(message.isNotNull())
+    judged = lookup(blocks, rejected, ["file_id"]).withColumns(
+        {"status": download_status(message), "block": F.when(message.isNull(), F.col("block"))}
+    )
+    judged = judged.where(message.isNull() | (F.col("block_number") == 0))
     position = (F.shiftleft("block_number", 32) + F.col("line")).alias("position")
-    texts = csv_blocks.split_records(blocks, list(FEED)).select(
+    texts = csv_blocks.split_records(judged, list(FEED)).select(
         *download, "status", "message", position, *FEED
     )
     return normalize_nulls(cast_numerics(texts, _NUMERIC_TYPES), _TEXT_COLUMNS)
@@ -71,9 +80,10 @@ def decode_listing_files(files: DataFrame, block_chars: int = csv_blocks.BLOCK_C
 
 def retry_requests(files: DataFrame) -> DataFrame:
     """A manifest of the snapshots of which no download has loaded, with how the last one failed."""
-    downloads = _judged_blocks(files, [*FILE_COLUMNS, "fetched_at", "url"], csv_blocks.BLOCK_CHARS)
+    download = [*FILE_COLUMNS, "fetched_at", "url"]
     return (
-        downloads.where("block_number = 0")
+        _verdicts(_blocks(files, download, csv_blocks.BLOCK_CHARS), [*download, "failure"])
+        .withColumn("status", download_status(F.col("message")))
         .groupBy(*MARKET_SNAPSHOT)
         .agg(
             F.count("*").alias("attempts"),
@@ -106,20 +116,3 @@ def header_drift(files: DataFrame) -> DataFrame:
         F.array_join(extra, ",").alias("extra_columns"),
         (places != F.sort_array(places)).alias("reordered"),
     )
-
-
-def read_listing_files(
-    spark: SparkSession, path: str, market_id: int, snapshot_date: date
-) -> DataFrame:
-    """Present gzipped CSV files that already lie in storage as downloads of one snapshot."""
-    files = spark.read.format("binaryFile").load(path)
-    return files.select(
-        F.xxhash64("path").alias("file_id"),
-        F.lit(market_id).cast("bigint").alias("market_id"),
-        F.lit(snapshot_date).alias("snapshot_date"),
-        F.col("path").alias("url"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("fetched_at"),
-        F.lit(None).cast("string").alias("failure"),
-        F.lit(200).alias("http_status"),
-        F.col("content").alias("body"),
-    )

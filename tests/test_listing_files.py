@@ -2,6 +2,7 @@
 
 import gzip
 from collections import defaultdict
+from unittest.mock import Mock
 
 import pytest
 from hypothesis import given, settings
@@ -25,12 +26,30 @@ HEADER = ",".join(FEED)
 def test_blocks_hold_the_same_records_as_the_csv_module_finds(text, block_chars):
     (header, *records), closed = plain_csv.split(f"a,b,c\n{text}")
     body = gzip.compress(f"a,b,c\n{text}".encode())
-    if closed and all(len(record) <= len(header) for record in records):
-        blocks = csv_blocks.record_blocks(body, block_chars)
+    if closed:
+        blocks = list(csv_blocks.record_blocks(body, block_chars))
         assert [row for _, block in blocks for row in plain_csv.split(block)[0]] == records
+        all_fit = all(len(record) <= len(header) for record in records)
+        assert all(csv_blocks.fits_header(*block) for block in blocks) == all_fit
     else:
         with pytest.raises(ValueError):
-            csv_blocks.record_blocks(body, block_chars)
+            list(csv_blocks.record_blocks(body, block_chars))
+
+
+def test_an_unclosed_quote_is_searched_in_linear_time(monkeypatch):
+    pattern = Mock(wraps=csv_blocks._WHOLE_RECORDS)
+    monkeypatch.setattr(csv_blocks, "_WHOLE_RECORDS", pattern)
+    with pytest.raises(ValueError, match="never closed"):
+        list(csv_blocks.record_blocks(gzip.compress(b'a\n"' + b"x" * 10**6), block_chars=100))
+    assert sum(len(call.args[0]) for call in pattern.match.call_args_list) < 3 * 10**6
+
+
+def test_each_body_is_inflated_once(spark, capsys):
+    files = frame(spark, "listing_files", [listing_file(1, HEADER), listing_file(2, "id")])
+    decoded = decode_listing_files(files)
+    decoded.collect()
+    decoded.explain()
+    assert capsys.readouterr().out.split("Initial Plan")[0].count("unpack_batches") == 1
 
 
 PLAIN_FIELDS = st.from_regex(r'([a\0\ufeff][a\0" \\]{0,40})?', fullmatch=True)
