@@ -1,5 +1,6 @@
 """Kinds of listings and kinds of weather, found by k-means on standardised features."""
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
@@ -26,6 +27,7 @@ SEGMENT_FEATURES = (
 
 # K-means can settle on a poor solution, so it starts this many times and the best result is kept.
 STARTS = 3
+MAX_ITERATIONS = 50
 
 
 class Clusters(NamedTuple):
@@ -61,12 +63,15 @@ def with_clusters(df: DataFrame, features: Sequence[str], k: int, seed: int = 0)
     described = rows.withColumn("features", array_to_vector(F.col("standardised")))
     starts = {
         str(start): partial(
-            KMeans(k=k, seed=start, maxIter=50, tol=0.01, predictionCol="cluster").fit, described
+            KMeans(k=k, seed=start, maxIter=MAX_ITERATIONS, tol=0.01, predictionCol="cluster").fit,
+            described,
         )
         for start in range(seed, seed + STARTS)
     }
     models = run_together(df.sparkSession, starts).values()
     best = min(models, key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter >= MAX_ITERATIONS:
+        logging.getLogger(__name__).warning("the cluster centres had not come to rest")
     return best.transform(described).drop("features")
 
 

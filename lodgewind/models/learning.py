@@ -9,7 +9,6 @@ from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
@@ -21,8 +20,8 @@ from lodgewind.operators.effects import with_group_effects
 from lodgewind.runtime import checkpoint, checkpoint_observed, run_together
 
 HELD_OUT_ONE_IN = 5
-# Categories are hashed into this many features, however many different ones the data holds.
-CATEGORY_SLOTS = 256
+# The most frequent categories get a feature each; any others get a group effect each instead.
+CATEGORY_FEATURES = 256
 # Coefficients are drawn towards zero as if by this many uninformative listings.
 RIDGE_LISTINGS = 30
 
@@ -99,34 +98,44 @@ class AdditiveModel:
         if not training.labelled:
             return rows.withColumns(dict.fromkeys(variants, F.lit(None).cast("double")))
 
-        fits = {name: partial(self._fit, training, numbers) for name, numbers in variants.items()}
+        own = [F.concat(F.lit(f"{name}="), name) for name in self.categories]
+        names = rows.select(F.explode(F.array(*own)).alias("name")).dropna()
+        ranked = names.groupBy("name").count().orderBy(F.desc("count"), "name").take(CATEGORY_FEATURES + 1)
+        frequent = F.lit([row.name for row in ranked[:CATEGORY_FEATURES]]).cast("array<string>")
+        marks = F.transform(frequent, lambda name: F.when(name.isin(*own), 1.0).otherwise(0.0))
+        features = {
+            name: array_to_vector(F.concat(F.array(*numeric_features(numbers)), marks))
+            for name, numbers in variants.items()
+        }
+
+        fits = {name: partial(_fit, training, vector) for name, vector in features.items()}
         for name, model in run_together(rows.sparkSession, fits).items():
             residual = clamp(F.col("label") - F.col(name), -self.max_residual, self.max_residual)
             rows = (
-                model.transform(self._with_features(rows, variants[name]))
+                model.transform(rows.withColumn("features", features[name]))
                 .withColumnRenamed("prediction", name)
                 .withColumn(f"{name}_residual", residual)
                 .drop("features")
             )
-        predictors = {*self.categories, *[name for own in variants.values() for name in own]}
+        rare = {
+            f"rare_{number}": F.when(~F.array_contains(frequent, name), name)
+            for number, name in enumerate(own)
+            if len(ranked) > CATEGORY_FEATURES
+        }
+        predictors = {*self.categories, *[name for some in variants.values() for name in some]}
+        rows = checkpoint(rows.withColumns(rare).drop(*predictors))
         effects = {f"{name}_effect": f"{name}_residual" for name in variants}
-        return with_group_effects(
-            checkpoint(rows.drop(*predictors)), effects, self.levels, self.prior_listings
-        ).withColumns({name: F.col(name) + F.col(f"{name}_effect") for name in variants})
-
-    def _fit(self, training: Training, numbers: Iterable[str]) -> LinearRegressionModel:
-        # Spark divides the penalty by the deviation of the labels.
-        penalty = RIDGE_LISTINGS / training.labelled * training.deviation
-        labelled = self._with_features(training.rows.dropna(subset="label"), numbers)
-        return LinearRegression(solver="normal", regParam=penalty).fit(labelled)
-
-    def _with_features(self, rows: DataFrame, numbers: Iterable[str]) -> DataFrame:
-        hasher = FeatureHasher(
-            inputCols=list(self.categories), outputCol="_categories", numFeatures=CATEGORY_SLOTS
+        levels = [*zip(rare), *self.levels]
+        return with_group_effects(rows, effects, levels, self.prior_listings).withColumns(
+            {name: F.col(name) + F.col(f"{name}_effect") for name in variants}
         )
-        assembler = VectorAssembler(inputCols=["_numbers", "_categories"], outputCol="features")
-        rows = rows.withColumn("_numbers", array_to_vector(F.array(*numeric_features(numbers))))
-        return assembler.transform(hasher.transform(rows)).drop("_numbers", "_categories")
+
+
+def _fit(training: Training, features: Column) -> LinearRegressionModel:
+    # Spark divides the penalty by the deviation of the labels.
+    penalty = RIDGE_LISTINGS / training.labelled * training.deviation
+    labelled = training.rows.dropna(subset="label").withColumn("features", features)
+    return LinearRegression(solver="normal", regParam=penalty).fit(labelled)
 
 
 def held_out_errors(scored: DataFrame, name: str, errors: Mapping[str, Column]) -> DataFrame:

@@ -1,12 +1,13 @@
 """Column profiles: missing values, distinct values and the spread of numbers."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from lodgewind.operators.columns import literal_table
+from lodgewind.operators.joins import lookup
 from lodgewind.operators.ranking import quantile, with_positions
 from lodgewind.runtime import checkpoint
 
@@ -14,8 +15,8 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 # 2^13 registers estimate a distinct count with a standard error of about 1.2%.
 SKETCH_BITS = 13
-# An approximate quartile is off by at most this fraction of the values: 1 in 500.
-QUARTILE_ACCURACY = 500
+# A KLL sketch of this size places a quartile within about 0.3% of the values.
+QUARTILE_SKETCH_SIZE = 1000
 
 
 def numeric_columns(df: DataFrame, names: Sequence[str]) -> list[str]:
@@ -67,30 +68,39 @@ def approximate_profile(
 ) -> DataFrame:
     """A profile per group of `keys` from fixed-size sketches, so that no values are shuffled.
 
-    Null counts and extremes are exact; distinct counts and quartiles are estimates.
+    Null counts and extremes are exact; distinct counts and quartiles are estimates. Spark
+    generates no code for an aggregate with sketches, so that one does nothing else.
     """
-    fractions = ", ".join(map(str, QUARTILES.values()))
+    fractions = ", ".join(f"{fraction}D" for fraction in QUARTILES.values())
 
-    def profile_of(name: str) -> str:
+    def exact(name: str) -> str:
+        number = f"double({name if name in measures else 'NULL'})"
+        extremes = f"min({number}) AS min_value, max({number}) AS max_value"
+        nulls = f"count(*) - count({name}) AS null_count"
+        return f"struct('{name}' AS column_name, {nulls}, {extremes})"
+
+    def sketched(name: str) -> str:
         hashed = f"if({name} IS NULL, NULL, xxhash64({name}))"
-        spread = "CAST(NULL AS array<double>)"
-        if name in measures:
-            number = f"CAST({name} AS double)"
-            quartiles = f"percentile_approx({number}, array({fractions}), {QUARTILE_ACCURACY})"
-            spread = f"concat(array(min({number})), {quartiles}, array(max({number})))"
-        return f"""struct(
-            '{name}' AS column_name,
-            count(*) - count({name}) AS null_count,
-            hll_sketch_estimate(hll_sketch_agg({hashed}, {SKETCH_BITS})) AS approx_distinct,
-            {spread} AS spread
-        )"""
-
-    profiles = F.array(*[F.expr(profile_of(name)) for name in names])
-    figures = ["min_value", *QUARTILES, "max_value"]
+        ranks = f"kll_sketch_agg_double(double({name}), {QUARTILE_SKETCH_SIZE})"
+        ranks = ranks if name in measures else "binary(NULL)"
+        return f"struct(hll_sketch_agg({hashed}, {SKETCH_BITS}) AS kinds, {ranks} AS ranks)"
+
+    def per_group(figures: Callable[[str], str]) -> DataFrame:
+        per_column = F.expr(f"array({', '.join(map(figures, names))})")
+        return df.groupBy(*keys).agg(per_column.alias(figures.__name__))
+
+    quartiles = f"kll_sketch_get_quantile_double(sketched.ranks, array({fractions}))"
     return (
-        df.groupBy(*keys)
-        .agg(profiles.alias("profiles"))
-        .select(*keys, F.inline("profiles"))
-        .selectExpr("*", *[f"spread[{index}] AS {name}" for index, name in enumerate(figures)])
-        .drop("spread")
+        lookup(per_group(exact), per_group(sketched), keys, "inner")
+        .select(*keys, F.inline(F.arrays_zip("exact", "sketched")))
+        .withColumn("quartiles", F.expr(f"if(exact.min_value IS NULL, NULL, {quartiles})"))
+        .selectExpr(
+            *keys,
+            "exact.column_name",
+            "exact.null_count",
+            "hll_sketch_estimate(sketched.kinds) AS approx_distinct",
+            "exact.min_value",
+            *[f"quartiles[{index}] AS {name}" for index, name in enumerate(QUARTILES)],
+            "exact.max_value",
+        )
     )

@@ -9,7 +9,6 @@ from lodgewind.schemas import FEED
 from lodgewind.sources.catalog import Catalog
 from lodgewind.sources.inputs import read_input
 from lodgewind.warehouse.layers import Layers
-from lodgewind.warehouse.staging import last_deliveries
 
 _IDENTIFIERS = ("id", "host_id")
 
@@ -72,7 +71,7 @@ def weather_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each market fills each listing column, with sudden drops between snapshots."""
-    return feeds.column_completeness(last_deliveries(Layers(spark, data_dir).staged), list(FEED))
+    return feeds.column_completeness(Layers(spark, data_dir).staged, list(FEED))
 
 
 def neighbourhood_spellings(spark: SparkSession, data_dir: str) -> DataFrame:

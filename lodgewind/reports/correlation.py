@@ -6,6 +6,7 @@ correlation rests on far fewer weather readings than pairs, so the reports show
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -66,10 +67,22 @@ def weather_score_moments(
     Every group with facts has all combinations, with 0 pairs where need be. `weather_days` counts
     the distinct days behind a summary's pairs.
     """
+    return _moments_of_days(_scrape_days(facts, scores, by), weather_days, measures, scores, by)
+
+
+def _scrape_days(facts: DataFrame, scores: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    summaries = F.array(*map(_score_summary, scores))
+    return facts.groupBy("market_id", *by, "last_scraped").agg(summaries.alias("scores"))
+
+
+def _moments_of_days(
+    days: DataFrame,
+    weather_days: DataFrame,
+    measures: Sequence[str],
+    scores: Sequence[str],
+    by: Sequence[str],
+) -> DataFrame:
     group = ["market_id", *by]
-    days = facts.groupBy(*group, "last_scraped").agg(
-        F.array(*map(_score_summary, scores)).alias("scores")
-    )
     per_score = attach_weather(days, weather_days, *measures).select(
         *group, *measures, F.posexplode("scores").alias("score_index", "scored")
     )
@@ -148,17 +161,24 @@ def lagged_correlation(
 ) -> DataFrame:
     """Pearson's r of the rating with each measure some days before the scrape, over all markets.
 
-    Guests write their reviews after they leave, so an effect of the weather should show late.
+    Guests write their reviews after they leave, so an effect of the weather should show late. Every
+    measure and lag has a row, with 0 pairs where need be.
     """
-    shifted = facts.withColumn("lag_days", F.explode(F.lit(list(lags)))).withColumn(
-        "last_scraped", F.date_sub("last_scraped", "lag_days")
+    keys = ["measure", "lag_days"]
+    shifted = (
+        _scrape_days(facts, [RATING])
+        .withColumn("lag_days", F.explode(F.lit(list(lags))))
+        .withColumn("last_scraped", F.date_sub("last_scraped", "lag_days"))
     )
-    markets = checkpoint(
-        weather_score_moments(shifted, weather_days, measures, by=["lag_days"]).where("pairs > 0")
+    markets = _moments_of_days(shifted, weather_days, measures, [RATING], ["lag_days"])
+    pooled = moments.pool(
+        checkpoint(markets.where("pairs > 0")), keys, F.sum("weather_days").alias("weather_days")
     )
-    keys = ["measure", "lag_days"]
-    return moments.pool(markets, keys, F.sum("weather_days").alias("weather_days")).select(
-        *keys, "pairs", "weather_days", snap_to_zero(moments.pearson()).alias("r")
+    return (
+        literal_table(facts.sparkSession, product(measures, lags), "measure string, lag_days int")
+        .join(pooled, keys, "left")
+        .fillna(0, ["pairs", "weather_days"])
+        .select(*keys, "pairs", "weather_days", snap_to_zero(moments.pearson()).alias("r"))
     )
 
 

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodgewind.functions.stats import mean
 from lodgewind.operators.joins import lookup
-from lodgewind.operators.ranking import exact_quantiles, top_k
+from lodgewind.operators.ranking import quantile, top_k
 from lodgewind.runtime import checkpoint
 from lodgewind.schemas import MARKET_SNAPSHOT, NEIGHBOURHOOD, RATING, SCORES
 
@@ -27,16 +26,26 @@ def quality(facts: DataFrame) -> DataFrame:
     Unrated listings and unknown flags are left out of the figures rather than counted as zero.
     """
     means = {f"mean_{score.removeprefix('review_scores_')}": score for score in SCORES}
-    scored = checkpoint(facts.select(*_AREA, *SCORES, "host_is_superhost"))
-    summary = scored.groupBy(*_AREA).agg(
+    averaged = {**means, "superhost_share": "host_is_superhost"}
+    # A row per rating carries the other sums, so even a huge neighbourhood is a short histogram.
+    histogram = facts.groupBy(*_AREA, RATING).agg(
         F.count("*").alias("listings"),
         F.count(RATING).alias("rated"),
-        *[F.avg(score).alias(name) for name, score in means.items()],
-        mean("host_is_superhost").alias("superhost_share"),
+        *[F.sum(F.col(column).cast("double")).alias(f"sum_{n}") for n, column in averaged.items()],
+        *[F.count(column).alias(f"count_{n}") for n, column in averaged.items()],
     )
-    medians = exact_quantiles(scored, _AREA, RATING, {"median_rating": 0.5})
-    return lookup(summary, medians, _AREA).select(
-        *_AREA, "listings", "rated", *means, "median_rating", "superhost_share"
+    area = Window.partitionBy(*_AREA)
+    return (
+        histogram.withColumn("position", F.sum("rated").over(area.orderBy(RATING)) - F.col("rated"))
+        .withColumn("total", F.sum("rated").over(area))
+        .groupBy(*_AREA)
+        .agg(
+            F.sum("listings").alias("listings"),
+            F.sum("rated").alias("rated"),
+            *[F.try_divide(F.sum(f"sum_{n}"), F.sum(f"count_{n}")).alias(n) for n in averaged],
+            quantile(RATING, 0.5).alias("median_rating"),
+        )
+        .select(*_AREA, "listings", "rated", *means, "median_rating", "superhost_share")
     )
 
 

@@ -13,6 +13,8 @@ from lodgewind.reports import (
     neighbourhoods,
     prices,
     supply,
+    titles,
+    variance,
     weather,
 )
 from lodgewind.runtime import new_folder
@@ -226,6 +228,16 @@ def host_trait_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exploratory_insights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The segments of current listings with the most surprising ratings, prices and occupancy."""
+    """Every segment of the facts with surprising ratings, prices or occupancy, ranked."""
     layers = Layers(spark, data_dir)
-    return insights.surprising_segments(layers.current, layers.weather_days)
+    return insights.surprising_segments(layers.facts, layers.weather_days)
+
+
+def title_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How listings with each word in their title are rated and priced, against their market."""
+    return titles.title_keywords(Layers(spark, data_dir).current)
+
+
+def score_variance_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each review score's variance, split between markets, neighbourhoods, listings and time."""
+    return variance.variance_shares(Layers(spark, data_dir).facts)

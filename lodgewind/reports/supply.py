@@ -153,7 +153,7 @@ def cohort_retention(facts: DataFrame) -> DataFrame:
     """How many of the listings that entered a market together are there in each snapshot.
 
     A `cohort` is named by the snapshot in which its listings first appeared. It has a row for every
-    snapshot that holds any of them.
+    snapshot of its market from then on, also for those that hold none of them.
     """
     cohort = F.min("snapshot_date").over(Window.partitionBy("market_id", "listing_id"))
     present = (
@@ -161,8 +161,28 @@ def cohort_retention(facts: DataFrame) -> DataFrame:
         .groupBy("market_id", "cohort", "snapshot_date")
         .agg(F.count("*").alias("listings"), F.avg(RATING).alias("mean_rating"))
     )
-    in_time = Window.partitionBy("market_id", "cohort").orderBy("snapshot_date")
-    return present.withColumn("retention", F.col("listings") / F.first("listings").over(in_time))
+    # A market has one row per pair of its snapshots by now.
+    snapshots = F.collect_set("snapshot_date").over(Window.partitionBy("market_id"))
+    is_own = F.col("snapshot_date") == F.col("later")
+    return (
+        present.withColumn("snapshots", snapshots)
+        .withColumn("later", F.explode("snapshots"))
+        .where("later = snapshot_date OR snapshot_date = cohort AND later > cohort")
+        .groupBy("market_id", "cohort", "later")
+        .agg(
+            F.max(F.when(is_own, F.col("listings")).otherwise(0)).alias("staying"),
+            F.max(F.when(is_own, F.col("mean_rating"))).alias("mean_rating"),
+            F.max("listings").alias("entered"),
+        )
+        .selectExpr(
+            "market_id",
+            "cohort",
+            "later AS snapshot_date",
+            "staying AS listings",
+            "mean_rating",
+            "staying / entered AS retention",
+        )
+    )
 
 
 def supply_sketches(listings_raw: DataFrame) -> DataFrame:

@@ -4,15 +4,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lodgewind.models import bootstrap, clustering, inference, queries
+from lodgewind.models import bootstrap, clustering, inference, learning, queries
 from lodgewind.models.prices import predict_prices
 from lodgewind.models.ratings import predict_ratings
 from lodgewind.operators.columns import literal_table
 from lodgewind.reports.insights import surprising_segments
+from lodgewind.reports.queries import exploratory_insights
 from lodgewind.schemas import NEIGHBOURHOOD, RATING
 from lodgewind.warehouse.layers import Layers
 from lodgewind.warehouse.star import attach_weather
-from tests.builders import JULY, JUNE, listing, weather, write_inputs
+from tests.builders import JULY, JUNE, SNAPSHOTS, listing, weather, write_inputs
 from tests.compare import assert_rows
 
 
@@ -212,7 +213,9 @@ def test_insights_find_what_was_planted_and_nothing_else(spark, empty_dir):
     rows = zip(*(column.tolist() for column in (a, b, c, d, market, ward, value)), strict=True)
     schema = f"a int, b int, c int, d int, market_id bigint, {NEIGHBOURHOOD} int, value double"
     findings = surprising_segments(
-        literal_table(spark, rows, schema).withColumn("last_scraped", F.lit(JUNE)),
+        literal_table(spark, rows, schema).withColumns(
+            {"last_scraped": F.lit(JUNE), "listing_id": F.xxhash64("value")}
+        ),
         Layers(spark, empty_dir).weather_days,
         attributes={name: F.col(name) for name in "abcd"},
         metrics={"value": F.col("value")},
@@ -222,3 +225,35 @@ def test_insights_find_what_was_planted_and_nothing_else(spark, empty_dir):
     assert set(differences) == {"a=0", "a=1", "b=0", "b=1", *pairs}
     assert differences["a=1"] > 0 > differences["c=1, d=1"]
     assert_rows(findings.where("segment = 'a=1'").select("mean"), [(value[a == 1].mean(),)])
+
+
+def test_delisting_is_not_mistaken_for_an_effect_of_the_season(spark, tmp_path):
+    """Low-rated listings leave after one snapshot and are replaced, so last rows mislead."""
+    rng, rows = np.random.default_rng(10), []
+    for home in range(800):
+        room, stays = ["Private room", "Entire home/apt"][home % 2], home % 8 > 1
+        rating = rng.normal(3.6 + 0.8 * stays + 0.4 * (home % 2), 0.05)
+        for number, day in enumerate(SNAPSHOTS):
+            values = {"last_scraped": str(day), "room_type": room, RATING: rating}
+            rows.append(listing(len(rows), home if stays else home + 1000 * number, day, **values))
+    findings = exploratory_insights(spark, write_inputs(tmp_path, listings_raw=rows))
+    assert_rows(
+        findings.select("metric", "rank", "segment", "facts"),
+        [
+            ("rating", 1, "room_type=Entire home/apt", 1600),
+            ("rating", 2, "room_type=Private room", 1600),
+        ],
+    )
+
+
+@pytest.mark.parametrize("features", [learning.CATEGORY_FEATURES, 1])
+def test_no_two_categories_share_their_effect(spark, tmp_path, monkeypatch, features):
+    monkeypatch.setattr(learning, "CATEGORY_FEATURES", features)
+    kinds = [
+        {"property_type": "Shared room in hostel", "price": "$40"},
+        {"room_type": "Private room", "price": "$160"},
+        {"property_type": "Tent", "price": "$80"},
+    ]
+    rows = [listing(n, n, market_id=n, **kinds[n % 3]) for n in range(3000)]
+    predicted = queries.price_model(spark, write_inputs(tmp_path, listings_raw=rows))
+    assert predicted.where("abs(predicted_price / price - 1) > 0.05").isEmpty()

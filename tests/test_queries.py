@@ -17,8 +17,10 @@ FIXED_ROW_COUNTS = {
     "build_warehouse": 6,
     "check_keys": 9,
     "correlation_bootstrap": 9,
+    "lagged_weather_correlation": 54,
     "profile_listings": 40,
     "rating_weather_regression": 7,
+    "score_variance_shares": 7,
     "weather_rating_correlation": 63,
     "weather_rating_rank_correlation": 9,
     "within_listing_weather_effect": 9,
