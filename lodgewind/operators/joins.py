@@ -59,8 +59,13 @@ class KeySet:
         )
         self.is_empty = measured["size"] == 0
         self._extremes = dict(zip(self.columns, measured["extremes"], strict=True))
+        self._stored = stored
         self._keys = F.broadcast(stored) if measured["size"] <= max_bytes else stored
 
+    def distinct(self, value: Column) -> list:
+        """The different values that an expression takes on the keys; its range must be small."""
+        return [row[0] for row in self._stored.select(value).distinct().collect()]
+
     def find_in(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys. Nulls match each other."""
         for name, extremes in self._extremes.items():

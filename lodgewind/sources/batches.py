@@ -6,24 +6,31 @@ finished batch changes nothing, so a job that stops anywhere can simply run its
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from lodgewind.operators.columns import literal_table
 from lodgewind.operators.joins import KeySet
 from lodgewind.operators.ranking import latest
+from lodgewind.runtime import checkpoint_counted
 from lodgewind.sources.folders import Folder
 
 _COMPLETE = "_SUCCESS"
 _MARK_WHEN_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# A large batch of a keyed table is cut by hash into buckets of about this many rows.
+BUCKET_ROWS = 500_000
+_MAX_BUCKET_BITS = 18
 
 
 class BatchTable:
     """A table to which every batch is appended exactly once."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()
+    ):
         self.spark = spark
+        self.partition_by = partition_by
         self.schema = schema
         self.folder = Folder(spark, path)
 
@@ -40,7 +47,7 @@ class BatchTable:
         """Store a batch unless it is already complete, and return its stored rows."""
         if not self.has_batch(number):
             writer = rows.select(*self.schema.names).write.options(**_MARK_WHEN_COMPLETE)
-            writer.mode("overwrite").parquet(self._path(number))
+            writer.mode("overwrite").partitionBy(*self.partition_by).parquet(self.path(number))
         return self.read([number]).drop("batch")
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
@@ -50,18 +57,24 @@ class BatchTable:
         if not numbers:
             return literal_table(self.spark, [], schema.toDDL())
         reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*map(self._path, numbers))
+        return reader.parquet(*map(self.path, numbers))
 
-    def _path(self, number: int) -> str:
+    def path(self, number: int) -> str:
+        """The folder of a batch."""
         return f"{self.folder.path}/batch={number}"
 
 
 class KeyedTable:
     """A stream's table with one row per key, of which a batch stores only the rows that it changes.
 
-    Batches count up from 0 without gaps. Among a key's stored rows the greatest `version` counts,
-    by default the latest batch. Every `compact_every` batches the whole table is stored instead,
-    and readers need nothing before that.
+    Batches count up from 0 without gaps, and a key's row in the latest batch counts. The rows of a
+    batch lie in buckets by the hash of the columns `bucket_by`, by default the keys, and a larger
+    batch has more buckets. A search by those columns opens one bucket per value and batch, however
+    large the table is.
+
+    Every `compact_every` batches the changes since the last such batch are stored together, every
+    `compact_every` such batches likewise, and so on. Readers therefore need few batches, a row is
+    rewritten only a few times, and batch 0, usually the backlog, never is.
     """
 
     def __init__(
@@ -70,28 +83,36 @@ class KeyedTable:
         path: str,
         schema: StructType,
         keys: Sequence[str],
-        version: Sequence[str] = ("batch",),
-        compact_every: int = 32,
+        bucket_by: Sequence[str] | None = None,
+        compact_every: int = 8,
     ):
         self.columns = schema.names
         self.keys = keys
-        self.version = version
+        self.bucket_by = bucket_by or keys
         self.compact_every = compact_every
-        self.batches = BatchTable(
-            spark, path, StructType([*schema, StructField("present", BooleanType())])
-        )
+        stored = StructType([*schema]).add("present", "boolean").add("bucket", "long")
+        self.batches = BatchTable(spark, path, stored, ["bucket"])
 
     def upsert(self, rows: DataFrame, number: int, withdrawn: DataFrame | None = None) -> None:
-        """Store `rows`, one per key, and remove the keys of `withdrawn` that are not among them."""
+        """Store `rows`, one per key, and remove the keys of `withdrawn` that are not among them.
+
+        The rows are computed even if the batch is stored already, which a stateful stream needs.
+        """
         changes = rows.select(*self.columns, F.lit(True).alias("present"))
         if withdrawn is not None:
             gone = withdrawn.select(*self.columns, F.lit(False).alias("present"))
             changes = latest(changes.unionByName(gone), self.keys, ["present"])
-        if number and number % self.compact_every == 0:
-            earlier = self.batches.read(self._needed(number - 1))
+        if absorbed := [n for n in self._needed(number - 1) if n > number - self._span(number)]:
+            earlier = self.batches.read(absorbed).drop("bucket")
             history = earlier.unionByName(changes.withColumn("batch", F.lit(number)))
-            changes = latest(history, self.keys, self.version).where("present")
-        self.batches.append(changes, number)
+            changes = latest(history, self.keys, ["batch"])
+        changes, count = checkpoint_counted(changes)
+        # With 2^k buckets they are numbered from 2^k, so a bucket's number tells the cut as well.
+        buckets = 1 << min((count // BUCKET_ROWS).bit_length(), _MAX_BUCKET_BITS)
+        bucketed = changes.withColumn("bucket", buckets + self._hash() % buckets)
+        if buckets > 1:
+            bucketed = bucketed.hint("rebalance", "bucket")
+        self.batches.append(bucketed, number)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -99,23 +120,36 @@ class KeyedTable:
         return self._current(self.batches.read(numbers), numbers)
 
     def matching(self, wanted: KeySet, as_of: int) -> DataFrame:
-        """The rows with `wanted` values, as they stood after the batch `as_of`.
-
-        The stored rows are narrowed down before versions are compared, so only the keys that are
-        concerned get sorted.
-        """
+        """The rows with `wanted` values, as they stood after the batch `as_of`."""
         numbers = self._needed(as_of)
         stored = self.batches.read(numbers)
-        hits = wanted.find_in(stored)
-        if set(wanted.columns) <= set(self.keys):
-            return self._current(hits, numbers)
-        # A hit may be an old version of a row that has other values by now.
-        versions = KeySet(hits.select(*self.keys)).find_in(stored)
-        return wanted.find_in(self._current(versions, numbers))
+        if not set(self.bucket_by) <= set(wanted.columns) <= set(self.keys):
+            return wanted.find_in(self._current(stored, numbers))
+        if cuts := self._cuts(numbers) - {1}:
+            hashes = wanted.distinct(self._hash())
+            buckets = {1} | {cut + value % cut for cut in cuts for value in hashes}
+            stored = stored.where(f"bucket IN ({', '.join(map(str, buckets))})")
+        return self._current(wanted.find_in(stored), numbers)
+
+    def _hash(self) -> Column:
+        return F.pmod(F.xxhash64(*self.bucket_by), F.lit(1 << _MAX_BUCKET_BITS))
+
+    def _cuts(self, numbers: Sequence[int]) -> set[int]:
+        """The numbers of buckets that these batches are cut into."""
+        names = (Folder(self.batches.spark, self.batches.path(n)).names() for n in numbers)
+        buckets = (name.removeprefix("bucket=") for some in names for name in some[-1:])
+        return {1 << int(bucket).bit_length() - 1 for bucket in buckets if bucket.isdigit()}
 
     def _current(self, stored: DataFrame, numbers: Sequence[int]) -> DataFrame:
-        newest = latest(stored, self.keys, self.version) if len(numbers) > 1 else stored
+        newest = latest(stored, self.keys, ["batch"]) if len(numbers) > 1 else stored
         return newest.where("present").select(*self.columns)
 
-    def _needed(self, as_of: int) -> range:
-        return range(max(as_of - as_of % self.compact_every, 0), as_of + 1)
+    def _span(self, number: int) -> int:
+        """How many batches' changes a batch holds, its own included."""
+        span = 1
+        while number and number % (span * self.compact_every) == 0:
+            span *= self.compact_every
+        return span
+
+    def _needed(self, as_of: int) -> list[int]:
+        return [*self._needed(as_of - self._span(as_of)), as_of] if as_of >= 0 else []

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from lodgewind.functions.dates import period_start
 from lodgewind.functions.parsing import parse_date
+from lodgewind.operators.joins import KeySet
 from lodgewind.schemas import RATING
-from lodgewind.streaming.job import StreamJob, first_deliveries, upsert_job
+from lodgewind.sources.batches import KeyedTable
+from lodgewind.streaming.job import Deliveries, StreamJob, upsert_job
 from lodgewind.warehouse.staging import listing_measures, stage_listings
 
 _LONGEST_MONTH = 31
@@ -45,17 +47,25 @@ def scrape_progress(
         F.datediff(landed.cast("date"), parse_date(F.col("last_scraped"))).alias("delay"),
     )
     period, delay = ["market_id", "period_start"], F.col("delay")
-    updates = (
-        first_deliveries(arrivals)
-        .groupBy(*period)
-        .agg(
-            F.count("*").alias("records"),
-            F.count_if(delay.isNull()).alias("undated"),
-            F.count_if(delay > late_after_days).alias("late"),
-            F.max(delay).alias("max_delay_days"),
-        )
-    )
-    return upsert_job(updates, period, folder)
+    counts = {"records": F.lit(True), "undated": delay.isNull(), "late": delay > late_after_days}
+
+    def tally(records: DataFrame) -> DataFrame:
+        counted = [F.count_if(condition).alias(name) for name, condition in counts.items()]
+        return records.groupBy(*period).agg(*counted, F.max(delay).alias("max_delay_days"))
+
+    spark = arrivals.sparkSession
+    deliveries = Deliveries(spark, folder)
+    table = KeyedTable(spark, f"{folder}/result", tally(arrivals).schema, period)
+
+    def apply(batch: DataFrame, number: int) -> None:
+        totals = tally(deliveries.first(batch, number))
+        if number:
+            earlier = table.matching(KeySet(batch.select(*period)), number - 1)
+            both = totals.unionByName(earlier).groupBy(*period)
+            totals = both.agg(*map(F.sum, counts), F.max("max_delay_days")).toDF(*totals.columns)
+        table.upsert(totals, number)
+
+    return StreamJob(spark, arrivals.writeStream.foreachBatch(apply), folder, table.read)
 
 
 def _day_slot(day: int) -> Column:

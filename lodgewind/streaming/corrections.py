@@ -1,17 +1,19 @@
 """Streams whose earlier results must be withdrawn when a newer version of a fact arrives.
 
 Spark's streaming aggregations cannot take a row back. These jobs store the few columns they need
-of every fact, and each batch works out again only the part of the result that it touches. The first
-batch, usually the backlog, touches everything and so needs no search for that part.
+of every fact, once for each way in which they look facts up, and each batch reads and works out
+again only the part that it touches. The first batch, usually the backlog, needs no search for it.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgewind.operators.joins import KeySet
 from lodgewind.operators.ranking import latest
+from lodgewind.runtime import checkpoint
 from lodgewind.schemas import MARKET_SNAPSHOT, NEIGHBOURHOOD, RATING
 from lodgewind.sources.batches import KeyedTable
 from lodgewind.streaming.job import StreamJob
@@ -33,6 +35,38 @@ def _fact_versions(listings_raw: DataFrame, *columns: str) -> DataFrame:
     return listing_measures(stage_listings(listings_raw)).select(*FACT_KEY, "record_id", *columns)
 
 
+def _take_newest(
+    table: KeyedTable, rows: DataFrame, version: str, number: int
+) -> tuple[DataFrame | None, DataFrame]:
+    """Store rows unless newer ones are known, and return their keys' rows before and after."""
+    before = None
+    if number:
+        before = checkpoint(table.matching(KeySet(rows.select(*table.keys)), number - 1))
+        rows = rows.unionByName(before)
+    after = checkpoint(latest(rows, table.keys, [version]))
+    table.upsert(after, number)
+    return before, after
+
+
+class _Facts:
+    """The newest version of each fact, to be found by its listing or by the columns `scope`."""
+
+    def __init__(self, versions: DataFrame, scope: Sequence[str], folder: str):
+        table = partial(KeyedTable, versions.sparkSession, schema=versions.schema)
+        self._by_listing = table(f"{folder}/facts", keys=FACT_KEY, bucket_by=["listing_id"])
+        self.by_scope = self._by_listing
+        if "listing_id" not in scope:
+            keys = list(dict.fromkeys([*scope, *FACT_KEY]))
+            self.by_scope = table(f"{folder}/facts_by_scope", keys=keys, bucket_by=scope)
+
+    def take(self, batch: DataFrame, number: int) -> tuple[DataFrame | None, DataFrame]:
+        """Store a batch, and return the facts that it concerns as they were before and are now."""
+        before, after = _take_newest(self._by_listing, batch, "record_id", number)
+        if self.by_scope is not self._by_listing:
+            self.by_scope.upsert(after, number, withdrawn=before)
+        return before, after
+
+
 def _derived_job(
     versions: DataFrame,
     derive: Callable[[DataFrame], DataFrame],
@@ -41,19 +75,18 @@ def _derived_job(
     folder: str,
 ) -> StreamJob:
     """Maintain `derive(facts)`, whose rows each depend only on the facts of one `scope` group."""
-    spark = versions.sparkSession
-    facts = KeyedTable(spark, f"{folder}/facts", versions.schema, FACT_KEY, ["record_id"])
-    result = KeyedTable(spark, f"{folder}/result", derive(facts.read()).schema, result_key)
+    spark, facts = versions.sparkSession, _Facts(versions, scope, folder)
+    schema = derive(facts.by_scope.read()).schema
+    result = KeyedTable(spark, f"{folder}/result", schema, result_key, bucket_by=scope)
 
     def apply(batch: DataFrame, number: int) -> None:
-        facts.upsert(latest(batch, FACT_KEY, ["record_id"]), number)
-        if number == 0:
-            result.upsert(derive(facts.read()), number)
+        before, after = facts.take(batch, number)
+        if before is None:
+            result.upsert(derive(after), number)
             return
-        superseded = facts.matching(KeySet(batch.select(*FACT_KEY)), as_of=number - 1)
-        touched = KeySet(batch.unionByName(superseded).select(*scope))
+        touched = KeySet(after.unionByName(before).select(*scope))
         outdated = result.matching(touched, as_of=number - 1)
-        result.upsert(derive(facts.matching(touched, as_of=number)), number, withdrawn=outdated)
+        result.upsert(derive(facts.by_scope.matching(touched, number)), number, withdrawn=outdated)
 
     return StreamJob(spark, versions.writeStream.foreachBatch(apply), folder, result.read)
 
@@ -110,28 +143,22 @@ def listing_weather(listings_raw: DataFrame, weather_raw: DataFrame, folder: str
     def joined(facts: DataFrame, days: DataFrame) -> DataFrame:
         return attach_weather(facts.drop("record_id"), days, *_WEATHER_SHOWN)
 
-    facts = KeyedTable(spark, f"{folder}/facts", scrapes.schema, FACT_KEY, ["record_id"])
-    weather = KeyedTable(
-        spark, f"{folder}/weather", readings.schema, WEATHER_DAY_KEY, ["weather_record_id"]
-    )
-    schema = joined(facts.read(), weather.read()).schema
+    facts = _Facts(scrapes, _SCRAPE_DAY, folder)
+    weather = KeyedTable(spark, f"{folder}/weather", readings.schema, WEATHER_DAY_KEY)
+    schema = joined(facts.by_scope.read(), weather.read()).schema
     result = KeyedTable(spark, f"{folder}/result", schema, FACT_KEY)
 
-    def take(batch: DataFrame, feed: str, table: KeyedTable, number: int) -> DataFrame:
-        rows = batch.where(F.col(feed).isNotNull()).select(f"{feed}.*")
-        table.upsert(latest(rows, table.keys, table.version), number)
-        return rows.select(*table.keys)
-
     def apply(batch: DataFrame, number: int) -> None:
-        new_facts = take(batch, "scrape", facts, number)
-        new_days = take(batch, "reading", weather, number)
-        if number == 0:
-            result.upsert(joined(facts.read(), weather.read()), number)
-            return
-        on_new_days = facts.matching(KeySet(new_days.toDF(*_SCRAPE_DAY)), number)
-        touched = facts.matching(KeySet(new_facts.union(on_new_days.select(*FACT_KEY))), number)
-        days = KeySet(touched.select(*_SCRAPE_DAY).toDF(*WEATHER_DAY_KEY))
-        result.upsert(joined(touched, weather.matching(days, number)), number)
+        scraped, read = (batch.dropna(subset=feed).select(f"{feed}.*") for feed in batch.columns)
+        _, touched = facts.take(scraped, number)
+        _, days = _take_newest(weather, read, "weather_record_id", number)
+        if number:
+            new_days = KeySet(days.select(*WEATHER_DAY_KEY).toDF(*_SCRAPE_DAY))
+            on_new_days = facts.by_scope.matching(new_days, number)
+            touched = checkpoint(touched.unionByName(on_new_days).distinct())
+            scrape_days = KeySet(touched.select(*_SCRAPE_DAY).toDF(*WEATHER_DAY_KEY))
+            days = weather.matching(scrape_days, number)
+        result.upsert(joined(touched, days), number)
 
     both = scrapes.select(F.struct("*").alias("scrape")).unionByName(
         readings.select(F.struct("*").alias("reading")), allowMissingColumns=True

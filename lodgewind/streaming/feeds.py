@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from lodgewind.plans.archive import ListingArchive
-from lodgewind.sources.catalog import StoredTable
-from lodgewind.streaming.job import StreamJob, first_deliveries
+from lodgewind.sources.batches import BatchTable
+from lodgewind.streaming.job import Deliveries, StreamJob
 from lodgewind.warehouse.staging import stage_listings
 
 
@@ -20,7 +20,12 @@ def ingest_downloads(files: DataFrame, folder: str) -> StreamJob:
 
 def stage_records(listings_raw: DataFrame, folder: str) -> StreamJob:
     """Append each delivered listing record to a staging table exactly once, typed."""
-    staged = first_deliveries(stage_listings(listings_raw))
-    table = StoredTable(staged.sparkSession, f"{folder}/result", staged.schema)
-    writer = staged.writeStream.format("parquet").option("path", table.path)
-    return StreamJob(staged.sparkSession, writer, folder, table.read)
+    spark, staged = listings_raw.sparkSession, stage_listings(listings_raw)
+    table = BatchTable(spark, f"{folder}/result", staged.schema)
+    deliveries = Deliveries(spark, folder)
+
+    def append(batch: DataFrame, number: int) -> None:
+        table.append(deliveries.first(batch, number), number)
+
+    writer = staged.writeStream.foreachBatch(append)
+    return StreamJob(spark, writer, folder, lambda: table.read().drop("batch"))

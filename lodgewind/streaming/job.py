@@ -5,14 +5,15 @@ its tables in one folder; starting it again on that folder resumes it without lo
 rows.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
+from lodgewind.operators.joins import KeySet
+from lodgewind.operators.ranking import without_copies
 from lodgewind.runtime import default_settings
 from lodgewind.sources.batches import KeyedTable
 
@@ -53,27 +54,25 @@ class StreamJob:
 def upsert_job(updates: DataFrame, keys: list[str], folder: str) -> StreamJob:
     """Keep a stored table in step with a streaming aggregation, writing only changed groups."""
     table = KeyedTable(updates.sparkSession, f"{folder}/result", updates.schema, keys)
-
-    def apply(batch: DataFrame, number: int) -> None:
-        if table.batches.has_batch(number):
-            # Spark saves an aggregation's state only while the batch is computed.
-            batch.write.format("noop").mode("append").save()
-        else:
-            table.upsert(batch, number)
-
-    writer = updates.writeStream.outputMode("update").foreachBatch(apply)
+    writer = updates.writeStream.outputMode("update").foreachBatch(table.upsert)
     return StreamJob(updates.sparkSession, writer, folder, table.read)
 
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each `record_id` once, however far apart its copies arrive.
+class Deliveries:
+    """The record ids that a stream has seen, so that each counts once however its copies arrive."""
 
-    Stateful deduplication sends all copies of a record to one task. They are thinned out where they
-    are read first, so that a record delivered a billion times cannot swamp that task.
-    """
+    def __init__(self, spark: SparkSession, folder: str):
+        schema = StructType.fromDDL("record_id bigint")
+        self._seen = KeyedTable(spark, f"{folder}/seen", schema, ["record_id"])
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["record_id"].to_numpy(), return_index=True)[1])
+    def first(self, batch: DataFrame, number: int) -> DataFrame:
+        """One row for each record of a batch that no earlier batch had.
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates(["record_id"])
+        Copies are thinned out where they are read, so even a billion of them swamp no task.
+        """
+        ids = batch.select("record_id")
+        self._seen.upsert(ids.distinct(), number)
+        records = without_copies(batch, "record_id")
+        if number == 0:
+            return records
+        return records.join(self._seen.matching(KeySet(ids), number - 1), "record_id", "anti")

@@ -11,11 +11,13 @@ from pyspark.sql.types import StructType
 from lodgewind.cli import STREAMS
 from lodgewind.operators.columns import literal_table
 from lodgewind.operators.joins import KeySet
+from lodgewind.sources import batches
 from lodgewind.sources.batches import BatchTable, KeyedTable
 from lodgewind.sources.inputs import stream_input
 from lodgewind.statements import statement
+from lodgewind.streaming.corrections import neighbourhood_ratings
 from tests import plain_csv
-from tests.builders import arrow_table, read_rows
+from tests.builders import JUNE, arrow_table, listing, read_rows
 from tests.compare import assert_matches_sql, assert_rows
 
 STATEMENTS = {
@@ -99,3 +101,27 @@ def test_a_keyed_table_follows_upserts_and_withdrawals_through_compaction(spark,
     assert not any("batch=5" in path for path in table.read().inputFiles())
     from_batch_six = table.matching(KeySet(literal_table(spark, [(6,)], "value int")), as_of=6)
     assert_rows(from_batch_six, [item for item in earlier.items() if item[1] == 6])
+
+
+def test_a_small_late_batch_reads_a_small_part_of_a_large_store(spark, tmp_path, monkeypatch):
+    def deliver(name, rows):
+        (tmp_path / "listings_raw.parquet").mkdir(exist_ok=True)
+        pq.write_table(arrow_table("listings_raw", rows), tmp_path / "listings_raw.parquet" / name)
+        stream = stream_input(spark, str(tmp_path), "listings_raw")
+        return neighbourhood_ratings(stream, str(tmp_path / "job")).catch_up()
+
+    monkeypatch.setattr(batches, "BUCKET_ROWS", 100)
+    deliver("backlog", [listing(n, n, market_id=n % 200) for n in range(3000)])
+    # Files that hold neither the moving listing nor its two markets are made unreadable.
+    stored = list((tmp_path / "job").glob("facts*/batch=0/*/*.parquet"))
+    spoiled = 0
+    for file in stored:
+        column, values = ("market_id", {7, 8}) if "scope" in str(file) else ("listing_id", {7})
+        if values.isdisjoint(pq.ParquetFile(file).read()[column].to_pylist()):
+            file.write_bytes(bytes(file.stat().st_size))
+            spoiled += 1
+    assert len(stored) >= 60 and len(stored) - spoiled <= 3
+
+    result = deliver("late", [listing(5000, 7, market_id=8)])
+    counts = result.where("listings != 15").select("market_id", "snapshot_date", "listings")
+    assert_rows(counts, [(7, JUNE, 14), (8, JUNE, 16)])
