@@ -11,8 +11,12 @@ from pyspark.sql import functions as F
 from lodgewind.functions.dates import SEASONS
 from lodgewind.operators.columns import stack
 from lodgewind.plans import dashboard, deliver, download, ingest, merges, study, warehouse
+from lodgewind.plans.advance import advance_warehouse
 from lodgewind.plans.archive import ListingArchive
+from lodgewind.plans.audit import audit_loads
+from lodgewind.plans.gaps import close_weather_gaps
 from lodgewind.plans.load import Load, read_log
+from lodgewind.plans.stored_files import ingest_stored_files
 from lodgewind.registry import all_queries
 from lodgewind.session import build_session
 from lodgewind.sources.catalog import Catalog
@@ -36,6 +40,7 @@ STREAMS = {
 
 _FOLDERS = {
     "data_dir": "the folder of input tables",
+    "files_dir": "the folder of stored listing and weather files",
     "warehouse": "the warehouse's folder",
     "out_dir": "the folder to write to",
 }
@@ -79,6 +84,11 @@ def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     return ingest.ingest(*_inputs(spark, args, "weather_responses", "listing_files"), args.out_dir)
 
 
+def _ingest_files(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Turn a folder of stored files into one listings table and one weather table."""
+    return ingest_stored_files(Catalog(spark, args.out_dir), args.files_dir)
+
+
 def _archive(spark: SparkSession, args: Namespace) -> DataFrame:
     """Add new listing downloads to an archive, in which a snapshot's newest good file counts."""
     archive = ListingArchive(spark, args.out_dir)
@@ -98,6 +108,24 @@ def _build(spark: SparkSession, args: Namespace) -> DataFrame:
     return warehouse.build_warehouse(_load(spark, args), *raw, args.hemisphere)[warehouse.KEY_AUDIT]
 
 
+def _advance(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Apply the newly landed raw rows to the star, and count what changed."""
+    raw = _inputs(spark, args, "listings_raw", "weather_raw")
+    return advance_warehouse(_load(spark, args), *raw, args.hemisphere)
+
+
+def _close_gaps(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fetch the weather days that a warehouse lacks, and link the waiting facts to them."""
+    (markets,) = _inputs(spark, args, "markets")
+    load = _load(spark, args)
+    return close_weather_gaps(load, markets, args.endpoint, hemisphere=args.hemisphere)
+
+
+def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run the log reports on the log of a warehouse's builds."""
+    return audit_loads(Catalog(spark, args.warehouse), *_inputs(spark, args, "listings_raw"))
+
+
 def _reload(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load one snapshot of a built warehouse again."""
     (listings,) = _inputs(spark, args, "listings_raw")
@@ -187,9 +215,13 @@ def _parser() -> ArgumentParser:
     add_fetching("download", _download)
     add("ingest", _ingest, "data_dir", "out_dir")
     add_fetching("gather", _gather, "out_dir")
+    add("ingest-files", _ingest_files, "files_dir", "out_dir")
     add("archive", _archive, "data_dir", "out_dir")
     add("deliver", _deliver, "data_dir")
     add_load("build", _build)
+    add_load("advance", _advance)
+    add_load("close-gaps", _close_gaps).add_argument("endpoint", help="the weather archive")
+    add("audit", _audit, "data_dir", "warehouse")
     add_load("reload", _reload).add_argument("snapshot_date", type=date.fromisoformat)
     add("merge", _merge, "data_dir", "warehouse", names=["hosts", "weather"])
     add_load("study", _study)

@@ -1,52 +1,86 @@
 """From downloads to the two raw tables, which the warehouse, the reports and the streams read.
 
-Every raw row keeps the `download_id` that it came from, and a run takes only downloads with a
-greater id. Ids must therefore rise over time, as those of the download job do.
+Downloads may arrive in any order. A ledger beside each raw table lists those that are done with,
+and is written after their records. Every raw row keeps its `download_id` and `position`, so a run
+that stopped in between is completed by the next without doubling anything.
 """
 
 from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lodgewind.operators.columns import stack
-from lodgewind.runtime import checkpoint, run_together
-from lodgewind.sources.downloads import loaded_records
-from lodgewind.sources.inputs import append_input, greatest_id
+from lodgewind.operators.joins import KeySet
+from lodgewind.runtime import run_together, store
+from lodgewind.schemas import INPUT_TABLES, ddl
+from lodgewind.sources.batches import BatchTable
+from lodgewind.sources.downloads import download_outcomes, loaded_records
+from lodgewind.sources.inputs import append_input, read_if_present
 from lodgewind.sources.listing_files import decode_listing_files
 from lodgewind.sources.weather_responses import decode_weather_responses
 
+_ORIGIN = ["download_id", "position"]
+_LEDGER = "download_id bigint, market_id bigint, status string, rows_loaded bigint, message string"
 
-def _deliver(
-    downloads: DataFrame,
-    id_column: str,
-    decode: Callable[[DataFrame], DataFrame],
-    data_dir: str,
-    table: str,
-) -> DataFrame:
-    last_delivered = greatest_id(downloads.sparkSession, data_dir, table, "download_id")
-    if last_delivered is not None:
-        downloads = downloads.where(F.col(id_column) > last_delivered)
-    # A sort samples its input first, which would decode every download twice.
-    records = checkpoint(loaded_records(decode(downloads))).withColumnsRenamed(
-        {id_column: "download_id", "fetched_at": "landed_at"}
-    )
-    added = append_input(records.orderBy("download_id", "position"), data_dir, table, "download_id")
-    return added.groupBy(F.lit(table).alias("table_name"), "download_id", "market_id").agg(
-        F.count("*").alias("rows_delivered")
+
+class _Feed(NamedTuple):
+    """A kind of download, the raw table that it fills, and what that table has versions of."""
+
+    id_column: str
+    decode: Callable[[DataFrame], DataFrame]
+    table: str
+    key: list[str]
+
+
+_WEATHER = _Feed("response_id", decode_weather_responses, "weather_raw", ["market_id", "date"])
+_LISTINGS = _Feed("file_id", decode_listing_files, "listings_raw", ["id", "snapshot_date"])
+
+
+def _append_records(records: DataFrame, feed: _Feed, data_dir: str) -> None:
+    """Add the records that the raw table lacks, without letting any displace a later version."""
+    schema = ddl(INPUT_TABLES[feed.table] | dict.fromkeys(_ORIGIN, "bigint"))
+    stored = read_if_present(records.sparkSession, data_dir, feed.table, schema)
+    begun = KeySet(records.select("download_id")).find_in(stored)
+    rivals = KeySet(records.select(feed.key).dropna()).find_in(stored)
+    newest = rivals.groupBy(feed.key).agg(F.max(F.struct(*_ORIGIN)).alias("newest"))
+    missing = records.join(begun, _ORIGIN, "anti").join(newest, feed.key, "left")
+    outdated = F.struct(*_ORIGIN) < F.col("newest")
+    append_input(missing.orderBy(_ORIGIN), data_dir, feed.table, *_ORIGIN, outdated=outdated)
+
+
+def _deliver(downloads: DataFrame, feed: _Feed, data_dir: str) -> DataFrame:
+    path = f"{data_dir}/{feed.table}_ledger"
+    ledger = BatchTable(downloads.sparkSession, path, StructType.fromDDL(_LEDGER))
+    done = ledger.read().select(F.col("download_id").alias(feed.id_column))
+    unseen = KeySet(downloads.select(feed.id_column).join(done, feed.id_column, "anti"))
+    entries = ledger.read([])
+    if not unseen.is_empty:
+        decoded = store(
+            feed.decode(unseen.find_in(downloads))
+            .withColumnsRenamed({feed.id_column: "download_id", "fetched_at": "landed_at"})
+            .withColumn("position", F.col("position").cast("bigint")),
+            "decoded",
+        )
+        _append_records(loaded_records(decoded), feed, data_dir)
+        outcomes = download_outcomes(decoded, ["download_id", "market_id"])
+        entries = ledger.append(outcomes, len(ledger.numbers()))
+    return entries.where("rows_loaded > 0").selectExpr(
+        f"'{feed.table}' AS table_name", "download_id", "market_id", "rows_loaded AS rows_delivered"
     )
 
 
 def deliver(responses: DataFrame, files: DataFrame, data_dir: str) -> DataFrame:
     """Append the records of new downloads to the raw tables, and count them per download.
 
-    A later download, and within it a later record, gets the greater `record_id` and so counts as
-    the newer version. Downloads that do not load add nothing.
+    Of several versions, the one from the download with the greatest id, and there the last, ends up
+    with the greatest `record_id`, whenever it arrives. Downloads that do not load add nothing.
     """
-    jobs = {
-        "weather_raw": partial(_deliver, responses, "response_id", decode_weather_responses),
-        "listings_raw": partial(_deliver, files, "file_id", decode_listing_files),
+    actions = {
+        feed.table: partial(_deliver, downloads, feed, data_dir)
+        for feed, downloads in [(_WEATHER, responses), (_LISTINGS, files)]
     }
-    actions = {table: partial(job, data_dir, table) for table, job in jobs.items()}
     return stack(run_together(files.sparkSession, actions).values())

@@ -1,39 +1,76 @@
 """Loads whose steps are logged, and which can be taken up again where they failed.
 
-Each log entry is a small JSON file. Writing one needs no executor, so a failure is on record even
-when the cluster itself was its cause.
+A step writes one small JSON file before its work starts and one when it ends. That needs no
+executor, so a failure is on record even when the cluster itself was its cause, and a step whose
+application was killed is still shown as running.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lodgewind.operators.columns import literal_table
+from lodgewind.operators.ranking import latest
 from lodgewind.runtime import run_together
+from lodgewind.schemas import INPUT_TABLES, MARKET_SNAPSHOT
 from lodgewind.sources.catalog import Catalog, StoredTable, new_run_id
 from lodgewind.sources.folders import Folder
 
 LOG_SCHEMA = """
     run_id string, attempt int, step string, status string, rows_written bigint,
-    started_at timestamp_ntz, ended_at timestamp_ntz, message string
+    started_at timestamp_ntz, ended_at timestamp_ntz, message string, try_id string
 """
+_TALLY_SCHEMA = "run_id string, step string, market_id bigint, snapshot_date date, count bigint"
+# The tally that says which markets and snapshots a run is about.
+_SCOPE = "scope"
+
+# How a draft joins the published table: `StoredTable.added_to` or `StoredTable.laid_over`.
+Revision = Callable[[StoredTable, StoredTable], StoredTable]
 
 
 def _log_folder(catalog: Catalog) -> Folder:
     return Folder(catalog.spark, f"{catalog.root}/load_log")
 
 
-def read_log(catalog: Catalog) -> DataFrame:
-    """Every logged step of every load into the catalog. Times are in UTC."""
-    folder = _log_folder(catalog)
+def _tally_folder(catalog: Catalog) -> Folder:
+    return Folder(catalog.spark, f"{catalog.root}/load_tallies")
+
+
+def _read_folder(catalog: Catalog, folder: Folder, file_format: str, schema: str) -> DataFrame:
     if not folder.holds("."):
-        return literal_table(catalog.spark, [], LOG_SCHEMA)
-    return catalog.spark.read.schema(LOG_SCHEMA).json(folder.path, mode="FAILFAST")
+        return literal_table(catalog.spark, [], schema)
+    options = {"mode": "FAILFAST", "recursiveFileLookup": "true"}
+    return catalog.spark.read.load(folder.path, file_format, schema, **options)
+
+
+def read_log(catalog: Catalog) -> DataFrame:
+    """Every try of every step of every load into the catalog. Times are in UTC."""
+    events = _read_folder(catalog, _log_folder(catalog), "json", LOG_SCHEMA)
+    return latest(events, ["try_id"], ["ended_at"])
+
+
+def read_market_log(catalog: Catalog) -> DataFrame:
+    """The log in the columns of `load_log`: an entry per try and per market and snapshot covered."""
+    tallies = _read_folder(catalog, _tally_folder(catalog), "parquet", _TALLY_SCHEMA)
+    covered = tallies.where(F.col("step") == _SCOPE).select("run_id", *MARKET_SNAPSHOT)
+    is_counted = (F.col("status") == "ok") & F.col("rows_written").isNotNull()
+    counted_steps = tallies.select("run_id", "step", F.lit(0).alias("otherwise")).distinct()
+    return (
+        read_log(catalog)
+        .where("status != 'skipped'")
+        .join(counted_steps, ["run_id", "step"], "left")
+        .join(covered, "run_id")
+        .join(tallies, ["run_id", "step", *MARKET_SNAPSHOT], "left")
+        .withColumn("entry_id", F.xxhash64("try_id", *MARKET_SNAPSHOT))
+        .withColumn("count", F.expr("if(rows_written = 0, 0, nvl(count, otherwise))"))
+        .withColumn("rows_written", F.when(is_counted, F.col("count")))
+        .select(*INPUT_TABLES["load_log"])
+    )
 
 
 def _now() -> str:
@@ -58,53 +95,85 @@ class Load:
             attempts, done = entries.agg(F.max("attempt"), F.collect_set(done_step)).first()
             self.attempt, self._done = (attempts or 0) + 1, set(done)
 
+    def cover(self, rows: DataFrame) -> None:
+        """Declare the run to be about the markets and snapshots of these rows, for its log."""
+        if not _tally_folder(self.catalog).holds(f"run-{self.run_id}/{_SCOPE}/_SUCCESS"):
+            self.tally(_SCOPE, rows)
+
+    def tally(self, step: str, rows: DataFrame) -> int:
+        """Log how many rows of a step each market and snapshot has, and return their sum."""
+        total = Observation()
+        (
+            rows.groupBy(*MARKET_SNAPSHOT)
+            .count()
+            .withColumns({"run_id": F.lit(self.run_id), "step": F.lit(step)})
+            .observe(total, F.sum("count").alias("rows"))
+            .write.mode("overwrite")
+            .parquet(f"{_tally_folder(self.catalog).path}/run-{self.run_id}/{step}")
+        )
+        return total.get["rows"] or 0
+
     def step(self, name: str, work: Callable[[], int | None]) -> None:
         """Run and log a step, which may return its row count. A failure is logged and raised."""
-        log = partial(self._log, step=name, started_at=_now())
+        log = partial(self._log, step=name, started_at=_now(), try_id=uuid.uuid4().hex)
         if name in self._done:
-            log(status="skipped")
+            log(status="skipped", ended_at=_now())
             return
+        log(status="running")
         try:
             rows = work()
         except Exception as error:
-            log(status="failed", message=f"{type(error).__name__}: {error}")
+            log(status="failed", ended_at=_now(), message=f"{type(error).__name__}: {error}")
             raise
-        log(status="ok", rows_written=rows)
+        log(status="ok", ended_at=_now(), rows_written=rows)
 
     def write(
         self,
         table: str,
         df: DataFrame,
         step: str | None = None,
-        check: Callable[[DataFrame], None] | None = None,
+        then: Callable[[DataFrame], object] | None = None,
     ) -> DataFrame:
         """Write a table as a logged step and return the stored rows.
 
-        The step fails if `check` raises on these rows. A table with a `snapshot_date` is
-        partitioned by it, so that one snapshot can be read or replaced alone.
+        `then` is called with these rows as part of the step, to count or check them. A table with
+        a `snapshot_date` is partitioned by it, so that one snapshot can be read or replaced alone.
         """
-        partition_by = ["snapshot_date"] if "snapshot_date" in df.columns else []
-        draft = self.catalog.draft(table, df.schema, self.run_id, partition_by)
+        draft = self._draft(table, df)
 
-        def write_and_check() -> int:
+        def work() -> int:
             rows = draft.write(df)
-            if check:
-                check(draft.read())
+            if then:
+                then(draft.read())
             return rows
 
-        self.step(step or table, write_and_check)
-        self._drafts[table] = draft
+        self.step(step or table, work)
         return draft.read()
 
-    def write_together(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Write independent tables side by side, each as a step of its own."""
-        writes = {table: partial(self.write, table, df) for table, df in frames.items()}
-        return run_together(self.catalog.spark, writes)
+    def write_together(self, step: str, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write independent tables side by side as one logged step, and return them as stored."""
+        writes = {name: partial(self._draft(name, df).write, df) for name, df in frames.items()}
+        self.step(step, lambda: sum(run_together(self.catalog.spark, writes).values()))
+        return {name: self._drafts[name].read() for name in frames}
+
+    def revise(self, table: str, revision: Revision, hidden: Sequence[str] = ()) -> DataFrame:
+        """Make what was written for `table` a change to the published one, and return the whole.
+
+        The `hidden` columns stay in the files but are no part of the table.
+        """
+        draft, published = self._drafts[table].without(*hidden), self.catalog.tables().get(table)
+        self._drafts[table] = revision(draft, published) if published else draft
+        return self._drafts[table].read()
 
     def publish(self) -> None:
         """Make all tables that this load wrote visible at once."""
         self.catalog.publish(self._drafts)
 
+    def _draft(self, table: str, df: DataFrame) -> StoredTable:
+        partition_by = ["snapshot_date"] if "snapshot_date" in df.columns else []
+        self._drafts[table] = self.catalog.draft(table, df.schema, self.run_id, partition_by)
+        return self._drafts[table]
+
     def _log(self, **entry: str | int | None) -> None:
-        entry |= {"run_id": self.run_id, "attempt": self.attempt, "ended_at": _now()}
+        entry |= {"run_id": self.run_id, "attempt": self.attempt}
         _log_folder(self.catalog).create_text(f"{uuid.uuid4().hex}.json", json.dumps(entry))

@@ -1,4 +1,7 @@
-"""Upserts into published dimensions. Readers see the earlier table until a merge is complete."""
+"""Upserts into published dimensions. Readers see the earlier table until a merge is complete.
+
+A merge stores what it did to each row beside the row, but the dimension does not show that.
+"""
 
 from pyspark.sql import DataFrame
 
@@ -14,16 +17,16 @@ from lodgewind.warehouse.staging import WEATHER_DAY_KEY, dated_weather
 
 
 def merge_hosts(catalog: Catalog, staged: DataFrame) -> DataFrame:
-    """Merge the latest scraped details of each host into `dim_host`, and return that table."""
+    """Merge each host's latest scraped details into `dim_host`; returns it with `action`."""
     incoming = dimensions.dim_host(staged)
-    catalog.replace(
-        dim_host=upsert(catalog.read("dim_host"), incoming, ["host_id"], HOST_ATTRIBUTES)
-    )
-    return catalog.read("dim_host")
+    merged = upsert(catalog.read("dim_host"), incoming, ["host_id"], HOST_ATTRIBUTES)
+    (draft,) = catalog.write_drafts(dim_host=merged).values()
+    catalog.publish({"dim_host": draft.without("action")})
+    return draft.read()
 
 
 def merge_weather(catalog: Catalog, responses: DataFrame) -> DataFrame:
-    """Merge newly downloaded days into `dim_weather`, and return that table.
+    """Merge newly downloaded days into `dim_weather`; returns it with `response_id` and `action`.
 
     Where several responses cover a day, the one fetched last counts. Responses that do not load
     change nothing and are listed in the table `rejected_responses`.
@@ -36,8 +39,10 @@ def merge_weather(catalog: Catalog, responses: DataFrame) -> DataFrame:
     ).select(*WEATHER_DAY_KEY, *WEATHER_MEASURES, "response_id")
     merged = upsert(catalog.read("dim_weather"), incoming, WEATHER_DAY_KEY, WEATHER_MEASURES)
     rejected = decoded.where("status != 'ok'")
-    catalog.replace(
+    drafts = catalog.write_drafts(
         dim_weather=merged.select(dimensions.weather_key().alias("weather_id"), "*"),
         rejected_responses=rejected.select("response_id", "market_id", "status", "message"),
     )
-    return catalog.read("dim_weather")
+    stored = drafts["dim_weather"]
+    catalog.publish(drafts | {"dim_weather": stored.without("response_id", "action")})
+    return stored.read()

@@ -44,6 +44,7 @@ def run_study(
     `download_outcomes` tells which and why.
     """
     raw = load.write_together(
+        "decode_downloads",
         {
             "decoded_listings": decode_listing_files(listing_files),
             "decoded_weather": decode_weather_responses(weather_responses),
@@ -55,6 +56,6 @@ def run_study(
     outcomes = source_outcomes(listings, "listings", "file_id").unionByName(
         source_outcomes(weather, "weather", "response_id")
     )
-    results = load.write_together({REPORT: _report(warehouse), OUTCOMES: outcomes})
+    results = load.write_together("report", {REPORT: _report(warehouse), OUTCOMES: outcomes})
     load.step("publish_report", load.publish)
     return results[REPORT]

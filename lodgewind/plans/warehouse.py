@@ -10,8 +10,9 @@ from pyspark.sql.types import StructType
 
 from lodgewind.plans.load import Load
 from lodgewind.quality.keys import audit_star, require_sound_keys
+from lodgewind.runtime import run_together
 from lodgewind.schemas import RATING, STAGED_LISTING_TYPES, ddl
-from lodgewind.sources.catalog import Catalog
+from lodgewind.sources.catalog import Catalog, StoredTable
 from lodgewind.sources.csv_files import read_csv, write_if_nonempty
 from lodgewind.warehouse import dimensions, staging, star
 from lodgewind.warehouse.star import FACT_TABLE
@@ -51,8 +52,11 @@ def create_views(catalog: Catalog) -> dict[str, DataFrame]:
     return tables
 
 
-def _check_keys(load: Load, tables: Mapping[str, DataFrame]) -> None:
-    load.write(KEY_AUDIT, audit_star(tables), step="check_keys", check=require_sound_keys)
+def check_and_publish(load: Load, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Publish a load's drafts unless the star of `tables` has a broken key; see `create_views`."""
+    load.write(KEY_AUDIT, audit_star(tables), "check_keys", then=require_sound_keys)
+    load.step("publish", load.publish)
+    return create_views(load.catalog)
 
 
 def build_warehouse(
@@ -62,19 +66,26 @@ def build_warehouse(
 
     Returns the published tables and the star view by name; SQL sees them under the same names.
     Among them is `key_audit`, with the size of each stored table and how facts use it.
+    The steps are those that the log reports expect, and are logged per market and snapshot.
     """
-    staged = load.write_together(
-        {
-            STAGED_LISTINGS: staging.stage_listings(listings_raw),
-            STAGED_WEATHER: staging.stage_weather(weather_raw),
-        }
-    )
-    tables = load.write_together(
-        star.star_tables(staged[STAGED_LISTINGS], staged[STAGED_WEATHER], hemisphere)
-    )
-    _check_keys(load, tables)
-    load.step("publish", load.publish)
-    return create_views(load.catalog)
+
+    def write_counted(table: str, df: DataFrame, step: str) -> DataFrame:
+        return load.write(table, df, step, then=partial(load.tally, step))
+
+    load.cover(listings_raw)
+    count_listings = partial(load.tally, "ingest_listings", listings_raw)
+    weather, listings = staging.stage_weather(weather_raw), staging.stage_listings(listings_raw)
+    first_steps = {
+        "weather": partial(load.write, STAGED_WEATHER, weather, "ingest_weather"),
+        "count": partial(load.step, "ingest_listings", count_listings),
+        "listings": partial(write_counted, STAGED_LISTINGS, listings, "stage_listings"),
+    }
+    weather, _, listings = run_together(load.catalog.spark, first_steps).values()
+    derived = star.all_dimensions(listings, weather, hemisphere)
+    tables = load.write_together("load_dimensions", derived)
+    facts = star.fact_listings(staging.wide_facts(listings), tables["dim_weather"])
+    tables[FACT_TABLE] = write_counted(FACT_TABLE, facts, "load_fact")
+    return check_and_publish(load, tables)
 
 
 def load_facts(load: Load, listings_raw: DataFrame, weather_raw: DataFrame) -> None:
@@ -86,17 +97,13 @@ def load_facts(load: Load, listings_raw: DataFrame, weather_raw: DataFrame) -> N
     load.publish()
 
 
-def replace_snapshot(load: Load, name: str, rows: DataFrame, snapshot_date: date) -> DataFrame:
-    """Replace one snapshot of a published table by that snapshot's `rows`, if there are any.
+def replace_snapshots(load: Load, name: str, rows: DataFrame) -> DataFrame:
+    """Draft a published table with `rows` in place of their snapshots, and return it.
 
-    The files of other snapshots are not touched. Renews the table's view and returns the table.
+    No published file is touched, so readers see the change only once the load is published.
     """
-    table = load.catalog.table(name)
-    snapshot = rows.where(F.col("snapshot_date") == snapshot_date)
-    load.step(f"reload_{name}", partial(table.replace_partitions, snapshot))
-    stored = table.read()
-    stored.createOrReplaceTempView(name)
-    return stored
+    load.write(name, rows, f"reload_{name}")
+    return load.revise(name, StoredTable.laid_over)
 
 
 def _plain_facts(listings_raw: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -117,7 +124,10 @@ def reload_facts(load: Load, listings_raw: DataFrame, snapshot: date | None = No
     """Load one snapshot of `publish_facts` again, by default the latest, and return the table."""
     snapshot = snapshot or listings_raw.agg(F.max("snapshot_date")).first()[0]
     facts = _plain_facts(listings_raw, load.catalog.table(FACT_TABLE).schema.names)
-    return replace_snapshot(load, FACT_TABLE, facts, snapshot)
+    stored = replace_snapshots(load, FACT_TABLE, facts.where(F.col("snapshot_date") == snapshot))
+    load.publish()
+    stored.createOrReplaceTempView(FACT_TABLE)
+    return stored
 
 
 def reload_snapshot(
@@ -126,26 +136,16 @@ def reload_snapshot(
     """Load one snapshot of a built warehouse again, for example after its late rows have landed.
 
     The dimensions draw on all snapshots and are rebuilt; of the staging and fact tables only this
-    snapshot is rewritten. Keys are checked before anything changes. If the reload stops after that,
-    run it again to bring the tables back into step.
+    snapshot is written anew. All of them change in one step, and only if their keys are sound.
     """
-    in_snapshot = F.col("snapshot_date") == snapshot_date
-    fresh = staging.stage_listings(listings_raw.where(in_snapshot))
+    fresh = staging.stage_listings(listings_raw.where(F.col("snapshot_date") == snapshot_date))
     if fresh.isEmpty():
         raise ValueError(f"there are no raw rows for the snapshot of {snapshot_date}")
 
-    def with_others(name: str, snapshot: DataFrame) -> DataFrame:
-        return load.catalog.read(name).where(~in_snapshot).unionByName(snapshot)
-
+    staged = replace_snapshots(load, STAGED_LISTINGS, fresh)
     weather = load.catalog.read("dim_weather")
-    rebuilt = load.write_together(
-        star.listing_dimensions(with_others(STAGED_LISTINGS, fresh), weather, hemisphere)
-    )
-    facts = star.fact_listings(staging.wide_facts(fresh), weather)
-    all_facts = with_others(FACT_TABLE, facts)
-    _check_keys(load, {**rebuilt, "dim_weather": weather, FACT_TABLE: all_facts})
-
-    replace_snapshot(load, STAGED_LISTINGS, fresh, snapshot_date)
-    replace_snapshot(load, FACT_TABLE, facts, snapshot_date)
-    load.step("publish", load.publish)
-    return create_views(load.catalog)
+    derived = star.listing_dimensions(staged, weather, hemisphere)
+    tables = load.write_together("load_dimensions", derived)
+    snapshot = staging.wide_facts(staged.where(F.col("snapshot_date") == snapshot_date))
+    facts = replace_snapshots(load, FACT_TABLE, star.fact_listings(snapshot, weather))
+    return check_and_publish(load, {**tables, "dim_weather": weather, FACT_TABLE: facts})

@@ -2,44 +2,74 @@
 
 Each run writes its tables to folders of its own, `<root>/<table>/<run>`. Publishing then adds one
 small numbered file under `<root>/_published` that says where every table lies. Readers follow the
-newest such file, so a run that stops half way leaves them with the earlier tables.
+newest such file, so a run that stops half way leaves them with the earlier tables. Published files
+are never changed: a run that changes part of a table keeps the rest by naming its earlier folders.
 """
 
 import json
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lodgewind.operators.columns import stack
 from lodgewind.runtime import run_together
 from lodgewind.sources.folders import Folder
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A Parquet folder with a declared schema."""
+    """A Parquet folder with a declared schema and at most one partition column.
+
+    `earlier` names other folders whose rows also belong to the table, each with those of its
+    partitions that still count.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: Sequence[str] = ()
+    earlier: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
     def read(self) -> DataFrame:
         """The stored rows, with the columns in their declared order."""
-        rows = self.spark.read.schema(self.schema).parquet(self.path)
-        return rows.select(*self.schema.names) if self.partition_by else rows
+        reader = self.spark.read.schema(self.schema)
+        if not self.partition_by:
+            return reader.parquet(self.path, *self.earlier)
+        kept = [
+            reader.parquet(path).where(F.col(*self.partition_by).isin(*values))
+            for path, values in self.earlier.items()
+        ]
+        return stack([reader.parquet(self.path), *kept]).select(*self.schema.names)
 
     def write(self, df: DataFrame) -> int:
-        """Make `df` the table's whole content and return its row count."""
-        return self._overwrite(df, "static")
+        """Make `df` the whole content of the table's own folder and return its row count."""
+        written = Observation()
+        writer = df.observe(written, F.count("*").alias("rows")).write.mode("overwrite")
+        writer.option("partitionOverwriteMode", "static")
+        writer.partitionBy(*self.partition_by).parquet(self.path)
+        return written.get["rows"]
 
-    def replace_partitions(self, df: DataFrame) -> int:
-        """Replace only the partitions that `df` has rows for, and return its row count."""
-        return self._overwrite(df, "dynamic")
+    def added_to(self, table: "StoredTable", hidden: Sequence[str] = ()) -> "StoredTable":
+        """This folder's rows together with those of `table`, apart from its `hidden` partitions."""
+        folders = {**table.earlier, table.path: table._partitions()}
+        kept = {path: [v for v in values if v not in hidden] for path, values in folders.items()}
+        kept = {path: values for path, values in kept.items() if values or not self.partition_by}
+        # A run that is taken up again may find its own folder published already.
+        kept.pop(self.path, None)
+        return replace(self, earlier=kept)
+
+    def laid_over(self, table: "StoredTable") -> "StoredTable":
+        """`table` with this folder in place of the partitions, or the whole, that it holds."""
+        return self.added_to(table, self._partitions()) if self.partition_by else self
+
+    def without(self, *columns: str) -> "StoredTable":
+        """The same files as a table that does not show these columns."""
+        return replace(self, schema=StructType([f for f in self.schema if f.name not in columns]))
 
     def partition(self, value: str, schema: StructType) -> "StoredTable":
         """The rows with this value in the only partition column, as a table of their own."""
@@ -48,12 +78,8 @@ class StoredTable:
         folder.create()
         return StoredTable(self.spark, folder.path, schema)
 
-    def _overwrite(self, df: DataFrame, scope: str) -> int:
-        written = Observation()
-        writer = df.observe(written, F.count("*").alias("rows")).write.mode("overwrite")
-        writer.option("partitionOverwriteMode", scope)
-        writer.partitionBy(*self.partition_by).parquet(self.path)
-        return written.get["rows"]
+    def _partitions(self) -> list[str]:
+        return [name.split("=")[1] for name in Folder(self.spark, self.path).names() if "=" in name]
 
 
 def store(df: DataFrame, path: str, **options: str) -> DataFrame:
@@ -86,20 +112,25 @@ class Catalog:
         release, entries = self._current()
         for name, table in tables.items():
             entries[name] = {
-                "folder": table.path.removeprefix(f"{self.root}/"),
+                "folder": self._relative(table.path),
                 "schema": table.schema.jsonValue(),
                 "partition_by": list(table.partition_by),
+                "earlier": {self._relative(path): kept for path, kept in table.earlier.items()},
             }
         self._published.create_text(f"{release + 1:010d}.json", json.dumps(entries))
 
-    def replace(self, **frames: DataFrame) -> None:
-        """Write the named tables side by side and publish them together."""
+    def write_drafts(self, **frames: DataFrame) -> dict[str, StoredTable]:
+        """Write the named tables side by side, without publishing them."""
         run_id = new_run_id()
         drafts = {name: self.draft(name, df.schema, run_id) for name, df in frames.items()}
         run_together(
             self.spark, {name: partial(drafts[name].write, df) for name, df in frames.items()}
         )
-        self.publish(drafts)
+        return drafts
+
+    def replace(self, **frames: DataFrame) -> None:
+        """Write the named tables side by side and publish them together."""
+        self.publish(self.write_drafts(**frames))
 
     def tables(self) -> dict[str, StoredTable]:
         """Every published table, by name."""
@@ -109,6 +140,7 @@ class Catalog:
                 f"{self.root}/{entry['folder']}",
                 StructType.fromJson(entry["schema"]),
                 entry["partition_by"],
+                {f"{self.root}/{path}": kept for path, kept in entry.get("earlier", {}).items()},
             )
             for name, entry in self._current()[1].items()
         }
@@ -131,6 +163,9 @@ class Catalog:
             df.createOrReplaceTempView(name)
         return frames
 
+    def _relative(self, path: str) -> str:
+        return path.removeprefix(f"{self.root}/")
+
     def _current(self) -> tuple[int, dict]:
         releases = [name for name in self._published.names() if name.endswith(".json")]
         if not releases:

@@ -35,9 +35,14 @@ LANDING_OPTIONS = {
 # Answers one manifest row with an HTTP status and a body, or raises if no answer comes.
 Transport = Callable[[Mapping[str, Any]], tuple[int | None, bytes | None]]
 
+UNANSWERED = "unanswered"
 _ANSWER_SCHEMA = "fetched_at timestamp_ntz, failure string, http_status int, body binary"
 
 
+class NoRecordingError(LookupError):
+    """A replay has nothing with which to answer a request."""
+
+
 def http_transport(request: Mapping[str, Any]) -> tuple[int | None, bytes | None]:
     """Send one GET to the request's `url`."""
     if not request["url"].startswith(("http://", "https://")):
@@ -53,8 +58,10 @@ def http_transport(request: Mapping[str, Any]) -> tuple[int | None, bytes | None
 
 
 def replay_transport(request: Mapping[str, Any]) -> tuple[int | None, bytes | None]:
-    """Answer without a network from the recording that `replay_manifest` puts on the request."""
+    """Answer without a network from the answer that is `recorded` on the request."""
     recorded = request["recorded"]
+    if recorded is None:
+        raise NoRecordingError
     if recorded["failure"] is not None:
         kinds = {"timeout": TimeoutError, "connection": ConnectionError}
         raise kinds.get(recorded["failure"], RuntimeError)(recorded["failure"])
@@ -78,6 +85,26 @@ def replay_manifest(listing_files: DataFrame, weather_responses: DataFrame) -> D
     return listings.unionByName(weather)
 
 
+def with_weather_recordings(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """Prepare requests for `replay_transport` with the latest response that shares a day with each.
+
+    Adds `recorded` and its `response_id`, both null if the market has no such response.
+    """
+    period = ["market_id", "start_date", "end_date"]
+    recordings = responses.selectExpr(
+        "market_id", "start_date AS since", "end_date AS until", "fetched_at", "response_id"
+    )
+    chosen = (
+        requests.join(recordings, "market_id")
+        .where("greatest(start_date, since) <= least(end_date, until)")
+        .groupBy(period)
+        .agg(F.max(F.struct("fetched_at", "response_id")).response_id.alias("response_id"))
+    )
+    recorded = F.struct("failure", "http_status", F.col("body").cast("binary").alias("body"))
+    answers = responses.select("response_id", recorded.alias("recorded"))
+    return requests.join(chosen.join(answers, "response_id"), period, "left")
+
+
 def _ask(transport: Transport, request: Mapping[str, Any]) -> dict[str, Any]:
     answer = {"failure": None, "http_status": None, "body": None}
     try:
@@ -86,6 +113,8 @@ def _ask(transport: Transport, request: Mapping[str, Any]) -> dict[str, Any]:
         answer["failure"] = "timeout"
     except ConnectionError:
         answer["failure"] = "connection"
+    except NoRecordingError:
+        answer["failure"] = UNANSWERED
     except Exception as error:
         answer["failure"] = repr(error)
     return {"fetched_at": datetime.now(UTC).replace(tzinfo=None), **answer}

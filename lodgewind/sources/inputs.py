@@ -1,9 +1,9 @@
 """The input tables, each a Parquet file or folder called `<name>.parquet`."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgewind.operators.columns import require_columns
+from lodgewind.operators.columns import literal_table, require_columns
 from lodgewind.schemas import INPUT_TABLES, ddl
 from lodgewind.sources.folders import Folder
 
@@ -29,27 +29,37 @@ def stream_input(
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 
-def greatest_id(spark: SparkSession, data_dir: str, name: str, column: str) -> int | None:
-    """The greatest value of an id column; None if the table, or the column, has none yet."""
+def read_if_present(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
+    """Some columns of an input table, without rows if the table does not exist yet."""
     if not Folder(spark, data_dir).holds(f"{name}.parquet"):
-        return None
-    ids = spark.read.schema(f"{column} bigint").parquet(f"{data_dir}/{name}.parquet")
-    return ids.agg(F.max(column)).first()[0]
+        return literal_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
 
 
 def append_input(
-    rows: DataFrame, data_dir: str, name: str, *extras: str, **writer_options: str
+    rows: DataFrame,
+    data_dir: str,
+    name: str,
+    *extras: str,
+    outdated: Column | None = None,
+    **writer_options: str,
 ) -> DataFrame:
     """Add rows to an input table, with any `extras` as further columns, and return them as stored.
 
     The table's first column, its id, is filled in here. The new ids lie above all earlier ones and
-    rise in the order of `rows`, with gaps.
+    rise in the order of `rows`, with gaps. Rows that are `outdated` get ids below all earlier ones.
     """
     spark, (id_column, *_) = rows.sparkSession, INPUT_TABLES[name]
-    first_id = (greatest_id(spark, data_dir, name, id_column) or 0) + 1
-    numbered = rows.withColumn(id_column, F.monotonically_increasing_id() + first_id).select(
+    ids = read_if_present(spark, data_dir, name, f"{id_column} bigint")
+    least, greatest = (end or 0 for end in ids.agg(F.min(id_column), F.max(id_column)).first())
+    count = F.monotonically_increasing_id() + 1
+    new_id = greatest + count
+    if outdated is not None:
+        new_id = F.when(outdated, least - count).otherwise(new_id)
+    numbered = rows.withColumn(id_column, new_id).select(
         *[F.col(column).cast(sql_type) for column, sql_type in INPUT_TABLES[name].items()], *extras
     )
     path = f"{data_dir}/{name}.parquet"
     numbered.write.options(**writer_options).mode("append").parquet(path)
-    return spark.read.schema(numbered.schema).parquet(path).where(F.col(id_column) >= first_id)
+    stored = spark.read.schema(numbered.schema).parquet(path)
+    return stored.where(~F.col(id_column).between(least, greatest))

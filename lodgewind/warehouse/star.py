@@ -96,18 +96,24 @@ def listing_dimensions(
     }
 
 
-def star_tables(
+def all_dimensions(
     staged: DataFrame, weather: DataFrame, hemisphere: str = "south"
 ) -> dict[str, DataFrame]:
-    """The five dimensions and the fact table, by name, from staged listings and weather."""
-    dim_weather = dimensions.dim_weather(staging.weather_days(weather))
+    """The five dimensions, by name, from staged listings and weather."""
     return {
         **listing_dimensions(staged, staging.dated_weather(weather), hemisphere),
-        "dim_weather": dim_weather,
-        FACT_TABLE: fact_listings(staging.wide_facts(staged), dim_weather),
+        "dim_weather": dimensions.dim_weather(staging.weather_days(weather)),
     }
 
 
+def star_tables(
+    staged: DataFrame, weather: DataFrame, hemisphere: str = "south"
+) -> dict[str, DataFrame]:
+    """The five dimensions and the fact table, by name, from staged listings and weather."""
+    tables = all_dimensions(staged, weather, hemisphere)
+    return {**tables, FACT_TABLE: fact_listings(staging.wide_facts(staged), tables["dim_weather"])}
+
+
 def star_view(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each fact with the attributes of all five dimensions; a missing reference gives nulls."""
     wide = tables[FACT_TABLE].drop("room_type")

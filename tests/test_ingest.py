@@ -2,15 +2,16 @@
 
 from datetime import date
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
 from py4j.protocol import Py4JJavaError
 
 from lodgewind.plans import deliver, ingest, queries
-from lodgewind.schemas import FEED
+from lodgewind.plans.stored_files import ingest_stored_files
+from lodgewind.schemas import FEED, RATING
+from lodgewind.sources.batches import BatchTable
 from lodgewind.sources.inputs import read_input
-from lodgewind.sources.listing_files import decode_listing_files, read_listing_files
-from lodgewind.sources.weather_responses import decode_weather_responses, read_weather_responses
 from lodgewind.statements import statement, with_definitions
 from lodgewind.warehouse.queries import star_view
 from tests import plain_csv
@@ -28,14 +29,37 @@ from tests.compare import assert_matches_sql, assert_rows, run_sql
 from tests.plain_csv import exported
 
 
-def test_stored_files_can_be_read_as_downloads(spark, tmp_path):
-    (tmp_path / "a.csv.gz").write_bytes(listing_file(1, csv_text([{"id": "5"}]))["body"])
-    (tmp_path / "a.json").write_text(weather_response(1, {"time": ["2025-06-01"]})["body"])
-    listings = decode_listing_files(read_listing_files(spark, f"{tmp_path}/*.gz", 3, JUNE))
-    responses = read_weather_responses(spark, f"{tmp_path}/*.json", 3, -1.5, 2)
-    weather = decode_weather_responses(responses)
-    assert_rows(listings.select("market_id", "snapshot_date", "id"), [(3, JUNE, 5)])
-    assert_rows(weather.select("date", "latitude"), [(date(2025, 6, 1), Decimal("-1.5"))])
+def test_a_folder_of_stored_files_is_ingested_file_by_file(catalog, tmp_path):
+    records = [{"id": "5", RATING: "4"}, {"id": "5", RATING: "5"}]
+    files = {
+        f"listings/{JUNE}/3_1.csv.gz": listing_file(1, csv_text(records))["body"],
+        f"listings/{JUNE}/-4_2.csv.gz": listing_file(2, csv_text(records[:1], [*FEED][::-1]))["body"],
+        f"listings/{JUNE}/3_3.csv.gz": b"",
+        f"listings/{JUNE}/3_4.csv.gz": b"<html>",
+        "weather/3_-1.5_2_1.json": weather_response(1, {"time": ["2025-06-01"]})["body"].encode(),
+        "notes.txt": b"no data",
+    }
+    for name, body in files.items():
+        (tmp_path / "in box" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in box" / name).write_bytes(body)
+    for _ in range(2):
+        outcomes = ingest_stored_files(catalog, str(tmp_path / "in box"))
+
+    shown = ["kind", "source_id", "market_id", "status", "rows_loaded", "distinct_keys", "mean_value"]
+    assert_rows(
+        outcomes.selectExpr(*shown, "byte_count > 0", "message IS NULL"),
+        [
+            ("listings", 1, 3, "ok", 2, 1, 4.5, True, True),
+            ("listings", 2, -4, "ok", 1, 1, 4.0, True, True),
+            ("listings", 3, 3, "error", 0, 0, None, False, False),
+            ("listings", 4, 3, "error", 0, 0, None, True, False),
+            ("weather", 1, 3, "ok", 1, 1, None, True, True),
+            (None, None, None, "error", 0, 0, None, None, False),
+        ],
+    )
+    assert_rows(catalog.read("listings").select("snapshot_date", "id"), [(JUNE, 5)] * 3)
+    days = catalog.read("weather").select("date", "latitude")
+    assert_rows(days, [(date(2025, 6, 1), Decimal("-1.5"))])
 
 
 def test_outcomes_account_for_every_download_and_exported_row(spark, data_dir, tmp_path):
@@ -100,14 +124,21 @@ def raw_dir(data_dir, tmp_path):
     return write_inputs(tmp_path, listings_raw=delivered(listings), weather_raw=delivered(weather))
 
 
-def test_downloads_delivered_in_several_runs_give_the_same_star(spark, data_dir, raw_dir, tmp_path):
+def test_downloads_delivered_in_any_order_give_the_same_star(spark, data_dir, raw_dir, tmp_path):
     responses = read_input(spark, data_dir, "weather_responses")
     files, folder = read_input(spark, data_dir, "listing_files"), str(tmp_path / "delivered")
-    earlier_files = files.orderBy("file_id").limit(files.count() // 2)
-    runs = [
-        deliver.deliver(responses.limit(0), earlier_files, folder).collect(),
-        deliver.deliver(responses, files, folder).collect(),
-    ]
+
+    def deliver_thirds(count):
+        shuffled = (rows.where(f"pmod(hash({rows.columns[0]}), 3) < {count}") for rows in downloads)
+        return deliver.deliver(*shuffled, folder).collect()
+
+    downloads = responses, files
+    runs = [deliver_thirds(1)]
+    with patch.object(BatchTable, "append", side_effect=OSError), pytest.raises(OSError):
+        deliver_thirds(2)
+    runs.append(deliver_thirds(3))
+    stored = spark.read.parquet(f"{folder}/listings_raw.parquet")
+    assert_rows(stored.select(*FEED), read_input(spark, raw_dir, "listings_raw").select(*FEED))
     assert deliver.deliver(responses, files, folder).isEmpty()
     assert_rows(runs[0] + runs[1], queries.deliver_downloads(spark, data_dir))
     assert_matches_sql(star_view(spark, folder), statement("warehouse", "star_view"), raw_dir)

@@ -1,23 +1,41 @@
 """Loads that stop, repeat or meet broken data must leave the published tables right."""
 
+from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lodgewind.plans import merges, queries, warehouse
+from lodgewind.plans.advance import advance_warehouse
 from lodgewind.plans.archive import ListingArchive
+from lodgewind.plans.gaps import close_weather_gaps
 from lodgewind.plans.load import Load, read_log
 from lodgewind.quality import rules
 from lodgewind.quality.keys import BrokenKeysError, audit_star
+from lodgewind.quality.loads import LOAD_STEPS
 from lodgewind.reports import correlation, neighbourhoods, supply
 from lodgewind.sources.batches import BatchTable
+from lodgewind.sources.fetch import replay_transport
 from lodgewind.sources.inputs import read_input
 from lodgewind.statements import statement
 from lodgewind.warehouse import dimensions, staging, star
 from lodgewind.warehouse.layers import Layers
-from tests.builders import JULY, JUNE, NOON, SEPTEMBER, csv_text, frame, listing, listing_file
+from tests.builders import (
+    JULY,
+    JUNE,
+    NOON,
+    POINT,
+    SEPTEMBER,
+    csv_text,
+    frame,
+    listing,
+    listing_file,
+    weather_response,
+)
+from tests.builders import weather as weather_row
 from tests.compare import assert_matches_sql, assert_rows
 
 
@@ -46,11 +64,12 @@ def test_a_restarted_build_skips_what_is_done_and_publishes_the_same(catalog, ra
     warehouse.build_warehouse(Load(catalog, "nightly"), failing(listings, "name"), weather)
     assert_star_is_right(catalog.spark, small_dir)
     log = {(row.attempt, row.step): row for row in read_log(catalog).collect()}
-    assert log[1, "staged_listings"].rows_written == listings.count()
-    assert "made-up failure" in log.pop((1, "staged_weather")).message
-    assert log.pop((2, "staged_listings")).status == "skipped"
+    assert log[1, "stage_listings"].rows_written == listings.count()
+    assert "made-up failure" in log.pop((1, "ingest_weather")).message
+    assert log.pop((2, "stage_listings")).status == "skipped"
+    assert log.pop((2, "ingest_listings")).status == "skipped"
     assert all(row.status == "ok" and row.started_at <= row.ended_at for row in log.values())
-    assert len(log) == 10
+    assert sorted(step for _, step in log) == sorted(LOAD_STEPS)
 
 
 def test_nothing_is_published_when_a_key_is_broken(catalog, raw, monkeypatch):
@@ -75,21 +94,92 @@ def test_the_audit_counts_each_kind_of_broken_key(spark):
     )
 
 
-def test_a_reload_equals_a_full_build_and_leaves_other_snapshots_alone(catalog, raw, small_dir):
+def test_a_reload_is_atomic_and_equals_a_full_build(catalog, raw, small_dir, monkeypatch):
     listings, weather = raw
     is_late = (F.col("snapshot_date") == SEPTEMBER) & (F.month("landed_at") == 10)
     assert not listings.where(is_late).isEmpty()
-    warehouse.build_warehouse(Load(catalog), listings.where(~is_late), weather)
-
-    def june_files():
-        folder = Path(catalog.table(star.FACT_TABLE).path, f"snapshot_date={JUNE}")
-        return {path: path.stat().st_mtime_ns for path in folder.iterdir()}
-
-    before = june_files()
-    for _ in range(2):
-        warehouse.reload_snapshot(Load(catalog), listings, SEPTEMBER)
+    opened = warehouse.build_warehouse(Load(catalog), listings.where(~is_late), weather)
+    published, earlier_facts = catalog.tables(), opened[star.FACT_TABLE].collect()
+    files = {path: path.stat().st_mtime_ns for path in Path(catalog.root).rglob("*.parquet")}
+
+    step, failed = Load.step, []
+
+    def fail_each_step_once(load, name, work):
+        if name not in failed:
+            failed.append(name)
+            raise OSError("made-up failure")
+        step(load, name, work)
+
+    monkeypatch.setattr(Load, "step", fail_each_step_once)
+    while "publish" not in failed:
+        with pytest.raises(OSError):
+            warehouse.reload_snapshot(Load(catalog, "reload"), listings, SEPTEMBER)
+        assert catalog.tables() == published
+    for run_id in ("reload", "again"):
+        warehouse.reload_snapshot(Load(catalog, run_id), listings, SEPTEMBER)
+
+    assert len(failed) == 5
     assert_star_is_right(catalog.spark, small_dir)
-    assert june_files() == before
+    assert {path: path.stat().st_mtime_ns for path in files} == files
+    assert_rows(opened[star.FACT_TABLE].select("*"), earlier_facts)
+    rewritten = Path(catalog.table(star.FACT_TABLE).path).glob("snapshot_date=*")
+    assert [folder.name for folder in rewritten] == [f"snapshot_date={SEPTEMBER}"]
+
+
+def test_advancing_in_any_order_equals_a_full_build(spark, catalog, awkward_dir):
+    raw = [read_input(spark, awkward_dir, name) for name in ("listings_raw", "weather_raw")]
+    keys = {name: [link.primary_key] for name, link in star.LINKS.items()}
+    keys[star.FACT_TABLE] = staging.FACT_KEY
+
+    def contents(name):
+        return {tuple(row[key] for key in keys[name]): row for row in catalog.read(name).collect()}
+
+    advance_warehouse(Load(catalog), *[rows.where("hash(record_id) % 2 = 0") for rows in raw])
+    published, before = catalog.tables(), {name: contents(name) for name in keys}
+    with patch.object(Load, "publish", side_effect=OSError), pytest.raises(OSError):
+        advance_warehouse(Load(catalog, "second"), *raw)
+    assert catalog.tables() == published
+
+    changes = advance_warehouse(Load(catalog, "second"), *raw).collect()
+    assert_star_is_right(spark, awkward_dir)
+    for name, size, inserted, updated in changes:
+        old, new = before[name], contents(name)
+        assert (size, inserted) == (len(new), len(new) - len(old))
+        assert updated == sum(new[key] != row for key, row in old.items())
+    assert_rows(advance_warehouse(Load(catalog), *raw), [(*row[:2], 0, 0) for row in changes])
+
+
+def test_closing_gaps_links_waiting_facts_and_changes_no_stored_day(spark, catalog):
+    days = [date(2025, 6, n) for n in range(1, 7)]
+    period = {"start_date": days[0], "end_date": days[5]}
+    markets = frame(spark, "markets", [{"market_id": n, **POINT, **period} for n in (1, 2)])
+    scrapes = [
+        listing(n, n, [JUNE, JULY][n % 2], last_scraped=str(day)) for n, day in enumerate(days)
+    ]
+    stored_day = frame(spark, "weather_raw", [weather_row(1, days[3], temp_mean_c=9.0)])
+    warehouse.build_warehouse(Load(catalog), frame(spark, "listings_raw", scrapes), stored_day)
+
+    answered = {"time": [str(days[n]) for n in (0, 1, 1, 3)], "temperature_2m_mean": [1, 7, 2, 0]}
+    responses = [
+        weather_response(1, answered, start_date=days[0], end_date=days[3]),
+        weather_response(2, answered, market_id=2, **period),
+        weather_response(3, market_id=2, failure="timeout", **period),
+    ]
+    recordings = frame(spark, "weather_responses", responses)
+    replay = {"transport": replay_transport, "recordings": recordings}
+    assert_rows(
+        close_weather_gaps(Load(catalog), markets, **replay),
+        [
+            (1, days[0], days[2], 1, "ok", 2, 1, 2, 1, 1.5),
+            (1, days[4], days[5], None, "unanswered", 0, 2, 0, 2, None),
+            (2, days[0], days[5], 3, "timeout", 0, 6, 0, 0, None),
+        ],
+    )
+    once = {name: catalog.read(name) for name in (star.FACT_TABLE, "dim_weather", "dim_date")}
+    assert_rows(once["dim_weather"].select("temp_mean_c"), [(1.0,), (2.0,), (9.0,)])
+    close_weather_gaps(Load(catalog), markets, **replay)
+    for name, rows in once.items():
+        assert_rows(catalog.read(name), rows)
 
 
 def test_reloading_facts_takes_late_rows_of_one_snapshot_only(spark, catalog):
@@ -130,6 +220,7 @@ def test_a_host_merge_can_stop_and_be_repeated(spark, catalog, small_dir):
     once, twice = (merges.merge_hosts(catalog, layers.staged) for _ in range(2))
     assert_rows(twice.drop("action"), once.drop("action"))
     assert_rows(twice.select("action").distinct(), [("kept",), ("unchanged",)])
+    assert catalog.read("dim_host").columns == layers.table("stored_hosts").columns
 
 
 def test_a_weather_merge_keeps_keys_and_reports_rejections(spark, catalog, awkward_dir):
@@ -141,6 +232,7 @@ def test_a_weather_merge_keeps_keys_and_reports_rejections(spark, catalog, awkwa
     keys = ["weather_id", *staging.WEATHER_DAY_KEY]
     assert stored.select(keys).subtract(once.select(keys)).isEmpty()
     assert_rows(twice.drop("action"), once.drop("action"))
+    assert catalog.read("dim_weather").columns == stored.columns
     rejected = catalog.read("rejected_responses")
     assert_rows(rejected.select("response_id"), [(n,) for n in range(1, 6)])
 
@@ -196,8 +288,8 @@ def test_the_archive_resumes_and_prefers_the_newest_good_download(spark, tmp_pat
         stops = "rows_loaded" in rows.columns
         return append(table, failing(rows, "status") if stops else rows, number)
 
-    with monkeypatch.context() as patch, pytest.raises(PySparkException):
-        patch.setattr(BatchTable, "append", stop_before_the_ledger)
+    with monkeypatch.context() as stopping, pytest.raises(PySparkException):
+        stopping.setattr(BatchTable, "append", stop_before_the_ledger)
         archive.add_unseen(everything)
     assert_rows(archive.current_records().select("id"), [(1,), (2,), (3,)])
 
