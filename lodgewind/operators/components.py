@@ -72,7 +72,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         edges, size = checkpoint_counted(_draw_lots(edges, seed).distinct())
         tasks = max(math.ceil(size / edges_per_task), 1)
         # Ranges keep a node's edges together, yet split those of a node that has too many.
-        shares = edges.repartitionByRange(tasks, "a", "b")
+        shares = edges.repartitionByRange(tasks, "a", "b") if tasks > 1 else edges.coalesce(1)
         local = checkpoint(shares.mapInArrow(_contract, "node bigint, root bigint"))
         if tasks == 1:
             break
