@@ -38,6 +38,8 @@ MAX_ZEROS = 31
 BORROWED = 1 << 15
 # The top bits of a hash that a register can describe; its lowest ones pick the bucket.
 _VALUE_BITS = MAX_ZEROS + 1 + MANTISSA_BITS
+# Every bucket asks the others in an order of its own, which is the same for all sets.
+_LENDERS = mix(np.arange(BUCKETS**2, dtype="u8")).reshape(BUCKETS, -1).argsort().astype(np.uint8)
 
 
 def _shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -62,13 +64,11 @@ def registers_of(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     mantissa = np.ldexp(2 * fraction - 1, MANTISSA_BITS).astype(np.int32)
     registers = np.where(filled, (_VALUE_BITS - bit_length) << MANTISSA_BITS | mantissa, BORROWED)
 
-    # Every bucket tries the others in an order of its own, which is the same for all sets.
-    empty, attempt = np.flatnonzero(~filled & np.repeat(counts > 0, BUCKETS)), 0
-    while len(empty):
-        attempt += 1
-        draws = mix(np.arange(attempt * BUCKETS, (attempt + 1) * BUCKETS, dtype=np.uint64))
+    empty = np.flatnonzero(~filled & np.repeat(counts > 0, BUCKETS))
+    for next_few in np.hsplit(_LENDERS, BUCKETS // 4):
         bucket = empty % BUCKETS
-        lender = empty - bucket + (draws % BUCKETS).view(np.int64)[bucket]
+        asked = next_few[bucket] + (empty - bucket)[:, None]
+        lender = asked[np.arange(len(empty)), filled[asked].argmax(axis=1)]
         lends = filled[lender]
         registers[empty[lends]] |= registers[lender[lends]]
         empty = empty[~lends]

@@ -1,15 +1,15 @@
 """Groups of near-duplicate documents, found by banding HyperMinHash sketches.
 
 Documents whose sketches agree in a band share a bucket. A bucket may hold a large part of the
-corpus, so its pairs are never listed. Its members are compared with a few pivots, which then leave
-it. After each such pass, members go that cannot gain a link any more, and a bucket closes once all
-who remain are connected. Passes go on until no bucket is open, so no pair is skipped unless it is
-connected already or proven too different.
+corpus, so its pairs are never listed. Its members are compared with two pivots, which finds nearly
+all links, and it closes if all the others are then connected. The documents of buckets that stay
+open are settled exactly: they are dealt anew by their rarest shingles, and those buckets are worked
+off pivot by pivot. No pair is skipped unless it is connected already or proven too different.
 """
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgewind.llm.corpus import text_key, whole_text
@@ -23,9 +23,9 @@ from lodgewind.runtime import store, store_counted
 MAX_MISS_RATE = 2e-6
 # Pairs whose estimate falls short by more standard errors than this are not verified.
 ESTIMATE_MARGIN = 5.0
-# Pivots per bucket in the first pass, their growth from pass to pass, and the most that Spark
-# selects before the shuffle as well as after it.
-FIRST_PIVOTS, PIVOT_GROWTH, MAX_PIVOTS = 2, 8, 1000
+# Pivots per bucket in the first pass, which finds nearly all links, and in each later one. The
+# latter is the most that Spark selects before the shuffle as well as after it.
+FIRST_PIVOTS, LATER_PIVOTS = 2, 1000
 
 
 def band_registers(threshold: float) -> int:
@@ -89,36 +89,40 @@ def _links(members: DataFrame, pivots: DataFrame, sets: DataFrame, threshold: fl
 
 
 def _in_open_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets that span several components, with the `least_size` among them."""
+    """The members of buckets that span several components, with their `crowd` and `least_size`."""
     buckets = members.groupBy("bucket").agg(
-        (F.min("component") < F.max("component")).alias("open"), F.min("size").alias("least_size")
+        (F.min("component") < F.max("component")).alias("open"),
+        F.count("*").alias("crowd"),
+        F.min("size").alias("least_size"),
     )
     return lookup(members, buckets.where("open").drop("open"), ["bucket"], "inner")
 
 
-def _linkable(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The members that have enough in common with other components to gain a link.
+def _by_rare_shingles(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """New buckets for these documents, in which any two that can still be linked meet.
 
-    A document cannot have more in common with any one of them than `shared`, the number of its
-    shingles that occur outside its own component at all. This settles in linear time the crowds of
-    documents that share a long passage but are otherwise different.
+    This is prefix filtering (Xiao, Wang, Lin and Yu, 2008). With shingles ordered from rare to
+    common, two documents have at most the first shingle that they share and all later ones in
+    common; `shared` counts those. Only where that is enough does a shingle make a bucket. Documents
+    that share a long passage but are otherwise different therefore do not meet at all.
     """
-    shingles = sets.join(members.select("node", "component").distinct(), "node").select(
-        "node", "component", F.explode("shingles").alias("shingle")
+    described = ["node", "size", "component", "centrality"]
+    shingles = sets.join(members.select(described).distinct(), ["node", "size"]).select(
+        *described, F.explode("shingles").alias("bucket")
     )
     widespread = (
-        shingles.groupBy("shingle")
-        .agg((F.min("component") < F.max("component")).alias("widespread"))
-        .where("widespread")
+        shingles.groupBy("bucket")
+        .agg((F.min("component") < F.max("component")).alias("open"), F.count("*").alias("crowd"))
+        .where("open")
     )
-    bounds = lookup(shingles, widespread, ["shingle"], "semi").groupBy("node")
+    commonest_first = Window.partitionBy("node", "size").orderBy(F.desc("crowd"), "bucket")
     shared, size = F.col("shared"), F.col("size")
-    hopeful = (
-        members.drop("shared", "least_size")
-        .join(bounds.agg(F.count("*").alias("shared")), "node")
+    prefixes = (
+        lookup(shingles, widespread, ["bucket"], "inner")
+        .select(*described, "bucket", F.row_number().over(commonest_first).alias("shared"))
         .where(_similar(shared, size, shared, threshold))
     )
-    still_open = _in_open_buckets(store(hopeful, "hopeful-members"))
+    still_open = _in_open_buckets(store(prefixes, "prefixes"))
     return still_open.where(_similar(shared, size, F.col("least_size"), threshold))
 
 
@@ -138,25 +142,28 @@ def _connect(texts: DataFrame, sketches: DataFrame, threshold: float, words: int
     if not count:
         return connected_components(links)
     sets = store(_full_sets(texts, nodes, words), "shingle-sets")
-    members = members.join(nodes, "node").selectExpr(
-        "bucket", "node", "size", "centrality", "node AS component", "size AS shared"
-    )
+    members = members.join(nodes, "node").selectExpr("*", "node AS component", "size AS shared")
+    members = store(members, "members")
 
-    quota = FIRST_PIVOTS
+    order, quota, components = F.desc("centrality"), FIRST_PIVOTS, None
     while count:
-        pivots = store(top_k(members, ["bucket"], [F.desc("centrality"), "node"], quota), "pivots")
-        links = links.union(store(_links(members, pivots, sets, threshold), "links"))
-        components = store(connected_components(links), "components")
-        rest = (
-            members.join(pivots.select("bucket", "node"), ["bucket", "node"], "anti")
-            .drop("component", "least_size")
-            .join(components, "node", "left")
-            .withColumn("component", F.coalesce("component", "node"))
-        )
-        members, count = store_counted(_in_open_buckets(rest), "open-buckets")
-        if count:
-            members, count = store_counted(_linkable(members, sets, threshold), "linkable-members")
-        quota = min(quota * PIVOT_GROWTH, MAX_PIVOTS)
+        pivots = store(top_k(members, ["bucket"], [order, "node"], quota), "pivots")
+        new_links, found = store_counted(_links(members, pivots, sets, threshold), "links")
+        if regrouped := found or components is None:
+            links = links.union(new_links)
+            components = store(connected_components(links), "components")
+        crowded = members.where(F.col("crowd") > quota + 1).drop("crowd", "least_size")
+        if crowded.isEmpty():
+            break
+        rest = crowded.join(pivots, ["bucket", "node"], "anti")
+        if regrouped:
+            rest = rest.drop("component").join(components, "node", "left")
+            rest = rest.withColumn("component", F.coalesce("component", "node"))
+        members, count = store_counted(_in_open_buckets(store(rest, "members")), "open-buckets")
+        if count and quota == FIRST_PIVOTS:
+            members, count = store_counted(_by_rare_shingles(members, sets, threshold), "members")
+        # What keeps a bucket open by now is mostly a few outsiders beside one large family.
+        order, quota = F.asc("centrality"), LATER_PIVOTS
     return components
 
 
