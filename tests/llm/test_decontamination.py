@@ -23,7 +23,7 @@ def brute_force(text):
         size = min(len(item), 13)
         shifts = {at - item.index(word) for at, word in enumerate(words) if word in item}
         for shift in shifts if size >= 7 else []:
-            same = [n for n, word in enumerate(item, shift) if n >= 0 and words[n : n + 1] == [word]]
+            same = [n for n, w in enumerate(item, shift) if n >= 0 and words[n : n + 1] == [w]]
             starts = range(shift, shift + len(item) - size + 1)
             windows = [[n for n in same if start <= n < start + size] for start in starts]
             if agreeing := [n for w in windows if len(w) >= (size if size < 13 else 11) for n in w]:

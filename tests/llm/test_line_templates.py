@@ -44,12 +44,12 @@ def brute_force(rows, min_documents):
 @pytest.fixture(scope="module")
 def texts(spark):
     # Bylines and log lines made up for the test.
-    rows = [(n, f"Posted by {prose(-n, 1)} in the travel forum\n{prose(n, 9)}") for n in range(1, 5)]
+    rows = [(n, f"Posted by {prose(-n, 1)} in the ski forum\n{prose(n, 9)}") for n in range(1, 5)]
     rows += [(n, f"{prose(n, 9)}\n\n10.0.0.{n} GET /item/{n * 31} ok") for n in range(5, 8)]
     rows += [(n, f"{with_changes(PASSAGE, n * 3)}\n{prose(n, 9)}") for n in range(10, 15)]
     rows += [(n, f"Of the {prose(n, 1)}\nOf the {prose(n, 6)}\n{n} {n + 1}") for n in range(20, 26)]
     rows += [(n, "a copied page\na copied page") for n in range(30, 36)]
-    rows += [(None, "Posted by someone in the travel forum"), (40, None), (40, ""), rows[2]]
+    rows += [(None, "Posted by someone in the ski forum"), (40, None), (40, ""), rows[2]]
     rows += [(41, "\n".join(f"10.1.1.{n} GET /{n} ok" for n in range(30_000)) + "\nthe end")]
     result = drop_template_lines(documents(spark, rows, "line", "dropped_lines", "position"))
     assert not re.search("Python|Arrow", plan_of(result))

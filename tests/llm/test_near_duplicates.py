@@ -58,8 +58,8 @@ def test_accidental_collisions_are_as_frequent_as_the_correction_expects():
 
 def test_groups_are_those_of_all_pairs(spark):
     draw = random.Random(5)
-    family, passage, chain = prose("family", 120), prose("passage", 100), prose("chain", 400).split()
-    cousin = with_changes(family, 10, 40, 70, 100)
+    family, passage = prose("family", 120), prose("passage", 100)
+    cousin, chain = with_changes(family, 10, 40, 70, 100), prose("chain", 400).split()
     texts = [*ODD_TEXTS, *[prose("copy", 30)] * 40, prose("copy", 30).upper().replace(" ", "\n")]
     # Exactly at the threshold, and one shingle short of it.
     texts += [prose("at", 79), prose("at", 104), prose("below", 78), prose("below", 104)]

@@ -9,7 +9,8 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     # The benchmark item and the bylines are made up for the test.
     item = prose("item", 30)
     rows = [(n, f"{prose(n, 80)}\nHome | Shop | Contact", "shop") for n in range(8)]
-    rows += [(n, f"Written by {prose(-n, 1)} on day {n}\n{prose(n, 80)}", str(n)) for n in (10, 11, 12)]
+    for n in (10, 11, 12):
+        rows.append((n, f"Written by {prose(-n, 1)} on day {n}\n{prose(n, 80)}", f"blog {n}"))
     rows += [(20, prose(0, 80), "mirror"), (21, with_changes(prose(1, 80), 40), None), rows[2]]
     rows += [(30, f"{prose(30, 50)} {with_changes(item, 5, 15, 25)}"), (None, prose(31, 30_000))]
     rows += [(100 + n, text) for n, text in enumerate(ODD_TEXTS[:7])]

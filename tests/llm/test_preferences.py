@@ -53,7 +53,8 @@ def turns(spark, conversations):
 
 @pytest.mark.parametrize("turns_per_part", [1024, 2])
 def test_the_common_prefix_is_the_prompt(spark, turns_per_part):
-    pairs = format_preferences(turns(spark, CHOSEN), turns(spark, REJECTED), TEMPLATE, turns_per_part)
+    sides = turns(spark, CHOSEN), turns(spark, REJECTED)
+    pairs = format_preferences(*sides, TEMPLATE, turns_per_part)
     assert not re.search("EvalPython|InArrow|InPandas", plan_of(pairs))
     parts = defaultdict(list)
     for row in pairs.orderBy("part").collect():
@@ -64,7 +65,8 @@ def test_the_common_prefix_is_the_prompt(spark, turns_per_part):
         assert row.trainable == all(trained) and row.prompt_turns == row.prompt.count(";")
         parts[row.conv_id].append((row.prompt, row.chosen, row.rejected, *trained))
     assert len(parts[2]) == -(-5 // turns_per_part)
-    assert {n: tuple(map("".join, zip(*some, strict=True))) for n, some in parts.items()} == EXPECTED
+    joined = {n: tuple(map("".join, zip(*some, strict=True))) for n, some in parts.items()}
+    assert joined == EXPECTED
 
 
 def test_empty_tables_give_no_pairs(spark):

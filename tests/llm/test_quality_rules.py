@@ -36,7 +36,8 @@ def test_lines_that_a_hosts_documents_share_are_removed(judged):
 
 
 def test_a_depleted_document_is_rejected_but_not_on_another_host(judged):
-    assert [(row.base_failed, row.depleted, row.kept) for row in judged(10)] == [(False, True, False)]
+    (gutted,) = judged(10)
+    assert (gutted.base_failed, gutted.depleted, gutted.kept) == (False, True, False)
     assert [(row.removed_lines, row.kept) for row in judged(11)] == [([], True)]
 
 
