@@ -100,7 +100,8 @@ class AdditiveModel:
 
         own = [F.concat(F.lit(f"{name}="), name) for name in self.categories]
         names = rows.select(F.explode(F.array(*own)).alias("name")).dropna()
-        ranked = names.groupBy("name").count().orderBy(F.desc("count"), "name").take(CATEGORY_FEATURES + 1)
+        by_frequency = names.groupBy("name").count().orderBy(F.desc("count"), "name")
+        ranked = by_frequency.take(CATEGORY_FEATURES + 1)
         frequent = F.lit([row.name for row in ranked[:CATEGORY_FEATURES]]).cast("array<string>")
         marks = F.transform(frequent, lambda name: F.when(name.isin(*own), 1.0).otherwise(0.0))
         features = {

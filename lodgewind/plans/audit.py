@@ -15,7 +15,7 @@ def _rows_of(step: str) -> Column:
 
 
 def audit_loads(catalog: Catalog, listings_raw: DataFrame) -> DataFrame:
-    """Store step health, restart plan and reconciliation in the catalog `log_reports` below this one.
+    """Store step health, restart plan and reconciliation in the sub-catalog `log_reports`.
 
     Returns a row per run, market and snapshot: how its steps have ended so far, where it has to
     restart, if at all, and the rows that it has logged as staged and as facts.

@@ -43,10 +43,10 @@ def _report(catalog: Catalog) -> DataFrame:
         .agg(added.alias("days_added"))
         .withColumn("days_missing", F.datediff("gap_end", "gap_start") + 1 - F.col("days_added"))
     )
-    scrape_days = catalog.read(FACT_TABLE).groupBy("market_id", "last_scraped", "weather_id").count()
+    scrape_days = catalog.read(FACT_TABLE).groupBy("market_id", "last_scraped", "weather_id")
     temperatures = catalog.read("dim_weather").select("weather_id", "temp_mean_c")
     facts = (
-        lookup(scrape_days, temperatures, ["weather_id"])
+        lookup(scrape_days.count(), temperatures, ["weather_id"])
         .withColumnRenamed("last_scraped", "date")
         .join(gaps.select(_GAP), "market_id")
         .where(_IN_GAP)
@@ -71,7 +71,7 @@ def close_weather_gaps(
     """Ask once for each run of days that `dim_weather` lacks, and publish what the answers bring.
 
     Stored days never change, and a request that fails or is rejected only leaves its gap open. With
-    `recordings`, a table of weather responses, `fetch.replay_transport` can stand in for the network.
+    `recordings`, a table of weather responses, `fetch.replay_transport` can replace the network.
 
     Returns a row per gap: how its request went, the days added and still missing, and how many of
     the facts scraped in it now have weather.

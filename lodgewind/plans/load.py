@@ -55,7 +55,7 @@ def read_log(catalog: Catalog) -> DataFrame:
 
 
 def read_market_log(catalog: Catalog) -> DataFrame:
-    """The log in the columns of `load_log`: an entry per try and per market and snapshot covered."""
+    """The log in the columns of `load_log`: an entry per try, market and snapshot."""
     tallies = _read_folder(catalog, _tally_folder(catalog), "parquet", _TALLY_SCHEMA)
     covered = tallies.where(F.col("step") == _SCOPE).select("run_id", *MARKET_SNAPSHOT)
     is_counted = (F.col("status") == "ok") & F.col("rows_written").isNotNull()

@@ -14,6 +14,7 @@ WITH scored AS (
         avg(x) OVER (PARTITION BY score, market_id, area) AS neighbourhood,
         avg(x) OVER (PARTITION BY score, market_id, area, listing_id) AS listing
     FROM scored
+    WHERE x IS NOT NULL OR listing_id IS NULL
 )
 SELECT score, count(x) AS observations, if(min(x) = max(x), 0, var_pop(x)) AS variance,
     avg((market - overall) ** 2) / nullif(variance, 0) AS market_share,

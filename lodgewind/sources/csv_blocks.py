@@ -1,8 +1,8 @@
 """Gzipped CSV bodies as rows of text fields, in two steps.
 
 Gzip can only be read from its start, so `unpack` takes each file in sequence. It does no more than
-that needs: it inflates the file once and cuts it into blocks of whole records. The blocks of a large
-file can then be spread over the cluster, to be checked by `check_widths` and read by `split_records`.
+that needs: it inflates the file once and cuts it into blocks of whole records. These can then be
+spread over the cluster, to be checked by `check_widths` and read by `split_records`.
 """
 
 import csv

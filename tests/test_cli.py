@@ -36,7 +36,8 @@ def test_merges_and_a_reload_keep_a_warehouse_sound(spark, small_dir, tmp_path):
     main(["merge", "weather", small_dir, warehouse])
     main(["reload", small_dir, warehouse, str(JUNE)])
     days = spark.table("dim_weather").drop("weather_id")
-    assert_matches_sql(days, statement("plans", "merge_weather"), small_dir)
+    merged = f"SELECT * EXCLUDE (response_id, action) FROM ({statement('plans', 'merge_weather')})"
+    assert_matches_sql(days, merged, small_dir)
 
 
 def test_archiving_again_changes_nothing(spark, small_dir, tmp_path):

@@ -31,9 +31,10 @@ from tests.plain_csv import exported
 
 def test_a_folder_of_stored_files_is_ingested_file_by_file(catalog, tmp_path):
     records = [{"id": "5", RATING: "4"}, {"id": "5", RATING: "5"}]
+    reordered = csv_text(records[:1], [*FEED][::-1])
     files = {
         f"listings/{JUNE}/3_1.csv.gz": listing_file(1, csv_text(records))["body"],
-        f"listings/{JUNE}/-4_2.csv.gz": listing_file(2, csv_text(records[:1], [*FEED][::-1]))["body"],
+        f"listings/{JUNE}/-4_2.csv.gz": listing_file(2, reordered)["body"],
         f"listings/{JUNE}/3_3.csv.gz": b"",
         f"listings/{JUNE}/3_4.csv.gz": b"<html>",
         "weather/3_-1.5_2_1.json": weather_response(1, {"time": ["2025-06-01"]})["body"].encode(),
@@ -45,9 +46,9 @@ def test_a_folder_of_stored_files_is_ingested_file_by_file(catalog, tmp_path):
     for _ in range(2):
         outcomes = ingest_stored_files(catalog, str(tmp_path / "in box"))
 
-    shown = ["kind", "source_id", "market_id", "status", "rows_loaded", "distinct_keys", "mean_value"]
+    shown = ["kind", "source_id", "market_id", "status", "rows_loaded", "distinct_keys"]
     assert_rows(
-        outcomes.selectExpr(*shown, "byte_count > 0", "message IS NULL"),
+        outcomes.selectExpr(*shown, "mean_value", "byte_count > 0", "message IS NULL"),
         [
             ("listings", 1, 3, "ok", 2, 1, 4.5, True, True),
             ("listings", 2, -4, "ok", 1, 1, 4.0, True, True),
