@@ -103,7 +103,7 @@ def first_in_text(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def even_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut rows into runs of about equal total size, which exceed `limit` by one row at most."""
     bounds = offsets(sizes)
-    runs = bounds[:-1] * (bounds[-1] // limit + 1) // max(bounds[-1], 1)
+    runs = bounds[:-1] * (bounds[-1] // limit + 1) // (bounds[-1] + 1)
     for start, end in pairwise([*np.flatnonzero(run_starts(runs)).tolist(), len(sizes)]):
         yield slice(start, end)
 

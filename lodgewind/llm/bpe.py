@@ -87,6 +87,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, as_bytes: bool = False) -> D
     Nothing is added, cut or padded, and the spelling of a special token becomes that token. Null,
     empty and blank texts have no tokens. Ids and repeated rows play no part. `as_bytes` gives each
     row's ids as one binary value, little-endian and `vocabulary.token_bytes` wide, not as an array.
+    Texts are taken whole, however long, and an empty table gives an empty result.
     """
     function = partial(encode_batch, vocabulary=vocabulary, as_bytes=as_bytes)
     return _map_texts(docs, function, token_ids="binary" if as_bytes else "array<int>")

@@ -180,7 +180,8 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = See
 
     These replace any columns of the same names. Null and empty texts, on either side, overlap
     nothing, so an empty benchmark leaves all documents clean. Repeated items count once, an item
-    without an id still contaminates, and null or repeated document ids are judged row by row.
+    without an id still contaminates, and null or repeated document ids are judged row by row. Texts
+    are taken whole, however long, and an empty table gives an empty result.
     """
     places = F.sort_array(F.collect_set(F.struct("first_word", "last_word", "item_id")))
     found = find_overlaps(docs, benchmark, seeds).groupBy(*ROW_KEYS).agg(places.alias("overlaps"))

@@ -129,7 +129,8 @@ def score_texts(
 
     A null or empty text is its end token alone. A null condition is false. Without training texts
     every token is the one unknown token, so scores are 0. Each row counts as a document, whether or
-    not its id is null or repeated. Other columns are ignored.
+    not its id is null or repeated. Other columns are ignored. Texts are taken whole, however long,
+    and an empty table gives an empty result.
     """
     trains, tunes = (F.coalesce(condition, F.lit(False)) for condition in (trains, trains & tunes))
     texts = docs.select(F.col("doc_id").cast("bigint"), trains, tunes, whole_text())

@@ -112,7 +112,8 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
       earlier rule stands. Rules without a label only suppress.
     - `labels`: the detections' distinct labels, sorted; `score`: their highest confidence, or 0.
 
-    Rows are scanned one by one, so ids and repeats play no part. A null text is an empty one.
+    Rows are scanned one by one, so ids and repeats play no part. A null text is an empty one. Texts
+    are taken whole, however long, and an empty table gives an empty result.
     """
 
     def scan(words: Column) -> Column:

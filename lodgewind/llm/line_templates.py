@@ -112,7 +112,8 @@ def drop_template_lines(
 
     The added column `dropped_lines` lists positions from 0 and replaces any of that name. Blank
     lines and lines repeated only within one text stay. A null text stays null; a text that loses
-    every line becomes empty. Null ids come last, and repeated ids are judged row by row.
+    every line becomes empty. Null ids come last, and repeated ids are judged row by row. Texts are
+    taken whole, however long, and an empty table gives an empty result.
     """
     dropped = (
         _recurring_lines(docs, tree, min_documents, keep_first)

@@ -179,7 +179,8 @@ def group_near_duplicates(
 
     Null and wordless texts have an empty set and are linked with nothing. Rows that repeat an id
     are one document and share its group. A row without an id has no group and is kept. Other
-    columns are ignored.
+    columns are ignored. Texts are taken whole, however long, and an empty table gives an empty
+    result.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("node"), whole_text().alias("text"))
     sketches = texts.withColumn("set", sketch(F.col("text"), shingle_words))

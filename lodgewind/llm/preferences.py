@@ -103,6 +103,7 @@ def format_preferences(
     Identical conversations are all prompt, and one without a partner is all completion. Repeated
     rows count once. Null turn numbers come first, and ties are ordered by role and text. A null
     role is "unknown", a null text empty. Rows without a `conv_id` and other columns are ignored.
+    Texts are taken whole, however long, and an empty table gives an empty result.
     """
     messages = _messages(chosen, "chosen", turns_per_part).union(
         _messages(rejected, "rejected", turns_per_part)

@@ -206,7 +206,8 @@ def classify_quality(
 
     A null text is an empty one, and null hosts or paths form a site of their own. Null labels are
     skipped and repeated ones averaged; without any label every score is one half. Rows with a null
-    or repeated id are scored like any others.
+    or repeated id are scored like any others. Texts are taken whole, however long, and an empty
+    table gives an empty result.
     """
     measured = docs.select(
         "doc_id",

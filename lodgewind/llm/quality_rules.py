@@ -80,8 +80,9 @@ def apply_quality_rules(
     `text_measures`), `removed_lines` (positions from 0), `remaining_words`, `base_failed` (the
     original is too short or too repetitive), `depleted` (too little remains) and `kept` (neither).
 
-    A null text stays null and, like an empty one, has no words and is rejected. Null hosts form
-    one host. Rows with a null or repeated id are each judged by their own text and host.
+    A null text stays null and, like an empty one, has no words and is rejected. Null hosts form one
+    host. Rows with a null or repeated id are each judged by their own text and host. Texts are
+    taken whole, however long, and an empty table gives an empty result.
     """
     profiles = store(_profiles(docs, host), "line-profiles")
     removed = F.coalesce("removed_lines", F.array())

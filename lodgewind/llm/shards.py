@@ -180,7 +180,8 @@ def write_shards(
 
     Each row is a document, whether or not its `doc_id` is null or repeated. Null ids in a list are
     skipped, and a null or empty list leaves just its end token. Other columns are ignored. An empty
-    table gives a layout without shards.
+    table gives a layout without shards. A long document runs on through as many sequences as it
+    needs.
     """
     spark = encoded.sparkSession
     folder = Folder(spark, path)
