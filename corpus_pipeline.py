@@ -4,6 +4,10 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. Its
 result is written as Parquet and read again, so a lost executor never costs more than one stage.
+
+Every stage takes texts whole, ignores columns beyond those of `documents`, and turns an empty table
+into an empty one. A null id, language or source removes no row. Repeated rows share their fate
+until near-deduplication leaves one of them.
 """
 
 import argparse
@@ -67,7 +71,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`. Columns beyond theirs are not carried along."""
+    """Apply all stages to the folder's `documents`."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
