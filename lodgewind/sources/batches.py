@@ -93,10 +93,17 @@ class KeyedTable:
         stored = StructType([*schema]).add("present", "boolean").add("bucket", "long")
         self.batches = BatchTable(spark, path, stored, ["bucket"])
 
-    def upsert(self, rows: DataFrame, number: int, withdrawn: DataFrame | None = None) -> None:
+    def upsert(
+        self,
+        rows: DataFrame,
+        number: int,
+        withdrawn: DataFrame | None = None,
+        count: int | None = None,
+    ) -> None:
         """Store `rows`, one per key, and remove the keys of `withdrawn` that are not among them.
 
-        The rows are computed even if the batch is stored already, which a stateful stream needs.
+        Unless their rough `count` is given, the rows are first computed and counted. That happens
+        even if the batch is stored already, which a stateful stream needs.
         """
         changes = rows.select(*self.columns, F.lit(True).alias("present"))
         if withdrawn is not None:
@@ -105,8 +112,9 @@ class KeyedTable:
         if absorbed := [n for n in self._needed(number - 1) if n > number - self._span(number)]:
             earlier = self.batches.read(absorbed).drop("bucket")
             history = earlier.unionByName(changes.withColumn("batch", F.lit(number)))
-            changes = latest(history, self.keys, ["batch"])
-        changes, count = checkpoint_counted(changes)
+            changes, count = latest(history, self.keys, ["batch"]), None
+        if count is None:
+            changes, count = checkpoint_counted(changes)
         # With 2^k buckets they are numbered from 2^k, so a bucket's number tells the cut as well.
         buckets = 1 << min((count // BUCKET_ROWS).bit_length(), _MAX_BUCKET_BITS)
         bucketed = changes.withColumn("bucket", buckets + self._hash() % buckets)

@@ -7,13 +7,14 @@ again only the part that it touches. The first batch, usually the backlog, needs
 
 from collections.abc import Callable, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgewind.operators.joins import KeySet
 from lodgewind.operators.ranking import latest
-from lodgewind.runtime import checkpoint
+from lodgewind.runtime import checkpoint, checkpoint_counted, run_together
 from lodgewind.schemas import MARKET_SNAPSHOT, NEIGHBOURHOOD, RATING
 from lodgewind.sources.batches import KeyedTable
 from lodgewind.streaming.job import StreamJob
@@ -35,17 +36,23 @@ def _fact_versions(listings_raw: DataFrame, *columns: str) -> DataFrame:
     return listing_measures(stage_listings(listings_raw)).select(*FACT_KEY, "record_id", *columns)
 
 
-def _take_newest(
-    table: KeyedTable, rows: DataFrame, version: str, number: int
-) -> tuple[DataFrame | None, DataFrame]:
-    """Store rows unless newer ones are known, and return their keys' rows before and after."""
+class _Touched(NamedTuple):
+    """The rows of a batch's keys as they were, except in the first batch, and as they are now."""
+
+    before: DataFrame | None
+    after: DataFrame
+    size: int
+
+
+def _take_newest(table: KeyedTable, rows: DataFrame, version: str, number: int) -> _Touched:
+    """Store a batch's rows unless newer ones are known."""
     before = None
     if number:
         before = checkpoint(table.matching(KeySet(rows.select(*table.keys)), number - 1))
         rows = rows.unionByName(before)
-    after = checkpoint(latest(rows, table.keys, [version]))
-    table.upsert(after, number)
-    return before, after
+    after, size = checkpoint_counted(latest(rows, table.keys, [version]))
+    table.upsert(after, number, count=size)
+    return _Touched(before, after, size)
 
 
 class _Facts:
@@ -59,12 +66,12 @@ class _Facts:
             keys = list(dict.fromkeys([*scope, *FACT_KEY]))
             self.by_scope = table(f"{folder}/facts_by_scope", keys=keys, bucket_by=scope)
 
-    def take(self, batch: DataFrame, number: int) -> tuple[DataFrame | None, DataFrame]:
-        """Store a batch, and return the facts that it concerns as they were before and are now."""
-        before, after = _take_newest(self._by_listing, batch, "record_id", number)
+    def take(self, batch: DataFrame, number: int) -> _Touched:
+        """Store a batch, and return the facts that it concerns."""
+        touched = _take_newest(self._by_listing, batch, "record_id", number)
         if self.by_scope is not self._by_listing:
-            self.by_scope.upsert(after, number, withdrawn=before)
-        return before, after
+            self.by_scope.upsert(touched.after, number, touched.before, touched.size)
+        return touched
 
 
 def _derived_job(
@@ -80,7 +87,7 @@ def _derived_job(
     result = KeyedTable(spark, f"{folder}/result", schema, result_key, bucket_by=scope)
 
     def apply(batch: DataFrame, number: int) -> None:
-        before, after = facts.take(batch, number)
+        before, after, _ = facts.take(batch, number)
         if before is None:
             result.upsert(derive(after), number)
             return
@@ -150,15 +157,18 @@ def listing_weather(listings_raw: DataFrame, weather_raw: DataFrame, folder: str
 
     def apply(batch: DataFrame, number: int) -> None:
         scraped, read = (batch.dropna(subset=feed).select(f"{feed}.*") for feed in batch.columns)
-        _, touched = facts.take(scraped, number)
-        _, days = _take_newest(weather, read, "weather_record_id", number)
+        feeds = {
+            "listings": partial(facts.take, scraped, number),
+            "weather": partial(_take_newest, weather, read, "weather_record_id", number),
+        }
+        (_, touched, size), (_, days, _) = run_together(batch.sparkSession, feeds).values()
         if number:
             new_days = KeySet(days.select(*WEATHER_DAY_KEY).toDF(*_SCRAPE_DAY))
             on_new_days = facts.by_scope.matching(new_days, number)
-            touched = checkpoint(touched.unionByName(on_new_days).distinct())
+            touched, size = checkpoint_counted(touched.unionByName(on_new_days).distinct())
             scrape_days = KeySet(touched.select(*_SCRAPE_DAY).toDF(*WEATHER_DAY_KEY))
             days = weather.matching(scrape_days, number)
-        result.upsert(joined(touched, days), number)
+        result.upsert(joined(touched, days), number, count=size)
 
     both = scrapes.select(F.struct("*").alias("scrape")).unionByName(
         readings.select(F.struct("*").alias("reading")), allowMissingColumns=True
