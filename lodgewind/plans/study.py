@@ -7,8 +7,7 @@ from lodgewind.operators.joins import lookup
 from lodgewind.plans.ingest import source_outcomes
 from lodgewind.plans.load import Load
 from lodgewind.plans.warehouse import build_warehouse
-from lodgewind.reports.correlation import neighbourhood_correlation
-from lodgewind.schemas import NEIGHBOURHOOD, RATING
+from lodgewind.reports.correlation import neighbourhood_overview
 from lodgewind.sources.downloads import loaded_records
 from lodgewind.sources.listing_files import decode_listing_files
 from lodgewind.sources.weather_responses import decode_weather_responses
@@ -24,15 +23,8 @@ def _as_deliveries(decoded: DataFrame, download_id: str) -> DataFrame:
 
 
 def _report(warehouse: dict[str, DataFrame]) -> DataFrame:
-    area = ["market_id", NEIGHBOURHOOD]
     facts = lookup(warehouse[FACT_TABLE], warehouse["dim_location"], ["location_id"])
-    supply = facts.groupBy(*area).agg(
-        F.count("*").alias("listings"), F.avg(RATING).alias("mean_rating")
-    )
-    links = neighbourhood_correlation(facts, warehouse["dim_weather"])
-    return lookup(supply, links, area).select(
-        *area, "listings", "pairs", "dates", "mean_rating", "r"
-    )
+    return neighbourhood_overview(facts, warehouse["dim_weather"])
 
 
 def run_study(

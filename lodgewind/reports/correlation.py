@@ -70,9 +70,11 @@ def weather_score_moments(
     return _moments_of_days(_scrape_days(facts, scores, by), weather_days, measures, scores, by)
 
 
-def _scrape_days(facts: DataFrame, scores: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def _scrape_days(
+    facts: DataFrame, scores: Sequence[str], by: Sequence[str] = (), extras: Sequence[Column] = ()
+) -> DataFrame:
     summaries = F.array(*map(_score_summary, scores))
-    return facts.groupBy("market_id", *by, "last_scraped").agg(summaries.alias("scores"))
+    return facts.groupBy("market_id", *by, "last_scraped").agg(summaries.alias("scores"), *extras)
 
 
 def _moments_of_days(
@@ -81,10 +83,12 @@ def _moments_of_days(
     measures: Sequence[str],
     scores: Sequence[str],
     by: Sequence[str],
+    totals: Sequence[str] = (),
 ) -> DataFrame:
+    """Pool each group's days. The columns `totals` are summed over days without weather too."""
     group = ["market_id", *by]
     per_score = attach_weather(days, weather_days, *measures).select(
-        *group, *measures, F.posexplode("scores").alias("score_index", "scored")
+        *group, *totals, *measures, F.posexplode("scores").alias("score_index", "scored")
     )
 
     # The window holds one row per calendar day, as the measures are not yet spread into rows.
@@ -96,11 +100,12 @@ def _moments_of_days(
         per_score.withColumn("readings", readings)
         .select("*", F.posexplode("readings").alias("measure_index", "reading"))
         .withColumn("scored", F.when(F.col("reading").isNotNull(), F.col("scored")))
-        .select(*keys, "reading.*", "scored.*")
+        .select(*keys, *totals, "reading.*", "scored.*")
         .selectExpr("*", "x AS mean_x", "x AS min_x", "x AS max_x", "0D AS sxx", "0D AS sxy")
     )
+    sums = [F.sum(name).alias(name) for name in totals]
     return (
-        moments.pool_anchored(parts, keys, F.count("pairs").alias("weather_days"))
+        moments.pool_anchored(parts, keys, F.count("pairs").alias("weather_days"), *sums)
         .withColumns(
             {
                 "measure": F.get(F.lit(list(measures)), "measure_index"),
@@ -153,6 +158,29 @@ def neighbourhood_correlation(
     )
 
 
+def neighbourhood_overview(
+    facts: DataFrame, weather_days: DataFrame, measure: str = "temp_mean_c"
+) -> DataFrame:
+    """`neighbourhood_correlation` beside the count and mean rating of all facts, in one pass."""
+    extras = [
+        F.count("*").alias("listings"),
+        F.count(RATING).alias("rated"),
+        F.sum(RATING).alias("rating_sum"),
+    ]
+    days = _scrape_days(facts, [RATING], [NEIGHBOURHOOD], extras)
+    totals = ["listings", "rated", "rating_sum"]
+    areas = _moments_of_days(days, weather_days, [measure], [RATING], [NEIGHBOURHOOD], totals)
+    return areas.select(
+        "market_id",
+        NEIGHBOURHOOD,
+        "listings",
+        "pairs",
+        F.col("weather_days").alias("dates"),
+        F.try_divide("rating_sum", "rated").alias("mean_rating"),
+        snap_to_zero(moments.pearson()).alias("r"),
+    )
+
+
 def lagged_correlation(
     facts: DataFrame,
     weather_days: DataFrame,

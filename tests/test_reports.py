@@ -4,6 +4,7 @@ from datetime import timedelta
 
 from lodgewind.quality.queries import approx_profile_listings, column_completeness
 from lodgewind.reports import correlation, queries
+from lodgewind.runtime import store
 from lodgewind.schemas import NEIGHBOURHOOD, RATING
 from tests.builders import AUGUST, JULY, JUNE, listing, weather, write_inputs
 from tests.compare import assert_rows
@@ -91,3 +92,16 @@ def test_only_sketches_are_left_to_the_aggregate_without_generated_code(spark, s
     plan = plan_lines(approx_profile_listings(spark, small_dir), capsys)
     slow = [line for line in plan if "ObjectHashAggregate" in line]
     assert slow and not any("count(" in line or "min(" in line for line in slow)
+
+
+def test_the_overview_counts_facts_without_weather_from_one_scan(spark, capsys):
+    rows = [(1, "Bay", JUNE, 3.0), (1, "Bay", JULY, 4.0), (1, "Bay", AUGUST, 5.0)]
+    rows += [(1, "Bay", None, None), (1, None, JUNE, None)]
+    columns = f"market_id bigint, {NEIGHBOURHOOD} string, last_scraped date, {RATING} double"
+    facts = store(spark.createDataFrame(rows, columns), "facts")
+    days = spark.createDataFrame(
+        [(1, JUNE, 20.0), (1, JULY, 9.0)], "market_id bigint, weather_date date, temp_mean_c double"
+    )
+    overview = correlation.neighbourhood_overview(facts, days)
+    assert sum("FileScan" in line for line in plan_lines(overview, capsys)) == 1
+    assert_rows(overview, [(1, "Bay", 4, 2, 2, 4.0, -1.0), (1, None, 1, 0, 0, None, None)])
