@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgewind.operators.columns import labelled_rows, literal_table, stack
+from lodgewind.operators.columns import literal_table, stack
 from lodgewind.schemas import WEATHER_MEASURES
 from lodgewind.warehouse.star import FACT_TABLE, LINKS
 
@@ -70,46 +70,47 @@ def check_input_keys(
     return stack(checks).select("check_name", "checked", "violations")
 
 
+def _key_uses(name: str, dimension: DataFrame, facts: DataFrame) -> DataFrame:
+    """For each key of a dimension, the `rows` that have it and the `facts` that refer to it."""
+    link = LINKS[name]
+    primary = dimension.selectExpr(f"{link.primary_key} AS key", "true AS is_row")
+    foreign = facts.selectExpr(f"{link.foreign_key} AS key", "false AS is_row").dropna()
+    return (
+        primary.unionByName(foreign)
+        .groupBy("key")
+        .agg(F.count_if("is_row").alias("rows"), F.count_if(~F.col("is_row")).alias("facts"))
+        .selectExpr(f"'{name}' AS table_name", "key IS NULL AS is_null", "rows", "facts")
+    )
+
+
 def audit_star(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table of a star: its size, its broken keys and how facts use it.
 
     `used_rows` counts a dimension's rows that some fact refers to, `linked_facts` the facts that
-    refer to one of its rows, and `orphans` the facts that refer to a row it lacks.
+    refer to one of its rows, and `orphans` the facts that refer to a row it lacks. Each key is read
+    and grouped on its own, in its own type, so the tables should be stored ones.
     """
-
-    def keys_of(name: str, key: str) -> DataFrame:
-        return tables[name].selectExpr(
-            f"'{name}' AS table_name", f"CAST({key} AS string) AS key", "1 AS rows", "0 AS facts"
-        )
-
-    primary = [keys_of(name, link.primary_key) for name, link in LINKS.items()]
-    primary.append(keys_of(FACT_TABLE, "concat(listing_id, '/', snapshot_date)"))
-    targets = {
-        name: {"key": F.col(link.foreign_key).cast("string")} for name, link in LINKS.items()
-    }
-    foreign = (
-        tables[FACT_TABLE]
-        .select(labelled_rows("table_name", targets))
-        .where("key IS NOT NULL")
-        .selectExpr("*", "0 AS rows", "1 AS facts")
+    facts = tables[FACT_TABLE]
+    fact_keys = _rows_per(facts, ["listing_id", "snapshot_date"]).selectExpr(
+        f"'{FACT_TABLE}' AS table_name",
+        "listing_id IS NULL OR snapshot_date IS NULL AS is_null",
+        "rows",
+        "0L AS facts",
     )
     even_if_empty = literal_table(
-        foreign.sparkSession,
-        [(name, None, 0, 0) for name in (*LINKS, FACT_TABLE)],
-        "table_name string, key string, rows int, facts int",
-    )
-    per_key = (
-        stack([*primary, foreign, even_if_empty.coalesce(1)])
-        .groupBy("table_name", "key")
-        .agg(F.sum("rows").alias("rows"), F.sum("facts").alias("facts"))
+        facts.sparkSession,
+        [(name, True, 0, 0) for name in (*LINKS, FACT_TABLE)],
+        "table_name string, is_null boolean, rows bigint, facts bigint",
     )
+    dimension_keys = [_key_uses(name, tables[name], facts) for name in LINKS]
+    per_key = stack([*dimension_keys, fact_keys, even_if_empty.coalesce(1)])
     is_dimension = F.col("table_name") != FACT_TABLE
     return per_key.groupBy("table_name").agg(
         F.sum("rows").alias("row_count"),
         F.when(is_dimension, F.expr("sum(if(facts > 0, rows, 0))")).alias("used_rows"),
         F.when(is_dimension, F.expr("sum(if(rows > 0, facts, 0))")).alias("linked_facts"),
-        F.expr("sum(if(key IS NULL, rows, 0))").alias("null_keys"),
-        F.expr("sum(if(key IS NULL, 0, greatest(rows - 1, 0)))").alias("repeated_keys"),
+        F.expr("sum(if(is_null, rows, 0))").alias("null_keys"),
+        F.expr("sum(if(is_null, 0, greatest(rows - 1, 0)))").alias("repeated_keys"),
         F.expr("sum(if(rows = 0, facts, 0))").alias("orphans"),
     )
 

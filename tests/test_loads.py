@@ -94,6 +94,16 @@ def test_the_audit_counts_each_kind_of_broken_key(spark):
     )
 
 
+def test_a_fact_key_is_broken_by_either_of_its_parts(spark):
+    staged = staging.stage_listings(frame(spark, "listings_raw", [listing(1, 1), listing(2, 2)]))
+    tables = star.star_tables(staged, frame(spark, "weather_raw", []))
+    facts = tables[star.FACT_TABLE]
+    undated = facts.withColumn("snapshot_date", F.lit(None).cast("date"))
+    tables[star.FACT_TABLE] = facts.union(undated).union(facts.replace(2, None, "listing_id"))
+    audit = audit_star(tables).where(F.col("table_name") == star.FACT_TABLE)
+    assert_rows(audit.select("row_count", "null_keys", "repeated_keys"), [(6, 3, 1)])
+
+
 def test_a_reload_is_atomic_and_equals_a_full_build(catalog, raw, small_dir, monkeypatch):
     listings, weather = raw
     is_late = (F.col("snapshot_date") == SEPTEMBER) & (F.month("landed_at") == 10)
