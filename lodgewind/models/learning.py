@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lodgewind.functions.stats import clamp
 from lodgewind.operators.columns import labelled_rows
 from lodgewind.operators.effects import with_group_effects
-from lodgewind.runtime import checkpoint, checkpoint_observed, run_together
+from lodgewind.runtime import run_together, store, store_observed
 
 HELD_OUT_ONE_IN = 5
 # The most frequent categories get a feature each; any others get a group effect each instead.
@@ -49,8 +49,9 @@ def training_set(df: DataFrame, outcome: Column, numbers: Collection[str]) -> Tr
     The columns `numbers` are centred on their means over the labelled rows.
     """
     held_out, is_labelled = F.col("listing_id") % HELD_OUT_ONE_IN == 0, F.isnotnull("label")
-    rows, summary = checkpoint_observed(
+    rows, summary = store_observed(
         df.withColumns({"held_out": held_out, "label": F.when(~held_out, outcome)}),
+        "training-rows",
         labelled=F.count("label"),
         mean=F.avg("label"),
         median=F.percentile_approx("label", 0.5),
@@ -124,7 +125,7 @@ class AdditiveModel:
             if len(ranked) > CATEGORY_FEATURES
         }
         predictors = {*self.categories, *[name for some in variants.values() for name in some]}
-        rows = checkpoint(rows.withColumns(rare).drop(*predictors))
+        rows = store(rows.withColumns(rare).drop(*predictors), "residuals")
         effects = {f"{name}_effect": f"{name}_residual" for name in variants}
         levels = [*zip(rare), *self.levels]
         return with_group_effects(rows, effects, levels, self.prior_listings).withColumns(

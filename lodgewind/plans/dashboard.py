@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from lodgewind.reports import correlation, headlines, neighbourhoods, weather
-from lodgewind.runtime import checkpoint, run_together
+from lodgewind.runtime import run_together, store
 from lodgewind.schemas import MARKET_SNAPSHOT, NEIGHBOURHOOD, SCORES
 from lodgewind.sources.catalog import Catalog
 
@@ -35,8 +35,8 @@ def refresh_dashboard(
     shared = run_together(
         spark,
         {
-            "facts": partial(checkpoint, facts.select(*_REPORTED_COLUMNS)),
-            "days": partial(checkpoint, weather_days),
+            "facts": partial(store, facts.select(*_REPORTED_COLUMNS), "reported-facts"),
+            "days": partial(store, weather_days, "reported-days"),
         },
     )
     facts, days = shared["facts"], shared["days"]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lodgewind.functions.stats import snap_to_zero
 from lodgewind.operators.joins import lookup
-from lodgewind.runtime import checkpoint
+from lodgewind.runtime import store
 from lodgewind.schemas import RATING
 from lodgewind.warehouse.staging import FACT_KEY
 
@@ -27,10 +27,10 @@ def with_weather_between(
     """Add `EXPOSURE_COLUMNS`: the weather of each row's market from `first_day` to `last_day`.
 
     Rows share few periods, so each distinct period is summarised once and then looked up. A row
-    without a period gets counts of 0. `rows` is checkpointed, so pass only the columns you need.
+    without a period gets counts of 0. `rows` is stored, so pass only the columns you need.
     """
     period = ["market_id", "_first_day", "_last_day"]
-    dated = checkpoint(rows.withColumns({"_first_day": first_day, "_last_day": last_day}))
+    dated = store(rows.withColumns({"_first_day": first_day, "_last_day": last_day}), "periods")
     is_long = F.datediff("_last_day", "_first_day") > LONG_BLOCK_DAYS
     blocks = (
         dated.where("_first_day <= _last_day")

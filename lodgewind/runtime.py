@@ -76,11 +76,19 @@ def store(df: DataFrame, label: str, **writer_options: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def store_observed(
+    df: DataFrame, label: str, **metrics: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Store `df` and evaluate the named aggregates over it in the same pass."""
+    observation = Observation()
+    named = [metric.alias(name) for name, metric in metrics.items()]
+    return store(df.observe(observation, *named), label), observation.get
+
+
 def store_counted(df: DataFrame, label: str) -> tuple[DataFrame, int]:
     """Store `df` and count its rows in the same pass."""
-    observation = Observation()
-    stored = store(df.observe(observation, F.count("*").alias("rows")), label)
-    return stored, observation.get["rows"]
+    stored, metrics = store_observed(df, label, rows=F.count("*"))
+    return stored, metrics["rows"]
 
 
 def run_together(
