@@ -3,10 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from lodgewind.operators.effects import with_group_effects
 from lodgewind.registry import all_queries
+from lodgewind.reports import insights
 from lodgewind.schemas import INPUT_TABLES
 from lodgewind.sources.inputs import read_input
 from lodgewind.statements import statement
+from tests.builders import JULY
 from tests.compare import assert_matches_sql
 from tests.sessions import settings
 
@@ -20,20 +23,32 @@ LIKE_A_CLUSTER = {
 }
 
 
-@pytest.fixture(scope="module")
-def skewed_dir(spark, medium_dir, tmp_path_factory):
-    """Two thirds of the listings have one host, and one market scrapes them on one day."""
-    folder = tmp_path_factory.mktemp("skewed")
+def with_hot_listings(spark, source, folder, **shared):
+    """Copy a data folder, giving two thirds of the listings the `shared` values."""
     is_hot = F.pmod(F.xxhash64("id"), F.lit(3)) > 0
-    shared = {"market_id": 1, "host_id": 7, "last_scraped": "2025-07-27"}
     skewed = {name: F.when(is_hot, value).otherwise(F.col(name)) for name, value in shared.items()}
-    tables = {name: read_input(spark, medium_dir, name) for name in INPUT_TABLES}
+    tables = {name: read_input(spark, source, name) for name in INPUT_TABLES}
     tables["listings_raw"] = tables["listings_raw"].withColumns(skewed)
     for name, table in tables.items():
         table.write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def skewed_dir(spark, medium_dir, tmp_path_factory):
+    """Two thirds of the listings have one host, and one market scrapes them on one day."""
+    shared = {"market_id": 1, "host_id": 7, "last_scraped": "2025-07-27"}
+    return with_hot_listings(spark, medium_dir, tmp_path_factory.mktemp("skewed"), **shared)
+
+
+@pytest.fixture(scope="module")
+def crowded_dir(spark, medium_dir, tmp_path_factory):
+    """Two thirds of the scrapes are different private rooms in one snapshot of one market."""
+    shared = {"market_id": 1, "snapshot_date": JULY, "room_type": "Private room"}
+    folder = tmp_path_factory.mktemp("crowded")
+    return with_hot_listings(spark, medium_dir, folder, id=F.col("record_id"), **shared)
+
+
 @pytest.mark.parametrize(
     ("name", "hot_joins"),
     [
@@ -50,3 +65,41 @@ def test_joins_on_hot_keys_are_split_and_stay_right(spark, skewed_dir, capsys, n
         assert_matches_sql(result, statement(query.package, name), skewed_dir)
         result.explain()
     assert capsys.readouterr().out.count("skew=true") >= hot_joins
+
+
+@pytest.mark.parametrize("name", ["top_listings", "price_outliers"])
+def test_a_crowded_snapshot_meets_its_averages_in_parts(spark, crowded_dir, capsys, name):
+    with settings(spark, LIKE_A_CLUSTER):
+        result = all_queries()[name].run(spark, crowded_dir)
+        assert_matches_sql(result, statement("reports", name), crowded_dir)
+        result.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
+def test_the_search_for_insights_centres_a_hot_market_in_parts(spark, capsys):
+    rows = spark.range(30_000, numPartitions=8).selectExpr(
+        "if(id % 3 > 0, -1, id % 100) AS market", "1 AS snapshots", "double(id) AS rating"
+    )
+    with settings(spark, LIKE_A_CLUSTER):
+        cells = insights._cells(rows, ["market"], ["rating"])
+        found = cells.collect()
+        cells.explain()
+    assert "skew=true" in capsys.readouterr().out
+    assert sorted(cell.n_rating for cell in found) == [100] * 100 + [20_000]
+    assert [cell.total_rating for cell in found] == pytest.approx([0] * 101, abs=1e-6)
+
+
+def test_the_effect_of_a_hot_group_is_looked_up_in_parts(spark, capsys):
+    rows = spark.range(30_000, numPartitions=8).selectExpr(
+        "if(id % 3 > 0, -1, id) AS host_id", "double(id) AS residual"
+    )
+    with settings(spark, LIKE_A_CLUSTER):
+        result = with_group_effects(rows, {"effect": "residual"}, [["host_id"]], prior_weight=1)
+        found = result.collect()
+        result.explain()
+    assert "skew=true" in capsys.readouterr().out
+    hot = [row for row in found if row.host_id == -1]
+    total = sum(row.residual for row in hot)
+    others = [(total - row.residual) / len(hot) for row in hot]
+    assert len(hot) == 20_000 and [row.effect for row in hot] == pytest.approx(others)
+    assert {row.effect for row in found if row.host_id != -1} == {0}
