@@ -75,6 +75,8 @@ def _map_texts(
     def map_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in text_chunks(batches, INDEX_BYTES):
             yield from function(portion)
+        # The worker lives on through later stages, which need the memory that the index took.
+        pa.default_memory_pool().release_unused()
 
     texts = docs.drop("token_ids").withColumn("text", whole_text())
     blanks = {name: F.lit(None).cast(sql_type) for name, sql_type in added.items()}
