@@ -2,7 +2,8 @@
 
 A step writes one small JSON file before its work starts and one when it ends. That needs no
 executor, so a failure is on record even when the cluster itself was its cause, and a step whose
-application was killed is still shown as running.
+application was killed is still shown as running. Every attempt writes to folders of its own, so it
+neither removes the files of an earlier one nor is disturbed by tasks that outlived that one.
 """
 
 import json
@@ -25,7 +26,9 @@ LOG_SCHEMA = """
     run_id string, attempt int, step string, status string, rows_written bigint,
     started_at timestamp_ntz, ended_at timestamp_ntz, message string, try_id string
 """
-_TALLY_SCHEMA = "run_id string, step string, market_id bigint, snapshot_date date, count bigint"
+_TALLY_SCHEMA = """
+    run_id string, attempt int, step string, market_id bigint, snapshot_date date, count bigint
+"""
 # The tally that says which markets and snapshots a run is about.
 _SCOPE = "scope"
 
@@ -57,7 +60,7 @@ def read_log(catalog: Catalog) -> DataFrame:
 def read_market_log(catalog: Catalog) -> DataFrame:
     """The log in the columns of `load_log`: an entry per try, market and snapshot."""
     tallies = _read_folder(catalog, _tally_folder(catalog), "parquet", _TALLY_SCHEMA)
-    covered = tallies.where(F.col("step") == _SCOPE).select("run_id", *MARKET_SNAPSHOT)
+    covered = tallies.where(F.col("step") == _SCOPE).select("run_id", *MARKET_SNAPSHOT).distinct()
     is_counted = (F.col("status") == "ok") & F.col("rows_written").isNotNull()
     counted_steps = tallies.select("run_id", "step", F.lit(0).alias("otherwise")).distinct()
     return (
@@ -65,7 +68,7 @@ def read_market_log(catalog: Catalog) -> DataFrame:
         .where("status != 'skipped'")
         .join(counted_steps, ["run_id", "step"], "left")
         .join(covered, "run_id")
-        .join(tallies, ["run_id", "step", *MARKET_SNAPSHOT], "left")
+        .join(tallies, ["run_id", "attempt", "step", *MARKET_SNAPSHOT], "left")
         .withColumn("entry_id", F.xxhash64("try_id", *MARKET_SNAPSHOT))
         .withColumn("count", F.expr("if(rows_written = 0, 0, nvl(count, otherwise))"))
         .withColumn("rows_written", F.when(is_counted, F.col("count")))
@@ -87,36 +90,36 @@ class Load:
         self.catalog = catalog
         self.run_id = run_id or new_run_id()
         self.attempt = 1
-        self._done: set[str] = set()
+        self._done_in: dict[str, int] = {}
         self._drafts: dict[str, StoredTable] = {}
         if run_id:
             entries = read_log(catalog).where(F.col("run_id") == run_id)
-            done_step = F.when(F.col("status") == "ok", F.col("step"))
+            done_step = F.when(F.col("status") == "ok", F.struct("step", "attempt"))
             attempts, done = entries.agg(F.max("attempt"), F.collect_set(done_step)).first()
-            self.attempt, self._done = (attempts or 0) + 1, set(done)
+            self.attempt, self._done_in = (attempts or 0) + 1, dict(done)
 
     def cover(self, rows: DataFrame) -> None:
         """Declare the run to be about the markets and snapshots of these rows, for its log."""
-        if not _tally_folder(self.catalog).holds(f"run-{self.run_id}/{_SCOPE}/_SUCCESS"):
+        if not _tally_folder(self.catalog).parents_of(f"run-{self.run_id}/{_SCOPE}/*/_SUCCESS"):
             self.tally(_SCOPE, rows)
 
     def tally(self, step: str, rows: DataFrame) -> int:
         """Log how many rows of a step each market and snapshot has, and return their sum."""
-        total = Observation()
+        total, folder = Observation(), _tally_folder(self.catalog).path
+        labels = {"run_id": self.run_id, "attempt": self.attempt, "step": step}
         (
             rows.groupBy(*MARKET_SNAPSHOT)
             .count()
-            .withColumns({"run_id": F.lit(self.run_id), "step": F.lit(step)})
+            .withColumns({name: F.lit(value) for name, value in labels.items()})
             .observe(total, F.sum("count").alias("rows"))
-            .write.mode("overwrite")
-            .parquet(f"{_tally_folder(self.catalog).path}/run-{self.run_id}/{step}")
+            .write.parquet(f"{folder}/run-{self.run_id}/{step}/{uuid.uuid4().hex}")
         )
         return total.get["rows"] or 0
 
     def step(self, name: str, work: Callable[[], int | None]) -> None:
         """Run and log a step, which may return its row count. A failure is logged and raised."""
         log = partial(self._log, step=name, started_at=_now(), try_id=uuid.uuid4().hex)
-        if name in self._done:
+        if name in self._done_in:
             log(status="skipped", ended_at=_now())
             return
         log(status="running")
@@ -139,7 +142,7 @@ class Load:
         `then` is called with these rows as part of the step, to count or check them. A table with
         a `snapshot_date` is partitioned by it, so that one snapshot can be read or replaced alone.
         """
-        draft = self._draft(table, df)
+        draft = self._draft(table, df, step or table)
 
         def work() -> int:
             rows = draft.write(df)
@@ -152,9 +155,10 @@ class Load:
 
     def write_together(self, step: str, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write independent tables side by side as one logged step, and return them as stored."""
-        writes = {name: partial(self._draft(name, df).write, df) for name, df in frames.items()}
+        drafts = {name: self._draft(name, df, step) for name, df in frames.items()}
+        writes = {name: partial(drafts[name].write, df) for name, df in frames.items()}
         self.step(step, lambda: sum(run_together(self.catalog.spark, writes).values()))
-        return {name: self._drafts[name].read() for name in frames}
+        return {name: draft.read() for name, draft in drafts.items()}
 
     def revise(self, table: str, revision: Revision, hidden: Sequence[str] = ()) -> DataFrame:
         """Make what was written for `table` a change to the published one, and return the whole.
@@ -169,9 +173,11 @@ class Load:
         """Make all tables that this load wrote visible at once."""
         self.catalog.publish(self._drafts)
 
-    def _draft(self, table: str, df: DataFrame) -> StoredTable:
+    def _draft(self, table: str, df: DataFrame, step: str) -> StoredTable:
+        """The table in the folder of the attempt that finished its step, or else of this one."""
+        version = f"{self.run_id}-{self._done_in.get(step, self.attempt)}"
         partition_by = ["snapshot_date"] if "snapshot_date" in df.columns else []
-        self._drafts[table] = self.catalog.draft(table, df.schema, self.run_id, partition_by)
+        self._drafts[table] = self.catalog.draft(table, df.schema, version, partition_by)
         return self._drafts[table]
 
     def _log(self, **entry: str | int | None) -> None:

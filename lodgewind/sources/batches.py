@@ -1,9 +1,11 @@
 """Parquet tables that grow one numbered batch at a time, for incremental and streaming jobs.
 
-A batch is the folder `batch=<number>` and counts once Spark has marked it complete. Repeating a
-finished batch changes nothing, so a job that stops anywhere can simply run its last batch again.
+Each try at a batch writes a new folder, `batch=<number>/try=<id>`, which counts once Spark has
+marked it complete. Repeating a finished batch changes nothing, so a job that stops anywhere can
+simply run its last batch again. What a stopped try left behind is neither read nor removed.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,18 +38,18 @@ class BatchTable:
 
     def numbers(self) -> list[int]:
         """The numbers of the complete batches, in order."""
-        folders = self.folder.parents_of(f"batch=*/{_COMPLETE}")
-        return sorted(int(name.removeprefix("batch=")) for name in folders)
+        return sorted({int(batch.removeprefix("batch=")) for batch, _ in self._complete("*")})
 
     def has_batch(self, number: int) -> bool:
         """Whether this batch is completely stored."""
-        return self.folder.holds(f"batch={number}/{_COMPLETE}")
+        return bool(self._complete(number))
 
     def append(self, rows: DataFrame, number: int) -> DataFrame:
         """Store a batch unless it is already complete, and return its stored rows."""
         if not self.has_batch(number):
             writer = rows.select(*self.schema.names).write.options(**_MARK_WHEN_COMPLETE)
-            writer.mode("overwrite").partitionBy(*self.partition_by).parquet(self.path(number))
+            path = f"{self.folder.path}/batch={number}/try={uuid.uuid4().hex}"
+            writer.partitionBy(*self.partition_by).parquet(path)
         return self.read([number]).drop("batch")
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
@@ -56,12 +58,18 @@ class BatchTable:
         schema = StructType([*self.schema, StructField("batch", LongType())])
         if not numbers:
             return literal_table(self.spark, [], schema.toDDL())
-        reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*map(self.path, numbers))
+        reader = self.spark.read.schema(schema.add("try", "string"))
+        reader.option("basePath", self.folder.path)
+        return reader.parquet(*map(self.path, numbers)).drop("try")
 
     def path(self, number: int) -> str:
-        """The folder of a batch."""
-        return f"{self.folder.path}/batch={number}"
+        """The folder of a complete batch. Should several tries have finished, only one counts."""
+        if not (complete := self._complete(number)):
+            raise LookupError(f"{self.folder.path} has no complete batch {number}")
+        return "/".join([self.folder.path, *complete[0]])
+
+    def _complete(self, number: int | str) -> list[list[str]]:
+        return self.folder.parents_of(f"batch={number}/try=*/{_COMPLETE}")
 
 
 class KeyedTable:

@@ -47,10 +47,9 @@ class StoredTable:
         return stack([reader.parquet(self.path), *kept]).select(*self.schema.names)
 
     def write(self, df: DataFrame) -> int:
-        """Make `df` the whole content of the table's own folder and return its row count."""
+        """Write `df` as the table's own folder, which must be new, and return its row count."""
         written = Observation()
-        writer = df.observe(written, F.count("*").alias("rows")).write.mode("overwrite")
-        writer.option("partitionOverwriteMode", "static")
+        writer = df.observe(written, F.count("*").alias("rows")).write
         writer.partitionBy(*self.partition_by).parquet(self.path)
         return written.get["rows"]
 

@@ -26,10 +26,10 @@ class Folder:
         matching = self._fs.globStatus(self._child(pattern)) or []
         return len(matching) == len(self._fs.listStatus(self._child(".")))
 
-    def parents_of(self, pattern: str) -> list[str]:
-        """The names of the folders that hold the files matching a relative glob pattern."""
-        found = self._fs.globStatus(self._child(pattern)) or []
-        return [entry.getPath().getParent().getName() for entry in found]
+    def parents_of(self, pattern: str) -> list[list[str]]:
+        """For each file matching a relative glob pattern, the names of the folders on its way."""
+        found, depth = self._fs.globStatus(self._child(pattern)) or [], pattern.count("/")
+        return sorted(entry.getPath().toString().split("/")[-depth - 1 : -1] for entry in found)
 
     def holds(self, name: str) -> bool:
         """Whether a file or folder exists at this relative path."""

@@ -1,6 +1,7 @@
 """Loads that stop, repeat or meet broken data must leave the published tables right."""
 
 from datetime import date
+from functools import partial
 from pathlib import Path
 from unittest.mock import patch
 
@@ -12,7 +13,7 @@ from lodgewind.plans import merges, queries, warehouse
 from lodgewind.plans.advance import advance_warehouse
 from lodgewind.plans.archive import ListingArchive
 from lodgewind.plans.gaps import close_weather_gaps
-from lodgewind.plans.load import Load, read_log
+from lodgewind.plans.load import Load, read_log, read_market_log
 from lodgewind.quality import rules
 from lodgewind.quality.keys import BrokenKeysError, audit_star
 from lodgewind.quality.loads import LOAD_STEPS
@@ -72,6 +73,39 @@ def test_a_restarted_build_skips_what_is_done_and_publishes_the_same(catalog, ra
     assert sorted(step for _, step in log) == sorted(LOAD_STEPS)
 
 
+def test_a_repeated_step_leaves_the_earlier_files_and_counts_only_its_own(spark, catalog):
+    def attempt(size, then):
+        load = Load(catalog, "nightly")
+        rows = frame(spark, "listings_raw", [listing(n, n) for n in range(size)])
+        load.cover(rows)
+        return load.write("rows", rows, then=partial(then, load, "rows"))
+
+    def tally_and_fail(load, step, rows):
+        load.tally(step, rows)
+        raise OSError("made-up failure")
+
+    with pytest.raises(OSError):
+        attempt(3, tally_and_fail)
+    left_behind = list(Path(catalog.root).rglob("*.parquet"))
+    assert attempt(2, Load.tally).count() == attempt(5, Load.tally).count() == 2
+    assert left_behind and all(path.exists() for path in left_behind)
+    log = read_market_log(catalog).select("status", "rows_written")
+    assert_rows(log, [("failed", None), ("ok", 2)])
+
+
+def test_a_batch_is_read_from_one_finished_try_and_no_try_is_removed(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), spark.range(0).schema)
+    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+    spark.range(9).write.options(**unmarked).parquet(str(tmp_path / "batch=0" / "try=0"))
+    left_behind = list(tmp_path.rglob("*.parquet"))
+    assert table.numbers() == []
+
+    table.append(spark.range(2), 0)
+    spark.range(2).write.parquet(str(tmp_path / "batch=0" / "try=straggler"))
+    assert_rows(table.read(), [(0, 0), (1, 0)])
+    assert left_behind and all(path.exists() for path in left_behind)
+
+
 def test_nothing_is_published_when_a_key_is_broken(catalog, raw, monkeypatch):
     sound = dimensions.dim_host
     monkeypatch.setattr(dimensions, "dim_host", lambda staged: sound(staged).limit(3))

@@ -113,7 +113,7 @@ def test_a_small_late_batch_reads_a_small_part_of_a_large_store(spark, tmp_path,
     monkeypatch.setattr(batches, "BUCKET_ROWS", 100)
     deliver("backlog", [listing(n, n, market_id=n % 200) for n in range(3000)])
     # Files that hold neither the moving listing nor its two markets are made unreadable.
-    stored = list((tmp_path / "job").glob("facts*/batch=0/*/*.parquet"))
+    stored = list((tmp_path / "job").glob("facts*/batch=0/try=*/*/*.parquet"))
     spoiled = 0
     for file in stored:
         column, values = ("market_id", {7, 8}) if "scope" in str(file) else ("listing_id", {7})
