@@ -11,7 +11,7 @@ from itertools import pairwise
 
 import numpy as np
 
-from lodgewind.llm.arrays import run_starts, spaced, totals
+from lodgewind.llm.arrays import offsets, run_starts, totals
 from lodgewind.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -60,7 +60,7 @@ class _PairIndex:
         """Apply the active ranks in ascending order until no pair is left to merge."""
         while self._active:
             rank = heapq.heappop(self._active)
-            listed = np.concatenate(self._positions.pop(rank))
+            listed = np.concatenate(self._positions.pop(rank), dtype=np.intp)
             left = np.sort(listed[self._rank[listed] == rank])
             if len(left):
                 self._merge(self._leftmost(left), self._merges.products[rank])
@@ -70,7 +70,7 @@ class _PairIndex:
         ranks = self._merges.ranks(self.symbols[left], self.symbols[self._next[left]])
         self._rank[left] = ranks
         entries = np.sort((ranks.astype(np.int64) << 32 | left)[ranks != _NONE])
-        ranks, left = entries >> 32, entries & 0xFFFFFFFF
+        ranks, left = entries >> 32, entries.astype(np.int32)
         starts = run_starts(ranks).nonzero()[0]
         spans = pairwise([*starts.tolist(), len(left)])
         for rank, (start, end) in zip(ranks[starts].tolist(), spans, strict=True):
@@ -103,8 +103,7 @@ def merge_words(
     symbols: np.ndarray, lengths: np.ndarray, merges: Merges
 ) -> tuple[np.ndarray, np.ndarray]:
     """Merge words whose ids lie end to end; return the same for the result, and the new lengths."""
-    separated, places = spaced(symbols.astype(np.int32) + 1, lengths, 1)
-    index = _PairIndex(separated - 1, merges)
+    index = _PairIndex(np.insert(symbols.astype(np.int32), offsets(lengths), _NONE), merges)
     index.merge_all()
-    merged = index.symbols[places]
-    return merged[merged != _NONE], totals(merged != _NONE, lengths)
+    present = index.symbols != _NONE
+    return index.symbols[present], totals(present[1:], lengths + 1)
