@@ -20,6 +20,8 @@ from lodgewind.runtime import store
 # A token with a digit is variable from the start: a number, date, address or id.
 _NUMERIC_TOKEN = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 WILDCARD = "<*>"
+# A leaf of up to this many tokens is screened in one row. A larger one goes straight to the vote.
+MAX_SCREENED_TOKENS = 20_000
 
 
 @dataclass(frozen=True)
@@ -27,8 +29,6 @@ class Tree:
     """The shape of the tree, and how far its templates may generalise."""
 
     leading_tokens: int = 2
-    # In a longer line each field is a run of tokens, so a paragraph casts no more votes than this.
-    max_fields: int = 16
     # Lines with one template agree in at least this many fields, and in at least this share.
     min_constant_fields: int = 4
     min_constant_share: float = 0.6
@@ -41,15 +41,13 @@ def _masked(line: Column) -> Column:
 
 
 def _parse(docs: DataFrame, tree: Tree) -> DataFrame:
-    """One row per line with a token: its `position`, its `leaf` and hashes of its `fields`."""
+    """One row per line with a token: its `position`, its `leaf` and a hash per token, `fields`."""
 
     def descend(tokens: Column) -> Column:
         length = F.size(tokens)
-        width = F.ceil(length / tree.max_fields).cast("int")
         leaf = F.xxhash64(length, F.slice(tokens, 1, tree.leading_tokens))
-        starts = F.sequence(F.lit(1), length, width)
-        fields = F.transform(starts, lambda start: F.hash(F.slice(tokens, start, width)))
-        return F.struct(leaf.alias("leaf"), fields.alias("fields"))
+        fields = F.transform(tokens, lambda token: F.hash(token))
+        return F.struct(leaf.alias("leaf"), length.alias("length"), fields.alias("fields"))
 
     tokens = F.regexp_extract_all(_masked(F.col("line")), F.lit(r"\S+"), 0)
     return (
@@ -58,9 +56,43 @@ def _parse(docs: DataFrame, tree: Tree) -> DataFrame:
         .where(F.col("line").rlike(r"\S"))
         .withColumn("parsed", let(tokens, descend))
         .select(*ROW_KEYS, "position", "parsed.*")
+        .withColumn("variant", F.xxhash64("leaf", "fields"))
     )
 
 
+def _constant_fields(length: Column, tree: Tree) -> Column:
+    """How many fields the template of a line of this length keeps."""
+    share = F.ceil(length * tree.min_constant_share)
+    return F.greatest(share, F.lit(tree.min_constant_fields)).cast("int")
+
+
+def _contested_leaves(lines: DataFrame, leaves: DataFrame, tree: Tree) -> DataFrame:
+    """The leaves in which different lines may have one template. Only these need a vote.
+
+    Such a line shares each field of its template with another line. Where no line shares that many,
+    a vote could only give every distinct line a template of its own.
+    """
+
+    def placed(fields: Column) -> Column:
+        return F.transform(fields, lambda field, place: field.bitwiseXOR(place))
+
+    def repeated(values: Column) -> Column:
+        return F.array_distinct(F.filter(values, lambda value, at: value == F.get(values, at - 1)))
+
+    def any_shares_enough(shared: Column) -> Column:
+        wanted = _constant_fields(F.col("length"), tree)
+        return F.exists("variants", lambda own: F.size(F.array_intersect(shared, own)) >= wanted)
+
+    varied, small = leaves.where("varied"), F.col("tokens") <= MAX_SCREENED_TOKENS
+    screened = (
+        lookup(lines, varied.where(small), ["leaf"], "semi")
+        .groupBy("leaf", "length")
+        .agg(F.collect_set(placed(F.col("fields"))).alias("variants"))
+        .where(let(let(F.sort_array(F.flatten("variants")), repeated), any_shares_enough))
+    )
+    return screened.select("leaf").union(varied.where(~small).select("leaf"))
+
+
 def _generalise(lines: DataFrame, tree: Tree) -> DataFrame:
     """The `template` of each `variant`, which is a distinct line of a leaf."""
     votes = (
@@ -76,9 +108,7 @@ def _generalise(lines: DataFrame, tree: Tree) -> DataFrame:
         .groupBy("variant")
         .agg(F.sort_array(F.collect_list(ballot)).alias("ranked"))
     )
-    size = F.size("ranked")
-    wanted = F.greatest(F.ceil(size * tree.min_constant_share), F.lit(tree.min_constant_fields))
-    constants = F.slice("ranked.value", 1, wanted.cast("int"))
+    constants = F.slice("ranked.value", 1, _constant_fields(F.size("ranked"), tree))
     return ranked.select("variant", F.xxhash64(F.sort_array(constants)).alias("template"))
 
 
@@ -88,13 +118,17 @@ def _recurring_lines(
     """The lines whose template recurs."""
     lines = store(_parse(docs, tree), "parsed-lines")
     recurs = (F.count_distinct("text_key") >= min_documents).alias("recurs")
+    varied = (F.min("variant") != F.max("variant")).alias("varied")
     # A template cannot be in more documents than its leaf is, which settles most lines.
-    busy_leaves = lines.groupBy("leaf").agg(recurs).where("recurs")
-    lines = lookup(lines, busy_leaves, ["leaf"], "semi")
-    lines = store(lines.withColumn("variant", F.xxhash64("leaf", "fields")), "busy-leaves")
-
-    lines = lookup(lines, _generalise(lines, tree), ["variant"], "inner")
-    lines = store(lines.select(*ROW_KEYS, "position", "template"), "line-templates")
+    leaves = lines.groupBy("leaf").agg(recurs, varied, F.sum("length").alias("tokens"))
+    leaves = store(leaves.where("recurs"), "busy-leaves")
+    contested = store(_contested_leaves(lines, leaves, tree), "contested-leaves")
+    voters = store(lookup(lines, contested, ["leaf"], "semi"), "voting-lines")
+    voted = store(_generalise(voters, tree), "voted-templates")
+
+    lines = lookup(lookup(lines, leaves, ["leaf"], "semi"), voted, ["variant"])
+    template = F.coalesce("template", "variant").alias("template")
+    lines = store(lines.select(*ROW_KEYS, "position", template), "line-templates")
     earliest = F.min(F.struct(F.isnull("doc_id"), *ROW_KEYS)).text_key.alias("first_text")
     templates = lines.groupBy("template").agg(recurs, earliest).where("recurs")
     lines = lookup(lines, templates, ["template"], "inner")

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from lodgewind.llm import line_templates
 from lodgewind.llm.line_templates import drop_template_lines
 from tests.llm.texts import ODD_TEXTS, documents, plan_of, prose, with_changes
 
@@ -21,9 +22,8 @@ def brute_force(rows, min_documents):
             tokens = re.findall(r"\S+", line, re.ASCII)
             masked = ["<*>" if re.search("[0-9]", token) else token for token in tokens]
             if tokens := masked if any(map(str.isalpha, "".join(masked))) else tokens:
-                leaf, width = (len(tokens), *tokens[:2]), math.ceil(len(tokens) / 16)
-                starts = range(0, len(tokens), width)
-                variant = tuple((leaf, at, *tokens[at : at + width]) for at in starts)
+                leaf = (len(tokens), *tokens[:2])
+                variant = tuple((leaf, at, token) for at, token in enumerate(tokens))
                 places.append((text, position, variant))
                 variant_texts[variant].add(text)
     support = Counter(field for v, texts in variant_texts.items() for field in v for _ in texts)
@@ -78,7 +78,23 @@ def test_odd_rows(texts):
     assert after[3] == [prose(3, 9)] * 2
 
 
-def test_the_tree_agrees_with_a_plain_version(spark):
+def test_long_templates_with_scattered_word_slots_are_dropped(spark):
+    rows = []
+    for size, slots in [(18, 4), (52, 6), (160, 7), (200, 66)]:
+        for n in range(5):
+            words = prose(f"template {size}", size).split()
+            for at in range(2, size, size // slots)[:slots]:
+                words[at] += "x" * (n + 1)
+            rows.append((size * 10 + n, " ".join(words)))
+    result = drop_template_lines(documents(spark, rows))
+    assert {row.doc_id: row.dropped_lines for row in result.collect()} == {
+        doc_id: [0] if doc_id % 10 else [] for doc_id, _ in rows
+    }
+
+
+@pytest.mark.parametrize("screened", [0, 100, 20_000])
+def test_the_tree_agrees_with_a_plain_version(spark, monkeypatch, screened):
+    monkeypatch.setattr(line_templates, "MAX_SCREENED_TOKENS", screened)
     draw = random.Random(2)
 
     def line():
