@@ -136,7 +136,7 @@ def _recurring_lines(
 
 
 def drop_template_lines(
-    docs: DataFrame, min_documents: int = 3, keep_first: bool = True, tree: Tree = Tree()
+    docs: DataFrame, min_documents: int = 2, keep_first: bool = True, tree: Tree = Tree()
 ) -> DataFrame:
     """Every row of `docs`, less the lines of `text` whose template recurs across documents.
 

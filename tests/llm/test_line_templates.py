@@ -78,6 +78,16 @@ def test_odd_rows(texts):
     assert after[3] == [prose(3, 9)] * 2
 
 
+def test_a_passage_of_only_two_documents_stays_in_the_first(spark):
+    other = prose("other passage", 60)
+    lines = [PASSAGE, PASSAGE, other, with_changes(other, 9, 30, 51)]
+    rows = [(n, f"{prose(n, 9)}\n{line}") for n, line in enumerate(lines)]
+    result = drop_template_lines(documents(spark, rows))
+    assert {row.doc_id: row.text for row in result.collect()} == {
+        n: prose(n, 9) if n % 2 else text for n, text in rows
+    }
+
+
 def test_long_templates_with_scattered_word_slots_are_dropped(spark):
     rows = []
     for size, slots in [(18, 4), (52, 6), (160, 7), (200, 66)]:

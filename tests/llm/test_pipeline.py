@@ -12,6 +12,7 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     for n in (10, 11, 12):
         rows.append((n, f"Written by {prose(-n, 1)} on day {n}\n{prose(n, 80)}", f"blog {n}"))
     rows += [(20, prose(0, 80), "mirror"), (21, with_changes(prose(1, 80), 40), None), rows[2]]
+    rows += [(22, f"{with_changes(prose(4, 80), 40)} {prose(22, 1)}", None)]
     rows += [(30, f"{prose(30, 50)} {with_changes(item, 5, 15, 25)}"), (None, prose(31, 30_000))]
     rows += [(100 + n, text) for n, text in enumerate(ODD_TEXTS[:7])]
     folder = write_corpus(tmp_path, [], [item])
@@ -24,7 +25,9 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
         texts[name] = {row.doc_id: row.text for row in found}
 
     clean = {*range(8), 10, 11, 12, None}
-    assert set(texts["quality_rules"]) == set(texts["line_dedup"]) == clean | {20, 21, 30}
+    assert set(texts["quality_rules"]) == clean | {20, 21, 22, 30}
+    # Of the near copies, 21 has its original's template; 22 is a word longer and so has its own.
+    assert set(texts["line_dedup"]) == clean | {20, 22, 30}
     assert texts["quality_rules"][3] == prose(3, 80) and texts["line_dedup"][11] == prose(11, 80)
     assert set(texts["near_dedup"]) == clean | {30}
     assert set(texts["decontaminate"]) == clean
