@@ -21,9 +21,8 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 class Limits:
     """When a line is boilerplate, and what a document needs in order to be kept."""
 
-    # A line goes if more documents of its host have it than both of these allow.
+    # A line goes if more documents of its host have it than this, however large the host is.
     max_line_documents: int = 5
-    max_line_share: float = 0.005
     # The least a document must have, before and after its boilerplate is removed.
     min_words: int = 10
     min_remaining_percent: int = 25
@@ -44,22 +43,17 @@ def _profiles(docs: DataFrame, host: str) -> DataFrame:
 
 
 def _boilerplate(profiles: DataFrame, limits: Limits) -> DataFrame:
-    """The positions of the lines above the limits, for each document that has some."""
+    """The positions of the lines above the limit, for each document that has some."""
     lines = (
         profiles.select(*ROW_KEYS, "host", F.posexplode(F.arrays_zip("line_hash", "line_words")))
         .where("col.line_words > 0")
         .select(*ROW_KEYS, "host", "pos", "col.line_hash")
     )
-    documents = F.count_distinct("text_key")
-    hosts = profiles.groupBy("host").agg(documents.alias("host_documents"))
-    recurring = (
+    frequent = (
         lines.groupBy("host", "line_hash")
-        .agg(documents.alias("documents"))
+        .agg(F.count_distinct("text_key").alias("documents"))
         .where(F.col("documents") > limits.max_line_documents)
     )
-    frequent = lookup(recurring, hosts, ["host"], "inner").where(
-        F.col("documents") > F.col("host_documents") * limits.max_line_share
-    )
     frequent = store(frequent.select("host", "line_hash"), "frequent-lines")
     return (
         lookup(lines, frequent, ["host", "line_hash"], "semi")

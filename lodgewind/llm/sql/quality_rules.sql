@@ -21,11 +21,9 @@ WITH texts AS (
         regexp_replace(regexp_replace(lower(line), '[^\pL\pM\pN]', '', 'g'), '[0-9]+', '0', 'g') AS form
     FROM (SELECT doc_id, host, md5(text) AS copy, unnest(lines) AS line FROM texts)
     WHERE words > 0
-), hosts AS (
-    SELECT host, count(DISTINCT text) AS documents FROM texts GROUP BY host
 ), forms AS (
-    SELECT host, form, count(DISTINCT copy) > greatest(5, 0.005 * any_value(documents)) AS frequent
-    FROM lines JOIN hosts USING (host)
+    SELECT host, form, count(DISTINCT copy) > 5 AS frequent
+    FROM lines
     GROUP BY host, form
 ), by_line AS (
     SELECT doc_id, count(*) - count(DISTINCT line) AS n_dup_lines, count_if(frequent) AS removed,

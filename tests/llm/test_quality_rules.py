@@ -50,3 +50,13 @@ def test_odd_rows_are_each_judged_by_their_own_text(judged):
     assert [(row.text, row.kept) for row in judged(None)] == [(prose(13, 20), True)]
     assert sorted(row.kept for row in judged(14)) == [False, True, True]
     assert [(row.text, row.n_dup_lines, row.kept) for row in judged(15)] == [("", 49_999, False)]
+
+
+def test_the_line_limit_does_not_grow_with_the_host(spark):
+    shared = [FOOTER] * 36 + ["six pages have this"] * 6 + ["five pages have this"] * 5
+    rows = [(n, f"{prose(n, 12)}\n{line}", "portal") for n, line in enumerate(shared)]
+    rows += [(n, prose(n, 12), "portal") for n in range(len(shared), 8000)]
+    result = apply_quality_rules(documents(spark, rows)).where("size(removed_lines) > 0")
+    assert {row.doc_id: (row.text, row.depleted) for row in result.collect()} == {
+        n: (prose(n, 12), n < 36) for n in range(42)
+    }
