@@ -6,6 +6,7 @@ gets past any few substitutions. Seeds of documents are joined with those of the
 words around each hit are then compared one by one.
 """
 
+import logging
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -14,13 +15,13 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgewind.llm.arrays import binary_rows, joined_bytes, owners, positions, spaced, window_hashes
 from lodgewind.llm.corpus import ROW_KEYS, attach, text_key, whole_text
 from lodgewind.llm.words import Words, text_chunks
-from lodgewind.runtime import ship_with_tasks, store, store_counted
+from lodgewind.runtime import ship_with_tasks, store, store_counted, store_observed
 
 ship_with_tasks(__name__)
 
@@ -36,39 +37,59 @@ class Seeds:
     """What counts as an overlap, and masks that are certain to find each one.
 
     An overlap is `window` consecutive words of a benchmark item that a document has in the same
-    order, with at most `max_substitutions` of them changed. A shorter item must be there whole and
-    unchanged. One of under `min_item_words` words is ignored, since ordinary text would match it.
+    order, with at most `max_substitutions` of them changed. A shorter item is compared whole, may
+    have changes in proportion to its length, and is found by the lighter `short_masks`. One of
+    under `min_item_words` words is not checked, since ordinary text would match it.
     """
 
     window: int = 13
     max_substitutions: int = 2
     min_item_words: int = 7
     masks: tuple[str, ...] = ("#######", "###-#--###", "##--###-#-#")
+    short_masks: tuple[str, ...] = ("#####", "##-###", "###-##")
 
     def __post_init__(self):
-        placements = [
-            {start + step for step in steps}
-            for steps in self.steps()
-            for start in range(self.window - steps[-1])
-        ]
-        for changed in combinations(range(self.window), self.max_substitutions):
-            if not any(placement.isdisjoint(changed) for placement in placements):
-                raise ValueError(f"the masks miss an overlap with substitutions at {changed}")
-        if min(map(len, self.masks)) > self.min_item_words:
-            raise ValueError("no mask fits into the shortest item")
-
-    def steps(self) -> list[list[int]]:
-        """The positions that each mask selects."""
-        return [[at for at, mark in enumerate(mask) if mark == "#"] for mask in self.masks]
+        for length in (self.window, *range(self.min_item_words, self.window)):
+            placements = [
+                {start + step for step in _steps(mask)}
+                for mask in (self.masks if length == self.window else self.short_masks)
+                for start in range(length - len(mask) + 1)
+            ]
+            for changed in combinations(range(length), self.substitutions(length)):
+                if not any(placement.isdisjoint(changed) for placement in placements):
+                    raise ValueError(
+                        f"the masks miss an overlap of {length} words with changes at {changed}"
+                    )
+
+    def substitutions(self, length: int | np.ndarray) -> int | np.ndarray:
+        """How many words may be changed in an overlap of this length."""
+        return length * self.max_substitutions // self.window
+
+    def all_masks(self) -> tuple[str, ...]:
+        """The masks for items of any length."""
+        return (*self.masks, *self.short_masks)
 
     def reach(self) -> np.ndarray:
         """The positions, counted from a seed's start, of all windows that can hold the seed."""
-        return np.arange(min(map(len, self.masks)) - self.window, self.window)
+        return np.arange(min(map(len, self.all_masks())) - self.window, self.window)
+
+
+def _steps(mask: str) -> list[int]:
+    """The positions that a mask selects."""
+    return [at for at, mark in enumerate(mask) if mark == "#"]
+
+
+def _with_lengths(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text with its `length`, in the words that are compared."""
+    for chunk in text_chunks(batches):
+        counts = Words.split(chunk["text"]).folded().counts
+        yield chunk.append_column("length", pa.array(counts, pa.int64()))
 
 
 def _seeds(
     batches: Iterable[pa.RecordBatch],
     seeds: Seeds,
+    masks: tuple[str, ...],
     wanted: Callable[[np.ndarray], np.ndarray] | None = None,
 ) -> Iterator[pa.RecordBatch]:
     """A row per seed of each text, with the hashes of the words around it as its `context`."""
@@ -77,7 +98,8 @@ def _seeds(
         hashes, places = spaced(words.hashes(), words.counts, seeds.window)
         text, position = owners(words.counts), positions(words.counts)
         room = words.counts[text] - position
-        for number, steps in enumerate(seeds.steps()):
+        for mask in masks:
+            number, steps = seeds.all_masks().index(mask), _steps(mask)
             seed = window_hashes(hashes, steps)[places] + np.uint64(number)
             fits = room > steps[-1]
             at = np.flatnonzero(fits & wanted(seed) if wanted else fits)
@@ -129,7 +151,7 @@ def _verify(hits: Iterable[pa.RecordBatch], seeds: Seeds) -> Iterator[pa.RecordB
         )
         agree = (ours == theirs) & (theirs != 0)
         length = np.minimum(batch["item_words"].to_numpy(), seeds.window)[:, None]
-        needed = np.where(length == seeds.window, length - seeds.max_substitutions, length)
+        needed = length - seeds.substitutions(length)
         overlaps = (per_window(theirs != 0) == length) & (per_window(agree) >= needed)
         agree &= per_window(np.pad(overlaps, [(0, 0), (seeds.window - 1,) * 2])) > 0
 
@@ -147,18 +169,42 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds())
     """One row per place where a document overlaps an item of `benchmark` (`item_id`, `text`).
 
     Words are compared in lower case and without punctuation. `first_word` and `last_word` count
-    such words of the document from 0.
+    such words of the document from 0. A warning counts the items too short to be checked.
     """
     items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text")).distinct()
-    fields = "seed bigint, position bigint, words bigint, context binary"
-    item_seeds, count = store_counted(
-        items.mapInArrow(partial(_seeds, seeds=seeds), f"item_id bigint, {fields}")
-        .where(F.col("words") >= seeds.min_item_words)
-        .toDF("item_id", "seed", "item_position", "item_words", "item_context"),
-        "benchmark-seeds",
+    length = F.col("length")
+    short = length.between(seeds.min_item_words, seeds.window - 1)
+    items, counts = store_observed(
+        items.mapInArrow(_with_lengths, "item_id bigint, text string, length bigint"),
+        "benchmark-items",
+        short=F.count_if(short),
+        unchecked=F.count_if(length < seeds.min_item_words),
     )
+    if counts["unchecked"]:
+        logging.getLogger(__name__).warning(
+            "%d benchmark items have under %d words and are not checked",
+            counts["unchecked"],
+            seeds.min_item_words,
+        )
+    fields = "seed bigint, position bigint, words bigint, context binary"
+
+    def seeded(which: Column, masks: tuple[str, ...]) -> DataFrame:
+        return (
+            items.where(which)
+            .drop("length")
+            .mapInArrow(partial(_seeds, seeds=seeds, masks=masks), f"item_id bigint, {fields}")
+            .toDF("item_id", "seed", "item_position", "item_words", "item_context")
+        )
+
+    masks = seeds.masks
+    item_seeds = seeded(length >= max(seeds.window, seeds.min_item_words), masks)
+    if counts["short"]:
+        masks, item_seeds = seeds.all_masks(), item_seeds.union(seeded(short, seeds.short_masks))
+    item_seeds, count = store_counted(item_seeds, "benchmark-seeds")
     cells = docs.sparkSession.sparkContext.broadcast(_bloom_filter(item_seeds, count))
-    likely_seeds = partial(_seeds, seeds=seeds, wanted=lambda seed: _may_hold(cells.value, seed))
+    likely_seeds = partial(
+        _seeds, seeds=seeds, masks=masks, wanted=lambda seed: _may_hold(cells.value, seed)
+    )
     keys = "doc_id bigint, text_key bigint"
     return (
         docs.select(F.col("doc_id").cast("bigint"), text_key(), whole_text().alias("text"))

@@ -26,7 +26,8 @@ def brute_force(text):
             same = [n for n, w in enumerate(item, shift) if n >= 0 and words[n : n + 1] == [w]]
             starts = range(shift, shift + len(item) - size + 1)
             windows = [[n for n in same if start <= n < start + size] for start in starts]
-            if agreeing := [n for w in windows if len(w) >= (size if size < 13 else 11) for n in w]:
+            needed = size - 1 if size < 13 else 11
+            if agreeing := [n for w in windows if len(w) >= needed for n in w]:
                 overlaps.add((min(agreeing), max(agreeing), item_id))
     return overlaps
 
@@ -50,6 +51,23 @@ def test_every_overlap_is_found_and_nothing_else(spark):
         assert (row.contaminated, row.item_id) == (bool(row.overlaps), "extra")
 
 
+def test_short_items_are_found_with_a_changed_word_and_the_shortest_reported(spark, caplog):
+    # Benchmark items and altered copies made up for the test.
+    items = {size: prose(f"short {size}", size) for size in (3, *range(6, 13))}
+    cases = [(size, (at,)) for size in range(7, 13) for at in range(size)]
+    cases += [(size, (0, size - 1)) for size in range(7, 13)]
+    rows = [
+        (n, f"{prose(n, 5)} {with_changes(items[size], *changed)} {prose(-n, 5)}")
+        for n, (size, changed) in enumerate(cases)
+    ]
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    flagged = flag_contamination(documents(spark, rows), benchmark)
+    assert dict(flagged.select("doc_id", "overlaps.item_id").collect()) == {
+        n: [size] if len(changed) == 1 else [] for n, (size, changed) in enumerate(cases)
+    }
+    assert "2 benchmark items have under 7 words" in caplog.text
+
+
 def test_an_empty_benchmark_leaves_all_documents_clean(spark):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     flagged = flag_contamination(documents(spark, [(1, ITEMS[1][1])]), benchmark)
