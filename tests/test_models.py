@@ -246,6 +246,29 @@ def test_delisting_is_not_mistaken_for_an_effect_of_the_season(spark, tmp_path):
     )
 
 
+def test_insights_cover_bathrooms_bedrooms_and_instant_booking(spark, tmp_path):
+    rng, rows = np.random.default_rng(11), []
+    for home in range(800):
+        shared, large, instant = home % 2, home // 2 % 2, home // 4 % 2
+        values = {
+            "bathrooms_text": ["1 bath", "1 shared bath"][shared],
+            "bedrooms": [1, 3][large],
+            "instant_bookable": "ft"[instant],
+            RATING: rng.normal(4.2 - 0.4 * shared + 0.4 * (large ^ instant), 0.05),
+        }
+        rows.append(listing(home, home, **values))
+    findings = exploratory_insights(spark, write_inputs(tmp_path, listings_raw=rows))
+    assert {row.segment for row in findings.collect()} == {
+        "bathrooms=1 bath",
+        "bathrooms=1 shared bath",
+        *(
+            f"bedrooms={size}, instant_bookable={flag}"
+            for size in ("up to 1", "3 or more")
+            for flag in ("true", "false")
+        ),
+    }
+
+
 @pytest.mark.parametrize("features", [learning.CATEGORY_FEATURES, 1])
 def test_no_two_categories_share_their_effect(spark, tmp_path, monkeypatch, features):
     monkeypatch.setattr(learning, "CATEGORY_FEATURES", features)
