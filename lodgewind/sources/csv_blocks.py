@@ -18,6 +18,7 @@ from typing import TextIO
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import csv as arrow_csv
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -28,6 +29,8 @@ from lodgewind.runtime import ship_with_tasks
 ship_with_tasks(__name__)
 
 BLOCK_CHARS = 1 << 20
+# However short its text, a block takes memory for every column: about 50 kB for 40 of them.
+HELD_BLOCKS = 128
 
 # A field is any number of quoted runs (a doubled quote ends one and starts the next) followed by
 # plain text. The pattern never backtracks.
@@ -167,7 +170,7 @@ def unpack(files: DataFrame, reader: Callable[[bytes], Iterable[Block]]) -> Data
                     rows.append(row)
                     pending.append(entry)
                     pending_chars += len(entry["block"] or "")
-                    if pending_chars >= BLOCK_CHARS:
+                    if pending_chars >= BLOCK_CHARS or len(pending) >= HELD_BLOCKS:
                         yield from _extended(kept, rows, pa.Table.from_pylist(pending, _UNPACKED))
                         rows, pending, pending_chars = [], [], 0
             if pending:
@@ -190,6 +193,17 @@ def check_widths(blocks: DataFrame) -> DataFrame:
     return blocks.mapInArrow(check_batches, schema)
 
 
+def _portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in runs that end once they have `HELD_BLOCKS` blocks or a full block's text."""
+    for batch in batches:
+        start, held = 0, 0
+        for end, size in enumerate(pc.binary_length(batch["block"]).to_pylist(), start=1):
+            held += size or 0
+            if held >= BLOCK_CHARS or end - start >= HELD_BLOCKS or end == len(batch):
+                yield batch[start:end]
+                start, held = end, 0
+
+
 def split_records(blocks: DataFrame, names: Sequence[str]) -> DataFrame:
     """Replace `header` and `block` by a row per record: the named text columns and its `line`.
 
@@ -204,7 +218,7 @@ def split_records(blocks: DataFrame, names: Sequence[str]) -> DataFrame:
         return records.append_column("line", pa.array(np.arange(len(records))))
 
     def split_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _portions(batches):
             tables = [
                 numbered_records(header.as_py(), block.as_py())
                 for header, block in zip(batch["header"], batch["block"], strict=True)

@@ -2,8 +2,9 @@
 
 import gzip
 from collections import defaultdict
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -165,3 +166,18 @@ def test_a_repeated_request_tells_how_the_last_attempt_failed(spark, tmp_path):
         listing_retry_requests(spark, write_inputs(tmp_path, listing_files=files)),
         [(1, JUNE, files[0]["url"], 120, 2, "timeout", "request failed: timeout")],
     )
+
+
+@pytest.mark.parametrize(("count", "chars", "most"), [(1000, 5, 128), (20, 300_000, 4)])
+def test_a_worker_splits_only_a_few_blocks_at_a_time(spark, count, chars, most):
+    fields = [str(n).zfill(chars) for n in range(count)]
+    table = pa.table({"header": [["a"]] * count, "block": [f"{field}\n" for field in fields]})
+    blocks = spark.createDataFrame([], "file_id bigint, header array<string>, block string")
+    with patch.object(type(blocks), "mapInArrow") as mapped:
+        csv_blocks.split_records(blocks, ["a"])
+    work = mapped.call_args.args[0]
+    batches = list(work(table.add_column(0, "file_id", pa.array(range(count))).to_batches()))
+    assert max(map(len, batches)) == most
+    assert pa.Table.from_batches(batches).to_pylist() == [
+        {"file_id": n, "a": field, "line": 0} for n, field in enumerate(fields)
+    ]
