@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from lodgewind.runtime import run_together
+from lodgewind.runtime import SMALL_BATCHES, default_settings, run_together
 from lodgewind.schemas import FEED, WEATHER_MEASURES
 from lodgewind.sources.catalog import new_run_id, store
 from lodgewind.sources.csv_files import write_csv, write_if_nonempty
@@ -81,7 +81,9 @@ def ingest_listings(files: DataFrame, out_dir: str) -> Ingested:
     def export(records: DataFrame, path: str) -> None:
         write_csv(records.select(*FEED), path)
 
-    records, outcomes = _ingest(decode_listing_files(files), "listings", "file_id", out_dir, export)
+    decoded = decode_listing_files(files)
+    with default_settings(files.sparkSession, SMALL_BATCHES):
+        records, outcomes = _ingest(decoded, "listings", "file_id", out_dir, export)
     return Ingested(records.select(*FILE_COLUMNS, *FEED), outcomes)
 
 

@@ -17,6 +17,9 @@ from lodgewind.sources.folders import Folder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Once a table is written, the shuffle files that led to it only take up disk.
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# A batch for Python is held outside the heap by the JVM and again by a worker, which outlives its
+# stage and keeps much of the memory that it took.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 Result = TypeVar("Result")
 
