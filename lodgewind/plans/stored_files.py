@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lodgewind.operators.columns import literal_table
 from lodgewind.plans.ingest import WEATHER_EXPORT
-from lodgewind.runtime import run_together, store
+from lodgewind.runtime import SMALL_BATCHES, default_settings, run_together, store
 from lodgewind.schemas import COORDINATE, FEED, RATING
 from lodgewind.sources.catalog import Catalog
 from lodgewind.sources.downloads import loaded_records
@@ -86,7 +86,8 @@ def ingest_stored_files(catalog: Catalog, folder: str) -> DataFrame:
     weather = decode_weather_responses(_as_downloads(files, "weather", "response_id", "string"))
     decoding = {"listings": listings, "weather": weather}
     writes = {kind: partial(store, rows, f"decoded-{kind}") for kind, rows in decoding.items()}
-    listings, weather = run_together(spark, writes).values()
+    with default_settings(spark, SMALL_BATCHES):
+        listings, weather = run_together(spark, writes).values()
     drafts = catalog.write_drafts(
         listings=loaded_records(listings).select(*FILE_COLUMNS, *FEED),
         weather=loaded_records(weather).select(*WEATHER_EXPORT),

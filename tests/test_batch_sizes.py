@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from lodgewind.plans.ingest import ingest_listings
+from lodgewind.plans.stored_files import ingest_stored_files
 from tests.builders import csv_text, frame, listing_file
 
 LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -28,3 +29,10 @@ def assert_starts_with_small_batches(spark, job):
 def test_listings_are_ingested_in_small_batches(spark, tmp_path):
     files = frame(spark, "listing_files", [FILE])
     assert_starts_with_small_batches(spark, lambda: ingest_listings(files, str(tmp_path)))
+
+
+def test_stored_files_are_ingested_in_small_batches(spark, catalog, tmp_path):
+    folder = tmp_path / "listings" / "2025-06-28"
+    folder.mkdir(parents=True)
+    (folder / "1_1.csv.gz").write_bytes(FILE["body"])
+    assert_starts_with_small_batches(spark, lambda: ingest_stored_files(catalog, str(folder)))
