@@ -5,6 +5,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from lodgewind.plans.deliver import deliver
 from lodgewind.plans.ingest import ingest_listings
 from lodgewind.plans.stored_files import ingest_stored_files
 from tests.builders import csv_text, frame, listing_file
@@ -36,3 +37,8 @@ def test_stored_files_are_ingested_in_small_batches(spark, catalog, tmp_path):
     folder.mkdir(parents=True)
     (folder / "1_1.csv.gz").write_bytes(FILE["body"])
     assert_starts_with_small_batches(spark, lambda: ingest_stored_files(catalog, str(folder)))
+
+
+def test_downloads_are_delivered_in_small_batches(spark, tmp_path):
+    downloads = frame(spark, "weather_responses", []), frame(spark, "listing_files", [FILE])
+    assert_starts_with_small_batches(spark, lambda: deliver(*downloads, str(tmp_path)))
