@@ -9,6 +9,7 @@ from lodgewind.operators.ranking import latest
 from lodgewind.plans.advance import apply_changes, extended_calendar
 from lodgewind.plans.load import Load
 from lodgewind.quality.coverage import backfill_requests
+from lodgewind.runtime import SMALL_BATCHES, default_settings
 from lodgewind.sources import fetch
 from lodgewind.sources.catalog import Catalog
 from lodgewind.sources.weather_responses import DEFAULT_ENDPOINT, decode_weather_responses
@@ -84,7 +85,8 @@ def close_weather_gaps(
     else:
         requests = fetch.with_weather_recordings(requests, recordings)
     asked = ["market_id", "start_date", "end_date", "latitude", "longitude", "response_id"]
-    answers = load.write(GAP_ANSWERS, fetch.fetch(requests, asked, transport), "fetch_weather")
+    with default_settings(load.catalog.spark, SMALL_BATCHES):
+        answers = load.write(GAP_ANSWERS, fetch.fetch(requests, asked, transport), "fetch_weather")
     decoded = load.write(GAP_DAYS, _decoded(answers), "ingest_weather")
 
     dated = staging.dated_weather(decoded.where(_IN_GAP))

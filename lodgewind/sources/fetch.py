@@ -139,7 +139,8 @@ def fetch(
     def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         answers, held = [], 0
         for batch in batches:
-            for request in batch.to_pylist():
+            for row in batch.to_struct_array():
+                request = row.as_py()
                 answers.append({name: request[name] for name in keep} | _ask(transport, request))
                 held += len(answers[-1]["body"] or b"") + 1024
                 if held >= HELD_BYTES:

@@ -6,8 +6,11 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from lodgewind.plans.deliver import deliver
+from lodgewind.plans.gaps import close_weather_gaps
 from lodgewind.plans.ingest import ingest_listings
+from lodgewind.plans.load import Load
 from lodgewind.plans.stored_files import ingest_stored_files
+from lodgewind.warehouse import staging, star
 from tests.builders import csv_text, frame, listing_file
 
 LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -42,3 +45,12 @@ def test_stored_files_are_ingested_in_small_batches(spark, catalog, tmp_path):
 def test_downloads_are_delivered_in_small_batches(spark, tmp_path):
     downloads = frame(spark, "weather_responses", []), frame(spark, "listing_files", [FILE])
     assert_starts_with_small_batches(spark, lambda: deliver(*downloads, str(tmp_path)))
+
+
+def test_recorded_weather_is_replayed_in_small_batches(spark, catalog):
+    names = ("listings_raw", "weather_raw", "markets", "weather_responses")
+    listings, weather, markets, recordings = (frame(spark, name, []) for name in names)
+    catalog.replace(**star.star_tables(staging.stage_listings(listings), weather))
+    assert_starts_with_small_batches(
+        spark, lambda: close_weather_gaps(Load(catalog), markets, recordings=recordings)
+    )
