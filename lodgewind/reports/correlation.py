@@ -243,6 +243,21 @@ def within_market_effect(
     return for_every_measure(effects, measures, "pairs", "markets")
 
 
+def _share_in_listing(measure: str) -> Column:
+    """A fact's terms of its listing's centred sums, with that listing's `pairs` and extremes."""
+    listing = Window.partitionBy("listing_id")
+    values = {"x": F.col(measure), "y": F.when(F.isnotnull(measure), F.col(RATING))}
+    dx, dy = (value - F.avg(value).over(listing) for value in values.values())
+    return F.struct(
+        F.count(measure).over(listing).alias("pairs"),
+        (dx * dx).alias("sxx"),
+        (dy * dy).alias("syy"),
+        (dx * dy).alias("sxy"),
+        *[F.min(value).over(listing).alias(f"min_{axis}") for axis, value in values.items()],
+        *[F.max(value).over(listing).alias(f"max_{axis}") for axis, value in values.items()],
+    )
+
+
 def within_listing_effect(
     facts: DataFrame, weather_days: DataFrame, measures: Sequence[str] = LINEAR_MEASURES
 ) -> DataFrame:
@@ -251,20 +266,23 @@ def within_listing_effect(
     That holds everything lasting about a home, its host and its place fixed. Only listings with
     both values in at least two snapshots take part.
     """
-    # Gathering a listing's few facts first spares shuffling them once for every measure.
+    # A window holds one listing at a time; grouping would hold each of a task's, once per measure.
     rated = attach_weather(facts.dropna(subset=RATING), weather_days, *measures)
-    readings = rated.repartition("listing_id").select(
-        "listing_id",
-        F.col(RATING).alias("y"),
-        labelled_rows("measure", {measure: {"x": F.col(measure)} for measure in measures}),
+    readings = rated.select([_share_in_listing(name).alias(name) for name in measures]).select(
+        labelled_rows("measure", {measure: {"share": F.col(measure)} for measure in measures})
     )
     counts = ["measure", "pairs", "listings"]
     effects = (
-        moments.summarise(readings, ["listing_id", "measure"])
-        .where("pairs > 1")
+        readings.select("measure", "share.*")
+        .where("pairs > 1 AND sxx IS NOT NULL")
+        .groupBy("measure", "pairs")
+        .agg(F.count("*").alias("facts"), _within_sums())
         .groupBy("measure")
-        .agg(F.sum("pairs").alias("pairs"), F.count("*").alias("listings"), _within_sums())
-        .select(*counts, "within.*")
+        .agg(
+            F.sum("facts").alias("pairs"),
+            F.expr("sum(facts div pairs) AS listings"),
+            *[F.sum(f"within.{name}").alias(name) for name in ("sxx", "syy", "sxy")],
+        )
         .select(*counts, *_within_figures())
     )
     return for_every_measure(effects, measures, "pairs", "listings")

@@ -105,3 +105,17 @@ def test_the_overview_counts_facts_without_weather_from_one_scan(spark, capsys):
     overview = correlation.neighbourhood_overview(facts, days)
     assert sum("FileScan" in line for line in plan_lines(overview, capsys)) == 1
     assert_rows(overview, [(1, "Bay", 4, 2, 2, 4.0, -1.0), (1, None, 1, 0, 0, None, None)])
+
+
+def test_listings_are_compared_with_themselves_without_a_group_for_each(spark, tmp_path, capsys):
+    ratings = {1: (4.0, 4.5, 1.0), 2: (3.0, 3.5, None), 3: (5.0, None, 2.0)}
+    rows = [
+        listing(home * 100 + day.month, home, day, last_scraped=str(day), **{RATING: rating})
+        for home, own in ratings.items()
+        for day, rating in zip((JUNE, JULY, AUGUST), own, strict=True)
+    ]
+    days = [weather(1, JUNE, temp_mean_c=10.0), weather(2, JULY, temp_mean_c=20.0)]
+    folder = write_inputs(tmp_path, listings_raw=rows, weather_raw=days)
+    effects = queries.within_listing_weather_effect(spark, folder)
+    assert not any("Aggregate(keys=[listing_id" in line for line in plan_lines(effects, capsys))
+    assert_rows(effects.where("pairs > 0"), [("temp_mean_c", 4, 2, 1.0, 0.05)])
