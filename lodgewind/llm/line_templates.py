@@ -9,18 +9,20 @@ place, and the others are variable. That takes only grouped counts, whatever the
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgewind.llm.corpus import ROW_KEYS, attach, text_key, without_lines
 from lodgewind.llm.expressions import let
-from lodgewind.operators.joins import lookup
-from lodgewind.runtime import store
+from lodgewind.operators.columns import stack
+from lodgewind.operators.joins import broadcast_if_small, lookup
+from lodgewind.runtime import store, store_observed
 
 # A token with a digit is variable from the start: a number, date, address or id.
 _NUMERIC_TOKEN = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 WILDCARD = "<*>"
-# A leaf of up to this many tokens is screened in one row. A larger one goes straight to the vote.
+# A leaf of up to this many tokens is screened in one row and votes in the task that holds it. The
+# vote of a larger one is spread over the cluster.
 MAX_SCREENED_TOKENS = 20_000
 
 
@@ -66,8 +68,8 @@ def _constant_fields(length: Column, tree: Tree) -> Column:
     return F.greatest(share, F.lit(tree.min_constant_fields)).cast("int")
 
 
-def _contested_leaves(lines: DataFrame, leaves: DataFrame, tree: Tree) -> DataFrame:
-    """The leaves in which different lines may have one template. Only these need a vote.
+def _contested_lines(lines: DataFrame, tree: Tree) -> DataFrame:
+    """The lines of the leaves in which different lines may have one template. Only these must vote.
 
     Such a line shares each field of its template with another line. Where no line shares that many,
     a vote could only give every distinct line a template of its own.
@@ -83,31 +85,54 @@ def _contested_leaves(lines: DataFrame, leaves: DataFrame, tree: Tree) -> DataFr
         wanted = _constant_fields(F.col("length"), tree)
         return F.exists("variants", lambda own: F.size(F.array_intersect(shared, own)) >= wanted)
 
-    varied, small = leaves.where("varied"), F.col("tokens") <= MAX_SCREENED_TOKENS
-    screened = (
-        lookup(lines, varied.where(small), ["leaf"], "semi")
-        .groupBy("leaf", "length")
-        .agg(F.collect_set(placed(F.col("fields"))).alias("variants"))
+    return (
+        lines.groupBy("leaf", "length")
+        .agg(
+            F.collect_set(placed(F.col("fields"))).alias("variants"),
+            F.collect_list(F.struct("variant", "text_key", "fields")).alias("lines"),
+        )
         .where(let(let(F.sort_array(F.flatten("variants")), repeated), any_shares_enough))
+        .select("leaf", F.inline("lines"))
     )
-    return screened.select("leaf").union(varied.where(~small).select("leaf"))
 
 
-def _generalise(lines: DataFrame, tree: Tree) -> DataFrame:
-    """The `template` of each `variant`, which is a distinct line of a leaf."""
-    votes = (
+def _votes(lines: DataFrame) -> DataFrame:
+    """A row per token of each `variant`, which is a distinct line of a leaf."""
+    return (
         lines.groupBy("variant", "leaf", "fields")
         .agg(F.count_distinct("text_key").alias("documents"))
         .select("variant", "leaf", "documents", F.posexplode("fields").alias("place", "field"))
         .withColumn("value", F.xxhash64("leaf", "place", "field"))
     )
-    tally = votes.groupBy("value").agg(F.sum("documents").alias("support")).where("support > 1")
-    ballot = F.struct(-F.coalesce("support", F.lit(1)), "place", "value")
-    ranked = (
-        lookup(votes, tally, ["value"])
-        .groupBy("variant")
-        .agg(F.sort_array(F.collect_list(ballot)).alias("ranked"))
+
+
+def _ranked(support: Column) -> Column:
+    """Aggregate over a variant's votes: its fields, from the best supported to the least."""
+    return F.sort_array(F.collect_list(F.struct(-support, "place", "value"))).alias("ranked")
+
+
+def _vote_in_small_leaves(lines: DataFrame, leaves: DataFrame, tree: Tree) -> DataFrame:
+    """Each contested variant's `ranked` fields. One shuffle by leaf serves every step."""
+    gathered = lines.join(leaves.hint("shuffle_hash"), "leaf", "semi")
+    return (
+        _votes(_contested_lines(gathered, tree))
+        .withColumn("support", F.sum("documents").over(Window.partitionBy("leaf", "value")))
+        .groupBy("leaf", "variant")
+        .agg(_ranked(F.col("support")))
+        .drop("leaf")
     )
+
+
+def _vote_in_large_leaves(lines: DataFrame) -> DataFrame:
+    """Each variant's `ranked` fields, without bringing a leaf together in one task."""
+    votes = _votes(lines)
+    tally = votes.groupBy("value").agg(F.sum("documents").alias("support")).where("support > 1")
+    support = F.coalesce("support", F.lit(1))
+    return lookup(votes, tally, ["value"]).groupBy("variant").agg(_ranked(support))
+
+
+def _generalise(ranked: DataFrame, tree: Tree) -> DataFrame:
+    """The `template` of each `variant`: its best supported fields."""
     constants = F.slice("ranked.value", 1, _constant_fields(F.size("ranked"), tree))
     return ranked.select("variant", F.xxhash64(F.sort_array(constants)).alias("template"))
 
@@ -121,12 +146,24 @@ def _recurring_lines(
     varied = (F.min("variant") != F.max("variant")).alias("varied")
     # A template cannot be in more documents than its leaf is, which settles most lines.
     leaves = lines.groupBy("leaf").agg(recurs, varied, F.sum("length").alias("tokens"))
-    leaves = store(leaves.where("recurs"), "busy-leaves")
-    contested = store(_contested_leaves(lines, leaves, tree), "contested-leaves")
-    voters = store(lookup(lines, contested, ["leaf"], "semi"), "voting-lines")
-    voted = store(_generalise(voters, tree), "voted-templates")
+    is_large = F.col("tokens") > MAX_SCREENED_TOKENS
+    leaves, counts = store_observed(
+        leaves.where(F.col("recurs") | is_large), "busy-leaves", large=F.count_if(is_large)
+    )
+
+    def in_large(some: DataFrame, how: str) -> DataFrame:
+        large = broadcast_if_small(some.where(is_large).select("leaf"), counts["large"])
+        return lookup(lines, large, ["leaf"], how)
+
+    voting = leaves.where("recurs AND varied")
+    ballots = [
+        _vote_in_small_leaves(in_large(leaves, "anti"), voting, tree),
+        _vote_in_large_leaves(in_large(voting, "semi")),
+    ]
+    # Stored one after the other, the two votes never have their shuffles on disk together.
+    voted = stack(store(_generalise(ranked, tree), "voted-templates") for ranked in ballots)
 
-    lines = lookup(lookup(lines, leaves, ["leaf"], "semi"), voted, ["variant"])
+    lines = lookup(lookup(lines, leaves.where("recurs"), ["leaf"], "semi"), voted, ["variant"])
     template = F.coalesce("template", "variant").alias("template")
     lines = store(lines.select(*ROW_KEYS, "position", template), "line-templates")
     earliest = F.min(F.struct(F.isnull("doc_id"), *ROW_KEYS)).text_key.alias("first_text")

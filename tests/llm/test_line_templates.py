@@ -4,12 +4,14 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import pytest
 
 from lodgewind.llm import line_templates
 from lodgewind.llm.line_templates import drop_template_lines
 from tests.llm.texts import ODD_TEXTS, documents, plan_of, prose, with_changes
+from tests.sessions import settings
 
 PASSAGE = prose("passage", 70)
 
@@ -118,3 +120,15 @@ def test_the_tree_agrees_with_a_plain_version(spark, monkeypatch, screened):
     assert {row.doc_id: row.dropped_lines for row in result.collect()} == {
         doc_id: expected[text] for doc_id, text in rows
     }
+
+
+def test_small_leaves_vote_within_one_shuffle_of_their_lines(spark):
+    rows = [(n, with_changes(PASSAGE, n + 5)) for n in range(3)]
+    with (
+        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+        patch.object(line_templates, "store", wraps=line_templates.store) as stored,
+    ):
+        result = drop_template_lines(documents(spark, rows))
+        vote = next(df for (df, label), _ in stored.call_args_list if label == "voted-templates")
+        assert re.findall(r"Exchange hashpartitioning\((\w+)", plan_of(vote)) == ["leaf", "leaf"]
+    assert {row.doc_id: row.dropped_lines for row in result.collect()} == {0: [], 1: [0], 2: [0]}
