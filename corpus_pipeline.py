@@ -8,6 +8,8 @@ result is written as Parquet and read again, so a lost executor never costs more
 Every stage takes texts whole, ignores columns beyond those of `documents`, and turns an empty table
 into an empty one. A null id, language or source removes no row. Repeated rows share their fate
 until near-deduplication leaves one of them.
+
+A stage that runs Python gives the session `SMALL_BATCHES`, unless it has a batch size of its own.
 """
 
 import argparse
@@ -22,7 +24,7 @@ from lodgewind.llm.line_templates import drop_template_lines
 from lodgewind.llm.near_duplicates import drop_near_duplicates
 from lodgewind.llm.quality_rules import apply_quality_rules
 from lodgewind.llm.queries import round_trip_digests, word_vocabulary
-from lodgewind.runtime import store
+from lodgewind.runtime import SMALL_BATCHES, apply_defaults, store
 from lodgewind.session import build_session
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -36,6 +38,7 @@ def _edited(docs: DataFrame, lost_lines: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove each source's boilerplate, and the null, short, repetitive and depleted documents."""
+    apply_defaults(spark, SMALL_BATCHES)
     return _edited(apply_quality_rules(docs).where("kept"), "removed_lines")
 
 
@@ -47,17 +50,20 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near duplicates. Null and wordless texts all stay."""
+    apply_defaults(spark, SMALL_BATCHES)
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the documents that hold a passage of the benchmark. Null and empty texts hold none."""
+    apply_defaults(spark, SMALL_BATCHES)
     flagged = flag_contamination(docs, read_table(spark, sf_dir, "benchmark"))
     return flagged.where("NOT contaminated").select(*DOCUMENT_COLUMNS)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, with hashes of them and of their decoded text. A null text has none."""
+    apply_defaults(spark, SMALL_BATCHES)
     return round_trip_digests(bpe.round_trip(docs.select("doc_id", "text"), word_vocabulary()))
 
 

@@ -206,9 +206,10 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds())
         _seeds, seeds=seeds, masks=masks, wanted=lambda seed: _may_hold(cells.value, seed)
     )
     keys = "doc_id bigint, text_key bigint"
+    texts = docs.select(F.col("doc_id").cast("bigint"), text_key(), whole_text().alias("text"))
+    # Unless the seeds are stored, a broadcast join puts two Python workers into every task.
     return (
-        docs.select(F.col("doc_id").cast("bigint"), text_key(), whole_text().alias("text"))
-        .mapInArrow(likely_seeds, f"{keys}, {fields}")
+        store(texts.mapInArrow(likely_seeds, f"{keys}, {fields}"), "likely-seeds")
         .join(item_seeds, "seed")
         .withColumn("alignment", F.col("position") - F.col("item_position"))
         .mapInArrow(

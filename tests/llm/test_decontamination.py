@@ -6,8 +6,8 @@ from itertools import combinations
 
 import pytest
 
-from lodgewind.llm.decontamination import Seeds, flag_contamination
-from tests.llm.texts import ODD_TEXTS, documents, prose, with_changes
+from lodgewind.llm.decontamination import Seeds, find_overlaps, flag_contamination
+from tests.llm.texts import ODD_TEXTS, documents, plan_of, prose, with_changes
 
 # Benchmark items made up for the test.
 ITEMS = [(n, prose(f"item {n}", size)) for n, size in enumerate([13, 40, 25, 9, 4])]
@@ -77,3 +77,10 @@ def test_an_empty_benchmark_leaves_all_documents_clean(spark):
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss an overlap"):
         Seeds(masks=("#######",))
+
+
+def test_a_task_needs_only_one_python_worker(spark):
+    benchmark = spark.createDataFrame(ITEMS[:1], "item_id bigint, text string")
+    overlaps = find_overlaps(documents(spark, [(5, ITEMS[0][1])]), benchmark)
+    assert plan_of(overlaps).count("MapInArrow") == 1
+    assert [(row.doc_id, row.item_id) for row in overlaps.collect()] == [(5, 0)]

@@ -1,5 +1,7 @@
 """The whole pipeline on a corpus with something planted for each stage."""
 
+import pyarrow as pa
+
 import corpus_pipeline
 from lodgewind.runtime import store
 from tests.llm.texts import DOCUMENTS, ODD_TEXTS, documents, prose, with_changes, write_corpus
@@ -37,3 +39,13 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
 
 def test_an_empty_corpus_passes_through_every_stage(spark, no_corpus_dir):
     assert corpus_pipeline.run(spark, no_corpus_dir).collect() == []
+
+
+def test_texts_reach_python_in_small_batches(spark, no_corpus_dir):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    docs = spark.range(0, 200, 1, 1).selectExpr("id AS doc_id", "repeat('word ', 20000) AS text")
+    corpus_pipeline.tokenise(spark, docs, no_corpus_dir)
+    assert max(row.size for row in docs.mapInArrow(sizes, "size bigint").collect()) < 5 << 20
