@@ -4,13 +4,14 @@ The staging tables are the record of what is loaded. They are published together
 a run that stops anywhere leaves both as they were, and the next run takes the same rows again.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgewind.operators.columns import stack
-from lodgewind.operators.joins import KeySet, lookup, upsert
+from lodgewind.operators.joins import KeySet, upsert
+from lodgewind.operators.ranking import latest
 from lodgewind.plans.load import Load
 from lodgewind.plans.warehouse import KEY_AUDIT, STAGED_LISTINGS, STAGED_WEATHER, check_and_publish
 from lodgewind.runtime import checkpoint_observed
@@ -63,27 +64,44 @@ def apply_changes(
     return written
 
 
+def _newer_than_stored(
+    rows: DataFrame, stored: DataFrame, keys: list[str], version: Sequence[str] = ("record_id",)
+) -> DataFrame:
+    """The newest of the `rows` of each key, unless `stored` has a newer one.
+
+    Of the stored rows, which soon outnumber the new ones, only keys and versions are read.
+    """
+    known = latest(stored, keys, version).select(*keys, F.struct(*version).alias("_known"))
+    return (
+        latest(rows, keys, version)
+        .join(known, keys, "left")
+        .where(F.isnull("_known") | (F.struct(*version) >= F.col("_known")))
+        .select(rows.columns)
+    )
+
+
 def _apply_new_rows(
     load: Load, stored: Mapping[str, DataFrame], new: Mapping[str, DataFrame], hemisphere: str
 ) -> dict[str, DataFrame]:
     listings, weather = load.write_together("stage_new_rows", new).values()
-    all_listings, all_weather = (load.revise(name, StoredTable.added_to) for name in new)
+    for name in new:
+        load.revise(name, StoredTable.added_to)
 
-    # A late row need not be the newest version, so whatever it touches is derived from all rows.
-    def touched(rows: DataFrame, new_rows: DataFrame, *keys: str) -> DataFrame:
-        return lookup(rows, new_rows.select(*keys).dropna().distinct(), keys, "semi")
+    # A late row need not be the newest version of its host, fact or day.
+    staged = stored[STAGED_LISTINGS]
+    hosts = _newer_than_stored(listings, staged, ["host_id"], dimensions.HOST_VERSION)
+    scrapes = _newer_than_stored(listings, staged, ["id", "snapshot_date"])
+    readings = _newer_than_stored(weather, stored[STAGED_WEATHER], ["market_id", "date"])
 
     dates = listings.select("last_scraped").union(weather.select("date"))
-    days = staging.weather_days(touched(all_weather, weather, "market_id", "date"))
     dimension_rows = {
-        "dim_host": dimensions.dim_host(touched(all_listings, listings, "host_id")),
+        "dim_host": dimensions.dim_host(hosts),
         "dim_property": dimensions.dim_property(listings),
         "dim_location": dimensions.dim_location(listings),
         "dim_date": extended_calendar(stored["dim_date"], dates, hemisphere),
-        "dim_weather": dimensions.dim_weather(days),
+        "dim_weather": dimensions.dim_weather(staging.weather_days(readings)),
     }
-    facts = staging.wide_facts(touched(all_listings, listings, "id", "snapshot_date"))
-    return apply_changes(load, stored, dimension_rows, facts)
+    return apply_changes(load, stored, dimension_rows, staging.wide_facts(scrapes))
 
 
 def advance_warehouse(
@@ -99,20 +117,21 @@ def advance_warehouse(
         STAGED_WEATHER: staging.stage_weather(weather_raw),
     }
     stored = {name: table.read() for name, table in load.catalog.tables().items()}
-    if is_first := FACT_TABLE not in stored:
+    if FACT_TABLE in stored:
+        unseen = {
+            name: KeySet(rows.select("record_id").join(stored[name], "record_id", "anti"))
+            for name, rows in landed.items()
+        }
+        if all(ids.is_empty for ids in unseen.values()):
+            load.step("stage_new_rows", lambda: 0)
+            sizes = stored[KEY_AUDIT].select("table_name", "row_count")
+            return sizes.selectExpr("*", "0L AS inserted", "0L AS updated")
+        new = {name: unseen[name].find_in(rows) for name, rows in landed.items()}
+    else:
         stored = {name: rows.limit(0) for name, rows in landed.items()}
         stored |= star.star_tables(*stored.values())
-    unseen = {
-        name: KeySet(rows.select("record_id").join(stored[name], "record_id", "anti"))
-        for name, rows in landed.items()
-    }
-
-    if not is_first and all(ids.is_empty for ids in unseen.values()):
-        load.step("stage_new_rows", lambda: 0)
-        sizes = stored[KEY_AUDIT].select("table_name", "row_count")
-        return sizes.selectExpr("*", "0L AS inserted", "0L AS updated")
+        new = landed
 
-    new = {name: unseen[name].find_in(rows) for name, rows in landed.items()}
     written = _apply_new_rows(load, stored, new, hemisphere)
     actions = (
         stack(df.selectExpr(f"'{name}' AS table_name", "action") for name, df in written.items())

@@ -14,6 +14,9 @@ from lodgewind.schemas import (
 )
 from lodgewind.warehouse.staging import WEATHER_DAY_KEY
 
+# What orders the rows on which a host was seen.
+HOST_VERSION = ("last_scraped", "snapshot_date", "record_id")
+
 
 def property_key() -> Column:
     """The key of a row's kind of property."""
@@ -33,7 +36,7 @@ def weather_key() -> Column:
 def dim_host(staged: DataFrame) -> DataFrame:
     """Each host's details, all taken from the one row on which they were last seen."""
     hosted = staged.where("host_id IS NOT NULL")
-    newest = latest(hosted, ["host_id"], ["last_scraped", "snapshot_date", "record_id"])
+    newest = latest(hosted, ["host_id"], HOST_VERSION)
     return newest.select("host_id", *HOST_ATTRIBUTES)
 
 

@@ -342,3 +342,17 @@ def test_the_archive_resumes_and_prefers_the_newest_good_download(spark, tmp_pat
     assert_rows(archive.current_records().select("id"), [(4,), (4,)])
     assert_rows(archive.current_files().select("file_id"), [(1,), (3,)])
     assert archive.ledger().count() == 5
+
+
+def test_late_older_rows_rewrite_no_stored_fact(spark, catalog):
+    def advance(*record_ids):
+        seen = {"host_id": 1, "last_scraped": str(JUNE)}
+        rows = [listing(n, 1, host_name=str(n), price=f"${n}", **seen) for n in record_ids]
+        days = [weather_row(n, JUNE, temp_mean_c=float(n)) for n in record_ids]
+        raw = frame(spark, "listings_raw", rows), frame(spark, "weather_raw", days)
+        return advance_warehouse(Load(catalog), *raw)
+
+    advance(5)
+    files = catalog.read(star.FACT_TABLE).inputFiles()
+    assert_rows(advance(5, 3), [(name, 1, 0, 0) for name in (*star.LINKS, star.FACT_TABLE)])
+    assert catalog.read(star.FACT_TABLE).inputFiles() == files
